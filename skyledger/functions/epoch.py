@@ -1,5 +1,7 @@
 """UTC calendar arithmetic on epoch seconds. Nothing here depends on the session's time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def date_of_day(day: ColumnOrName) -> Column:
     return F.date_from_unix_date(as_column(day).cast("int"))
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. ``lit`` cannot pass on one before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_date(seconds: ColumnOrName) -> Column:
     """The UTC day of the time, or null if it is off the calendar."""
     return date_of_day(period_number(known_time(seconds), DAY))
@@ -57,3 +64,8 @@ def utc_date_of_instant(timestamp: ColumnOrName) -> Column:
 def utc_hour(seconds: ColumnOrName) -> Column:
     """The first instant of the UTC hour that holds the time."""
     return F.timestamp_seconds(period_start(known_time(seconds), HOUR))
+
+
+def date_of_second(second: int) -> date | None:
+    """What ``utc_date`` gives for a single time."""
+    return date(1970, 1, 1) + timedelta(days=second // DAY) if FIRST_SECOND <= second <= LAST_SECOND else None

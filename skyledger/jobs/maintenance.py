@@ -1,15 +1,13 @@
 """Upkeep beside the regular refresh: backfills, partial updates, quarantine and archiving."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.epoch import utc_date_of_instant
 from skyledger.operators import cleaning, marts
-from skyledger.operators.keyed import absent_from
 from skyledger.operators.landing_audit import lines_of_file
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.scratch import materialise
-from skyledger.sources.merges import cached
 from skyledger.sources.tables import Table
 
 
@@ -45,11 +43,12 @@ def replace_touched_metric_days(events: DataFrame, stored_observations: DataFram
     which reach the scan and let it skip the files of other days.
     """
     columns = [*OBSERVATION_KEY, *marts.METRIC_FIELDS]
-    delivered = cleaning.observations(events, marts.METRIC_FIELDS).select(*columns)
-    stored = cleaning.on_days(stored_observations, cleaning.event_days(events)).select(*columns)
-    with cached(absent_from(delivered, stored, OBSERVATION_KEY)) as new:
-        same_days = cleaning.on_days(stored, cleaning.event_days(new))
-        metrics.replace_partitions(marts.daily_metrics(new.unionByName(same_days)))
+    stored = cleaning.on_days(stored_observations, cleaning.event_days(events))
+    new = cleaning.unseen_observations(events, stored, marts.METRIC_FIELDS)
+    merged = new.select(*columns, F.lit(True).alias("is_new")).union(stored.select(*columns, F.lit(False)))
+    recomputed = marts.daily_metrics(merged, F.bool_or("is_new").alias("has_new"))
+    is_touched = F.bool_or("has_new").over(Window.partitionBy("event_date"))
+    metrics.replace_partitions(recomputed.withColumn("is_touched", is_touched).where("is_touched"))
 
 
 def compact_files(files: DataFrame, archive: str) -> None:
@@ -66,8 +65,13 @@ def compact_files(files: DataFrame, archive: str) -> None:
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Every archived ``line`` with its ``landed_date`` and ``archive_file``."""
-    lines = spark.read.schema("value string, landed_date date").text(archive, lineSep="\n")
-    return lines.select("landed_date", F.col("value").alias("line"), F.col("_metadata.file_name").alias("archive_file"))
+    lines = spark.read.text(archive, lineSep="\n")
+    has_days = "landed_date" in lines.columns
+    return lines.select(
+        (F.col("landed_date") if has_days else F.lit(None)).cast("date").alias("landed_date"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_name").alias("archive_file"),
+    )
 
 
 def compaction_report(files: DataFrame, archived: DataFrame) -> DataFrame:

@@ -15,14 +15,16 @@ from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.concurrency import run_together
-from skyledger.operators import dashboard, marts, quality
-from skyledger.sources.tables import Partitioning, Table, by_date, by_day_of_instant, by_day_of_seconds
+from skyledger.operators import marts, quality
+from skyledger.sources.tables import Partitioning, Table, by_date, by_day_of_instant, by_day_of_seconds, by_hash
 from skyledger.sources.topics import Topic
 from skyledger.streaming import stages
 from skyledger.streaming.relay import relay_polls
 
 log = logging.getLogger(__name__)
 
+SIGHTING_BUCKETS = 8
+
 
 class Warehouse:
     """The tables and stream checkpoints under one root folder. Keep or discard them together."""
@@ -37,6 +39,7 @@ class Warehouse:
         self.raw = table("bronze/raw_events", schemas.EVENT)
         self.quarantine = table("bronze/quarantine", schemas.REJECTED_EVENT, by_day_of_instant("landed_at"))
         self.observations = table("silver/observations", schemas.OBSERVATION, by_day_of_seconds("event_time"))
+        self.sightings = table("silver/newest_sightings", schemas.SIGHTING, by_hash("icao24", SIGHTING_BUCKETS))
         self.positions = table("gold/positions", schemas.POSITION, by_day_of_instant("event_timestamp"))
         self.metrics = table("gold/daily_metrics", schemas.DAILY_METRIC, by_date("event_date"))
         self.aircraft = table("gold/aircraft", schemas.AIRCRAFT)
@@ -44,14 +47,18 @@ class Warehouse:
         self.aircraft_sketches = table("gold/aircraft_sketches", schemas.AIRCRAFT_SKETCH)
         self.quality = table("quality/report", schemas.CHECK_RESULT)
 
-    def counts(self) -> DataFrame:
-        """One row that shows what each stage kept."""
-        return dashboard.row_counts(
-            total_events=self.raw.read(),
-            silver_events=self.observations.read(),
-            total_positions=self.positions.read(),
-            total_aircraft=self.aircraft.read(),
-        )
+    def create_views(self) -> None:
+        """Let the session's SQL see the tables of the refresh, as they stand now."""
+        views = {
+            "raw_events": self.raw,
+            "observations": self.observations,
+            "positions": self.positions,
+            "daily_metrics": self.metrics,
+            "aircraft": self.aircraft,
+            "quality_report": self.quality,
+        }
+        for name, table in views.items():
+            table.read().createOrReplaceTempView(name)
 
 
 @dataclass(frozen=True)
@@ -96,6 +103,21 @@ def refine(warehouse: Warehouse, files_per_batch: int | None = None) -> None:
     run_together(warehouse.spark, gold_stages)
 
 
+def refine_incrementally(warehouse: Warehouse, files_per_batch: int | None = None) -> None:
+    """Leave the same tables as ``refine``, without reading the days that gained no observation.
+
+    The cost follows the new data rather than the history, which suits frequent runs.
+    """
+    append_observations(warehouse, files_per_batch)
+    observations, checkpoints = warehouse.observations, warehouse.checkpoints
+    gold_stages = [
+        lambda: append_positions(warehouse, files_per_batch),
+        lambda: stages.update_metrics(observations, warehouse.metrics, f"{checkpoints}/metrics"),
+        lambda: stages.update_aircraft(observations, warehouse.sightings, warehouse.aircraft, f"{checkpoints}/fleet"),
+    ]
+    run_together(warehouse.spark, gold_stages)
+
+
 def append_observations(
     warehouse: Warehouse, files_per_batch: int | None = None, after_write: Callable[[], None] | None = None
 ) -> None:

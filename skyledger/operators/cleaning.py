@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.epoch import DAY, instant, known_time, on_calendar, period_number
 from skyledger.functions.geo import in_range
-from skyledger.operators.keyed import first_per_key
+from skyledger.operators.keyed import first_per_key, first_unseen
 from skyledger.schemas import EVENT, OBSERVATION_KEY
 
 # Rival reports of one key are compared on these raw fields in turn. The greatest wins; null is lowest.
@@ -113,6 +113,12 @@ def observations(events: DataFrame, fields: Collection[str] = PRECEDENCE) -> Dat
     return normalised(best_reports(ranked_fields(valid_reports(events), fields)))
 
 
+def unseen_observations(events: DataFrame, seen: DataFrame, fields: Collection[str] = PRECEDENCE) -> DataFrame:
+    """Those ``observations`` whose key is in no row of ``seen``."""
+    reports = ranked_fields(valid_reports(events), fields)
+    return normalised(first_unseen(reports, seen, OBSERVATION_KEY, _by_precedence(reports)))
+
+
 def _by_precedence(reports: DataFrame) -> list[Column]:
     present = set(reports.columns)
     return [F.desc(name) for name in PRECEDENCE if name in present]

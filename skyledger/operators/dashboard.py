@@ -86,9 +86,14 @@ def top_countries_by_aircraft(observations: DataFrame, count: int = 10) -> DataF
     return _top_countries(observations, "active_aircraft", F.count_distinct("icao24"), count)
 
 
-def top_countries_by_observations(observations: DataFrame, count: int = 10) -> DataFrame:
-    """The countries with the most observations. Ties go to the first name."""
-    return _top_countries(observations, "total_observations", F.count("*"), count)
+def top_countries_by_observations(totals: DataFrame, count: int = 10) -> DataFrame:
+    """The countries with the most ``total_observations``, as in the daily metrics. Ties go to the first name."""
+    return _top_countries(totals, "total_observations", F.sum("total_observations"), count)
+
+
+def country_totals(observations: DataFrame) -> DataFrame:
+    """The ``total_observations`` of each country, for when there is no metrics table to take them from."""
+    return observations.groupBy("origin_country").agg(F.count("*").alias("total_observations"))
 
 
 def leading_metrics(metrics: DataFrame, count: int = 20) -> DataFrame:

@@ -18,13 +18,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     return rows.withColumn("rank_in_key", rank).where(F.col("rank_in_key") == 1).drop("rank_in_key")
 
 
-def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is in no row of ``others``. Null matches null.
+def first_unseen(rows: DataFrame, seen: DataFrame, key: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
+    """The first row of each key that no row of ``seen`` has. Null matches null.
 
-    The other side is reduced to distinct keys first, so its copies never meet in one task.
+    The seen keys compete with the rows and always win. So deduplication and anti-join share one
+    shuffle, before which every task has dropped its copies on both sides.
     """
-    known = others.select(*(F.col(name).alias(f"known_{name}") for name in key)).distinct()
-    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key], "left_anti")
+    rivals = stacked([rows, seen.select(*key, F.lit(True).alias("is_seen"))])
+    return first_per_key(rivals, key, [F.desc("is_seen"), *order]).where(F.isnull("is_seen")).drop("is_seen")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

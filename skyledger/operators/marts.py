@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.epoch import DAY, period_number, utc_date
 from skyledger.operators.cleaning import newest_reports, normalised
 from skyledger.operators.keyed import first_per_key
-from skyledger.schemas import AIRCRAFT, POSITION
+from skyledger.schemas import AIRCRAFT, POSITION, SIGHTING
 from skyledger.scratch import cut_lineage
 
 AVERAGED_FIELDS = ("baro_altitude", "geo_altitude", "velocity")
@@ -22,8 +22,8 @@ def positions(observations: DataFrame) -> DataFrame:
     return observations.select(*POSITION.names)
 
 
-def daily_metrics(observations: DataFrame) -> DataFrame:
-    """Observations, distinct aircraft and means to two decimals, per UTC day and country.
+def daily_metrics(observations: DataFrame, *extra: Column) -> DataFrame:
+    """Observations, distinct aircraft, means to two decimals and any ``extra`` aggregates, per UTC day and country.
 
     Unknown days and countries form groups too. Spark spreads the distinct count by aircraft, so a
     dominant country does not burden one task.
@@ -32,6 +32,7 @@ def daily_metrics(observations: DataFrame) -> DataFrame:
         F.count("*").alias("total_observations"),
         F.count_distinct("icao24").alias("active_aircraft"),
         *(F.round(F.avg(name), 2).alias(f"avg_{name}") for name in AVERAGED_FIELDS),
+        *extra,
     )
 
 
@@ -40,7 +41,7 @@ def aircraft(reports: DataFrame) -> DataFrame:
 
     Takes observations or valid reports that still have their repeats; the result is the same.
     """
-    newest = newest_reports(reports.select("event_time", "last_contact", *AIRCRAFT.names))
+    newest = newest_reports(reports.select(*SIGHTING.names))
     return normalised(newest).select(*AIRCRAFT.names)
 
 

@@ -68,11 +68,13 @@ def frequent_callsigns(reports: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters = round(16 / share)
     callsigns = normalised(reports.select("callsign")).where(F.col("callsign") != "")
-    partial = callsigns.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group").agg(
+    grouped = callsigns.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
+    partial = grouped.agg(
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", F.col("callsign"), F.lit(counters)).alias("sketch"),
     )
-    merged = partial.agg(
+    # A constant key gives no row for an empty input, on which Spark cannot combine sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
     )

@@ -27,7 +27,8 @@ def top_countries_by_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries_by_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most observations."""
-    return dashboard.top_countries_by_observations(inputs.observations(spark, data_dir, ["origin_country"]))
+    totals = dashboard.country_totals(inputs.observations(spark, data_dir, ["origin_country"]))
+    return dashboard.top_countries_by_observations(totals)
 
 
 def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,7 @@ POSITION = pick(
     "on_ground",
 )
 AIRCRAFT = pick(OBSERVATION, "icao24", "callsign", "origin_country")
+SIGHTING = pick(OBSERVATION, "event_time", "last_contact", *AIRCRAFT.names)
 NAMED_POSITION = pick(OBSERVATION, *POSITION.names, "callsign", "origin_country")
 DAILY_METRIC = record(
     event_date=DateType(),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.sources import folders
 from skyledger.sources.tables import Table
 
 DATASETS = {
@@ -20,10 +19,10 @@ DATASETS = {
 
 def dataset(spark: SparkSession, data_dir: str, name: str) -> Table:
     """A dataset under its declared schema. It must exist: a mistyped folder is not an empty input."""
-    path = f"{data_dir}/{name}.parquet"
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(path)
-    return Table(spark, path, DATASETS[name])
+    table = Table(spark, f"{data_dir}/{name}.parquet", DATASETS[name])
+    if not table.exists():
+        raise FileNotFoundError(table.path)
+    return table
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,50 +1,55 @@
 """Idempotent changes to partitioned tables. Each reads and writes only the partitions it touches."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.operators.keyed import absent_from
-from skyledger.sources.tables import Partition, Table
+from skyledger.operators.keyed import first_unseen
+from skyledger.scratch import cached
+from skyledger.sources.tables import Table
+
+# A batch of at most this many rows is broadcast, as one 8-byte hash for each.
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 
 def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks. The key must decide the partition.
+    """Append one row for each key that the table lacks. The key must decide the partition.
 
     The table is its own record of the keys seen. No file is rewritten, so streams that read the
     table meet each row once, and an attempt that broke off is completed by repeating it.
     """
-    with _beside_stored(table, rows) as stored:
-        table.append(absent_from(rows, stored, key))
-
+    table.append(first_unseen(rows, contested_keys(table, rows, key), key))
 
-def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Replace the partitions that ``rows`` touch with ``combine(their stored rows, rows)``."""
-    with _beside_stored(table, rows) as stored:
-        table.replace_partitions(combine(stored, rows))
 
+def contested_keys(
+    table: Table, rows: DataFrame, key: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_ROWS
+) -> DataFrame:
+    """Stored keys that include every one that ``rows`` repeat.
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Write ``rows`` in place of the stored rows with the same key. The key must decide the partition."""
-    merge(table, rows, lambda stored, new: absent_from(stored, new, key).unionByName(new))
-
+    Only the key columns of the touched partitions are read. A batch counted to be small filters them
+    as they are scanned, so that a minute of new events does not shuffle a day of stored ones.
+    """
+    sizes = table.partition_sizes(rows) if table.partitions() else {}
+    stored = table.read_partitions(sizes).select(*key)
+    if not 0 < sum(sizes.values()) <= broadcast_limit:
+        return stored
+    hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a while. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
 
+def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Replace the partitions that ``rows`` touch with ``combine(their stored rows, rows)``.
 
-@contextmanager
-def _beside_stored(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
-    """The stored rows of the partitions that ``rows`` touch. A first load skips the look-up."""
+    An empty table takes ``rows`` as they are.
+    """
     if not table.partitions():
-        yield table.read_partitions([])
+        table.replace_partitions(rows)
         return
     with cached(rows):
-        yield table.read_partitions(table.partitions_of(rows))
+        table.replace_partitions(combine(table.read_partitions(table.partitions_of(rows)), rows))
+
+
+def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Write ``rows`` in place of the stored rows with the same key. The key must decide the partition."""
+    merge(table, rows, lambda stored, new: first_unseen(stored, new, key).unionByName(new))

@@ -68,9 +68,13 @@ class Table:
     partitioning: Partitioning | None = None
     format: str = "parquet"
 
+    def exists(self) -> bool:
+        """Whether there is anything at the table's path."""
+        return folders.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load([self.path] if folders.exists(self.spark, self.path) else [])
+        return self._load([self.path] if self.exists() else [])
 
     def read_partitions(self, wanted: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
@@ -92,8 +96,12 @@ class Table:
         return set(self._partition_folders())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong to: one value per day or bucket, however many rows."""
-        return {row[0] for row in rows.select(self.partitioning.derive()).distinct().collect()}
+        """The partitions that ``rows`` belong to."""
+        return set(self.partition_sizes(rows))
+
+    def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of ``rows`` belong to each partition: one number per day or bucket."""
+        return dict(rows.groupBy(self.partitioning.derive()).count().collect())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""

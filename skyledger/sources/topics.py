@@ -36,16 +36,17 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         values = messages.select(F.col("payload").alias("value"))
-        return values.writeStream.format("kafka").options(**self._connection(), topic=self.name)
+        return values.writeStream.format(self.connector).options(**self._connection(), topic=self.name)
 
     def subscribe(self, batch_size: int | None = None) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
         if batch_size:
             options["maxOffsetsPerTrigger"] = str(batch_size)
-        records = self.spark.readStream.format("kafka").options(**options).load()
+        records = self.spark.readStream.format(self.connector).options(**options).load()
         return records.select(F.col("timestamp").alias("published_at"), F.col("value").alias("payload"))
 
     def _connection(self) -> dict[str, str]:

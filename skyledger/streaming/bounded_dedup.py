@@ -32,7 +32,7 @@ def append_recent_observations(
     events: DataFrame, observations: Table, checkpoint: str, lateness: str = LATENESS, interval: str | None = None
 ) -> StreamingQuery:
     """Append the output of ``deduplicate_within`` to a table. The remembered keys survive a restart."""
-    return run_stream(observations.sink(deduplicate_within(events, lateness)), checkpoint, interval)
+    return run_stream(deduplicate_within(events, lateness), observations.sink, checkpoint, interval)
 
 
 def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,24 +5,25 @@ day-partitioned tables rather than in a state store, and a batch only revisits t
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
-from skyledger.functions.epoch import MINUTE, instant, period_start, utc_date, utc_hour
+from skyledger.functions.epoch import MINUTE, date_literal, date_of_second, instant, period_number, utc_date, utc_hour
+from skyledger.functions.numbers import is_among
 from skyledger.operators import cleaning, marts
 from skyledger.operators.codec import decode_messages
 from skyledger.operators.feed_audit import hourly_feed_quality
 from skyledger.operators.safety import is_emergency
 from skyledger.operators.sequences import MAX_PAUSE_SECONDS
 from skyledger.schemas import DAILY_METRIC, EVENT, NAMED_POSITION, OBSERVATION_KEY, pick, record
-from skyledger.sources.merges import cached, insert_new, merge, upsert
+from skyledger.scratch import cached
+from skyledger.sources.merges import insert_new, upsert
 from skyledger.sources.tables import Table, by_date, by_day_of_instant, by_day_of_seconds, by_hash
 from skyledger.streaming.runner import run_batches
+from skyledger.streaming.stages import keep_newest
 
 
 class LiveTable(ABC):
@@ -59,8 +60,7 @@ class LatestPositions(LiveTable):
         return _usable(stream).select(*EVENT.names)
 
     def apply(self, batch: DataFrame) -> None:
-        changed = cleaning.newest_reports(batch)
-        merge(self.table, changed, lambda stored, new: cleaning.newest_reports(stored.unionByName(new)))
+        keep_newest(batch, self.table)
 
     def read(self) -> DataFrame:
         return cleaning.normalised(self.table.read()).select(*NAMED_POSITION.names)
@@ -105,17 +105,23 @@ class TrafficWindows(LiveTable):
         return _usable(stream).select(*OBSERVATION_KEY)
 
     def apply(self, batch: DataFrame) -> None:
-        # A window is filed under the day it starts on, and may reach into the next.
-        start_days = _with_neighbours(_remember(self.keys, batch), -1)
-        keys = self.keys.read_partitions(_with_neighbours(start_days, +1))
-        slots = keys.groupBy(period_start("event_time", self.SLIDE).alias("slot"), "icao24").count()
-        starts = F.sequence(F.col("slot") - self.LENGTH + self.SLIDE, "slot", F.lit(self.SLIDE))
-        spread = slots.withColumn("start", F.explode(starts)).where(utc_date("start").isin(start_days))
-        windows = spread.groupBy(
-            F.timestamp_seconds("start").alias("window_start"),
-            F.timestamp_seconds(F.col("start") + self.LENGTH).alias("window_end"),
-        ).agg(F.sum("count").alias("observations"), F.count_distinct("icao24").alias("active_aircraft"))
-        self.table.replace_partitions(windows)
+        """Recount just the windows that hold a row of the batch, from the keys of the slots they cover."""
+        insert_new(self.keys, batch, OBSERVATION_KEY)
+        slot, width = period_number("event_time", self.SLIDE), self.LENGTH // self.SLIDE
+        # A day has 288 slots, however busy it is.
+        touched = [row[0] for row in batch.select(slot).distinct().collect()]
+        starts = {number - back for number in touched for back in range(width)}
+        covered = {number + ahead for number in starts for ahead in range(width)}
+
+        keys = self.keys.read_partitions({date_of_second(number * self.SLIDE) for number in covered})
+        visits = keys.withColumn("slot", slot).where(is_among("slot", covered)).groupBy("slot", "icao24").count()
+        spread = visits.withColumn("start", F.explode(F.sequence(F.col("slot") - width + 1, "slot")))
+        windows = spread.where(is_among("start", starts)).groupBy(
+            F.timestamp_seconds(F.col("start") * self.SLIDE).alias("window_start"),
+            F.timestamp_seconds(F.col("start") * self.SLIDE + self.LENGTH).alias("window_end"),
+        )
+        counts = windows.agg(F.sum("count").alias("observations"), F.count_distinct("icao24").alias("active_aircraft"))
+        upsert(self.table, counts, ["window_start"])
 
 
 class TrackingSessions(LiveTable):
@@ -141,7 +147,8 @@ class TrackingSessions(LiveTable):
         return _usable(stream).select(*OBSERVATION_KEY)
 
     def apply(self, batch: DataFrame) -> None:
-        days = _remember(self.keys, batch)
+        insert_new(self.keys, batch, OBSERVATION_KEY)
+        days = self.keys.partitions_of(batch)
         if not days:
             return
         # A late row can move the start of a session that runs on into untouched days, so later rows
@@ -152,7 +159,7 @@ class TrackingSessions(LiveTable):
             self.table.read_partitions(untouched), allowMissingColumns=True
         )
         in_order = Window.partitionBy("icao24").orderBy("first_time")
-        is_settled = utc_date("first_time") < F.lit(since)
+        is_settled = utc_date("first_time") < date_literal(since)
         continues = F.col("first_time") - F.lag("last_time").over(in_order) <= MAX_PAUSE_SECONDS
         label = F.when(is_settled, F.col("session_start")).when(~continues.eqNullSafe(True), F.col("first_time"))
         labelled = parts.withColumn("label", label).withColumn("session_start", F.max("label").over(in_order))
@@ -234,15 +241,3 @@ def _usable(events: DataFrame) -> DataFrame:
 
 def _key_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/keys", pick(EVENT, *OBSERVATION_KEY), by_day_of_seconds("event_time"))
-
-
-def _remember(keys: Table, batch: DataFrame) -> set[date]:
-    """Store the batch's new keys. Returns all its days, so that a repeated batch redoes the same work."""
-    insert_new(keys, batch.distinct(), OBSERVATION_KEY)
-    return keys.partitions_of(batch)
-
-
-def _with_neighbours(days: Collection[date], step: int) -> set[date]:
-    """The days, together with the day before (-1) or after (+1) each."""
-    edge = date.min if step < 0 else date.max
-    return {*days, *(day + timedelta(step) for day in days if day != edge)}

@@ -1,5 +1,7 @@
 """The way into the lake: poll responses to topic messages, and topic messages to landing files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from skyledger.streaming.runner import run_stream
 def publish_polls(polls: DataFrame, topic: Topic, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Publish one JSON message per aircraft of each poll. Failed and unreadable polls are skipped."""
     messages = encode_messages(snapshot_events(polls), published_at=F.col("polled_at"))
-    return run_stream(topic.sink(messages), checkpoint, interval)
+    return run_stream(messages, topic.sink, checkpoint, interval)
 
 
 def land_messages(
@@ -27,7 +29,8 @@ def land_messages(
 
     ``interval`` is the longest wait between batches. The size of a batch is set on the subscription.
     """
-    return run_stream(line_sink(message_lines(messages), landing, lines_per_file), checkpoint, interval)
+    sink = partial(line_sink, folder=landing, lines_per_file=lines_per_file)
+    return run_stream(message_lines(messages), sink, checkpoint, interval)
 
 
 def relay_polls(polls: DataFrame, topic: Topic, landing: str, checkpoints: str, batch_size: int | None = None) -> None:

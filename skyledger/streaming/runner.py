@@ -5,19 +5,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.session import default_settings
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+Sink = Callable[[DataFrame], DataStreamWriter]
+
+# Spark looks up the files of a batch with a task for each, which costs more than reading small ones.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def run_stream(stream: DataFrame, sink: Sink, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream from its checkpoint. Spark records a batch as done only after it is written.
 
     Without ``interval`` this processes all that is available and returns once the query has stopped,
     raising if it failed. With one, such as ``"30 seconds"``, it returns the running query, which
     waits at most that long between batches.
     """
-    writer = writer.option("checkpointLocation", checkpoint)
+    spark = stream.sparkSession
+    writer = sink(stream).option("checkpointLocation", checkpoint)
     if interval:
         return writer.trigger(processingTime=interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    with default_settings(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     return query
 
 
@@ -28,5 +37,8 @@ def run_batches(
 
     After a crash the last batch comes again, so applying it twice must equal applying it once.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    return run_stream(writer, checkpoint, interval)
+
+    def sink(rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+
+    return run_stream(stream, sink, checkpoint, interval)

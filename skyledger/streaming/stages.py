@@ -1,4 +1,4 @@
-"""The append-only stages of the warehouse: raw events, observations and positions."""
+"""The incremental stages of the warehouse. Each reads only what was added since its last run."""
 
 from collections.abc import Callable
 
@@ -9,7 +9,7 @@ from skyledger.operators import cleaning, marts
 from skyledger.operators.codec import decode_lines
 from skyledger.schemas import EVENT, OBSERVATION_KEY
 from skyledger.sources.landing import stream_lines
-from skyledger.sources.merges import insert_new
+from skyledger.sources.merges import contested_keys, merge
 from skyledger.sources.tables import Table
 from skyledger.streaming.runner import run_batches, run_stream
 
@@ -19,12 +19,19 @@ def ingest_landing(
 ) -> StreamingQuery:
     """Append the lines of landing files not seen before to the raw table, as they are."""
     events = decode_lines(stream_lines(raw.spark, landing, files_per_batch))
-    return run_stream(raw.sink(events), checkpoint, interval)
+    return run_stream(events, raw.sink, checkpoint, interval)
 
 
 def merge_events(events: DataFrame, observations: Table) -> None:
     """Insert the observations among ``events`` whose key the table does not hold yet."""
-    insert_new(observations, cleaning.observations(events), OBSERVATION_KEY)
+    stored = contested_keys(observations, events, OBSERVATION_KEY)
+    observations.append(cleaning.unseen_observations(events, stored))
+
+
+def keep_newest(reports: DataFrame, newest: Table) -> None:
+    """Upsert each aircraft's newest report. An older one never replaces it, whenever it arrives."""
+    changed = cleaning.newest_reports(reports)
+    merge(newest, changed, lambda stored, new: cleaning.newest_reports(stored.unionByName(new)))
 
 
 def append_observations(
@@ -53,4 +60,26 @@ def append_positions(
     observations: DataFrame, positions: Table, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Extend the positions table from a stream of observations. Nothing is shuffled."""
-    return run_stream(positions.sink(marts.positions(observations)), checkpoint, interval)
+    return run_stream(marts.positions(observations), positions.sink, checkpoint, interval)
+
+
+def update_metrics(observations: Table, metrics: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Recompute the metrics of the days that have gained observations, and leave the others unwritten."""
+
+    def apply(batch: DataFrame) -> None:
+        same_days = observations.read_partitions(observations.partitions_of(batch))
+        metrics.replace_partitions(marts.daily_metrics(same_days))
+
+    return run_batches(observations.stream().select("event_time"), apply, checkpoint, interval)
+
+
+def update_aircraft(
+    observations: Table, newest: Table, aircraft: Table, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the dimension current by way of ``newest``, a table of each aircraft's newest observation."""
+
+    def apply(batch: DataFrame) -> None:
+        keep_newest(batch, newest)
+        aircraft.replace(marts.aircraft(newest.read()))
+
+    return run_batches(observations.stream().select(*newest.schema.names), apply, checkpoint, interval)
