@@ -2,11 +2,13 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import maintenance, reporting
+from skyledger.jobs import live, maintenance, reporting
 from skyledger.jobs import warehouse as jobs
+from skyledger.operators import landing_audit
 from skyledger.plans.catalogue import named_queries
 from skyledger.session import build_session
 from skyledger.sources import landing
@@ -14,6 +16,12 @@ from skyledger.sources.snapshots import stream_snapshots
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
 from skyledger.streaming import relay
 
+LANDING_AUDITS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "inventory": landing.list_files,
+    "schema_drift": lambda spark, folder: landing_audit.schema_drift(landing.read_files(spark, folder)),
+    "replayed_files": lambda spark, folder: landing_audit.replayed_files(landing.read_files(spark, folder)),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
@@ -36,6 +44,14 @@ def land(arguments: Namespace) -> None:
     ).awaitTermination()
 
 
+def follow(arguments: Namespace) -> None:
+    """Keep one of the warehouse's live tables current from the topic."""
+    warehouse = _warehouse(arguments)
+    table, topic = live.live_table(warehouse, arguments.table), _topic(warehouse.spark, arguments)
+    live.follow_topic(table, topic, arguments.batch_size, arguments.interval).awaitTermination()
+    _deliver(table.read(), arguments)
+
+
 def refresh(arguments: Namespace) -> None:
     """Bring all tables up to date from the landing folder, then check their quality."""
     _print_verdict(jobs.refresh(_warehouse(arguments), arguments.landing, arguments.files_per_batch))
@@ -55,12 +71,23 @@ def check(arguments: Namespace) -> None:
 
 def compact(arguments: Namespace) -> None:
     """Copy the landed lines into few large files per landing day."""
-    maintenance.compact_files(landing.read_files(_session(), arguments.landing), arguments.archive)
+    maintenance.compact_lines(landing.read_lines(_session(), arguments.landing), arguments.archive)
+
 
+def audit(arguments: Namespace) -> None:
+    """List the landing folder, or look for schema drift or replayed files in it."""
+    _deliver(LANDING_AUDITS[arguments.name](_session(), arguments.landing), arguments)
 
-def dashboard(arguments: Namespace) -> None:
-    """Compute one tile of the dashboard from the stored tables."""
-    _deliver(reporting.TILES[arguments.tile](_existing_warehouse(arguments)), arguments)
+
+def report(arguments: Namespace) -> None:
+    """Compute a dashboard tile or an analysis from the stored tables."""
+    period = reporting.Period(_existing_warehouse(arguments), arguments.first_day, arguments.last_day)
+    _deliver(reporting.REPORTS[arguments.name](period), arguments)
+
+
+def register(arguments: Namespace) -> None:
+    """Publish the tables as views in a database of Spark's catalog."""
+    _existing_warehouse(arguments).register(arguments.database)
 
 
 def sql(arguments: Namespace) -> None:
@@ -116,11 +143,16 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    stream = ArgumentParser(add_help=False)
-    stream.add_argument("--topic", required=True, help="a Kafka topic, or without --servers a folder")
-    stream.add_argument("--servers", help="Kafka bootstrap servers")
-    stream.add_argument("--checkpoint", required=True, help="the folder that records this stream's progress")
-    stream.add_argument("--interval", help="keep running, with a batch every so often, such as '30 seconds'")
+    topic = ArgumentParser(add_help=False)
+    topic.add_argument("--topic", required=True, help="a Kafka topic, or without --servers a folder")
+    topic.add_argument("--servers", help="Kafka bootstrap servers")
+    topic.add_argument("--interval", help="keep running, with a batch every so often, such as '30 seconds'")
+
+    subscription = ArgumentParser(add_help=False, parents=[topic])
+    subscription.add_argument("--batch-size", type=int, help="most messages in a batch; files for a folder topic")
+
+    progress = ArgumentParser(add_help=False)
+    progress.add_argument("--checkpoint", required=True, help="the folder that records this stream's progress")
 
     landed = ArgumentParser(add_help=False)
     landed.add_argument("--landing", required=True, help="the landing folder")
@@ -144,15 +176,20 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command(publish, stream).add_argument("--snapshots", required=True, help="the folder of saved snapshots")
-    land_options = command(land, stream, landed)
-    land_options.add_argument("--batch-size", type=int, help="most messages in a batch; files for a folder topic")
+    command(publish, topic, progress).add_argument("--snapshots", required=True, help="the folder of saved snapshots")
+    land_options = command(land, subscription, progress, landed)
     land_options.add_argument("--lines-per-file", type=int, default=landing.LINES_PER_FILE, help="most lines in a file")
+    command(follow, subscription, tables, result).add_argument("table", choices=live.LIVE_TABLES)
     command(refresh, loading)
     command(update, loading)
     command(check, tables)
     command(compact, landed).add_argument("--archive", required=True, help="the archive folder")
-    command(dashboard, tables, result).add_argument("tile", choices=reporting.TILES)
+    command(audit, landed, result).add_argument("name", choices=LANDING_AUDITS)
+    report_options = command(report, tables, result)
+    report_options.add_argument("name", choices=reporting.REPORTS, metavar="name", help="one of: %(choices)s")
+    report_options.add_argument("--first-day", type=date.fromisoformat, help="the first UTC day to read")
+    report_options.add_argument("--last-day", type=date.fromisoformat, help="the last UTC day to read")
+    command(register, tables).add_argument("database")
     command(sql, tables, result).add_argument("statement")
     query_options = command(query, result)
     query_options.add_argument("name", choices=named_queries(), metavar="name", help="see the queries command")

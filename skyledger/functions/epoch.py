@@ -46,11 +46,6 @@ def date_of_day(day: ColumnOrName) -> Column:
     return F.date_from_unix_date(as_column(day).cast("int"))
 
 
-def date_literal(day: date) -> Column:
-    """A constant date. ``lit`` cannot pass on one before the year 1000."""
-    return F.lit(day.isoformat()).cast("date")
-
-
 def utc_date(seconds: ColumnOrName) -> Column:
     """The UTC day of the time, or null if it is off the calendar."""
     return date_of_day(period_number(known_time(seconds), DAY))

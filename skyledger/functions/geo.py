@@ -1,12 +1,14 @@
 """Geometry on a spherical Earth. A place is a struct with ``latitude`` and ``longitude`` in degrees."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 COORDINATE_LIMITS = {"latitude": 90, "longitude": 180}
+AXES = ("x", "y", "z")
 
 
 def in_range(coordinate: str) -> Column:
@@ -25,7 +27,7 @@ def distance_km(a: Column, b: Column) -> Column:
     north = F.sin(F.radians(b["latitude"] - a["latitude"]) / 2)
     east = F.sin(F.radians(b["longitude"] - a["longitude"]) / 2)
     narrowing = F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"]))
-    half_angle = F.asin(F.sqrt(north * north + narrowing * east * east))
+    half_angle = F.asin(F.sqrt(F.pow(north, 2) + narrowing * F.pow(east, 2)))
     # Between antipodes, floating-point error can push the sine just past 1.
     return 2 * EARTH_RADIUS_KM * F.nanvl(half_angle, F.lit(math.pi / 2))
 
@@ -51,18 +53,6 @@ def place_between(a: Column, b: Column, fraction: Column) -> Column:
     )
 
 
-def place_ahead(place: Column, bearing_degrees: Column, km: Column) -> Column:
-    """The place reached along a great circle. Its longitude is not brought back into range."""
-    latitude, bearing, arc = F.radians(place["latitude"]), F.radians(bearing_degrees), km / EARTH_RADIUS_KM
-    northward = F.sin(arc) * F.cos(bearing)
-    from_meridian = place_above(
-        F.cos(latitude) * F.cos(arc) - F.sin(latitude) * northward,
-        F.sin(arc) * F.sin(bearing),
-        F.sin(latitude) * F.cos(arc) + F.cos(latitude) * northward,
-    )
-    return _place(from_meridian["latitude"], place["longitude"] + from_meridian["longitude"])
-
-
 def earth_centred_km(place: Column) -> dict[str, Column]:
     """Cartesian coordinates, in which neither the poles nor longitude 180 are special."""
     latitude, longitude = F.radians(place["latitude"]), F.radians(place["longitude"])
@@ -73,12 +63,29 @@ def earth_centred_km(place: Column) -> dict[str, Column]:
     }
 
 
-def place_above(x: Column, y: Column, z: Column) -> Column:
-    """The place on the surface in the direction of a Cartesian vector."""
+def earth_centred_heading(place: Column, bearing_degrees: Column) -> dict[str, Column]:
+    """The Cartesian unit vector that points along the surface from a place, clockwise from north."""
+    latitude, longitude = F.radians(place["latitude"]), F.radians(place["longitude"])
+    east, north = F.sin(F.radians(bearing_degrees)), F.cos(F.radians(bearing_degrees))
+    return {
+        "x": -east * F.sin(longitude) - north * F.sin(latitude) * F.cos(longitude),
+        "y": east * F.cos(longitude) - north * F.sin(latitude) * F.sin(longitude),
+        "z": north * F.cos(latitude),
+    }
+
+
+def length(components: Iterable[Column]) -> Column:
+    """The length of a Cartesian vector."""
+    return F.sqrt(sum(F.pow(component, 2) for component in components))
+
+
+def place_above(vector: Column) -> Column:
+    """The place on the surface in the direction of a struct of ``x``, ``y`` and ``z``."""
+    x, y, z = (vector[axis] for axis in AXES)
     return _place(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
 
 
-def grid_cell(degrees: Column, cells_per_degree: int) -> Column:
+def grid_cell(degrees: Column, cells_per_degree: float) -> Column:
     """The grid line at or below a coordinate."""
     return F.floor(degrees * cells_per_degree).cast("int")
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.epoch import utc_date_of_instant
 from skyledger.operators import cleaning, marts
-from skyledger.operators.landing_audit import lines_of_file
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.scratch import materialise
 from skyledger.sources.tables import Table
@@ -16,7 +15,7 @@ def backfill_observations(events: DataFrame, observations: Table) -> None:
 
     A stream that was reading the old table has to start afresh, with a new checkpoint and output.
     """
-    observations.replace(cleaning.observations(events))
+    observations.overwrite(cleaning.observations(events))
 
 
 def quarantine_rejects(landed_events: DataFrame, quarantine: Table) -> None:
@@ -27,8 +26,7 @@ def quarantine_rejects(landed_events: DataFrame, quarantine: Table) -> None:
 def upsert_aircraft(events: DataFrame, dimension: Table) -> DataFrame:
     """Give aircraft their newest callsign and country, and keep those that ``events`` do not show.
 
-    Returns the new dimension with each row's ``outcome``. It is written to shared storage in full
-    before the old one is replaced.
+    Returns the new dimension with each row's ``outcome``.
     """
     current = marts.aircraft(cleaning.timed(cleaning.valid_reports(events)))
     upserted = materialise(marts.upserted_dimension(dimension.read(), current))
@@ -51,16 +49,15 @@ def replace_touched_metric_days(events: DataFrame, stored_observations: DataFram
     metrics.replace_partitions(recomputed.withColumn("is_touched", is_touched).where("is_touched"))
 
 
-def compact_files(files: DataFrame, archive: str) -> None:
-    """Copy the lines of landing files unchanged into few large files, one folder per UTC landing day.
+def compact_lines(lines: DataFrame, archive: str) -> None:
+    """Copy each landed ``line`` unchanged into few large files, one folder per UTC day of ``landed_at``.
 
-    Give it whole days: a day's folder is replaced, so a rerun doubles nothing. Files are shuffled
-    whole, so a busy day is spread over many tasks yet never yields more files than it had.
+    Lines that are empty or all spaces are left out. Give it whole days: a day's folder is replaced, so
+    a rerun doubles nothing. A busy day is written by as many tasks as it needs.
     """
-    dated = files.select(utc_date_of_instant("landed_at").alias("landed_date"), "file_text")
-    lines = dated.hint("rebalance", "landed_date").select("landed_date", F.explode(lines_of_file()))
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landed_date")
-    writer.text(archive, lineSep="\n")
+    dated = lines.where(F.trim("line") != "").select(utc_date_of_instant("landed_at").alias("landed_date"), "line")
+    writer = dated.hint("rebalance", "landed_date").write.partitionBy("landed_date")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(archive, lineSep="\n")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

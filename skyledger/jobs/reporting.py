@@ -1,15 +1,61 @@
-"""The dashboard over a warehouse's stored tables."""
+"""The dashboard and the analyses over a warehouse's stored tables, for all days or a range of them."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from skyledger.jobs.warehouse import Warehouse
-from skyledger.operators import dashboard
+from skyledger.models import corridors, phases, shapes, unusual_flights
+from skyledger.operators import (
+    dashboard,
+    feed_audit,
+    flights,
+    history,
+    marts,
+    places,
+    safety,
+    simplify,
+    sketches,
+    tracks,
+    traffic,
+)
+from skyledger.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Period:
+    """A warehouse's rows from one UTC day to another, inclusive. Files of other days are not read.
+
+    Rows whose day is unknown belong only to the period without any bounds.
+    """
+
+    warehouse: Warehouse
+    first_day: date | None = None
+    last_day: date | None = None
+
+    @property
+    def observations(self) -> DataFrame:
+        return self._rows(self.warehouse.observations)
+
+    @property
+    def positions(self) -> DataFrame:
+        return self._rows(self.warehouse.positions)
+
+    @property
+    def metrics(self) -> DataFrame:
+        return self._rows(self.warehouse.metrics)
+
+    def _rows(self, table: Table) -> DataFrame:
+        if not (self.first_day or self.last_day):
+            return table.read()
+        first, last = self.first_day or date.min, self.last_day or date.max
+        return table.read_partitions({day for day in table.partitions() if day and first <= day <= last})
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
-    """One row that shows what each stage kept."""
+    """One row that shows what each stage kept, over all days."""
     return dashboard.row_counts(
         total_events=warehouse.raw.read(),
         silver_events=warehouse.observations.read(),
@@ -18,14 +64,47 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-TILES: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "table_counts": table_counts,
-    "kpis": lambda tables: dashboard.kpis(tables.observations.read()),
-    "observations_over_time": lambda tables: dashboard.observations_over_time(tables.observations.read()),
-    "top_countries_by_aircraft": lambda tables: dashboard.top_countries_by_aircraft(tables.observations.read()),
-    "top_countries_by_observations": lambda tables: dashboard.top_countries_by_observations(tables.metrics.read()),
-    "latest_positions": lambda tables: dashboard.latest_positions(tables.observations.read()),
-    "recent_observations": lambda tables: dashboard.recent_observations(tables.observations.read()),
-    "recent_positions": lambda tables: dashboard.recent_positions(tables.observations.read()),
-    "leading_metrics": lambda tables: dashboard.leading_metrics(tables.metrics.read()),
+Report = Callable[[Period], DataFrame]
+
+DASHBOARD: dict[str, Report] = {
+    "table_counts": lambda period: table_counts(period.warehouse),
+    "kpis": lambda period: dashboard.kpis(period.observations),
+    "observations_over_time": lambda period: dashboard.observations_over_time(period.observations),
+    "top_countries_by_aircraft": lambda period: dashboard.top_countries_by_aircraft(period.observations),
+    "top_countries_by_observations": lambda period: dashboard.top_countries_by_observations(period.metrics),
+    "latest_positions": lambda period: dashboard.latest_positions(period.observations),
+    "recent_observations": lambda period: dashboard.recent_observations(period.observations),
+    "recent_positions": lambda period: dashboard.recent_positions(period.positions),
+    "leading_metrics": lambda period: dashboard.leading_metrics(period.metrics),
+    "positions_with_aircraft": lambda period: marts.with_aircraft(period.positions, period.warehouse.aircraft.read()),
 }
+
+ANALYSES: dict[str, Report] = {
+    "traffic_rollup": lambda period: traffic.traffic_rollup(period.observations),
+    "rolling_active_aircraft": lambda period: traffic.rolling_active_aircraft(period.observations),
+    "country_daily_ranking": lambda period: traffic.country_daily_ranking(period.observations),
+    "traffic_density_grid": lambda period: traffic.traffic_density_grid(period.observations),
+    "motion_quantiles": lambda period: sketches.motion_quantiles(period.observations),
+    "attribute_history": lambda period: history.attribute_history(period.observations),
+    "position_freshness": lambda period: feed_audit.position_freshness(period.observations),
+    "flight_legs": lambda period: flights.flight_legs(period.observations),
+    "takeoffs_and_landings": lambda period: flights.takeoffs_and_landings(period.observations),
+    "daily_usage": lambda period: flights.daily_usage(period.observations),
+    "position_jumps": lambda period: tracks.position_jumps(period.observations),
+    "coverage_gaps": lambda period: tracks.coverage_gaps(period.observations),
+    "resampled_tracks": lambda period: tracks.resample_tracks(period.observations),
+    "simplified_tracks": lambda period: simplify.simplify_tracks(period.observations),
+    "airspace_replay": lambda period: tracks.airspace_replay(period.observations),
+    "close_encounters": lambda period: safety.close_encounters(period.observations),
+    "emergency_episodes": lambda period: safety.emergency_episodes(period.observations),
+    "holding_patterns": lambda period: safety.holding_patterns(period.observations),
+    "flight_phases": lambda period: phases.cluster_flight_phases(period.observations),
+    "ground_sites": lambda period: places.ground_sites(period.observations),
+    "route_flows": lambda period: places.route_flows(flights.trips(period.observations)),
+    "hub_rank": lambda period: places.hub_rank(flights.trips(period.observations)),
+    "hops_from_busiest_hub": lambda period: places.hops_from_busiest_hub(flights.trips(period.observations)),
+    "unusual_flights": lambda period: unusual_flights.score_flights(shapes.flight_shapes(period.observations)),
+    "route_corridors": lambda period: corridors.route_corridors(shapes.flight_shapes(period.observations)),
+}
+
+REPORTS = DASHBOARD | ANALYSES

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.concurrency import run_together
 from skyledger.operators import marts, quality
+from skyledger.sources import folders
 from skyledger.sources.tables import Partitioning, Table, by_date, by_day_of_instant, by_day_of_seconds, by_hash
 from skyledger.sources.topics import Topic
 from skyledger.streaming import stages
@@ -49,7 +50,23 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Let the session's SQL see the tables of the refresh, as they stand now."""
-        views = {
+        for name, table in self._refreshed_tables().items():
+            table.read().createOrReplaceTempView(name)
+
+    def register(self, database: str) -> None:
+        """Publish the written tables of the refresh in the catalog, for dashboards and other SQL clients.
+
+        They are views of the folders, so they show new days without any repair of partitions.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for name, table in self._refreshed_tables().items():
+            if table.exists():
+                files = f"{table.format}.{_quoted(folders.qualified(self.spark, table.path))}"
+                columns = ", ".join(map(_quoted, table.schema.names))
+                self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT {columns} FROM {files}")
+
+    def _refreshed_tables(self) -> dict[str, Table]:
+        return {
             "raw_events": self.raw,
             "observations": self.observations,
             "positions": self.positions,
@@ -57,8 +74,6 @@ class Warehouse:
             "aircraft": self.aircraft,
             "quality_report": self.quality,
         }
-        for name, table in views.items():
-            table.read().createOrReplaceTempView(name)
 
 
 @dataclass(frozen=True)
@@ -151,3 +166,7 @@ def check_quality(warehouse: Warehouse) -> Verdict:
     status, failed_checks = quality.quality_verdict(report).first()
     log.log(logging.WARNING if failed_checks else logging.INFO, "Quality %s, %d failed checks", status, failed_checks)
     return Verdict(status, failed_checks, report)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -1,21 +1,18 @@
-"""Corridors: groups of flights that take much the same path in the same direction."""
+"""Corridors: groups of flights that take much the same path in the same direction.
 
-from itertools import pairwise
+A ``path`` is an array of Earth-centred places, from the departure over the waypoints to the arrival.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import distance_km, earth_centred_km, place_above
+from skyledger.functions.geo import AXES, distance_km, earth_centred_km, length, place_above
 from skyledger.models.shapes import STAGES
-from skyledger.operators.graphs import connected_components
+from skyledger.operators.graphs import roots
 from skyledger.operators.proximity import nearby_pairs
 from skyledger.operators.sequences import elapsed
 from skyledger.scratch import materialise
 
-# The columns that hold the Earth-centred coordinates of a path's places, from departure to arrival.
-PLACES = [[f"{axis}{number}" for axis in "xyz"] for number in range(STAGES + 1)]
-COORDINATES = [name for place in PLACES for name in place]
-
 
 def route_corridors(shapes: DataFrame, width_km: float = 40.0) -> DataFrame:
     """One row per corridor with its traffic and its typical path, the mean of its flights, as WKT.
@@ -25,56 +22,67 @@ def route_corridors(shapes: DataFrame, width_km: float = 40.0) -> DataFrame:
     stays within ``width_km`` of it all the way, and those that lead to the same peak are a corridor.
     A quiet bundle between two busy ones thus joins one of them without fusing the two.
     """
-    places = [F.col("departure"), *(F.col("waypoints")[number] for number in range(STAGES - 1)), F.col("arrival")]
-    coordinates = [km for place in places for km in earth_centred_km(place).values()]
+    legs = F.array("departure"), F.col("waypoints"), F.array("arrival")
     paths = shapes.select(
         "icao24",
         elapsed(F.col("departure"), F.col("arrival")).alias("seconds"),
-        *(km.alias(name) for km, name in zip(coordinates, COORDINATES)),
+        F.concat(*(F.transform(places, _earth_centred) for places in legs)).alias("path"),
     )
-    outline = [F.floor(F.col(name) / (width_km / 2)) for place in PLACES[:: STAGES // 4] for name in place]
+    outline = [F.floor(km / (width_km / 2)) for km in _coordinates(range(0, STAGES + 1, STAGES // 4))]
     flights = materialise(paths.withColumn("bundle", F.xxhash64(*outline)))
-    bundles = flights.groupBy("bundle").agg(F.count("*").alias("flights"), *_mean_path())
+    bundles = flights.groupBy("bundle").agg(F.count("*").alias("flights"), _mean_path())
 
-    corridors = connected_components(_links_to_busiest(bundles, width_km)).withColumnRenamed("node", "bundle")
-    members = flights.join(corridors, "bundle", "left").withColumn("corridor_id", F.coalesce("component", "bundle"))
+    corridors = roots(_links_to_busiest(bundles, width_km)).withColumnRenamed("node", "bundle")
+    members = flights.join(corridors, "bundle", "left").withColumn("corridor_id", F.coalesce("root", "bundle"))
     return _described(members)
 
 
-def _mean_path() -> list[Column]:
-    return [F.avg(name).alias(name) for name in COORDINATES]
+def _earth_centred(place: Column) -> Column:
+    return F.struct(*(km.alias(axis) for axis, km in earth_centred_km(place).items()))
+
+
+def _coordinates(places: range | list[int]) -> list[Column]:
+    return [F.col("path")[number][axis] for number in places for axis in AXES]
+
+
+def _mean_path() -> Column:
+    def mean_place(number: int) -> Column:
+        return F.struct(*(F.avg(km).alias(axis) for axis, km in zip(AXES, _coordinates([number]))))
+
+    return F.array(*map(mean_place, range(STAGES + 1))).alias("path")
 
 
 def _links_to_busiest(bundles: DataFrame, width_km: float) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    ends = [F.col(name) / width_km for name in (*PLACES[0], *PLACES[-1])]
-    widest_gap = F.greatest(*(sum(F.pow(a[name] - b[name], 2) for name in place) for place in PLACES))
-    alike = nearby_pairs(bundles, F.struct(*bundles.columns), ends).where(widest_gap <= width_km**2)
+    ends = [km / width_km for km in _coordinates([0, STAGES])]
+    gaps = F.zip_with("a.path", "b.path", lambda a, b: length(a[axis] - b[axis] for axis in AXES))
+    alike = nearby_pairs(bundles, F.struct(*bundles.columns), ends).where(F.array_max(gaps) <= width_km)
     busiest = F.max(F.struct("b.flights", "b.bundle"))["bundle"]
-    return alike.groupBy(a["bundle"].alias("source")).agg(busiest.alias("target"))
+    links = alike.groupBy(F.col("a.bundle").alias("node")).agg(busiest.alias("parent"))
+    return links.where(F.col("node") != F.col("parent"))
 
 
 def _described(members: DataFrame) -> DataFrame:
     summary = members.groupBy("corridor_id").agg(
         F.count("*").alias("flights"),
         F.avg("seconds").alias("avg_seconds"),
-        F.sqrt(sum(F.var_pop(name) for name in PLACES[STAGES // 2])).alias("spread_km"),
-        *_mean_path(),
+        F.sqrt(sum(map(F.var_pop, _coordinates([STAGES // 2])))).alias("spread_km"),
+        _mean_path(),
     )
     fleets = members.groupBy("corridor_id").agg(F.count_distinct("icao24").alias("aircraft"))
-    typical = summary.withColumn("path", F.array(*(place_above(*map(F.col, place)) for place in PLACES)))
-    path = [F.col("path")[number] for number in range(len(PLACES))]
-    vertices = F.transform("path", lambda place: F.format_string("%.4f %.4f", place["longitude"], place["latitude"]))
-    return typical.join(fleets, "corridor_id").select(
+    typical = summary.withColumn("places", F.transform("path", place_above)).join(fleets, "corridor_id")
+    places = F.col("places")
+    hops = F.zip_with(F.slice(places, 1, STAGES), F.slice(places, 2, STAGES), distance_km)
+    vertices = F.transform(places, lambda place: F.format_string("%.4f %.4f", place["longitude"], place["latitude"]))
+    return typical.select(
         "corridor_id",
         "flights",
         "aircraft",
         "avg_seconds",
-        path[0]["latitude"].alias("from_latitude"),
-        path[0]["longitude"].alias("from_longitude"),
-        path[-1]["latitude"].alias("to_latitude"),
-        path[-1]["longitude"].alias("to_longitude"),
-        sum(distance_km(start, end) for start, end in pairwise(path)).alias("length_km"),
+        places[0]["latitude"].alias("from_latitude"),
+        places[0]["longitude"].alias("from_longitude"),
+        places[STAGES]["latitude"].alias("to_latitude"),
+        places[STAGES]["longitude"].alias("to_longitude"),
+        F.aggregate(hops, F.lit(0.0), lambda total, hop: total + hop).alias("length_km"),
         "spread_km",
         F.format_string("LINESTRING (%s)", F.array_join(vertices, ", ")).alias("typical_path"),
     )

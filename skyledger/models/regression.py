@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +10,8 @@ REWEIGHTINGS = 2
 # Rows this many scales off would weigh next to nothing, and are left out so that none can overflow.
 OUTLIER_SCALES = 100
 MIN_ROWS = 30
-RIDGE = 1e-6
+# Combinations of features that vary less than this, relative to the strongest, get no weight.
+COLLINEARITY = 1e-9
 
 
 def fit_robust(training: DataFrame, label: Column, features: Sequence[Column], guess: Column, scale: float) -> Column:
@@ -21,14 +21,26 @@ def fit_robust(training: DataFrame, label: Column, features: Sequence[Column], g
     that is ``scale`` off counts half. With too few rows to learn from, the guess itself is returned.
     """
     usable = training.where(F.abs(label - guess) < OUTLIER_SCALES * scale)
-    if usable.count() < MIN_ROWS:
-        return guess
-    regression = LinearRegression(solver="normal", weightCol="weight", regParam=RIDGE)
-    vector = array_to_vector(F.array(*features))
+    terms = [F.lit(1.0), *features]
     prediction = guess
     for _ in range(REWEIGHTINGS):
-        weight = 1 / (1 + F.pow((label - prediction) / scale, 2))
-        model = regression.fit(usable.select(label.alias("label"), vector.alias("features"), weight.alias("weight")))
-        terms = (feature * float(slope) for feature, slope in zip(features, model.coefficients.toArray()))
-        prediction = sum(terms, F.lit(model.intercept))
+        rows, equations = _normal_equations(usable, terms, label, 1 / (1 + F.pow((label - prediction) / scale, 2)))
+        if rows < MIN_ROWS:
+            return guess
+        prediction = sum(term * float(slope) for term, slope in zip(terms, _solve(equations)))
     return prediction
+
+
+def _normal_equations(rows: DataFrame, terms: list[Column], label: Column, weight: Column) -> tuple[int, np.ndarray]:
+    """The number of rows, and the weighted sums of each term times every term and the label, from one scan."""
+    names = [f"value_{number}" for number in range(len(terms) + 1)]
+    products = [f"sum(weight * {a} * {b})" for a in names[:-1] for b in names]
+    count, *sums = rows.select(weight, *terms, label).toDF("weight", *names).selectExpr("count(*)", *products).first()
+    return count, np.array(sums, float).reshape(len(terms), -1)
+
+
+def _solve(equations: np.ndarray) -> np.ndarray:
+    """The slopes. Terms are brought to equal size first, as they may differ by many orders of magnitude."""
+    products, targets = equations[:, :-1], equations[:, -1]
+    size = np.where(products.diagonal() > 0, np.sqrt(products.diagonal()), 1.0)
+    return np.linalg.lstsq(products / np.outer(size, size), targets / size, rcond=COLLINEARITY)[0] / size

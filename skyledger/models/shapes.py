@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import distance_km, place_between
+from skyledger.functions.geo import distance_km, here, place_between
 from skyledger.functions.numbers import finite
 from skyledger.operators.flights import FLIGHT_FIELDS, flagged_points, trips
-from skyledger.operators.sequences import MAX_PAUSE_SECONDS, elapsed, with_previous, with_span
+from skyledger.operators.keyed import first_per_key
+from skyledger.operators.sequences import MAX_PAUSE_SECONDS, elapsed, in_slice, overlapping_slices, with_span
 from skyledger.operators.tracks import MAX_SPEED
 from skyledger.scratch import materialise
 
@@ -21,33 +22,48 @@ def flight_shapes(observations: DataFrame) -> DataFrame:
     eighth of its progress, measured by its distances from both ends. Unlike elapsed time, that is not
     shifted by holding or a headwind. Steps at an impossible speed are only used where no other passes.
     """
-    track = materialise(flagged_points(observations, *SHAPE_FIELDS))
-    spans = trips(track).withColumns({"start": F.col("departure.event_time") + 1, "end": F.col("arrival.event_time")})
-    steps = with_span(with_previous(track, within=MAX_PAUSE_SECONDS), spans).where(F.isnotnull("span"))
-
     previous, point = F.col("previous"), F.col("point")
-    before, after, stage = F.col("before"), F.col("after"), F.col("stage")
-    passed = F.filter(F.lit(list(range(1, STAGES))), lambda mark: (before < mark) & (mark <= after))
-    crossings = steps.withColumns({"before": _progress(previous), "after": _progress(point)})
-    crossings = crossings.withColumn("stage", F.explode(passed))
-
-    fraction = (stage - before) / (after - before)
+    before, after = F.floor(previous["progress"]), F.floor(point["progress"])
+    advances = _steps(observations).where(after > before)
+    crossings = advances.withColumn("stage", F.explode(F.sequence(before + 1, after))).where(F.col("stage") < STAGES)
+    fraction = (F.col("stage") - previous["progress"]) / (point["progress"] - previous["progress"])
 
     def blended(name: str) -> Column:
-        a, b = finite(previous[name]), finite(point[name])
-        return F.coalesce(a + (b - a) * fraction, a, b)
-
-    waypoint = place_between(previous, point, fraction)
-    waypoint = waypoint.withField("altitude", blended("baro_altitude")).withField("speed", blended("velocity"))
-    is_glitch = distance_km(previous, point) * 1000 > MAX_SPEED * elapsed(previous, point)
-    ranked = crossings.withColumn("ranked", F.struct(is_glitch, "event_time", waypoint.alias("waypoint")))
-    waypoints = [F.min(F.when(stage == mark, F.col("ranked")))["waypoint"] for mark in range(1, STAGES)]
-    flights = ranked.groupBy("span.start", "icao24").agg(F.first("span").alias("span"), F.array(*waypoints).alias("waypoints"))
-    return flights.select("icao24", "span.departure", "span.arrival", "waypoints")
-
-
-def _progress(place: Column) -> Column:
-    """From 0 at the departure to ``STAGES`` at the arrival, even for a flight that ends where it began."""
-    behind, ahead = distance_km(F.col("span.departure"), place), distance_km(place, F.col("span.arrival"))
-    share = F.coalesce(F.try_divide(behind, behind + ahead), F.lit(0.0))
-    return F.when(place["event_time"] == F.col("span.end"), 1.0).otherwise(share) * STAGES
+        return F.coalesce(previous[name] + (point[name] - previous[name]) * fraction, previous[name], point[name])
+
+    place = place_between(previous, point, fraction)
+    candidates = crossings.select(
+        "span.start",
+        "icao24",
+        "span.departure",
+        "span.arrival",
+        "stage",
+        "event_time",
+        (distance_km(previous, point) * 1000 > MAX_SPEED * elapsed(previous, point)).alias("is_glitch"),
+        place.withField("altitude", blended("altitude")).withField("speed", blended("speed")).alias("waypoint"),
+    )
+    chosen = first_per_key(candidates, ["start", "icao24", "stage"], [F.col("is_glitch"), F.col("event_time")])
+    in_order = F.sort_array(F.collect_list(F.struct("stage", "waypoint")))
+    flights = chosen.groupBy("start", "icao24", "departure", "arrival").agg(in_order["waypoint"].alias("waypoints"))
+    return flights.drop("start")
+
+
+def _steps(observations: DataFrame) -> DataFrame:
+    """Each ``point`` of a trip after its departure, beside the ``previous`` one and the trip as ``span``.
+
+    A point's ``progress`` runs from 0 to ``STAGES``, even on a flight that ends where it began.
+    """
+    track = materialise(flagged_points(observations, *SHAPE_FIELDS))
+    spans = trips(track).withColumns({"start": F.col("departure.event_time") + 1, "end": F.col("arrival.event_time")})
+    placed = with_span(overlapping_slices(track, MAX_PAUSE_SECONDS), spans).withColumns(
+        {"behind": distance_km(F.col("span.departure"), here()), "ahead": distance_km(here(), F.col("span.arrival"))}
+    )
+    share = F.coalesce(F.try_divide("behind", F.col("behind") + F.col("ahead")), F.lit(0.0))
+    progress = F.when(F.col("event_time") == F.col("span.end"), 1.0).otherwise(share) * STAGES
+    readings = finite("baro_altitude").alias("altitude"), finite("velocity").alias("speed")
+    point = F.struct("event_time", "latitude", "longitude", *readings, progress.alias("progress"))
+    linked = placed.withColumn("point", point).withColumn("previous", F.lag("point").over(in_slice()))
+    # The departure lies just outside its span, and may be the arrival of the trip before.
+    progress_before = F.when(F.col("previous.event_time") >= F.col("span.start"), F.col("previous.progress"))
+    previous = F.col("previous").withField("progress", progress_before.otherwise(0.0))
+    return linked.where(~F.col("is_lent") & F.isnotnull("span")).withColumn("previous", previous)

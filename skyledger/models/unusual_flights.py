@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cross_track_km, distance_km
 from skyledger.models.shapes import STAGES
-from skyledger.operators.keyed import first_per_key
 from skyledger.operators.places import cell_numbers, with_route
 from skyledger.operators.sequences import elapsed
 from skyledger.scratch import materialise
@@ -20,9 +19,6 @@ UNUSUAL_SCORE = 4.0
 NORMAL_IQR = 1.349
 QUARTILE_ACCURACY = 1000
 
-FLIGHT_KEY = ["icao24", "departure_time"]
-FLIGHT_COLUMNS = [*FLIGHT_KEY, "arrival_time", "source", "target"]
-
 
 def score_flights(shapes: DataFrame) -> DataFrame:
     """One row per flight with a score for its path, altitude, speed and duration, and the worst of them.
@@ -31,65 +27,63 @@ def score_flights(shapes: DataFrame) -> DataFrame:
     peers, which a few strays cannot shift. A score is the root mean square deviation, in spreads.
     Peers are the flights on the same route or, where those are too few, the flights of similar length.
     """
-    departure, arrival = F.col("departure"), F.col("arrival")
-    length_band = F.floor(4 * F.log2(1 + distance_km(departure, arrival)))
-    flights = with_route(shapes).select(
-        "icao24",
-        F.timestamp_seconds(departure["event_time"]).alias("departure_time"),
-        F.timestamp_seconds(arrival["event_time"]).alias("arrival_time"),
-        "source",
-        "target",
-        F.array(_peers("route", "source", "target"), _peers("similar_length", length_band)).alias("peers"),
-        F.array(*_readings()).alias("readings"),
+    flights = materialise(_readings(shapes))
+    routes = flights.groupBy("source", "target").count().where(F.col("count") >= MIN_ROUTE_FLIGHTS)
+    busy = materialise(routes.select("source", "target", F.concat_ws(" to ", "source", "target").alias("route")))
+    flights = flights.join(busy, ["source", "target"], "left")
+
+    members = flights.withColumn("peers", F.explode(F.array("route", "length_band"))).where(F.isnotnull("peers"))
+    norms = members.groupBy("peers").agg(F.count("*").alias("peer_flights"), *map(_quartiles, LEAST_SPREAD))
+    compared = flights.withColumn("peers", F.coalesce("route", "length_band")).join(materialise(norms), "peers")
+
+    scores = {f"{aspect}_score": _score(aspect) for aspect in LEAST_SPREAD}
+    worst = F.greatest(
+        *(F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect")) for aspect in LEAST_SPREAD)
     )
-    readings = materialise(flights).select(*FLIGHT_COLUMNS, F.inline("peers"), "readings")
-    readings = readings.select("*", F.inline("readings")).drop("readings")
-
-    norm_key = ["compared_with", "peer_group", "aspect", "waypoint"]
-    norms = readings.groupBy(*norm_key).agg(
-        F.count("*").alias("peer_flights"),
-        F.percentile_approx("value", [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias("quartiles"),
-    )
-    is_route = F.col("compared_with") == "route"
-    norms = materialise(norms.where(~is_route | (F.col("peer_flights") >= MIN_ROUTE_FLIGHTS)))
-
-    compared = readings.join(norms, norm_key).groupBy(*FLIGHT_COLUMNS, "compared_with", "peer_flights")
-    scored = compared.agg(*(_score(aspect).alias(f"{aspect}_score") for aspect in LEAST_SPREAD))
-    scores = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("aspect")) for name in LEAST_SPREAD]
-    worst = F.greatest(*scores)
-    return first_per_key(scored, FLIGHT_KEY, [is_route.desc()]).select(
-        *FLIGHT_KEY,
+    return compared.withColumns(scores).select(
+        "icao24",
+        "departure_time",
         "arrival_time",
         *cell_numbers("source", "from_"),
         *cell_numbers("target", "to_"),
-        "compared_with",
+        F.when(F.isnotnull("route"), "route").otherwise("similar_length").alias("compared_with"),
         "peer_flights",
-        *(f"{aspect}_score" for aspect in LEAST_SPREAD),
+        *scores,
         worst["score"].alias("score"),
         worst["aspect"].alias("worst_aspect"),
         (worst["score"] >= UNUSUAL_SCORE).alias("unusual"),
     )
 
 
-def _peers(kind: str, *shared: Column | str) -> Column:
-    return F.struct(F.lit(kind).alias("compared_with"), F.concat_ws(" ", *shared).alias("peer_group"))
+def _readings(shapes: DataFrame) -> DataFrame:
+    """Each flight with an array of readings per aspect. The path is its distance off the direct line."""
+    departure, arrival = F.col("departure"), F.col("arrival")
+    return with_route(shapes).select(
+        "icao24",
+        F.timestamp_seconds(departure["event_time"]).alias("departure_time"),
+        F.timestamp_seconds(arrival["event_time"]).alias("arrival_time"),
+        "source",
+        "target",
+        F.floor(4 * F.log2(1 + distance_km(departure, arrival))).cast("string").alias("length_band"),
+        F.transform("waypoints", lambda waypoint: cross_track_km(departure, arrival, waypoint)).alias("path"),
+        "waypoints.altitude",
+        "waypoints.speed",
+        F.array(elapsed(departure, arrival).cast("double")).alias("duration"),
+    )
 
 
-def _readings() -> list[Column]:
-    """What is compared. The path is read as the distance off the direct line, which suits any route."""
-    departure, arrival = F.col("departure"), F.col("arrival")
-    values = [("duration", 0, elapsed(departure, arrival).cast("double"))]
-    for number in range(STAGES - 1):
-        waypoint = F.col("waypoints")[number]
-        values.append(("path", number, cross_track_km(departure, arrival, waypoint)))
-        values.extend((aspect, number, waypoint[aspect]) for aspect in ("altitude", "speed"))
-    return [
-        F.struct(F.lit(aspect).alias("aspect"), F.lit(number).alias("waypoint"), value.alias("value"))
-        for aspect, number, value in values
-    ]
+def _quartiles(aspect: str) -> Column:
+    readings = (F.col(aspect)[number] for number in range(1 if aspect == "duration" else STAGES - 1))
+    quartiles = (F.percentile_approx(reading, [0.25, 0.5, 0.75], QUARTILE_ACCURACY) for reading in readings)
+    return F.array(*quartiles).alias(f"usual_{aspect}")
 
 
 def _score(aspect: str) -> Column:
-    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    spread = F.greatest((upper - lower) / NORMAL_IQR, F.lit(LEAST_SPREAD[aspect]))
-    return F.sqrt(F.avg(F.when(F.col("aspect") == aspect, F.pow((F.col("value") - median) / spread, 2))))
+    """Null for a flight without any reading of the aspect."""
+
+    def squared_deviation(reading: Column, quartiles: Column) -> Column:
+        spread = F.greatest((quartiles[2] - quartiles[0]) / NORMAL_IQR, F.lit(LEAST_SPREAD[aspect]))
+        return F.pow((reading - quartiles[1]) / spread, 2)
+
+    squares = F.array_compact(F.zip_with(aspect, f"usual_{aspect}", squared_deviation))
+    return F.sqrt(F.try_divide(F.aggregate(squares, F.lit(0.0), lambda total, part: total + part), F.size(squares)))

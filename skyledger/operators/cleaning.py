@@ -81,10 +81,10 @@ def normalised(reports: DataFrame) -> DataFrame:
     return reports.withColumns(changes)
 
 
-def best_reports(reports: DataFrame) -> DataFrame:
-    """The winning report of each aircraft and event time, unchanged. A null time is one key value."""
+def best_reports(reports: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
+    """The winning report of each key, unchanged. A null time is one key value."""
     order = _by_precedence(reports)
-    return first_per_key(reports, OBSERVATION_KEY, order) if order else reports.dropDuplicates(list(OBSERVATION_KEY))
+    return first_per_key(reports, key, order) if order else reports.dropDuplicates(list(key))
 
 
 def newest_reports(reports: DataFrame, key: Sequence[str] = ("icao24",)) -> DataFrame:

@@ -74,6 +74,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return _decode(messages, utf8_text("payload"))
 
 
+def arrived_events(messages: DataFrame) -> DataFrame:
+    """Like ``decode_messages``, with the time of publication as ``landed_at``."""
+    return _decode(messages.withColumnRenamed("published_at", "landed_at"), utf8_text("payload"), "landed_at")
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """One event per line that is not blank. A line that is not a JSON object gives a row of nulls."""
     return _decode(lines.where(has_content("line")), F.col("line"))
@@ -92,5 +97,5 @@ def message_lines(messages: DataFrame) -> DataFrame:
     return messages.select("published_at", F.when(readable, one_line).otherwise(stand_in).alias("line"))
 
 
-def _decode(rows: DataFrame, text: Column) -> DataFrame:
-    return rows.select(parsed_once(json_object(text, EVENT)).alias("event")).select("event.*")
+def _decode(rows: DataFrame, text: Column, *kept: str) -> DataFrame:
+    return rows.select(parsed_once(json_object(text, EVENT)).alias("event"), *kept).select("event.*", *kept)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.epoch import DAY, HOUR, known_time, period_start
-from skyledger.operators.cleaning import best_reports, is_valid, newest_reports, normalised, timed
+from skyledger.operators.cleaning import is_valid, newest_reports, normalised, timed
 from skyledger.operators.keyed import side_by_side
 from skyledger.schemas import EVENT, NAMED_POSITION, OBSERVATION_KEY, POSITION
 
 GRAINS = {"day": DAY, "hour": HOUR}
+RECENT_ROWS = 20
 RECENT_OBSERVATION_COLUMNS = (
     "icao24",
     "callsign",
@@ -107,23 +108,27 @@ def latest_positions(reports: DataFrame) -> DataFrame:
     return normalised(newest_reports(reports.select(*EVENT.names))).select(*NAMED_POSITION.names)
 
 
-def recent_observations(reports: DataFrame, count: int = 20) -> DataFrame:
-    """The newest observations overall, from observations or valid reports."""
-    return _most_recent(reports, count).select(*RECENT_OBSERVATION_COLUMNS)
+def recent_observations(observations: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
+    """The newest observations overall."""
+    return _most_recent(observations, count).select(*RECENT_OBSERVATION_COLUMNS)
 
 
-def recent_positions(reports: DataFrame, count: int = 20) -> DataFrame:
-    """The newest positions overall, from observations or valid reports."""
-    return _most_recent(reports, count).select(*POSITION.names)
+def recent_positions(positions: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
+    """The newest positions overall, from the positions table or from observations."""
+    return _most_recent(positions, count).select(*POSITION.names)
 
 
-def _most_recent(reports: DataFrame, count: int) -> DataFrame:
-    """The newest ``count`` rows lie within the newest ``count`` times, so only those are deduplicated."""
+def at_newest_times(reports: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
+    """The reports at the newest ``count`` times. Only these need deduplicating to find that many newest rows."""
     time = known_time("event_time")
     newest_times = reports.select(time.alias("time")).distinct().orderBy(F.desc("time")).limit(count)
-    candidates = reports.join(F.broadcast(newest_times), time.eqNullSafe(F.col("time")), "left_semi")
-    order = F.desc("event_timestamp"), F.asc("icao24"), F.desc("event_time")
-    return normalised(best_reports(candidates)).orderBy(*order).limit(count)
+    return reports.join(F.broadcast(newest_times), time.eqNullSafe(F.col("time")), "left_semi")
+
+
+def _most_recent(rows: DataFrame, count: int) -> DataFrame:
+    """One poll's rows share their time, so ties are the rule. They go to the first address."""
+    unknown_times = [F.desc("event_time")] if "event_time" in rows.columns else []
+    return rows.orderBy(F.desc("event_timestamp"), F.asc("icao24"), *unknown_times).limit(count)
 
 
 def _top_countries(observations: DataFrame, name: str, measure: Column, count: int) -> DataFrame:

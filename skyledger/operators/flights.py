@@ -71,8 +71,9 @@ def airborne_spells(observations: DataFrame) -> DataFrame:
     The columns are ``icao24``, ``airborne_from`` (epoch seconds), ``departure`` and ``arrival``.
     """
     linked = with_previous(flagged_points(observations, *FLIGHT_FIELDS), within=MAX_PAUSE_SECONDS)
-    aloft_or_landing = linked.where(~F.col("point.on_ground") | ~F.col("previous.on_ground"))
-    spells = runs(aloft_or_landing, lambda _, row: ~row["previous"]["on_ground"])
+    # Only the first point of each leg and the landings matter. A landing ends the leg begun last.
+    changes = linked.where(F.col("point.on_ground") != F.coalesce("previous.on_ground", F.lit(True)))
+    spells = runs(changes, lambda _, change: change["point"]["on_ground"])
     return spells.select(
         "icao24",
         F.col("first.event_time").alias("airborne_from"),

@@ -1,4 +1,4 @@
-"""Graph measures over links with a ``source`` and a ``target``.
+"""Graph measures. Unless stated otherwise, links have a ``source`` and a ``target``.
 
 Every iteration ends in a scratch table on shared storage, so a lost executor costs one pass at most.
 """
@@ -18,6 +18,25 @@ from skyledger.scratch import materialise
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
 LINKS_PER_BLOCK = 1_000_000
+JUMPS_PER_PASS = 3
+
+
+def roots(forest: DataFrame) -> DataFrame:
+    """The ``root`` above each ``node`` that has a ``parent``. Parents must not lead round in a circle.
+
+    This is pointer jumping: every pass takes each node four times as far up as the one before.
+    """
+    known = materialise(forest.select("node", F.col("parent").alias("root"), F.lit(False).alias("is_final")))
+    while not known.where(~F.col("is_final")).isEmpty():
+        above = known.toDF("root", "higher", "ends_there")
+        for _ in range(JUMPS_PER_PASS):
+            known = known.join(above, "root", "left").select(
+                "node",
+                F.coalesce("higher", "root").alias("root"),
+                F.coalesce("ends_there", F.lit(True)).alias("is_final"),
+            )
+        known = materialise(known)
+    return known.drop("is_final")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

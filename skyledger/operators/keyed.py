@@ -7,6 +7,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions import ColumnOrName
+
+# At most this many keys are broadcast, as one 8-byte hash for each.
+BROADCAST_LIMIT_KEYS = 1_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first whole row of each key in the given order. Nulls in a key are equal.
@@ -28,6 +33,18 @@ def first_unseen(rows: DataFrame, seen: DataFrame, key: Sequence[str], order: Se
     return first_per_key(rivals, key, [F.desc("is_seen"), *order]).where(F.isnull("is_seen")).drop("is_seen")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], wanted_count: int) -> DataFrame:
+    """All rows whose key is in ``wanted``, and possibly others.
+
+    Keys counted to be few filter the rows as they are scanned, which spares the next shuffle most of
+    them. Too many keys to broadcast would need a shuffle of their own, so then all rows stay.
+    """
+    if wanted_count > BROADCAST_LIMIT_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(*key).alias("key_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``. Nulls in a key are equal."""
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

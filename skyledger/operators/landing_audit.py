@@ -10,7 +10,16 @@ from skyledger.schemas import EVENT
 
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 STRING_MARK = "s"
-TYPE_BY_FIRST_CHARACTER = {STRING_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+# A value's type shows in its first character, once strings are marked and all numbers are made to start with 0.
+JSON_TYPES = {
+    STRING_MARK: "string",
+    "0": "number",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "[": "array",
+    "{": "object",
+}
 
 LINE_SALTS = 1024
 
@@ -20,21 +29,25 @@ def lines_of_file() -> Column:
     return F.filter(F.split("file_text", "\n"), lambda line: F.trim(line) != "")
 
 
+def landed_lines(files: DataFrame) -> DataFrame:
+    """One row of ``file_name``, ``landed_at`` and ``line`` for each of the ``lines_of_file``."""
+    return files.select("file_name", "landed_at", F.explode(lines_of_file()).alias("line"))
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
-    """Every top-level field name and JSON type in the files, and one row for lines that are not objects."""
-    lines = files.select("file_name", "landed_at", F.explode(lines_of_file()).alias("line"))
-    # Read as text, "12" and 12 look alike. So every string, field names included, gets a leading mark.
-    marked = F.regexp_replace("line", JSON_STRING, f'"{STRING_MARK}$1"')
-    objects = lines.select(
-        "file_name", "landed_at", parsed_once(json_object(marked, MapType(StringType(), StringType()))).alias("object")
-    )
-    fields = objects.where(F.isnull("object") | (F.size("object") > 0)).select(
-        "file_name", "landed_at", F.inline_outer(_last_entries(F.col("object")))
-    )
-    per_file = fields.groupBy(
-        "file_name", "landed_at", "key", F.substring("value", 1, 1).alias("first_character")
-    ).count()
-    found = per_file.groupBy(F.substr("key", F.lit(2)).alias("field_name"), _json_type().alias("json_type")).agg(
+    """Every top-level field name and JSON type in the files, and one row for lines that are not objects.
+
+    A name that is given twice in a line counts by its last value.
+    """
+    names, position = F.col("names"), F.col("position")
+    layouts = _layouts(files).withColumn("has_repeats", F.size(F.array_distinct(names)) < F.size(names))
+    entries = layouts.select("*", F.posexplode_outer(names).alias("position", "name"))
+    comes_again = F.col("has_repeats") & F.array_contains(F.slice(names, position + 2, F.size(names)), F.col("name"))
+    fields = entries.where(names.isNull() | (position.isNotNull() & ~comes_again))
+
+    types = F.create_map(*(F.lit(text) for entry in JSON_TYPES.items() for text in entry))
+    json_type = F.coalesce(types[F.substr("initials", position + 1, F.lit(1))], F.lit("malformed"))
+    found = fields.groupBy(F.substr("name", F.lit(2)).alias("field_name"), json_type.alias("json_type")).agg(
         F.sum("count").alias("line_count"),
         F.count_distinct("file_name").alias("file_count"),
         F.min("landed_at").alias("first_landed_at"),
@@ -46,21 +59,17 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def _last_entries(fields: Column) -> Column:
-    """The entries of a parsed object, keeping only the last of a name that is given twice."""
-    names, entries = F.map_keys(fields), F.map_entries(fields)
-    last_of_each = F.transform(
-        F.array_distinct(names),
-        lambda name: F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int")),
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each)
-
+def _layouts(files: DataFrame) -> DataFrame:
+    """The ``count`` of each file's lines with the same marked field ``names`` and the same ``initials`` of values.
 
-def _json_type() -> Column:
-    json_type = F.when(F.isnull("key"), "malformed").when(F.isnull("first_character"), "null")
-    for character, name in TYPE_BY_FIRST_CHARACTER.items():
-        json_type = json_type.when(F.col("first_character") == character, name)
-    return json_type.otherwise("number")
+    Both are null for lines that are not objects. A file has few layouts, however many lines it has.
+    """
+    # Read as text, "12" and 12 look alike. So every string, field names included, gets a leading mark.
+    marked = F.regexp_replace("line", JSON_STRING, f'"{STRING_MARK}$1"')
+    fields = parsed_once(json_object(marked, MapType(StringType(), StringType())))
+    initials = F.array_join(F.transform(F.map_values("fields"), lambda value: F.substring(value, 1, 1)), "", "n")
+    layout = F.map_keys("fields").alias("names"), F.translate(initials, "-123456789", "0" * 10).alias("initials")
+    return landed_lines(files).withColumn("fields", fields).groupBy("file_name", "landed_at", *layout).count()
 
 
 def replayed_files(files: DataFrame) -> DataFrame:

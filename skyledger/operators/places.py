@@ -88,8 +88,8 @@ def ground_sites(observations: DataFrame) -> DataFrame:
     grounded = points(observations, *FLIGHT_FIELDS).where("on_ground")
     visits = materialise(grounded.groupBy(cell_id(here(), SITE_CELLS_PER_DEGREE).alias("cell"), "icao24").count())
     cells = _with_sites(visits.groupBy("cell").agg(F.sum("count").alias("observations")))
-    visitors = visits.join(cells, "cell")
-    sites = side_by_side(["site"], site_cells=(cells, F.count("*")), site_aircraft=(visitors, F.count_distinct("icao24")))
+    visitors = visits.join(cells, "cell"), F.count_distinct("icao24")
+    sites = side_by_side(["site"], site_cells=(cells, F.count("*")), site_aircraft=visitors)
     return cells.join(sites, "site").select(
         *cell_numbers("cell"), "observations", *cell_numbers("site", "site_"), "site_cells", "site_aircraft"
     )

@@ -5,25 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The side of a cell, in units of the search distance. Larger cells mean fewer look-ups but more candidates.
-CELL_SIDE = 6
 # A little over one unit, so that floating-point error cannot lose a pair.
 REACH = 1.001
 
 
-def nearby_pairs(rows: DataFrame, item: Column, axes: Sequence[Column], same: Sequence[str] = ()) -> DataFrame:
+def nearby_pairs(
+    rows: DataFrame, item: Column, axes: Sequence[Column], same: Sequence[str] = (), cell_side: int = 6
+) -> DataFrame:
     """Candidate pairs ``a`` and ``b`` of each row's ``item``, for the caller to measure exactly.
 
     They include, once in each order, all rows that agree on ``same`` and differ by at most 1 on
-    every axis, and each row with itself. A row is filed in one cell and looks only into the cells
-    within its reach, 4/3 per axis on average. So the work follows the number of close pairs, not
-    the square of the rows that agree on ``same``.
+    every axis, and each row with itself. The work follows the number of close pairs, not the square
+    of the rows that agree on ``same``.
+
+    A row near the lower edges of its cell is also filed in the cells beyond them. Of the cells that
+    two close rows then share, there is exactly one that they have not both entered across the same
+    edge. A greater ``cell_side``, which must be at least 2, means fewer copies but more candidates.
     """
-    names = [f"axis_{number}" for number in range(len(axes))]
-    placed = rows.select(*same, item.alias("a"), *(axis.alias(name) for axis, name in zip(axes, names)))
-    filed = placed.withColumnRenamed("a", "b").withColumns({name: F.floor(F.col(name) / CELL_SIDE) for name in names})
-    looking = placed
-    for name in names:
-        lowest, highest = (F.floor((F.col(name) + offset) / CELL_SIDE) for offset in (-REACH, REACH))
-        looking = looking.withColumn(name, F.explode(F.sequence(lowest, highest)))
-    return looking.join(filed, [*same, *names]).drop(*names)
+    names = [f"axis_{bit}" for bit in range(len(axes))]
+    placed = rows.select(*same, item.alias("item"), *(axis.alias(name) for axis, name in zip(axes, names)))
+    own = [F.floor(F.col(name) / cell_side) for name in names]
+    lowest = [F.floor((F.col(name) - REACH) / cell_side) for name in names]
+
+    # Sets of edges are bit masks, with one bit for each axis.
+    near = sum((below < home).cast("int") * (1 << bit) for bit, (below, home) in enumerate(zip(lowest, own)))
+    subsets = F.filter(F.sequence(F.lit(0), "near"), lambda edges: edges.bitwiseAND(F.col("near")) == edges)
+    copies = placed.withColumn("near", near).withColumn("crossed", F.explode(subsets))
+    cell = [
+        F.when(F.bit_get("crossed", F.lit(bit)) == 1, below).otherwise(home)
+        for bit, (below, home) in enumerate(zip(lowest, own))
+    ]
+    filed = copies.select(F.xxhash64(*same, *cell).alias("cell"), *same, "item", "crossed")
+
+    key = ["cell", *same]
+    pairs = filed.toDF(*key, "a", "a_crossed").join(filed.toDF(*key, "b", "b_crossed"), key)
+    return pairs.where(F.col("a_crossed").bitwiseAND(F.col("b_crossed")) == 0).select(*same, "a", "b")

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.epoch import period_number
 from skyledger.functions.geo import distance_km, earth_centred_km, wrap_degrees
 from skyledger.functions.numbers import is_finite
-from skyledger.operators.cleaning import points
+from skyledger.operators import cleaning
+from skyledger.operators.cleaning import points, timed
 from skyledger.operators.proximity import nearby_pairs
-from skyledger.operators.sequences import Total, runs, unbroken, with_previous
+from skyledger.operators.sequences import MAX_PAUSE_SECONDS, Total, runs, unbroken, with_previous
+from skyledger.scratch import materialise
 
 ENCOUNTER_FIELDS = ("latitude", "longitude", "baro_altitude", "on_ground")
 EMERGENCY_FIELDS = ("squawk", "latitude", "longitude", "callsign")
@@ -47,12 +50,19 @@ def close_encounters(observations: DataFrame, within_km: float = 5.0, within_met
     return measured.where((F.col("altitude_gap") < within_metres) & (F.col("distance_km") < within_km))
 
 
-def emergency_episodes(observations: DataFrame) -> DataFrame:
-    """The unbroken periods in which an aircraft sent one emergency code. Points without a code are skipped."""
+def emergency_episodes(reports: DataFrame) -> DataFrame:
+    """The unbroken periods in which an aircraft sent one emergency code. Points without a code are skipped.
+
+    Takes observations or valid reports. Whatever could interrupt an episode lies in the quarter hour
+    of one of its points, so only quarter hours with an emergency are deduplicated and sorted.
+    """
 
     def same_code(earlier: Column, later: Column) -> Column:
         return (earlier["squawk"] == later["squawk"]) & unbroken(earlier, later)
 
+    quartered = timed(reports).withColumn("quarter", period_number("event_time", MAX_PAUSE_SECONDS))
+    alarms = materialise(quartered.where(is_emergency()).select("quarter", "icao24").distinct())
+    observations = cleaning.observations(quartered.join(alarms, alarms.columns, "left_semi"), EMERGENCY_FIELDS)
     coded = points(observations, *EMERGENCY_FIELDS).where(F.isnotnull("squawk"))
     periods = runs(coded, same_code).select(
         "icao24",

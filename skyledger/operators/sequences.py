@@ -45,9 +45,8 @@ def with_next(rows: DataFrame) -> DataFrame:
 
     The last row of a slice finds its successor among the first and last rows of all the aircraft's slices.
     """
-    in_slice = _in_slice()
     linked = _packed(rows).withColumns(
-        {"next": F.lead("point").over(in_slice), "is_first": F.lag("event_time").over(in_slice).isNull()}
+        {"next": F.lead("point").over(in_slice()), "is_first": F.lag("event_time").over(in_slice()).isNull()}
     )
     is_last = F.isnull("next")
     ends = linked.where(F.col("is_first") | is_last)
@@ -62,7 +61,7 @@ def with_previous(rows: DataFrame, within: int) -> DataFrame:
     ``previous`` is null unless it lies at most ``within`` seconds back, which lets one shuffle do.
     The result keeps ``event_time`` and ``slice``, so ``runs`` continues on it without another.
     """
-    linked = overlapping_slices(_packed(rows), within).withColumn("previous", F.lag("point").over(_in_slice()))
+    linked = overlapping_slices(_packed(rows), within).withColumn("previous", F.lag("point").over(in_slice()))
     is_recent = elapsed(F.col("previous"), F.col("point")) <= within
     return linked.where(~F.col("is_lent")).drop("is_lent").withColumn("previous", F.when(is_recent, F.col("previous")))
 
@@ -78,6 +77,16 @@ def overlapping_slices(rows: DataFrame, overlap: int) -> DataFrame:
     return rows.withColumn("slice", F.explode(reach)).withColumn("is_lent", F.col("slice") != own_slice())
 
 
+def in_slice() -> WindowSpec:
+    """The rows of one aircraft in one ``slice``, in order of time."""
+    return Window.partitionBy("icao24", "slice").orderBy("event_time")
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows of a window up to the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def own_slice() -> Column:
     """The slice of the current row."""
     return period_number("event_time", SLICE_SECONDS)
@@ -99,25 +108,28 @@ def runs(
     The result has ``icao24``, the ``first`` and ``last`` row as structs, their number as ``points``,
     the ``totals`` over the run's rows and the ``step_sums`` over its pairs of consecutive rows.
     """
-    point = _point(rows)
+    point, position = _point(rows), F.col("position")
+    before, joined, goes_on = F.col("before"), F.col("joined"), F.col("goes_on")
+    # Unless something is summed over them, the rows in the middle of a run need not be aggregated.
+    is_needed = F.lit(True) if totals or step_sums else ~(joined & goes_on)
     totals = {
-        "first": Total(F.min, point),
-        "last": Total(F.max, point),
-        "points": Total(F.sum, F.lit(1)),
+        "first": Total(F.min, F.when(~joined, point)),
+        "last": Total(F.max, F.when(~goes_on, point)),
+        "points": Total(F.sum, F.when(goes_on, 0).otherwise(position + 1) - F.when(joined, 0).otherwise(position)),
         **(totals or {}),
     }
     step_sums = step_sums or {}
-    before, joined = F.col("before"), F.col("joined")
 
     def step_if_joined(step: StepExpression, row: Column) -> Column:
         return F.when(joined, step(before, row)).otherwise(0)
 
-    in_slice = _in_slice()
+    window = in_slice()
     pieces = (
         _sliced(rows)
-        .withColumn("before", F.lag(point).over(in_slice))
+        .withColumns({"before": F.lag(point).over(window), "position": F.row_number().over(window)})
         .withColumn("joined", (before.isNotNull() & continues(before, point)).eqNullSafe(True))
-        .withColumn("piece", _latest_start("event_time", in_slice))
+        .withColumns({"piece": _latest_start("event_time", window), "goes_on": F.lead(joined, 1, False).over(window)})
+        .where(is_needed)
         .groupBy("icao24", "slice", "piece")
         .agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items()),
@@ -160,9 +172,9 @@ def with_span(rows: DataFrame, spans: DataFrame) -> DataFrame:
         F.explode(slices_between(F.col("start"), F.col("end"))).alias("slice"),
     )
     is_row = F.isnull("marker")
-    so_far = _so_far(Window.partitionBy("icao24", "slice").orderBy("event_time", is_row))
+    window = so_far(Window.partitionBy("icao24", "slice").orderBy("event_time", is_row))
     merged = _sliced(rows).unionByName(markers, allowMissingColumns=True)
-    carried = merged.withColumn("span", F.last("marker", ignorenulls=True).over(so_far))
+    carried = merged.withColumn("span", F.last("marker", ignorenulls=True).over(window))
     still_open = F.col("event_time") <= F.col("span.end")
     return carried.where(is_row).drop("marker").withColumn("span", F.when(still_open, F.col("span")))
 
@@ -180,14 +192,6 @@ def _packed(rows: DataFrame) -> DataFrame:
     return _sliced(rows).select("icao24", "slice", "event_time", _point(rows).alias("point"))
 
 
-def _in_slice() -> WindowSpec:
-    return Window.partitionBy("icao24", "slice").orderBy("event_time")
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _latest_start(time: str, window: WindowSpec) -> Column:
     """The time of the latest row so far that is not ``joined`` to the one before it."""
-    return F.max(F.when(~F.col("joined"), F.col(time))).over(_so_far(window))
+    return F.max(F.when(~F.col("joined"), F.col(time))).over(so_far(window))

@@ -1,121 +1,157 @@
-"""Telling apart the physical aircraft that report under one address."""
+"""Telling apart the physical aircraft that report under one address.
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+These operators take valid reports, not observations. One poll can show several aircraft under a
+shared address, and an observation keeps only one of them.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import distance_km, earth_centred_km, here, place_ahead
-from skyledger.functions.numbers import clamp, finite
-from skyledger.operators.cleaning import points
-from skyledger.operators.graphs import connected_components
-from skyledger.operators.keyed import first_per_key
-from skyledger.operators.sequences import MAX_PAUSE_SECONDS, overlapping_slices, with_previous
+from skyledger.functions.epoch import HOUR, MINUTE, period_number
+from skyledger.functions.geo import AXES, earth_centred_heading, earth_centred_km, grid_cell, here, length
+from skyledger.functions.numbers import finite
+from skyledger.operators.cleaning import best_reports, normalised, ranked_fields, timed
+from skyledger.operators.graphs import roots
+from skyledger.operators.keyed import first_per_key, stacked
+from skyledger.operators.proximity import nearby_pairs
+from skyledger.operators.sequences import MAX_PAUSE_SECONDS, elapsed, so_far
 from skyledger.operators.tracks import MAX_SPEED
 from skyledger.scratch import materialise
 
-TRACKING_FIELDS = ("callsign", "latitude", "longitude", "time_position", "velocity", "true_track")
+TRACKING_FIELDS = ("callsign", "time_position", "latitude", "longitude", "velocity", "true_track")
+FIX_KEY = ("icao24", "event_time", "latitude", "longitude")
 
-# A glitch makes two impossible steps. An address is shared when they are far more common than glitches.
-MIN_JUMPS = 6
-MIN_JUMP_SHARE = 0.03
+# Glitches tear apart under 1% of an aircraft's moments. An address is shared when clearly more are torn.
+MOMENT_SECONDS = 5 * MINUTE
+MIN_TORN_MOMENTS = 8
+MIN_TORN_SHARE = 0.02
 
 POSITION_NOISE_KM = 2.0
-# Between tracks that fit a point equally well, the one heard more recently wins.
-COST_KM_PER_SILENT_SECOND = 0.01
+NEXT_POLL_SECONDS = 90
+TILES_PER_DEGREE = 0.2
+# Between tracks that fit a report equally well, the one heard more recently wins.
+COST_KM_PER_SILENT_SECOND = 0.1
+
+
+def shared_addresses(reports: DataFrame) -> DataFrame:
+    """The addresses that keep being in two places at once.
 
-TRACKLET_SCHEMA = (
-    "icao24 string, event_time bigint, callsign string, latitude double, longitude double,"
-    " tracklet bigint, follows bigint"
-)
+    ``moments`` counts the five-minute periods in which an address was seen, and ``torn_moments``
+    those whose positions lie further apart than one aircraft can fly.
+    """
+    placed = timed(reports).withColumns(earth_centred_km(here()))
+    moments = placed.groupBy("icao24", period_number(_fix_time(), MOMENT_SECONDS)).agg(
+        (length(F.max(axis) - F.min(axis) for axis in AXES) > _reach_km(MOMENT_SECONDS)).alias("is_torn")
+    )
+    counted = moments.groupBy("icao24").agg(F.count("*").alias("moments"), F.count_if("is_torn").alias("torn_moments"))
+    torn = F.col("torn_moments")
+    return counted.where((torn >= MIN_TORN_MOMENTS) & (torn >= MIN_TORN_SHARE * F.col("moments")))
 
 
-def split_shared_addresses(observations: DataFrame) -> DataFrame:
-    """Every point of a shared address, with the ``track_id`` of the physical aircraft it came from.
+def split_shared_addresses(reports: DataFrame) -> DataFrame:
+    """Every distinct time and place reported under a shared address, with the ``track_id`` of its aircraft.
 
-    A point joins the open track whose dead-reckoned position is nearest, among those that could have
-    reached it and do not use another callsign; otherwise it opens a track. A track ends after a long
-    pause. Each address is followed one time slice to a task, and tracks are joined up across slices.
+    Reports that plainly continue one another are strung into tracklets first. The loose ends are then
+    matched by dead reckoning, to the next poll and after that across pauses. A longer pause ends a
+    track. Each track is named after the address, time and place of its first report.
     """
-    fixes = materialise(_fixes(observations))
-    shared = fixes.join(materialise(_shared_addresses(fixes)), "icao24", "left_semi")
-    slices = overlapping_slices(_with_motion(shared), MAX_PAUSE_SECONDS).groupBy("icao24", "slice")
-    labelled = materialise(slices.applyInPandas(_follow_tracks, TRACKLET_SCHEMA))
-
-    node = F.struct("icao24", "tracklet")
-    heirs = labelled.where(F.isnotnull("follows")).select("icao24", "follows", node.alias("target"))
-    claims = heirs.join(labelled.select("icao24", F.col("event_time").alias("follows"), node.alias("source")), ["icao24", "follows"])
-    tracks = connected_components(first_per_key(claims, ["source"], [F.desc("follows")]))
-
-    start = F.coalesce("component.tracklet", "tracklet")
-    return labelled.withColumn("node", node).join(tracks, "node", "left").select(
+    shared = timed(reports).join(materialise(shared_addresses(reports)), "icao24", "left_semi")
+    fixes = materialise(_with_tracklets(_fixes(shared)))
+
+    ends = stacked(
+        [
+            fixes.where(edge).select("icao24", "tracklet", "fix", F.lit(edge == "opens").alias("is_start"))
+            for edge in ("opens", "closes")
+        ]
+    )
+    short_links = materialise(_links(ends, NEXT_POLL_SECONDS))
+    tied = short_links.select(F.explode(F.create_map(F.lit(True), "node", F.lit(False), "parent")))
+    loose = ends.join(tied.toDF("is_start", "tracklet"), ["is_start", "tracklet"], "left_anti")
+    tracks = roots(short_links.union(_links(loose, MAX_PAUSE_SECONDS))).withColumnRenamed("node", "tracklet")
+
+    return fixes.join(tracks, "tracklet", "left").select(
         "icao24",
+        F.coalesce("root", "tracklet").alias("track_id"),
         F.timestamp_seconds("event_time").alias("event_timestamp"),
-        F.concat_ws("@", "icao24", start).alias("track_id"),
-        F.timestamp_seconds(start).alias("track_start"),
         "callsign",
         "latitude",
         "longitude",
     )
 
 
-def _fixes(observations: DataFrame) -> DataFrame:
-    """Points with ``fix_time``, when the position was really taken: a frozen one is older than its poll."""
+def _fix_time() -> Column:
+    """When the position was really taken. A frozen one is older than its poll."""
     is_credible = F.col("time_position").between(F.col("event_time") - MAX_PAUSE_SECONDS, F.col("event_time"))
-    fix_time = F.when(is_credible, F.col("time_position")).otherwise(F.col("event_time"))
-    return points(observations, *TRACKING_FIELDS).withColumn("fix_time", fix_time).drop("time_position")
+    return F.when(is_credible, F.col("time_position")).otherwise(F.col("event_time"))
+
+
+def _reach_km(seconds: Column | int) -> Column | float:
+    return seconds * (MAX_SPEED / 1000) + POSITION_NOISE_KM
 
 
-def _shared_addresses(fixes: DataFrame) -> DataFrame:
-    placed = fixes.select("icao24", "event_time", "fix_time", "latitude", "longitude")
-    previous, point = F.col("previous"), F.col("point")
-    reach_km = F.abs(point["fix_time"] - previous["fix_time"]) * (MAX_SPEED / 1000) + POSITION_NOISE_KM
-    jumps = F.count_if(distance_km(previous, point) > reach_km)
-    is_shared = (jumps >= MIN_JUMPS) & (jumps >= MIN_JUMP_SHARE * F.count("*"))
-    addresses = with_previous(placed, within=MAX_PAUSE_SECONDS).groupBy("icao24").agg(is_shared.alias("is_shared"))
-    return addresses.where("is_shared").select("icao24")
+def _fixes(reports: DataFrame) -> DataFrame:
+    """Distinct reports with their ``fix``: times, a name if any, an Earth-centred place and its change per second."""
+    distinct = normalised(best_reports(ranked_fields(reports, TRACKING_FIELDS), FIX_KEY))
+    km_per_second = F.when(F.col("velocity").between(0, MAX_SPEED), F.col("velocity") / 1000)
+    heading = earth_centred_heading(here(), finite("true_track"))
+    fix = F.struct(
+        "event_time",
+        _fix_time().alias("fix_time"),
+        F.nullif("callsign", F.lit("")).alias("name"),
+        *(km.alias(axis) for axis, km in earth_centred_km(here()).items()),
+        *((heading[axis] * km_per_second).alias(f"d{axis}") for axis in AXES),
+    )
+    return distinct.select(*FIX_KEY, "callsign", fix.alias("fix"))
+
+
+def _miss_km(earlier: Column, later: Column) -> Column:
+    """How far the later fix is from where the mean of both motions leads from the earlier one."""
 
+    def miss(axis: str) -> Column:
+        before, after = earlier[f"d{axis}"], later[f"d{axis}"]
+        motion = F.coalesce((before + after) / 2, before, after, F.lit(0.0))
+        return later[axis] - earlier[axis] - motion * (later["fix_time"] - earlier["fix_time"])
 
-def _with_motion(fixes: DataFrame) -> DataFrame:
-    """Add the Earth-centred position ``x``, ``y``, ``z`` and its change per second ``dx``, ``dy``, ``dz``."""
-    km_per_second = clamp(finite("velocity"), 0.0, MAX_SPEED) / 1000
-    now, soon = earth_centred_km(here()), earth_centred_km(place_ahead(here(), finite("true_track"), km_per_second))
-    return fixes.withColumns(now | {f"d{axis}": F.coalesce(soon[axis] - now[axis], F.lit(0.0)) for axis in now})
+    return length(map(miss, AXES))
 
 
-def _follow_tracks(fixes: pd.DataFrame) -> pd.DataFrame:
-    """Label a slice's points with their ``tracklet``, the time of their track's first point in the slice.
+def _with_tracklets(fixes: DataFrame) -> DataFrame:
+    """Label each fix with its ``tracklet``, and say whether it ``opens`` or ``closes`` it.
 
-    That first point ``follows`` the time of a point lent by the slice before, if it continues one.
+    A window holds one callsign in one map tile for an hour, so a busy address is spread over many.
     """
-    fixes = fixes.sort_values("event_time", ignore_index=True)
-    time, is_lent = fixes["event_time"].to_numpy(), fixes["is_lent"].to_numpy()
-    before = _predecessors(fixes)
-    inherits = (before >= 0) & is_lent[before]
-    head = np.where((before < 0) | inherits, np.arange(len(fixes)), before)
-    while (head[head] != head).any():
-        head = head[head]
-    follows = pd.Series(time[before], dtype="Int64").where(inherits)
-    labelled = fixes[["icao24", "event_time", "callsign", "latitude", "longitude"]]
-    return labelled.assign(tracklet=time[head], follows=follows)[~is_lent]
-
-
-def _predecessors(fixes: pd.DataFrame) -> np.ndarray:
-    """Each point's predecessor on its track, or -1. One point a second leaves at most 900 tracks open."""
-    time, fix_time = fixes["event_time"].to_numpy(), fixes["fix_time"].to_numpy()
-    place, motion = fixes[["x", "y", "z"]].to_numpy(), fixes[["dx", "dy", "dz"]].to_numpy()
-    name = pd.factorize(fixes["callsign"].where(fixes["callsign"] != ""))[0]
-    before = np.full(len(fixes), -1)
-    tips = np.empty(0, int)
-    for point in range(len(fixes)):
-        tips = tips[time[tips] >= time[point] - MAX_PAUSE_SECONDS]
-        rivals = tips if name[point] < 0 else tips[(name[tips] == name[point]) | (name[tips] < 0)]
-        seconds, moved = fix_time[point] - fix_time[rivals], place[point] - place[rivals]
-        reachable = np.linalg.norm(moved, axis=1) <= np.abs(seconds) * (MAX_SPEED / 1000) + POSITION_NOISE_KM
-        if reachable.any():
-            miss = np.linalg.norm(moved - motion[rivals] * seconds[:, None], axis=1)
-            cost = miss + COST_KM_PER_SILENT_SECOND * (time[point] - time[rivals])
-            before[point] = rivals[reachable][cost[reachable].argmin()]
-            name[point] = max(name[point], name[before[point]])
-        tips = np.append(tips[tips != before[point]], point)
-    return before
+    tile = [grid_cell(F.col(name), TILES_PER_DEGREE) for name in ("latitude", "longitude")]
+    lane = Window.partitionBy(period_number("event_time", HOUR), *tile, "icao24", "callsign").orderBy(*FIX_KEY)
+    previous, fix = F.col("previous"), F.col("fix")
+    follows = elapsed(previous, fix).between(1, NEXT_POLL_SECONDS) & (_miss_km(previous, fix) <= POSITION_NOISE_KM)
+    linked = fixes.withColumn("previous", F.lag(fix).over(lane)).withColumn("opens", ~follows.eqNullSafe(True))
+    opener = F.when(F.col("opens"), F.concat_ws("/", *FIX_KEY))
+    return linked.drop("previous").withColumns(
+        {
+            "tracklet": F.last(opener, ignorenulls=True).over(so_far(lane)),
+            "closes": F.lead("opens", default=True).over(lane),
+        }
+    )
+
+
+def _links(ends: DataFrame, within: int) -> DataFrame:
+    """Match tracklets (``node``) with those they continue (``parent``) at most ``within`` seconds later.
+
+    Each closing fix picks the opening one that fits it best, and each of those keeps its best offer.
+    A change of callsign is only believed where the positions agree closely.
+    """
+    axes = [F.col("fix.event_time") / within, *(F.col("fix")[axis] / _reach_km(within) for axis in AXES)]
+    pairs = nearby_pairs(ends, F.struct("tracklet", "is_start", "fix"), axes, same=["icao24"], cell_side=2)
+    earlier, later = F.col("a.fix"), F.col("b.fix")
+    in_turn = ~F.col("a.is_start") & F.col("b.is_start") & elapsed(earlier, later).between(1, within)
+    seconds = F.abs(later["fix_time"] - earlier["fix_time"])
+    in_reach = length(later[axis] - earlier[axis] for axis in AXES) <= _reach_km(seconds)
+    measured = pairs.where(in_turn & in_reach).withColumn("miss", _miss_km(earlier, later))
+    is_renamed = (earlier["name"] != later["name"]).eqNullSafe(True)
+    offers = measured.where(~is_renamed | (F.col("miss") <= POSITION_NOISE_KM)).select(
+        F.col("b.tracklet").alias("node"),
+        F.col("a.tracklet").alias("parent"),
+        (F.col("miss") + COST_KM_PER_SILENT_SECOND * elapsed(earlier, later)).alias("cost"),
+    )
+    picked = first_per_key(offers, ["parent"], [F.col("cost"), F.col("node")])
+    return first_per_key(picked, ["node"], [F.col("cost"), F.col("parent")]).drop("cost")

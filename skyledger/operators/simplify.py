@@ -19,7 +19,8 @@ from skyledger.scratch import materialise
 
 POINT_COLUMNS = ["icao24", "event_time", "latitude", "longitude"]
 POINT_SCHEMA = "icao24 string, event_time bigint, latitude double, longitude double"
-POINTS_PER_TASK = 250_000
+# About 50 MB of coordinates: three weeks of an address that is heard every second.
+POINTS_PER_TASK = 2_000_000
 
 
 def simplify_tracks(
@@ -76,11 +77,12 @@ def _cut_once(track: DataFrame, segments: DataFrame, tolerance_km: float) -> Dat
     )
     expected = place_between(first, last, elapsed(first, point) / elapsed(first, last))
     error = F.when(F.col("event_time").between(*_interior()), distance_km(expected, point))
-    ranked = F.struct(error.alias("error"), (-F.col("event_time")).alias("earliness"), point.alias("point"), first, last)
+    ranked = F.struct(error.alias("error"), -F.col("event_time"), point.alias("point"), first, last)
     worst = inside.groupBy(first["event_time"], "icao24").agg(F.max(ranked).alias("worst"), F.count("*").alias("size"))
 
     def segment(start: Column, end: Column, at_most: Column) -> Column:
-        return F.struct(start.alias("first"), end.alias("last"), F.least(at_most, elapsed(start, end) + 1).alias("points"))
+        bound = F.least(at_most, elapsed(start, end) + 1)
+        return F.struct(start.alias("first"), end.alias("last"), bound.alias("points"))
 
     cut, rest = F.col("point"), F.col("size") - 1
     halves = F.array(segment(first, cut, rest), segment(cut, last, rest))
@@ -90,33 +92,43 @@ def _cut_once(track: DataFrame, segments: DataFrame, tolerance_km: float) -> Dat
 
 def _needed(tolerance_km: float, segments: pd.DataFrame) -> pd.DataFrame:
     """The inner points to keep. All segments are cut together, one depth of the recursion at a time."""
-    time, latitude, longitude = (segments[name].to_numpy() for name in POINT_COLUMNS[1:])
+    track = [segments[name].to_numpy(float) for name in POINT_COLUMNS[1:]]
     left = np.flatnonzero(np.diff(segments["group"], prepend=-1))
     right = np.append(left[1:], len(segments)) - 1
     keep = np.zeros(len(segments), bool)
     while (has_inner := right - left > 1).any():
         left, right = left[has_inner], right[has_inner]
-        sizes = right - left - 1
-        offsets = np.cumsum(sizes) - sizes
-        a, b = np.repeat(left, sizes), np.repeat(right, sizes)
-        inner = a + 1 + np.arange(len(a)) - np.repeat(offsets, sizes)
-
-        fraction = (time[inner] - time[a]) / (time[b] - time[a])
-        eastward = longitude[b] - longitude[a]
-        eastward -= 360 * np.sign(eastward) * (np.abs(eastward) > 180)
-        expected = latitude[a] + (latitude[b] - latitude[a]) * fraction, longitude[a] + eastward * fraction
-        error = _distance_km(*expected, latitude[inner], longitude[inner])
-
-        worst = np.maximum.reduceat(error, offsets)
-        earliest = np.minimum.reduceat(np.where(error == np.repeat(worst, sizes), inner, len(keep)), offsets)
-        too_far = worst > tolerance_km
-        cuts = earliest[too_far]
+        worst, error_km = _worst_points(*track, left, right)
+        too_far = error_km > tolerance_km
+        cuts = worst[too_far]
         keep[cuts] = True
         left, right = np.append(left[too_far], cuts), np.append(cuts, right[too_far])
     return segments.loc[keep, POINT_COLUMNS]
 
 
-def _distance_km(lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray) -> np.ndarray:
+def _worst_points(
+    time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Between each ``left`` and ``right`` index: the earliest point with the greatest error, and that error."""
+    sizes = right - left - 1
+    offsets = np.cumsum(sizes) - sizes
+    per_point = partial(np.repeat, repeats=sizes)
+    inner = np.arange(sizes.sum()) + per_point(left + 1 - offsets)
+
+    northward, eastward = latitude[right] - latitude[left], longitude[right] - longitude[left]
+    eastward -= 360 * np.sign(eastward) * (np.abs(eastward) > 180)
+    fraction = (time[inner] - per_point(time[left])) / per_point(time[right] - time[left])
+    expected_latitude = per_point(latitude[left]) + per_point(northward) * fraction
+    expected_longitude = per_point(longitude[left]) + per_point(eastward) * fraction
+    error = _haversine(expected_latitude, expected_longitude, latitude[inner], longitude[inner])
+
+    greatest = np.maximum.reduceat(error, offsets)
+    peaks = np.flatnonzero(error == per_point(greatest))
+    earliest = inner[peaks[np.searchsorted(peaks, offsets)]]
+    return earliest, 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(greatest, 0, 1)))
+
+
+def _haversine(lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray) -> np.ndarray:
+    """A number that grows with the great-circle distance and is cheaper to compute."""
     north, east = np.sin(np.radians(lat_b - lat_a) / 2), np.sin(np.radians(lon_b - lon_a) / 2)
-    narrowing = np.cos(np.radians(lat_a)) * np.cos(np.radians(lat_b))
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(north * north + narrowing * east * east, 0, 1)))
+    return north**2 + np.cos(np.radians(lat_a)) * np.cos(np.radians(lat_b)) * east**2

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import feed_audit, landing_audit, quality
 from skyledger.plans import inputs
-from skyledger.sources.datasets import read_dataset
+from skyledger.sources.datasets import read_dataset, read_documents
 
 STORED_TABLES = ("stored_observations", "stored_positions", "stored_aircraft", "stored_metrics")
 
@@ -26,7 +26,7 @@ def layer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, unreadable, empty and good polls per day, and the state vectors they delivered."""
-    return feed_audit.poll_health(read_dataset(spark, data_dir, "poll_responses"))
+    return feed_audit.poll_health(read_documents(spark, data_dir, "poll_responses"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,12 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown fields, changed types and broken lines that the fixed schema passes over."""
-    return landing_audit.schema_drift(read_dataset(spark, data_dir, "landing_files"))
+    return landing_audit.schema_drift(read_documents(spark, data_dir, "landing_files"))
 
 
 def replayed_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files that repeat lines of earlier ones, as after a stop between upload and commit."""
-    return landing_audit.replayed_files(read_dataset(spark, data_dir, "landing_files"))
+    return landing_audit.replayed_files(read_documents(spark, data_dir, "landing_files"))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

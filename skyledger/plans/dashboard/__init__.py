@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import dashboard, marts, traffic
+from skyledger.operators import cleaning, dashboard, marts, traffic
 from skyledger.operators.tracks import STATE_FIELDS
 from skyledger.plans import inputs
 from skyledger.schemas import EVENT
@@ -49,12 +49,12 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest observations."""
-    return dashboard.recent_observations(inputs.valid_reports(spark, data_dir))
+    return dashboard.recent_observations(_newest_observations(spark, data_dir))
 
 
 def recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest positions."""
-    return dashboard.recent_positions(inputs.valid_reports(spark, data_dir))
+    return dashboard.recent_positions(_newest_observations(spark, data_dir))
 
 
 def leading_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,7 @@ def country_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of airborne traffic per one-degree cell and altitude band."""
     return traffic.traffic_density_grid(inputs.observations(spark, data_dir, [*STATE_FIELDS, "velocity"]))
+
+
+def _newest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.observations(dashboard.at_newest_times(inputs.valid_reports(spark, data_dir)))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from skyledger.jobs import maintenance
 from skyledger.jobs.warehouse import ingest
 from skyledger.operators.codec import decode_lines, decode_messages
+from skyledger.operators.landing_audit import landed_lines
 from skyledger.plans import inputs
 from skyledger.scratch import scratch_folder
 from skyledger.sources import landing
-from skyledger.sources.datasets import read_dataset, stream_dataset
+from skyledger.sources.datasets import read_dataset, stream_documents
 from skyledger.sources.topics import FolderTopic, configured_topic
 from skyledger.streaming import relay
 
@@ -18,14 +19,14 @@ def publish_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON message per aircraft of each stored poll to a folder topic; return them decoded."""
     root = scratch_folder(spark)
     topic = FolderTopic(spark, f"{root}/topic")
-    relay.publish_polls(stream_dataset(spark, data_dir, "poll_responses"), topic, f"{root}/checkpoint")
+    relay.publish_polls(stream_documents(spark, data_dir, "poll_responses"), topic, f"{root}/checkpoint")
     return decode_messages(topic.read())
 
 
 def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery of the topic as a JSON line; return the landed lines as events."""
     root = scratch_folder(spark)
-    relay.land_messages(stream_dataset(spark, data_dir, "topic_messages"), f"{root}/landing", f"{root}/checkpoint")
+    relay.land_messages(stream_documents(spark, data_dir, "topic_messages"), f"{root}/landing", f"{root}/checkpoint")
     return decode_lines(landing.read_lines(spark, f"{root}/landing"))
 
 
@@ -36,7 +37,8 @@ def live_broker_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = scratch_folder(spark)
     topic = configured_topic(spark, fallback_folder=f"{root}/topic")
-    relay.relay_polls(stream_dataset(spark, data_dir, "poll_responses"), topic, f"{root}/landing", f"{root}/checkpoints")
+    polls = stream_documents(spark, data_dir, "poll_responses")
+    relay.relay_polls(polls, topic, f"{root}/landing", f"{root}/checkpoints")
     return decode_lines(landing.read_lines(spark, f"{root}/landing"))
 
 
@@ -62,5 +64,5 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the small landing files into few large ones per day; return what each day's archive holds."""
     files, archive = read_dataset(spark, data_dir, "landing_files"), scratch_folder(spark)
-    maintenance.compact_files(files, archive)
+    maintenance.compact_lines(landed_lines(files), archive)
     return maintenance.compaction_report(files, maintenance.read_archive(spark, archive))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.codec import decode_messages
 from skyledger.plans import inputs
 from skyledger.scratch import scratch_folder
-from skyledger.sources.datasets import dataset, stream_dataset
+from skyledger.sources.datasets import dataset, stream_dataset, stream_documents
 from skyledger.streaming import live_tables
 from skyledger.streaming.bounded_dedup import LATENESS, append_recent_observations
 from skyledger.streaming.replay import arrival_batches
@@ -44,7 +45,7 @@ def stream_tracking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily country metrics, kept current straight from the topic."""
     table = live_tables.DailyMetrics(spark, scratch_folder(spark))
-    return _caught_up(table, stream_dataset(spark, data_dir, "topic_messages"))
+    return _caught_up(table, decode_messages(stream_documents(spark, data_dir, "topic_messages")))
 
 
 def stream_emergency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from skyledger.operators import dashboard, history, marts
 from skyledger.operators.keyed import side_by_side
 from skyledger.plans import inputs
 from skyledger.scratch import cut_lineage
-from skyledger.sources.datasets import read_dataset, stream_dataset
+from skyledger.sources.datasets import read_dataset, stream_dataset, stream_documents
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import stages
 
@@ -65,7 +65,7 @@ def snapshots_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from stored polls to the refined tables; return the dashboard cards per day."""
     warehouse = inputs.new_warehouse(spark)
     topic = FolderTopic(spark, f"{warehouse.root}/topic")
-    polls = stream_dataset(spark, data_dir, "poll_responses")
+    polls = stream_documents(spark, data_dir, "poll_responses")
     jobs.refresh_from_polls(warehouse, polls, topic, f"{warehouse.root}/landing")
     dated = warehouse.observations.read().withColumn("event_date", utc_date("event_time"))
     return dashboard.kpis(dated, per=["event_date"])
@@ -74,11 +74,11 @@ def snapshots_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_after_late_data(spark: SparkSession, data_dir: str, first_at: datetime = FIRST_REFRESH_AT) -> DataFrame:
     """Refresh with what had landed by ``first_at``, then with the rest; return each day's totals after both."""
     warehouse = inputs.new_warehouse(spark)
-    events, is_early = inputs.raw_events(spark, data_dir), F.col("landed_at") < F.lit(first_at)
-    warehouse.raw.append(events.where(is_early))
+    early, late = _deliveries(spark, data_dir, first_at)
+    warehouse.raw.append(early)
     jobs.refine(warehouse)
     metrics_before = cut_lineage(warehouse.metrics.read())
-    warehouse.raw.append(events.where(~is_early))
+    warehouse.raw.append(late)
     jobs.refine(warehouse)
     positions = warehouse.positions.read().withColumn("event_date", utc_date_of_instant("event_timestamp"))
     return side_by_side(
@@ -89,6 +89,15 @@ def refresh_after_late_data(spark: SparkSession, data_dir: str, first_at: dateti
     )
 
 
+def update_after_late_data(spark: SparkSession, data_dir: str, first_at: datetime = FIRST_REFRESH_AT) -> DataFrame:
+    """Update the tables at ``first_at`` and at the end, revisiting only touched days; return the metrics."""
+    warehouse = inputs.new_warehouse(spark)
+    for delivery in _deliveries(spark, data_dir, first_at):
+        warehouse.raw.append(delivery)
+        jobs.refine_incrementally(warehouse)
+    return warehouse.metrics.read()
+
+
 def recover_interrupted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break a refresh off between writing and recording a batch, restart it and count rows per aircraft."""
     warehouse, landing = inputs.new_warehouse(spark), inputs.landing_folder(spark, data_dir)
@@ -133,3 +142,9 @@ def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table = inputs.new_warehouse(spark).quarantine
     maintenance.quarantine_rejects(inputs.raw_events(spark, data_dir), table)
     return table.read()
+
+
+def _deliveries(spark: SparkSession, data_dir: str, first_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """The raw events that had landed by a given time, and the rest."""
+    events, is_early = inputs.raw_events(spark, data_dir), F.col("landed_at") < F.lit(first_at)
+    return events.where(is_early), events.where(~is_early)

@@ -46,10 +46,14 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify.simplify_tracks(inputs.observations(spark, data_dir, tracks.PLACE_FIELDS))
 
 
+def find_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that keep being in two places at once, and so stand for several aircraft."""
+    return shared_addresses.shared_addresses(inputs.valid_reports(spark, data_dir))
+
+
 def split_shared_address_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of shared addresses, separated into the tracks of the aircraft behind them."""
-    observations = inputs.observations(spark, data_dir, shared_addresses.TRACKING_FIELDS)
-    return shared_addresses.split_shared_addresses(observations)
+    """The reports of shared addresses, separated into the tracks of the aircraft behind them."""
+    return shared_addresses.split_shared_addresses(inputs.valid_reports(spark, data_dir))
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emergency_squawk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which an aircraft sent an emergency code."""
-    return safety.emergency_episodes(inputs.observations(spark, data_dir, safety.EMERGENCY_FIELDS))
+    return safety.emergency_episodes(inputs.valid_reports(spark, data_dir))
 
 
 def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a reliable checkpoint. Suits the state of an iteration."""
+    """Compute ``rows`` now into a reliable checkpoint. Suits small results that are read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -47,10 +47,22 @@ def materialise(rows: DataFrame) -> DataFrame:
     Suits results that are read several times: readers can prune its columns, and Spark knows its
     true size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A scratch table of ``rows`` that is removed after the block. If the block fails it is kept, for recovery."""
+    folder = scratch_folder(rows.sparkSession)
+    copy = _written(rows, folder)
+    system, path = folders.resolve(rows.sparkSession, folder)
+    system.cancelDeleteOnExit(path)
+    try:
+        yield copy
+    except Exception as failure:
+        failure.add_note(f"The staged rows are kept in {folder}")
+        raise
+    system.delete(path, True)
 
 
 @contextmanager
@@ -61,3 +73,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """Scratch tables are short-lived, so building dictionaries would cost more than it saves."""
+    rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -3,22 +3,34 @@
 No result depends on them, so the library can equally be used from a session built elsewhere.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# Spark's default, INT96, is slow to write and has no statistics by which a scan could skip files.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each stream runs in a session of its own. These two let the sessions share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **WRITE_SETTINGS,
 }
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -28,12 +40,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen for itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
+    """Apply, for the length of the block, those settings that the session has not chosen for itself.
+
+    Blocks in several threads may overlap. A setting is taken back when the last that uses it ends.
+    """
+    with _lock:
+        ours = [name for name in settings if _open_blocks[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
             spark.conf.set(name, settings[name])
+            _open_blocks[spark, name] += 1
+    try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _lock:
+            for name in ours:
+                _open_blocks[spark, name] -= 1
+                if not _open_blocks[spark, name]:
+                    del _open_blocks[spark, name]
+                    spark.conf.unset(name)

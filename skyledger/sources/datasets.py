@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.sources import folders
 from skyledger.sources.tables import Table
 
 DATASETS = {
@@ -16,6 +17,9 @@ DATASETS = {
     "stored_metrics": schemas.DAILY_METRIC,
 }
 
+# This much compressed JSON takes a core about a second to parse.
+JSON_BYTES_PER_TASK = 1024 * 1024
+
 
 def dataset(spark: SparkSession, data_dir: str, name: str) -> Table:
     """A dataset under its declared schema. It must exist: a mistyped folder is not an empty input."""
@@ -33,3 +37,22 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset as a stream, in place and from its first file."""
     return dataset(spark, data_dir, name).stream()
+
+
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a dataset whose JSON is about to be parsed."""
+    table = dataset(spark, data_dir, name)
+    return _dealt_out(table.read(), table)
+
+
+def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a dataset whose JSON is about to be parsed."""
+    table = dataset(spark, data_dir, name)
+    return _dealt_out(table.stream(), table)
+
+
+def _dealt_out(rows: DataFrame, table: Table) -> DataFrame:
+    """A lone file may be one row group, which a single task would parse. A folder of files is not shuffled."""
+    size = folders.file_size(table.spark, table.path) or 0
+    tasks = min(size // JSON_BYTES_PER_TASK, table.spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 else rows

@@ -22,10 +22,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def is_file(spark: SparkSession, location: str) -> bool:
-    """Whether a file exists at the location."""
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The bytes of the file at an existing location; ``None`` if it is a folder."""
     system, path = resolve(spark, location)
-    return system.isFile(path)
+    status = system.getFileStatus(path)
+    return status.getLen() if status.isFile() else None
 
 
 def ensure(spark: SparkSession, location: str) -> str:

@@ -1,6 +1,7 @@
 """The landing folder: write-once files of JSON lines, directly in it or in subfolders.
 
-As everywhere in Spark, names that start with ``_`` or ``.`` are bookkeeping and hold no data.
+As everywhere in Spark, names that start with ``_`` or ``.`` are bookkeeping and hold no data. A folder
+is filled either by ``line_sink`` or by other tools, because the sink's log hides all files but its own.
 """
 
 import os
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.epoch import utc_date_of_instant
 from skyledger.scratch import cut_lineage
 from skyledger.sources import folders
-from skyledger.sources.tables import new_files
+from skyledger.sources.streams import file_sink, new_files
 
 LINES_PER_FILE = 1_000_000
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -25,8 +26,9 @@ ENTRY_SCHEMA = "path string, file_name string, is_file boolean, size_bytes bigin
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed line, in the column ``line``."""
-    return spark.read.options(**LINE_OPTIONS).format("text").load(folder).select(F.col("value").alias("line"))
+    """Every landed ``line``, with the time its file ``landed_at``."""
+    files = spark.read.options(**LINE_OPTIONS).format("text").load(folder)
+    return files.select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,14 +37,14 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return files.select(F.col("value").alias("line"))
 
 
-def line_sink(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> DataStreamWriter:
+def line_sink(lines: DataFrame, checkpoint: str, folder: str, lines_per_file: int = LINES_PER_FILE) -> DataStreamWriter:
     """A writer that lands ``line`` in new files, one subfolder per UTC day of ``published_at``.
 
     A file is opened only when there is a line for it, so an empty batch leaves none.
     """
     dated = lines.select("line", utc_date_of_instant("published_at").alias("utc_day"))
-    writer = dated.writeStream.format("text").partitionBy("utc_day")
-    return writer.options(path=folder, maxRecordsPerFile=lines_per_file)
+    writer = file_sink(dated, folder, checkpoint).format("text").partitionBy("utc_day")
+    return writer.option("maxRecordsPerFile", lines_per_file)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,15 +3,11 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.operators.keyed import first_unseen
+from skyledger.operators.keyed import first_unseen, narrowed_to
 from skyledger.scratch import cached
 from skyledger.sources.tables import Table
 
-# A batch of at most this many rows is broadcast, as one 8-byte hash for each.
-BROADCAST_LIMIT_ROWS = 1_000_000
-
 
 def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append one row for each key that the table lacks. The key must decide the partition.
@@ -22,20 +18,15 @@ def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     table.append(first_unseen(rows, contested_keys(table, rows, key), key))
 
 
-def contested_keys(
-    table: Table, rows: DataFrame, key: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_ROWS
-) -> DataFrame:
+def contested_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored keys that include every one that ``rows`` repeat.
 
-    Only the key columns of the touched partitions are read. A batch counted to be small filters them
-    as they are scanned, so that a minute of new events does not shuffle a day of stored ones.
+    Only the key columns of the touched partitions are read. A small batch filters them as they are
+    scanned, so that a minute of new events does not shuffle a day of stored ones.
     """
     sizes = table.partition_sizes(rows) if table.partitions() else {}
     stored = table.read_partitions(sizes).select(*key)
-    if not 0 < sum(sizes.values()) <= broadcast_limit:
-        return stored
-    hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
+    return narrowed_to(stored, rows, key, sum(sizes.values())) if sizes else stored
 
 
 def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

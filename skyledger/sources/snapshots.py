@@ -5,7 +5,7 @@ from http import HTTPStatus
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.tables import new_files
+from skyledger.sources.streams import new_files
 
 DOCUMENT_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true"}
 

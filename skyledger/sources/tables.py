@@ -1,26 +1,27 @@
 """A table is a folder of files with a declared schema, read and written through Spark's file formats."""
 
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.types import DataType, DateType, IntegerType, StructType
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructType
 
 from skyledger.functions.epoch import utc_date, utc_date_of_instant
 from skyledger.schemas import record
+from skyledger.scratch import staged
+from skyledger.session import WRITE_SETTINGS, default_settings
 from skyledger.sources import folders
+from skyledger.sources.streams import file_sink, is_sink, new_files
 
 Partition = date | int | None
 
 # The folder name under which Spark stores rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# By default Spark skips a new file that is a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -52,12 +53,6 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", IntegerType(), lambda: F.pmod(F.xxhash64(column), buckets).cast("int"), int)
 
 
-def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes every file exactly once, however old it is."""
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``. It has one writer at a time, and reads as empty until it is written."""
@@ -74,18 +69,23 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load([self.path] if self.exists() else [])
+        return self._load([self.path] if self.exists() else []).select(*self.schema.names)
 
     def read_partitions(self, wanted: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        stored = self._partition_folders()
-        return self._load([stored[partition] for partition in set(wanted) if partition in stored])
+        column = self.partitioning.column
+        values = [NULL_PARTITION if found is None else str(found) for found in self.partitions() & set(wanted)]
+        if is_sink(self.spark, self.path):
+            # Only the sink's log, at the top of the table, can tell finished files from leftovers.
+            value = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+            return self._load([self.path]).where(value.isin(values)).select(*self.schema.names)
+        return self._load([f"{self.path}/{column}={value}" for value in values]).select(*self.schema.names)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows appended since the reading query's checkpoint."""
         reader = new_files(self.spark, files_per_batch).format(self.format).schema(self._stored_schema())
         path = folders.ensure(self.spark, self.path)
-        if folders.is_file(self.spark, path):
+        if folders.file_size(self.spark, path) is not None:
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
@@ -93,7 +93,10 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that exist."""
-        return set(self._partition_folders())
+        prefix = f"{self.partitioning.column}="
+        names = folders.child_names(self.spark, self.path)
+        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return {None if value == NULL_PARTITION else self.partitioning.parse(value) for value in values}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
@@ -105,11 +108,19 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._writer(rows).mode("append").save(self.path)
+        self._save(rows, "append")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Drop all rows, then compute and write new ones. ``rows`` must not be read from this table."""
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. ``rows`` must not be read from this table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        """Like ``overwrite``, but the old rows stay until the new ones have been computed in full.
+
+        So readers keep the table during a long rebuild, and a rebuild that fails leaves it as it was.
+        """
+        with staged(rows) if self.exists() else nullcontext(rows) as ready:
+            self.overwrite(ready)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others unwritten.
@@ -117,29 +128,38 @@ class Table:
         The new files are put in place only after every task has finished, so ``rows`` may be read
         from this table, and a lost executor damages nothing.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream exactly once, through the log of Spark's file sink."""
-        writer = self._stored_rows(stream).writeStream.format(self.format).option("path", self.path)
-        return writer.partitionBy(self.partitioning.column) if self.partitioning else writer
+    def sink(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that appends a stream exactly once. From then on it is the table's only writer."""
+        writer = file_sink(self._stored_rows(stream), self.path, checkpoint)
+        return writer.format(self.format).options(**self._encoding()).partitionBy(self._partition_columns())
 
     def _load(self, paths: list[str]) -> DataFrame:
+        schema = self._stored_schema()
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.format(self.format).schema(self._stored_schema())
-        if self.partitioning:
-            reader = reader.option("basePath", self.path)
-        return reader.load(paths).select(*self.schema.names)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        stored = self._stored_rows(rows)
-        if not self.partitioning:
-            return stored.write.format(self.format)
-        # Rebalancing gathers each partition into files of even size and splits one that is hot.
-        column = self.partitioning.column
-        return stored.hint("rebalance", column).write.format(self.format).partitionBy(column)
+        reader = self.spark.read.format(self.format).schema(schema)
+        return (reader.option("basePath", self.path) if self.partitioning else reader).load(paths)
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        if is_sink(self.spark, self.path):
+            raise ValueError(f"A stream writes {self.path}; readers would not see rows that are written past its log")
+        stored, columns = self._stored_rows(rows), self._partition_columns()
+        if columns:
+            # Rebalancing gathers each partition into files of even size and splits one that is hot.
+            stored = stored.hint("rebalance", *columns)
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            stored.write.options(**self._encoding(), **options).save(self.path, self.format, mode, columns)
+
+    def _encoding(self) -> dict[str, str]:
+        """Parquet dictionaries for text only. Times and measures hardly repeat, and trying doubles the cost."""
+        texts = [field.name for field in self.schema if field.dataType == StringType()]
+        return {"parquet.enable.dictionary": "false"} | {f"parquet.enable.dictionary#{name}": "true" for name in texts}
+
+    def _partition_columns(self) -> list[str]:
+        return [self.partitioning.column] if self.partitioning else []
 
     def _stored_rows(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
@@ -149,11 +169,3 @@ class Table:
         if not self.partitioning or self.partitioning.column in self.schema.names:
             return self.schema
         return record(*self.schema, **{self.partitioning.column: self.partitioning.kind})
-
-    def _partition_folders(self) -> dict[Partition, str]:
-        found = {}
-        for name in folders.child_names(self.spark, self.path):
-            column, _, value = name.partition("=")
-            if column == self.partitioning.column:
-                found[None if value == NULL_PARTITION else self.partitioning.parse(value)] = f"{self.path}/{name}"
-        return found

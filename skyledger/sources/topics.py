@@ -14,12 +14,15 @@ from skyledger.sources.tables import Table
 SERVERS_SETTING = "spark.skyledger.kafka.servers"
 TOPIC_SETTING = "spark.skyledger.kafka.topic"
 
+# The second option has a busy topic partition read by as many tasks as it needs.
+READ_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
+
 
 class Topic(Protocol):
     """Something that messages are published to and read from, in Structured Streaming."""
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of messages."""
+    def sink(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that publishes a stream of messages and records its progress in ``checkpoint``."""
 
     def subscribe(self, batch_size: int | None = None) -> DataFrame:
         """The messages after the reading query's checkpoint, from the earliest on first start."""
@@ -38,12 +41,12 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
-        values = messages.select(F.col("payload").alias("value"))
-        return values.writeStream.format(self.connector).options(**self._connection(), topic=self.name)
+    def sink(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        writer = messages.select(F.col("payload").alias("value")).writeStream.format(self.connector)
+        return writer.options(**self._connection(), topic=self.name, checkpointLocation=checkpoint)
 
     def subscribe(self, batch_size: int | None = None) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        options = {"subscribe": self.name, **READ_OPTIONS, **self._connection()}
         if batch_size:
             options["maxOffsetsPerTrigger"] = str(batch_size)
         records = self.spark.readStream.format(self.connector).options(**options).load()
@@ -60,8 +63,8 @@ class FolderTopic:
     spark: SparkSession
     path: str
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
-        return self._table().sink(messages)
+    def sink(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return self._table().sink(messages, checkpoint)
 
     def subscribe(self, batch_size: int | None = None) -> DataFrame:
         return self._table().stream(batch_size)

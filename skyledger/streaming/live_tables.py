@@ -1,21 +1,23 @@
 """Tables kept current from a stream, exact however late or often an event arrives.
 
-Each lives in a folder of its own together with its checkpoint. What grows with the feed is kept in
-day-partitioned tables rather than in a state store, and a batch only revisits the days it touches.
+All take a stream of events with their ``landed_at``. Each lives in a folder of its own together
+with its checkpoint. What grows with the feed is kept in day-partitioned tables rather than in a state
+store, and a batch only revisits the days it touches.
 """
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
-from skyledger.functions.epoch import MINUTE, date_literal, date_of_second, instant, period_number, utc_date, utc_hour
+from skyledger.functions.epoch import MINUTE, date_of_second, instant, period_number, utc_date, utc_hour
 from skyledger.functions.numbers import is_among
 from skyledger.operators import cleaning, marts
-from skyledger.operators.codec import decode_messages
 from skyledger.operators.feed_audit import hourly_feed_quality
+from skyledger.operators.keyed import stacked
 from skyledger.operators.safety import is_emergency
 from skyledger.operators.sequences import MAX_PAUSE_SECONDS
 from skyledger.schemas import DAILY_METRIC, EVENT, NAMED_POSITION, OBSERVATION_KEY, pick, record
@@ -33,16 +35,16 @@ class LiveTable(ABC):
         self.checkpoint = f"{root}/checkpoint"
         self.table = table
 
-    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def follow(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Catch up with the stream and stop, or keep following it every ``interval``."""
-        return run_batches(self.prepare(stream), self.apply, self.checkpoint, interval)
+        return run_batches(self.prepare(events), self.apply, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
         return self.table.read()
 
     @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, events: DataFrame) -> DataFrame:
         """Reduce the input to the rows and columns that ``apply`` takes."""
 
     @abstractmethod
@@ -56,8 +58,8 @@ class LatestPositions(LiveTable):
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         super().__init__(root, Table(spark, f"{root}/latest", EVENT, by_hash("icao24", buckets)))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _usable(stream).select(*EVENT.names)
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return _usable(events).select(*EVENT.names)
 
     def apply(self, batch: DataFrame) -> None:
         keep_newest(batch, self.table)
@@ -67,7 +69,7 @@ class LatestPositions(LiveTable):
 
 
 class DailyMetrics(LiveTable):
-    """The daily country metrics, straight from topic messages.
+    """The daily country metrics, without landing files or full rebuilds.
 
     Reports are only ever appended, and rivals are settled when a day is recomputed. So a better
     report replaces an earlier one without any stored report being rewritten.
@@ -77,8 +79,8 @@ class DailyMetrics(LiveTable):
         super().__init__(root, Table(spark, f"{root}/metrics", DAILY_METRIC, by_date("event_date")))
         self.reports = Table(spark, f"{root}/reports", EVENT, by_day_of_seconds("event_time"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return cleaning.valid_reports(decode_messages(stream))
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return cleaning.valid_reports(events).select(*EVENT.names)
 
     def apply(self, batch: DataFrame) -> None:
         with cached(cleaning.best_reports(batch)) as reports:
@@ -101,8 +103,8 @@ class TrafficWindows(LiveTable):
         super().__init__(root, Table(spark, f"{root}/windows", self.SCHEMA, by_day_of_instant("window_start")))
         self.keys = _key_table(spark, root)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _usable(stream).select(*OBSERVATION_KEY)
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return _usable(events).select(*OBSERVATION_KEY)
 
     def apply(self, batch: DataFrame) -> None:
         """Recount just the windows that hold a row of the batch, from the keys of the slots they cover."""
@@ -143,27 +145,25 @@ class TrackingSessions(LiveTable):
         super().__init__(root, Table(spark, f"{root}/sessions", self.SCHEMA, by_day_of_seconds("first_time")))
         self.keys = _key_table(spark, root)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _usable(stream).select(*OBSERVATION_KEY)
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return _usable(events).select(*OBSERVATION_KEY)
 
     def apply(self, batch: DataFrame) -> None:
         insert_new(self.keys, batch, OBSERVATION_KEY)
-        days = self.keys.partitions_of(batch)
-        if not days:
-            return
-        # A late row can move the start of a session that runs on into untouched days, so later rows
-        # are relabelled too. The rows of the day before only pass their labels on.
-        since = min(days)
-        untouched = {day for day in self.table.partitions() - days if (day - since).days >= -1}
-        parts = self._sessions_by_day(self.keys.read_partitions(days)).unionByName(
-            self.table.read_partitions(untouched), allowMissingColumns=True
+        touched = self.keys.partitions_of(batch)
+        following, preceding = self._adjoining_days(touched)
+        parts = stacked(
+            [
+                self._sessions_by_day(self.keys.read_partitions(touched)),
+                self.table.read_partitions(following),
+                self.table.read_partitions(preceding).withColumnRenamed("session_start", "settled_start"),
+            ]
         )
         in_order = Window.partitionBy("icao24").orderBy("first_time")
-        is_settled = utc_date("first_time") < date_literal(since)
         continues = F.col("first_time") - F.lag("last_time").over(in_order) <= MAX_PAUSE_SECONDS
-        label = F.when(is_settled, F.col("session_start")).when(~continues.eqNullSafe(True), F.col("first_time"))
+        label = F.coalesce("settled_start", F.when(~continues.eqNullSafe(True), F.col("first_time")))
         labelled = parts.withColumn("label", label).withColumn("session_start", F.max("label").over(in_order))
-        self.table.replace_partitions(labelled.where(~is_settled))
+        self.table.replace_partitions(labelled.where(F.isnull("settled_start")))
 
     def read(self) -> DataFrame:
         sessions = self.table.read().groupBy("icao24", F.timestamp_seconds("session_start").alias("session_start"))
@@ -171,6 +171,20 @@ class TrackingSessions(LiveTable):
             F.timestamp_seconds(F.max("last_time")).alias("session_end"), F.sum("observations").alias("observations")
         )
 
+    def _adjoining_days(self, touched: set[date]) -> tuple[set[date], set[date]]:
+        """The stored days that follow touched ones without a break, and those just before them.
+
+        A late row can move the start of a session that runs on into the former, so they are
+        relabelled. The latter only pass their labels on.
+        """
+        stored = {day.toordinal(): day for day in self.table.partitions() - touched}
+        revised = {day.toordinal() for day in touched}
+        for number in sorted(stored):
+            if number - 1 in revised:
+                revised.add(number)
+        following = {day for number, day in stored.items() if number in revised}
+        return following, {day for number, day in stored.items() if number + 1 in revised} - following
+
     @staticmethod
     def _sessions_by_day(keys: DataFrame) -> DataFrame:
         session = F.session_window(instant("event_time"), f"{MAX_PAUSE_SECONDS} seconds")
@@ -198,8 +212,8 @@ class EmergencyAlerts(LiveTable):
         super().__init__(root, Table(spark, f"{root}/alerts", self.SCHEMA, by_day_of_instant("alert_hour")))
         self.aircraft = aircraft
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        emergencies = _usable(stream).where(is_emergency())
+    def prepare(self, events: DataFrame) -> DataFrame:
+        emergencies = _usable(events).where(is_emergency())
         return emergencies.select("icao24", "squawk", utc_hour("event_time").alias("alert_hour"))
 
     def apply(self, batch: DataFrame) -> None:
@@ -228,8 +242,8 @@ class FeedQuality(LiveTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root, Table(spark, f"{root}/hours", self.SCHEMA, by_day_of_instant("landed_hour")))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return hourly_feed_quality(stream)
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return hourly_feed_quality(events)
 
     def apply(self, batch: DataFrame) -> None:
         upsert(self.table, batch, ["landed_hour"])

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.session import default_settings
+from skyledger.session import WRITE_SETTINGS, default_settings
 
-Sink = Callable[[DataFrame], DataStreamWriter]
+# Makes the writer of a stream, given the folder of its checkpoint.
+Sink = Callable[[DataFrame, str], DataStreamWriter]
 
 # Spark looks up the files of a batch with a task for each, which costs more than reading small ones.
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -21,13 +22,13 @@ def run_stream(stream: DataFrame, sink: Sink, checkpoint: str, interval: str | N
     waits at most that long between batches.
     """
     spark = stream.sparkSession
-    writer = sink(stream).option("checkpointLocation", checkpoint)
-    if interval:
-        return writer.trigger(processingTime=interval).start()
-    with default_settings(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+    writer = sink(stream, checkpoint)
+    with default_settings(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism), **WRITE_SETTINGS}):
+        if interval:
+            return writer.trigger(processingTime=interval).start()
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-    return query
+        return query
 
 
 def run_batches(
@@ -38,7 +39,8 @@ def run_batches(
     After a crash the last batch comes again, so applying it twice must equal applying it once.
     """
 
-    def sink(rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+    def sink(rows: DataFrame, location: str) -> DataStreamWriter:
+        writer = rows.writeStream.outputMode("update").option("checkpointLocation", location)
+        return writer.foreachBatch(lambda batch, _: apply(batch))
 
     return run_stream(stream, sink, checkpoint, interval)

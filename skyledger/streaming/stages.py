@@ -8,18 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators import cleaning, marts
 from skyledger.operators.codec import decode_lines
 from skyledger.schemas import EVENT, OBSERVATION_KEY
+from skyledger.session import default_settings
 from skyledger.sources.landing import stream_lines
 from skyledger.sources.merges import contested_keys, merge
 from skyledger.sources.tables import Table
 from skyledger.streaming.runner import run_batches, run_stream
 
+# Spark packs at most 32 files into a task by default, so tiny landing files would give tiny raw files.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def ingest_landing(
     landing: str, raw: Table, checkpoint: str, files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Append the lines of landing files not seen before to the raw table, as they are."""
     events = decode_lines(stream_lines(raw.spark, landing, files_per_batch))
-    return run_stream(events, raw.sink, checkpoint, interval)
+    with default_settings(raw.spark, SMALL_FILE_SETTINGS):
+        return run_stream(events, raw.sink, checkpoint, interval)
 
 
 def merge_events(events: DataFrame, observations: Table) -> None:
