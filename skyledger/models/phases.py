@@ -1,6 +1,7 @@
 """Flight states, such as climb, cruise and descent, found without labels."""
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -51,11 +52,13 @@ def _standardised(rows: DataFrame) -> list[Column]:
 
 
 def _centres(cells: DataFrame, count: int) -> list[np.ndarray]:
-    if cells.isEmpty():
-        return [np.zeros(len(MEASURES))]
+    """Spark's k-means fails unless it starts from ``count`` distinct centres, so it gets a step to find each."""
+    some = cells.select(*MEASURES).take(count + 1)
+    if len(some) <= count:
+        return [np.array(cell) for cell in sorted(some)] or [np.zeros(len(MEASURES))]
     weighted = cells.select("weight", array_to_vector(F.array(*MEASURES)).alias("features"))
-    starts = [KMeans(k=count, seed=seed, weightCol="weight", maxIter=50, tol=1e-3) for seed in SEEDS]
-    models = run_together(cells.sparkSession, [lambda start=start: start.fit(weighted) for start in starts])
+    k_means = partial(KMeans, k=count, weightCol="weight", initSteps=count - 1, maxIter=50, tol=1e-3)
+    models = run_together(cells.sparkSession, [partial(k_means(seed=seed).fit, weighted) for seed in SEEDS])
     return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 

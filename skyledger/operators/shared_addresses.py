@@ -15,10 +15,10 @@ from skyledger.operators.graphs import roots
 from skyledger.operators.keyed import first_per_key, stacked
 from skyledger.operators.proximity import nearby_pairs
 from skyledger.operators.sequences import MAX_PAUSE_SECONDS, elapsed, so_far
-from skyledger.operators.tracks import MAX_SPEED
+from skyledger.operators.tracks import MAX_SPEED, PATH_FIELDS
 from skyledger.scratch import materialise
 
-TRACKING_FIELDS = ("callsign", "time_position", "latitude", "longitude", "velocity", "true_track")
+TRACKING_FIELDS = ("callsign", "time_position", *PATH_FIELDS, "velocity", "true_track", "vertical_rate")
 FIX_KEY = ("icao24", "event_time", "latitude", "longitude")
 
 # Glitches tear apart under 1% of an aircraft's moments. An address is shared when clearly more are torn.
@@ -27,10 +27,15 @@ MIN_TORN_MOMENTS = 8
 MIN_TORN_SHARE = 0.02
 
 POSITION_NOISE_KM = 2.0
+# While unheard, an aircraft may have flown this much faster than it did before and after.
+SPEED_MARGIN = 1.3
 NEXT_POLL_SECONDS = 90
 TILES_PER_DEGREE = 0.2
-# Between tracks that fit a report equally well, the one heard more recently wins.
+
 COST_KM_PER_SILENT_SECOND = 0.1
+COST_KM_PER_METRE = 0.005
+# A missing altitude or a spike counts as no more than this.
+MAX_HEIGHT_MISS_METRES = 500.0
 
 
 def shared_addresses(reports: DataFrame) -> DataFrame:
@@ -85,21 +90,24 @@ def _fix_time() -> Column:
     return F.when(is_credible, F.col("time_position")).otherwise(F.col("event_time"))
 
 
-def _reach_km(seconds: Column | int) -> Column | float:
-    return seconds * (MAX_SPEED / 1000) + POSITION_NOISE_KM
+def _reach_km(seconds: Column | int, speed: Column | float = MAX_SPEED) -> Column | float:
+    return seconds * speed / 1000 + POSITION_NOISE_KM
 
 
 def _fixes(reports: DataFrame) -> DataFrame:
-    """Distinct reports with their ``fix``: times, a name if any, an Earth-centred place and its change per second."""
+    """Distinct reports with their ``fix``: times, name, altitude, an Earth-centred place and their rates of change."""
     distinct = normalised(best_reports(ranked_fields(reports, TRACKING_FIELDS), FIX_KEY))
-    km_per_second = F.when(F.col("velocity").between(0, MAX_SPEED), F.col("velocity") / 1000)
+    speed = F.when(F.col("velocity").between(0, MAX_SPEED), F.col("velocity"))
     heading = earth_centred_heading(here(), finite("true_track"))
     fix = F.struct(
         "event_time",
         _fix_time().alias("fix_time"),
         F.nullif("callsign", F.lit("")).alias("name"),
+        finite("baro_altitude").alias("altitude"),
+        F.coalesce(finite("vertical_rate"), F.lit(0.0)).alias("climb"),
+        F.least(speed * SPEED_MARGIN, F.lit(MAX_SPEED)).alias("top_speed"),
         *(km.alias(axis) for axis, km in earth_centred_km(here()).items()),
-        *((heading[axis] * km_per_second).alias(f"d{axis}") for axis in AXES),
+        *((heading[axis] * speed / 1000).alias(f"d{axis}") for axis in AXES),
     )
     return distinct.select(*FIX_KEY, "callsign", fix.alias("fix"))
 
@@ -115,18 +123,29 @@ def _miss_km(earlier: Column, later: Column) -> Column:
     return length(map(miss, AXES))
 
 
+def _surcharge_km(earlier: Column, later: Column) -> Column:
+    """What tells apart tracks that pass the same place: the wrong height, and having been silent for longer."""
+    climbed = (earlier["climb"] + later["climb"]) / 2 * (later["fix_time"] - earlier["fix_time"])
+    off_metres = F.least(F.abs(later["altitude"] - earlier["altitude"] - climbed), F.lit(MAX_HEIGHT_MISS_METRES))
+    return COST_KM_PER_METRE * off_metres + COST_KM_PER_SILENT_SECOND * elapsed(earlier, later)
+
+
 def _with_tracklets(fixes: DataFrame) -> DataFrame:
     """Label each fix with its ``tracklet``, and say whether it ``opens`` or ``closes`` it.
 
     A window holds one callsign in one map tile for an hour, so a busy address is spread over many.
+    Where one poll shows several aircraft in a window, their order says nothing and the tracklet ends.
     """
     tile = [grid_cell(F.col(name), TILES_PER_DEGREE) for name in ("latitude", "longitude")]
     lane = Window.partitionBy(period_number("event_time", HOUR), *tile, "icao24", "callsign").orderBy(*FIX_KEY)
     previous, fix = F.col("previous"), F.col("fix")
+    times = {back: F.lag("event_time", back).over(lane) for back in (2, 1, -1)}
+    is_crowded = (times[2] == times[1]) | (times[-1] == F.col("event_time"))
+    linked = fixes.withColumns({"previous": F.lag(fix).over(lane), "is_crowded": is_crowded.eqNullSafe(True)})
     follows = elapsed(previous, fix).between(1, NEXT_POLL_SECONDS) & (_miss_km(previous, fix) <= POSITION_NOISE_KM)
-    linked = fixes.withColumn("previous", F.lag(fix).over(lane)).withColumn("opens", ~follows.eqNullSafe(True))
+    marked = linked.select(*fixes.columns, (F.col("is_crowded") | ~follows.eqNullSafe(True)).alias("opens"))
     opener = F.when(F.col("opens"), F.concat_ws("/", *FIX_KEY))
-    return linked.drop("previous").withColumns(
+    return marked.withColumns(
         {
             "tracklet": F.last(opener, ignorenulls=True).over(so_far(lane)),
             "closes": F.lead("opens", default=True).over(lane),
@@ -145,13 +164,14 @@ def _links(ends: DataFrame, within: int) -> DataFrame:
     earlier, later = F.col("a.fix"), F.col("b.fix")
     in_turn = ~F.col("a.is_start") & F.col("b.is_start") & elapsed(earlier, later).between(1, within)
     seconds = F.abs(later["fix_time"] - earlier["fix_time"])
-    in_reach = length(later[axis] - earlier[axis] for axis in AXES) <= _reach_km(seconds)
+    top_speed = F.greatest(earlier["top_speed"], later["top_speed"])
+    in_reach = length(later[axis] - earlier[axis] for axis in AXES) <= _reach_km(seconds, top_speed)
     measured = pairs.where(in_turn & in_reach).withColumn("miss", _miss_km(earlier, later))
     is_renamed = (earlier["name"] != later["name"]).eqNullSafe(True)
     offers = measured.where(~is_renamed | (F.col("miss") <= POSITION_NOISE_KM)).select(
         F.col("b.tracklet").alias("node"),
         F.col("a.tracklet").alias("parent"),
-        (F.col("miss") + COST_KM_PER_SILENT_SECOND * elapsed(earlier, later)).alias("cost"),
+        (F.col("miss") + _surcharge_km(earlier, later)).alias("cost"),
     )
     picked = first_per_key(offers, ["parent"], [F.col("cost"), F.col("node")])
     return first_per_key(picked, ["node"], [F.col("cost"), F.col("parent")]).drop("cost")

@@ -52,7 +52,7 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the aircraft dimension: one row per address with its newest callsign and country."""
     warehouse = inputs.new_warehouse(spark)
-    jobs.rebuild_aircraft(warehouse, inputs.valid_reports(spark, data_dir))
+    jobs.rebuild_aircraft(warehouse, inputs.observations(spark, data_dir, marts.ATTRIBUTES))
     return warehouse.aircraft.read()
 
 

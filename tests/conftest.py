@@ -8,16 +8,21 @@ from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # The zone is far from UTC and changes its clocks within the sample data: no result may depend on it.
+def spark(tmp_path_factory):
     settings = {
+        # The zone is far from UTC and changes its clocks within the sample data: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # No job here runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -50,3 +55,9 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Realistic data, and then data made of edge cases."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def folder_of(tmp_path_factory):
+    """Makes a data folder from the rows of some datasets; the others are empty."""
+    return lambda **rows: awkward_data.write_datasets(tmp_path_factory.mktemp("data"), rows)

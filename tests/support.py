@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
@@ -30,6 +31,29 @@ def event(offset: int | None = 0, icao24: str | None = "a1", **fields) -> dict:
     return {"event_time": time, "icao24": icao24, "latitude": 10.0, "longitude": 20.0, "on_ground": False} | fields
 
 
+def land(folder: Path, name: str, events: Iterable[dict]) -> str:
+    """Put a file of JSON lines into a landing folder, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("\n".join(map(json.dumps, events)))
+    return str(folder)
+
+
+def save_snapshot(folder: Path, offset: int, addresses: Iterable[str]) -> str:
+    """Save a made-up answer of the data provider that shows some aircraft, and return the folder."""
+    motion = [None, None, 20.0, 10.0, 1000.0, False, 200.0, 90.0, 0.0, None, 1100.0, "1000"]
+    states = [[address, f"{address}1  ", "X", *motion] for address in addresses]
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / f"{offset}.json").write_text(json.dumps({"time": MIDNIGHT + offset, "states": states}, indent=1))
+    return str(folder)
+
+
+def forget_last_batch(checkpoint: str | Path) -> None:
+    """Leave a checkpoint as a crash would between writing a batch and recording it as done."""
+    last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda commit: int(commit.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

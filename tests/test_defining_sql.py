@@ -1,26 +1,44 @@
 """Every query that SQL can state returns what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.plans.catalogue import defining_sql, named_queries
 from tests.support import assert_same_rows, run_sql
 
-STATED = {name: query for name, query in named_queries().items() if defining_sql(query)}
-UNSTATED = {name: query for name, query in named_queries().items() if name not in STATED}
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if defining_sql(query)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, defining_sql(STATED[name]))
-    assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The results of the selected cases, computed a few at a time: one small query leaves most cores idle."""
+
+    def compute(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql_on_empty_datasets(spark, empty_dir, name):
-    assert_same_rows(STATED[name](spark, empty_dir), run_sql(empty_dir, defining_sql(STATED[name])))
+def test_query_equals_its_sql(results, folders, name, data):
+    expected = run_sql(folders[data], defining_sql(QUERIES[name]))
+    assert expected.num_rows > 0 or data == "empty"
+    assert_same_rows(results[name, data].result(), expected)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_queries_take_empty_datasets(spark, empty_dir, name):
-    assert UNSTATED[name](spark, empty_dir).count() == (16 if name == "refresh_all_tables" else 0)
+def test_other_queries_take_empty_datasets(results, name, data):
+    assert results[name, data].result().num_rows == (16 if name == "refresh_all_tables" else 0)
