@@ -1,7 +1,5 @@
 """UTC calendar arithmetic on epoch seconds. Nothing here depends on the session's time zone."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,8 +57,3 @@ def utc_date_of_instant(timestamp: ColumnOrName) -> Column:
 def utc_hour(seconds: ColumnOrName) -> Column:
     """The first instant of the UTC hour that holds the time."""
     return F.timestamp_seconds(period_start(known_time(seconds), HOUR))
-
-
-def date_of_second(second: int) -> date | None:
-    """What ``utc_date`` gives for a single time."""
-    return date(1970, 1, 1) + timedelta(days=second // DAY) if FIRST_SECOND <= second <= LAST_SECOND else None

@@ -1,7 +1,6 @@
 """Tests and guards for numbers, which in this feed may be null, NaN or infinite."""
 
 import math
-from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +21,3 @@ def finite(value: ColumnOrName) -> Column:
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """The value held between two bounds. Null gives ``low``."""
     return F.least(F.greatest(as_column(value), F.lit(low)), F.lit(high))
-
-
-def is_among(name: str, numbers: Collection[int]) -> Column:
-    """Whether a column holds one of the whole numbers. Unlike ``isin``, it takes thousands in one call to the JVM."""
-    return F.expr(f"`{name}` IN ({', '.join(f'{number:d}L' for number in numbers)})") if numbers else F.lit(False)

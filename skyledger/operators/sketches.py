@@ -30,7 +30,10 @@ def daily_aircraft_sketches(reports: DataFrame) -> DataFrame:
 
 
 def estimate_active_aircraft(sketches: DataFrame) -> DataFrame:
-    """Distinct aircraft per country and day, week (from Monday) and month, from daily sketches alone."""
+    """Distinct aircraft per country and day, week (from Monday) and month, from daily sketches alone.
+
+    A day may have several sketches, so those of late reports can simply be appended to the table.
+    """
     day = F.unix_date("event_date")
     starts = {"day": day, "week": day - F.weekday("event_date"), "month": day - F.dayofmonth("event_date") + 1}
     periods = [

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and fully qualified ``Path`` of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return system, system.makeQualified(path)
 

@@ -10,11 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.cleaning import normalised, timed, valid_reports
 from skyledger.schemas import EVENT, OBSERVATION_KEY
+from skyledger.session import default_settings
 from skyledger.sources.tables import Table
 from skyledger.streaming.runner import run_stream
 
 LATENESS = "1 hour"
 
+# RocksDB spills to disk. Spark's default store would hold every key of a large batch on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def deduplicate_within(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """A stream of observations that remembers keys for ``lateness`` behind the newest event time.
@@ -32,7 +41,8 @@ def append_recent_observations(
     events: DataFrame, observations: Table, checkpoint: str, lateness: str = LATENESS, interval: str | None = None
 ) -> StreamingQuery:
     """Append the output of ``deduplicate_within`` to a table. The remembered keys survive a restart."""
-    return run_stream(deduplicate_within(events, lateness), observations.sink, checkpoint, interval)
+    with default_settings(events.sparkSession, STATE_SETTINGS):
+        return run_stream(deduplicate_within(events, lateness), observations.sink, checkpoint, interval)
 
 
 def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,13 +8,12 @@ store, and a batch only revisits the days it touches.
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
-from skyledger.functions.epoch import MINUTE, date_of_second, instant, period_number, utc_date, utc_hour
-from skyledger.functions.numbers import is_among
+from skyledger.functions.epoch import MINUTE, instant, period_number, utc_date, utc_hour
 from skyledger.operators import cleaning, marts
 from skyledger.operators.feed_audit import hourly_feed_quality
 from skyledger.operators.keyed import stacked
@@ -109,21 +108,23 @@ class TrafficWindows(LiveTable):
     def apply(self, batch: DataFrame) -> None:
         """Recount just the windows that hold a row of the batch, from the keys of the slots they cover."""
         insert_new(self.keys, batch, OBSERVATION_KEY)
-        slot, width = period_number("event_time", self.SLIDE), self.LENGTH // self.SLIDE
-        # A day has 288 slots, however busy it is.
-        touched = [row[0] for row in batch.select(slot).distinct().collect()]
-        starts = {number - back for number in touched for back in range(width)}
-        covered = {number + ahead for number in starts for ahead in range(width)}
-
-        keys = self.keys.read_partitions({date_of_second(number * self.SLIDE) for number in covered})
-        visits = keys.withColumn("slot", slot).where(is_among("slot", covered)).groupBy("slot", "icao24").count()
-        spread = visits.withColumn("start", F.explode(F.sequence(F.col("slot") - width + 1, "slot")))
-        windows = spread.where(is_among("start", starts)).groupBy(
-            F.timestamp_seconds(F.col("start") * self.SLIDE).alias("window_start"),
-            F.timestamp_seconds(F.col("start") * self.SLIDE + self.LENGTH).alias("window_end"),
-        )
-        counts = windows.agg(F.sum("count").alias("observations"), F.count_distinct("icao24").alias("active_aircraft"))
-        upsert(self.table, counts, ["window_start"])
+        slot, reach = period_number("event_time", self.SLIDE), self.LENGTH // self.SLIDE - 1
+
+        def slots_around(before: int, after: int) -> Column:
+            return F.explode(F.sequence(F.col("slot") - before, F.col("slot") + after))
+
+        with cached(batch.select(slot.alias("slot")).distinct()) as touched:
+            starts = touched.select(slots_around(reach, 0).alias("start"))
+            covered = touched.select(slots_around(reach, reach).alias("slot"))
+            days = self.keys.partitions_of(covered.select((F.col("slot") * self.SLIDE).alias("event_time")))
+            keys = self.keys.read_partitions(days).withColumn("slot", slot).join(covered, "slot", "left_semi")
+            visits = keys.groupBy("slot", "icao24").count().withColumn("start", slots_around(reach, 0))
+            windows = visits.join(starts, "start", "left_semi").groupBy(
+                F.timestamp_seconds(F.col("start") * self.SLIDE).alias("window_start"),
+                F.timestamp_seconds(F.col("start") * self.SLIDE + self.LENGTH).alias("window_end"),
+            )
+            figures = F.sum("count").alias("observations"), F.count_distinct("icao24").alias("active_aircraft")
+            upsert(self.table, windows.agg(*figures), ["window_start"])
 
 
 class TrackingSessions(LiveTable):
@@ -246,7 +247,8 @@ class FeedQuality(LiveTable):
         return hourly_feed_quality(events)
 
     def apply(self, batch: DataFrame) -> None:
-        upsert(self.table, batch, ["landed_hour"])
+        # Spark does not rebalance in a stateful stream, so the at most 24 rows of a day are gathered here.
+        upsert(self.table, batch.repartition(self.table.partitioning.derive()), ["landed_hour"])
 
 
 def _usable(events: DataFrame) -> DataFrame:

@@ -35,7 +35,6 @@ def test_days_are_those_of_utc_from_year_1_to_9999(spark):
         2**63 - 1: None,
     }
     assert evaluate(spark, LongType(), days, epoch.utc_date("x")) == list(days.values())
-    assert [epoch.date_of_second(second) for second in days] == list(days.values())
 
 
 def test_instants_stay_apart_in_the_hour_that_local_clocks_repeat(spark):
@@ -48,11 +47,6 @@ def test_only_ordinary_numbers_are_finite(spark):
     assert evaluate(spark, DoubleType(), values, numbers.finite("x")) == [None, None, None, None, -1.5, 1e308]
 
 
-def test_is_among(spark):
-    assert evaluate(spark, LongType(), [-3, 4, 2**40], numbers.is_among("x", {-3, 2**40})) == [True, False, True]
-    assert evaluate(spark, LongType(), [1], numbers.is_among("x", set())) == [False]
-
-
 def test_outer_white_space_of_any_kind_is_stripped(spark):
     values = ["\t a b \n", " ", "", "a" + " " * 50_000 + "b ", "é"]
     assert evaluate(spark, StringType(), values, text.strip_white_space("x")) == [value.strip() for value in values]
