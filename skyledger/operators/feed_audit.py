@@ -148,7 +148,7 @@ def _says_nothing(field: StructField) -> Column:
 
 
 def hourly_feed_quality(landed_events: DataFrame) -> DataFrame:
-    """Per UTC hour of arrival: missing keys and bad coordinates. Works on a stream as on a batch."""
+    """Per UTC hour of arrival: missing keys and bad coordinates."""
     reasons = rejection_reasons()
     tallies = {
         "null_icao24": reasons["null_icao24"],

@@ -121,6 +121,8 @@ def _settle(
     Values only ever move one way, so their count and sum tell when nothing changes any more.
     """
     blocks = max(1, math.ceil(links.count() / links_per_block))
+    if blocks > 1:
+        links, start = materialise(links), materialise(start)
 
     def block(node: str) -> Column:
         return F.pmod(F.xxhash64(node), blocks)

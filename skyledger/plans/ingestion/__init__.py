@@ -9,7 +9,7 @@ from skyledger.operators.codec import decode_lines, decode_messages
 from skyledger.operators.landing_audit import landed_lines
 from skyledger.plans import inputs
 from skyledger.scratch import scratch_folder
-from skyledger.sources import landing
+from skyledger.sources import folders, landing
 from skyledger.sources.datasets import read_dataset, stream_documents
 from skyledger.sources.topics import FolderTopic, configured_topic
 from skyledger.streaming import relay
@@ -53,7 +53,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landing folder's files with their size and arrival time."""
     folder = inputs.landing_folder(spark, data_dir)
     listing = landing.list_files(spark, folder).withColumn("file_name", landing.original_name(F.col("file_name")))
-    if landing.restores_times(spark, folder):
+    if folders.is_mounted(spark, folder):
         return listing
     # This store stamps files with the time they were restored, so arrival times come from the export.
     landed = F.timestamp_seconds(F.unix_seconds("landed_at")).alias("modified_at")

@@ -16,6 +16,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return resolve(spark, location)[1].toString()
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether the location is on a mounted file system rather than in HDFS or an object store."""
+    return qualified(spark, location).startswith("file:")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists at the location."""
     system, path = resolve(spark, location)

@@ -79,7 +79,8 @@ def restore_files(files: DataFrame, folder: str) -> None:
 
     Executors write them, one subfolder per landing day. A retried task writes the same bytes
     under the same names. A name that is not plain is percent-encoded, so that it can neither hide
-    its file nor lead out of the folder; ``original_name`` undoes that.
+    its file nor lead out of the folder; ``original_name`` undoes that. Only a mounted file system
+    lets the files have their landing time back.
     """
     spark = files.sparkSession
     root = folders.qualified(spark, folders.ensure(spark, folder))
@@ -97,11 +98,6 @@ def original_name(restored_name: Column) -> Column:
     return F.url_decode(restored_name)
 
 
-def restores_times(spark: SparkSession, folder: str) -> bool:
-    """Whether restored files get their landing time back. Only a mounted file system allows it."""
-    return folders.qualified(spark, folder).startswith("file:")
-
-
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = root.partition(":")
     if scheme == "file":

@@ -21,7 +21,7 @@ from skyledger.operators.safety import is_emergency
 from skyledger.operators.sequences import MAX_PAUSE_SECONDS
 from skyledger.schemas import DAILY_METRIC, EVENT, NAMED_POSITION, OBSERVATION_KEY, pick, record
 from skyledger.scratch import cached
-from skyledger.sources.merges import insert_new, upsert
+from skyledger.sources.merges import insert_new, merge, upsert
 from skyledger.sources.tables import Table, by_date, by_day_of_instant, by_day_of_seconds, by_hash
 from skyledger.streaming.runner import run_batches
 from skyledger.streaming.stages import keep_newest
@@ -47,7 +47,7 @@ class LiveTable(ABC):
         """Reduce the input to the rows and columns that ``apply`` takes."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_number: int) -> None:
         """Bring the table up to date with a prepared batch. Applying it again changes nothing."""
 
 
@@ -60,7 +60,7 @@ class LatestPositions(LiveTable):
     def prepare(self, events: DataFrame) -> DataFrame:
         return _usable(events).select(*EVENT.names)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_number: int) -> None:
         keep_newest(batch, self.table)
 
     def read(self) -> DataFrame:
@@ -81,7 +81,7 @@ class DailyMetrics(LiveTable):
     def prepare(self, events: DataFrame) -> DataFrame:
         return cleaning.valid_reports(events).select(*EVENT.names)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_number: int) -> None:
         with cached(cleaning.best_reports(batch)) as reports:
             days = self.reports.partitions_of(reports)
             self.reports.append(reports)
@@ -105,7 +105,7 @@ class TrafficWindows(LiveTable):
     def prepare(self, events: DataFrame) -> DataFrame:
         return _usable(events).select(*OBSERVATION_KEY)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_number: int) -> None:
         """Recount just the windows that hold a row of the batch, from the keys of the slots they cover."""
         insert_new(self.keys, batch, OBSERVATION_KEY)
         slot, reach = period_number("event_time", self.SLIDE), self.LENGTH // self.SLIDE - 1
@@ -149,7 +149,7 @@ class TrackingSessions(LiveTable):
     def prepare(self, events: DataFrame) -> DataFrame:
         return _usable(events).select(*OBSERVATION_KEY)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_number: int) -> None:
         insert_new(self.keys, batch, OBSERVATION_KEY)
         touched = self.keys.partitions_of(batch)
         following, preceding = self._adjoining_days(touched)
@@ -217,7 +217,7 @@ class EmergencyAlerts(LiveTable):
         emergencies = _usable(events).where(is_emergency())
         return emergencies.select("icao24", "squawk", utc_hour("event_time").alias("alert_hour"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_number: int) -> None:
         dimension = marts.repaired_dimension(self.aircraft.read()).withColumn("known_aircraft", F.lit(True))
         alerts = batch.distinct().join(dimension, "icao24", "left").fillna(False, "known_aircraft")
         insert_new(self.table, alerts, batch.columns)
@@ -226,7 +226,7 @@ class EmergencyAlerts(LiveTable):
 class FeedQuality(LiveTable):
     """Missing keys and bad coordinates per hour of arrival.
 
-    The running totals, one row per hour, live in Spark's state store; changed hours are upserted.
+    Each hour remembers the last batch that was added to it, so a batch that comes again adds nothing.
     """
 
     SCHEMA = record(
@@ -238,17 +238,27 @@ class FeedQuality(LiveTable):
         invalid_latitude=LongType(),
         invalid_longitude=LongType(),
         accepted_rows=LongType(),
+        last_batch=LongType(),
     )
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root, Table(spark, f"{root}/hours", self.SCHEMA, by_day_of_instant("landed_hour")))
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return hourly_feed_quality(events)
+        return events.select("landed_at", *OBSERVATION_KEY, "latitude", "longitude")
 
-    def apply(self, batch: DataFrame) -> None:
-        # Spark does not rebalance in a stateful stream, so the at most 24 rows of a day are gathered here.
-        upsert(self.table, batch.repartition(self.table.partitioning.derive()), ["landed_hour"])
+    def apply(self, batch: DataFrame, batch_number: int) -> None:
+        tallies = hourly_feed_quality(batch)
+        sums = [F.sum(name).alias(name) for name in tallies.drop("landed_hour").columns]
+
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            hours = stored.unionByName(new.join(stored, ["landed_hour", "last_batch"], "left_anti"))
+            return hours.groupBy("landed_hour").agg(*sums, F.max("last_batch").alias("last_batch"))
+
+        merge(self.table, tallies.withColumn("last_batch", F.lit(batch_number).cast("bigint")), add)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("last_batch")
 
 
 def _usable(events: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.session import WRITE_SETTINGS, default_settings
+from skyledger.sources import folders
 
 # Makes the writer of a stream, given the folder of its checkpoint.
 Sink = Callable[[DataFrame, str], DataStreamWriter]
@@ -13,6 +14,13 @@ Sink = Callable[[DataFrame, str], DataStreamWriter]
 # Spark looks up the files of a batch with a task for each, which costs more than reading small ones.
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# On a mounted file system the default manager starts several processes for each rename. A plain one is as atomic.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def run_stream(stream: DataFrame, sink: Sink, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream from its checkpoint. Spark records a batch as done only after it is written.
@@ -23,7 +31,7 @@ def run_stream(stream: DataFrame, sink: Sink, checkpoint: str, interval: str | N
     """
     spark = stream.sparkSession
     writer = sink(stream, checkpoint)
-    with default_settings(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism), **WRITE_SETTINGS}):
+    with default_settings(spark, _stream_settings(spark, checkpoint)):
         if interval:
             return writer.trigger(processingTime=interval).start()
         query = writer.trigger(availableNow=True).start()
@@ -32,15 +40,19 @@ def run_stream(stream: DataFrame, sink: Sink, checkpoint: str, interval: str | N
 
 
 def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, interval: str | None = None
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``apply``.
+    """Hand each batch of new rows to ``apply``, together with its number.
 
     After a crash the last batch comes again, so applying it twice must equal applying it once.
     """
 
     def sink(rows: DataFrame, location: str) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode("update").option("checkpointLocation", location)
-        return writer.foreachBatch(lambda batch, _: apply(batch))
+        return rows.writeStream.option("checkpointLocation", location).foreachBatch(apply)
 
     return run_stream(stream, sink, checkpoint, interval)
+
+
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism), **WRITE_SETTINGS}
+    return settings | MOUNTED_CHECKPOINT_SETTINGS if folders.is_mounted(spark, checkpoint) else settings

@@ -53,7 +53,7 @@ def append_observations(
     history. ``after_write`` is called between writing a batch and recording it as done.
     """
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         merge_events(batch, observations)
         if after_write:
             after_write()
@@ -71,7 +71,7 @@ def append_positions(
 def update_metrics(observations: Table, metrics: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Recompute the metrics of the days that have gained observations, and leave the others unwritten."""
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         same_days = observations.read_partitions(observations.partitions_of(batch))
         metrics.replace_partitions(marts.daily_metrics(same_days))
 
@@ -83,7 +83,7 @@ def update_aircraft(
 ) -> StreamingQuery:
     """Keep the dimension current by way of ``newest``, a table of each aircraft's newest observation."""
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         keep_newest(batch, newest)
         aircraft.replace(marts.aircraft(newest.read()))
 

@@ -23,7 +23,7 @@ STATED_BY = {
 
 
 def apply(spark, table, events):
-    table.apply(table.prepare(frame(spark, events)))
+    table.apply(table.prepare(frame(spark, events)), batch_number=0)
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)

@@ -72,8 +72,8 @@ def test_frequent_callsigns_among_far_more_than_the_sketch_can_count(spark):
     number = F.col("id")
     # Callsign k comes 2k + 1 times, which takes the counts through both thresholds; the rest come once.
     common = F.floor(F.sqrt(number / 4))
-    reports = spark.range(400_000).select(F.when(number % 4 == 0, common).otherwise(-number).cast("string"))
-    reports = reports.toDF("callsign")
+    callsign = F.when(number % 4 == 0, common).otherwise(-number).cast("string")
+    reports = spark.range(400_000, numPartitions=8).select(callsign.alias("callsign"))
     counts = reports.groupBy("callsign").count().toArrow().to_pydict()
     estimated = dict(tuples(sketches.frequent_callsigns(reports)))
     assert len(estimated) > 100
