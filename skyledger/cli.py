@@ -80,7 +80,7 @@ def audit(arguments: Namespace) -> None:
 
 
 def report(arguments: Namespace) -> None:
-    """Compute a dashboard tile or an analysis from the stored tables."""
+    """Compute a dashboard tile, a set of checks or an analysis from the stored tables."""
     period = reporting.Period(_existing_warehouse(arguments), arguments.first_day, arguments.last_day)
     _deliver(reporting.REPORTS[arguments.name](period), arguments)
 

@@ -1,4 +1,4 @@
-"""The dashboard and the analyses over a warehouse's stored tables, for all days or a range of them."""
+"""The dashboard, checks and analyses over a warehouse's stored tables, for all days or a range of them."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from skyledger.operators import (
     history,
     marts,
     places,
+    quality,
     safety,
     simplify,
     sketches,
@@ -47,6 +48,15 @@ class Period:
     def metrics(self) -> DataFrame:
         return self._rows(self.warehouse.metrics)
 
+    @property
+    def aircraft(self) -> DataFrame:
+        """The whole dimension, which has no days."""
+        return self.warehouse.aircraft.read()
+
+    @property
+    def refined_tables(self) -> tuple[DataFrame, ...]:
+        return self.observations, self.positions, self.aircraft, self.metrics
+
     def _rows(self, table: Table) -> DataFrame:
         if not (self.first_day or self.last_day):
             return table.read()
@@ -76,7 +86,13 @@ DASHBOARD: dict[str, Report] = {
     "recent_observations": lambda period: dashboard.recent_observations(period.observations),
     "recent_positions": lambda period: dashboard.recent_positions(period.positions),
     "leading_metrics": lambda period: dashboard.leading_metrics(period.metrics),
-    "positions_with_aircraft": lambda period: marts.with_aircraft(period.positions, period.warehouse.aircraft.read()),
+    "positions_with_aircraft": lambda period: marts.with_aircraft(period.positions, period.aircraft),
+}
+
+# A key decides its day, so checking only the latest days finds all that is wrong with them.
+CHECKS: dict[str, Report] = {
+    "quality": lambda period: quality.quality_report(*period.refined_tables),
+    "layer_consistency": lambda period: quality.layer_consistency(*period.refined_tables),
 }
 
 ANALYSES: dict[str, Report] = {
@@ -107,4 +123,4 @@ ANALYSES: dict[str, Report] = {
     "route_corridors": lambda period: corridors.route_corridors(shapes.flight_shapes(period.observations)),
 }
 
-REPORTS = DASHBOARD | ANALYSES
+REPORTS = DASHBOARD | CHECKS | ANALYSES

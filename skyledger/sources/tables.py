@@ -1,5 +1,6 @@
 """A table is a folder of files with a declared schema, read and written through Spark's file formats."""
 
+import secrets
 from collections.abc import Callable, Collection
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ Partition = date | int | None
 # The folder name under which Spark stores rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Names the folder where a write gathers its files. By default all writes share one, and publish all they find there.
+ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -107,8 +111,8 @@ class Table:
         return dict(rows.groupBy(self.partitioning.derive()).count().collect())
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self._save(rows, "append")
+        """Add rows as new files. What a killed append had not yet published never shows."""
+        self._save(rows, "append", **{ATTEMPT_OPTION: str(1 + secrets.randbelow(2**30))})
 
     def overwrite(self, rows: DataFrame) -> None:
         """Drop all rows, then compute and write new ones. ``rows`` must not be read from this table."""

@@ -59,6 +59,12 @@ def test_reports_take_a_range_of_days(output_of):
     assert later == [("b",), ("c",), ("d",)]
 
 
+@pytest.mark.parametrize("name, checks", [("quality", 16), ("layer_consistency", 5)])
+def test_the_latest_day_can_be_checked_on_its_own(output_of, name, checks):
+    failures = output_of(f"report {name} --warehouse ~/warehouse --first-day 2024-01-02", "failed_records")
+    assert failures == [(0,)] * checks
+
+
 def test_sql_sees_the_tables_directly_and_through_the_catalog(spark, run, output_of):
     statement = "SELECT count(*) AS n FROM {0}positions JOIN {0}aircraft USING (icao24) WHERE callsign = 'A1'"
     assert output_of(f'sql "{statement.format("")}" --warehouse ~/warehouse') == [(2,)]

@@ -8,13 +8,16 @@ import pytest
 
 from skyledger.functions.epoch import DAY
 from skyledger.jobs import maintenance
+from skyledger.jobs.warehouse import ingest
 from skyledger.operators import cleaning
+from skyledger.operators.landing_audit import landed_lines
 from skyledger.plans import ingestion, inputs
+from skyledger.plans.catalogue import defining_sql
 from skyledger.schemas import AIRCRAFT, DAILY_METRIC
 from skyledger.sources import landing
 from skyledger.sources.datasets import read_dataset
 from skyledger.streaming.stages import merge_events
-from tests.support import assert_same_rows, data_files, event, frame, records, tuples
+from tests.support import assert_same_rows, data_files, event, frame, records, run_sql, tuples
 
 
 @pytest.fixture
@@ -90,3 +93,9 @@ def test_compacting_a_folder_twice_keeps_each_line_once_and_leaves_the_folder_al
     expected = [(day, line) for day, files in lines_by_day(spark, awkward_dir).items() for line in sum(files, [])]
     assert_same_rows(maintenance.read_archive(spark, archive).drop("archive_file"), expected)
     assert data_files(folder) == before != {}
+
+
+def test_the_archive_reloads_as_the_landing_files_did(spark, sample_dir, warehouse, tmp_path):
+    maintenance.compact_lines(landed_lines(read_dataset(spark, sample_dir, "landing_files")), str(tmp_path))
+    ingest(warehouse, str(tmp_path))
+    assert_same_rows(warehouse.raw.read(), run_sql(sample_dir, defining_sql(ingestion.ingest_landing_files)))

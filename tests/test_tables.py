@@ -80,6 +80,15 @@ def test_upserting_rewrites_only_the_partitions_it_touches(spark, table):
     assert {Path(name).parent.name for name, _ in rewritten} == {"utc_day=2024-01-01"}
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, table):
+    [stored] = Path(table.path, "utc_day=2024-01-01").glob("*.parquet")
+    finished_task = Path(table.path, "_temporary/0/task_202401010000_0001_m_000000/utc_day=2024-01-01")
+    finished_task.mkdir(parents=True)
+    (finished_task / "left-over.parquet").write_bytes(stored.read_bytes())
+    table.append(frame(spark, [event(5)]))
+    assert_same_rows(table.read(), frame(spark, [*FOUR_DAYS, event(5)]))
+
+
 def test_files_that_a_stream_did_not_finish_are_not_read(spark, copy):
     [finished] = Path(copy.path, "utc_day=2024-01-01").glob("*.parquet")
     finished.with_name("left-over.parquet").write_bytes(finished.read_bytes())
