@@ -71,14 +71,23 @@ def map_whole_groups(
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = []
-        for arrived in frames:
-            frame = pd.concat([*unfinished, arrived.assign(group=0)], ignore_index=True)
-            frame["group"] = frame.groupby(key, sort=False).ngroup()
-            complete = frame["group"] < frame["group"].max()
-            unfinished = [frame[~complete].reset_index(drop=True)]
-            if complete.any():
-                yield transform(frame[complete])
-        yield from map(transform, unfinished)
+        for parts in _between_groups(frames, key):
+            if any(map(len, parts)):
+                groups = pd.concat(parts, ignore_index=True)
+                yield transform(groups.assign(group=groups.groupby(key, sort=False).ngroup()))
 
     return rows.repartition(*key).sortWithinPartitions(*key, order).mapInPandas(run, schema)
+
+
+def _between_groups(frames: Iterator[pd.DataFrame], key: list[str]) -> Iterator[list[pd.DataFrame]]:
+    """Cut sorted frames anew, between groups. A frame's last group is held back, as it may go on in the next."""
+    held, held_key = [], None
+    for frame in frames:
+        last_key = frame[key].iloc[-1]
+        if last_key.equals(held_key):
+            held.append(frame)
+        else:
+            is_last = frame[key].eq(last_key).all(axis=1)
+            yield [*held, frame[~is_last]]
+            held, held_key = [frame[is_last]], last_key
+    yield held
