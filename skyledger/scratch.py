@@ -1,17 +1,24 @@
 """Working space on shared storage, so that intermediate results outlive any one executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import default_settings
 from skyledger.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a local session may go without one."""
@@ -21,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="skyledger-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -50,6 +58,39 @@ def materialise(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
+class Workspace:
+    """Scratch tables that last until they are released, and at most until the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now into a scratch table."""
+        folder = scratch_folder(rows.sparkSession)
+        table = _written(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def advance(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, then release the state before it."""
+        table = self.store(rows)
+        self.release(previous)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned. Nothing may read them afterwards."""
+        for table in tables:
+            system, path = folders.resolve(table.sparkSession, self._folders.pop(table))
+            system.cancelDeleteOnExit(path)
+            system.delete(path, True)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """A scratch table of ``rows`` that is removed after the block. If the block fails it is kept, for recovery."""
@@ -77,5 +118,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     """Scratch tables are short-lived, so building dictionaries would cost more than it saves."""
-    rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
+    with default_settings(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -1,6 +1,7 @@
 """Folder look-ups through Hadoop's file system layer, so every store that Spark reads works."""
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +17,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return resolve(spark, location)[1].toString()
 
 
+def open_in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a ``qualified`` location, for Python tasks, which have no session."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
+
+
 def is_mounted(spark: SparkSession, location: str) -> bool:
     """Whether the location is on a mounted file system rather than in HDFS or an object store."""
     return qualified(spark, location).startswith("file:")

@@ -98,20 +98,13 @@ def original_name(restored_name: Column) -> Column:
     return F.url_decode(restored_name)
 
 
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else root)
-
-
 def _plain_name(name: str) -> str:
     encoded = quote(name, safe="")
     return f"%{ord(name[0]):02X}{encoded[1:]}" if name.startswith(("_", ".")) else encoded
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _open_store(root)
+    store, base = folders.open_in_task(root)
     for batch in batches:
         for day in batch["day"].unique().to_pylist():
             store.create_dir(f"{base}/{day}")
@@ -125,7 +118,7 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _open_store(root)
+    store, base = folders.open_in_task(root)
     for batch in batches:
         for path in batch["path"].to_pylist():
             entries = [
