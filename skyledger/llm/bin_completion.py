@@ -147,11 +147,12 @@ class _Stock:
         for size in others:
             several |= (singles | several) << size
             singles |= 1 << size
-        replaceable, used = several | (singles | 1) << 1, Counter((largest, *others))
-        while replaceable:
-            least = replaceable.bit_length() - 1
-            replaceable ^= 1 << least
-            rivals = self.sizes[bisect_left(self.sizes, least) : bisect_right(self.sizes, least + slack)]
+        sums, used = several | singles | 1, Counter((largest, *others))
+        while sums:
+            freed = sums.bit_length() - 1
+            sums ^= 1 << freed
+            least = freed if several >> freed & 1 else freed + 1
+            rivals = self.sizes[bisect_left(self.sizes, least) : bisect_right(self.sizes, freed + slack)]
             if any(self.counts[size] > used[size] for size in rivals):
                 return True
         return False
