@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import binary_array, in_blocks, offsets_of, slices
-from skyledger.llm.corpus import DOCUMENT_KEY, doc_id, document_key, text_bytes
+from skyledger.llm.corpus import doc_id, text_bytes
 from skyledger.llm.elias_fano import EliasFano
 from skyledger.llm.tokenization import ENCODING_BYTES, TOKEN_ID, Encoder, Vocabulary, worker_encoder
 from skyledger.scratch import Workspace
@@ -78,7 +78,7 @@ def write_token_files(
     if folders.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     root = folders.qualified(spark, folders.ensure(spark, folder))
-    ordered = documents.select(*document_key(), doc_id(), text_bytes()).orderBy(*DOCUMENT_KEY).drop(*DOCUMENT_KEY)
+    ordered = documents.select(doc_id(), text_bytes()).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     id_bytes = 2 if vocabulary.id_limit <= 1 << 16 else 4
     write = partial(_write_shards, root, worker_encoder(spark, vocabulary), id_bytes, shard_tokens)
     with Workspace() as work:
