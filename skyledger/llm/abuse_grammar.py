@@ -27,7 +27,7 @@ SEED_WORDS = {
 
 INSULT_WEIGHT = 1.0
 SLIGHT_WEIGHT = 0.5
-THREAT_WEIGHT = 2.0
+THREAT_WEIGHT = 4.0
 NEGATED_WEIGHT = 0.1
 REPORTED_WEIGHT = 0.15
 AIMED_WEIGHT = 2.0
