@@ -9,19 +9,23 @@ from collections.abc import Iterator, Sequence
 
 Bin = tuple[int, ...]
 
+BEST_FITS = 32
+
 
 def pack(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     """The fewest bins found within ``max_steps``, and never more than best fit needs.
 
     A node of the search fills the bin of the largest remaining item; its branches are the undominated ways to do
-    so, the fullest first. A branch is cut if its waste leaves no way to beat the best packing so far. A search
-    that ends before its steps do has proved that packing optimal.
+    so, the fullest first. A branch is cut if its waste leaves no way to beat the best packing so far. That
+    incumbent comes from best fit: at first of all items, then now and again of those that the search has left.
+    A search that ends before its steps do has proved it optimal.
     """
     best, total, bound = best_fit_decreasing(sizes, capacity), sum(sizes), lower_bound(sizes, capacity)
     stock = _Stock(sizes, capacity, max_steps)
     bins: list[Bin] = []
     branches = [stock.completions()]
-    waste = 0
+    waste, stride = 0, len(best) // BEST_FITS + 1
+    next_fit = stride
     while branches and len(best) > bound and stock.steps_left > 0:
         filled = next(branches[-1], None)
         if filled and waste + capacity - sum(filled) <= (len(best) - 1) * capacity - total:
@@ -29,8 +33,10 @@ def pack(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
             bins.append(filled)
             waste += capacity - sum(filled)
             branches.append(stock.completions())
-            if not stock.sizes:
-                best = list(bins)
+            if not stock.sizes or len(bins) == next_fit:
+                next_fit += stride
+                # On a tie the new packing wins, because its waste is gathered in fewer bins.
+                best = min(bins + best_fit_decreasing(list(stock.counts.elements()), capacity), best, key=len)
         else:
             branches.pop()
             if bins:

@@ -17,8 +17,9 @@ from skyledger.operators.keyed import stacked
 from skyledger.scratch import Workspace, materialise
 
 SEQUENCE_TOKENS = 2048
-PIECES_PER_SEARCH = 10_000
+PIECES_PER_SEARCH = 50_000
 STEPS_PER_PIECE = 200
+WELL_FILLED = 0.98
 PLACEMENT = "piece_id long, length long, sequence_id long, offset long"
 
 
@@ -37,13 +38,14 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, capacity: int =
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_search: int = PIECES_PER_SEARCH, passes: int = 2
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_search: int = PIECES_PER_SEARCH, passes: int = 3
 ) -> DataFrame:
     """The ``sequence_id`` and ``offset`` for each unique ``piece_id`` with a ``length`` from 1 to ``capacity``.
 
-    Every piece starts in a sequence of its own. In each pass the full sequences are set aside, and the others are
-    dealt at random into groups of about ``pieces_per_search`` pieces, which bin completion repacks. So what one
-    group could not fill meets the leftovers of other groups, and no length is a hot key.
+    Every piece starts in a sequence of its own. In each pass the sequences with room are dealt at random into
+    groups of about ``pieces_per_search`` pieces, so no length is a hot key, and bin completion repacks each group.
+    Well filled sequences are then set aside, so that the few leftovers of all groups meet in the next pass,
+    until they all have met or the ``passes`` are used up.
     """
     alone = pieces.selectExpr("piece_id", "length", "piece_id AS sequence_id", "0L AS offset")
     placed, settled = alone.withColumn("is_full", F.col("length") == capacity), []
@@ -55,9 +57,11 @@ def place_pieces(
         for _ in range(passes):
             settled.append(placed.where("is_full"))
             loose = placed.where(~F.col("is_full"))
-            search = F.pmod(F.xxhash64("sequence_id", F.lit(len(settled))), loose.count() // pieces_per_search + 1)
-            groups = loose.withColumn("search", search).groupBy("search")
-            placed = work.store(groups.applyInArrow(repack, f"{PLACEMENT}, is_full boolean"))
+            searches = loose.count() // pieces_per_search + 1
+            dealt = loose.withColumn("search", F.pmod(F.xxhash64("sequence_id", F.lit(len(settled))), searches))
+            placed = work.store(dealt.groupBy("search").applyInArrow(repack, f"{PLACEMENT}, is_full boolean"))
+            if searches == 1:
+                break
         return materialise(stacked([*settled, placed]).drop("is_full"))
 
 
@@ -100,7 +104,7 @@ def _repack(group: pa.Table, capacity: int) -> pa.Table:
         waiting[length].append(piece_id)
     rows = []
     for sizes in bins:
-        sequence_id, offset, is_full = waiting[sizes[0]][-1], 0, sum(sizes) == capacity
+        sequence_id, offset, is_full = waiting[sizes[0]][-1], 0, sum(sizes) >= WELL_FILLED * capacity
         for length in sizes:
             rows.append((waiting[length].pop(), length, sequence_id, offset, is_full))
             offset += length

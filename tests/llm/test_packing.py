@@ -63,6 +63,14 @@ def test_a_search_without_steps_returns_best_fit():
     assert len(bin_completion.pack(sizes, 1000, 10**6)) == 12
 
 
+def test_a_search_that_cannot_finish_still_improves_on_best_fit():
+    random = Random(3)
+    sizes = [random.randrange(200, 600) for _ in range(2000)]
+    bins = bin_completion.pack(sizes, 2048, max_steps=200_000)
+    assert sorted(sum(bins, ())) == sorted(sizes) and max(map(sum, bins)) <= 2048
+    assert len(bins) < 0.99 * len(bin_completion.best_fit_decreasing(sizes, 2048))
+
+
 def test_many_small_searches_come_close_to_the_bound(spark):
     random = Random(2)
     lengths = [min(2048, int(random.lognormvariate(6.2, 0.8)) + 1) for _ in range(4000)] + [300] * 2000
