@@ -32,7 +32,7 @@ from skyledger.operators.keyed import first_per_key, stacked
 from skyledger.scratch import Workspace, materialise
 
 MIN_BYTES = 100
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 18
 SORT_BYTES = 1 << 15
 HASH_BYTES = 1 << 16
 
@@ -69,7 +69,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes
         raise ValueError("The sizes must satisfy 1 <= min_bytes <= shard_bytes <= 2**20")
     texts = documents.select(*document_key(), doc_id(), text_bytes())
     with Workspace() as work:
-        suspects = work.store(_suspect_windows(texts, min_bytes))
+        suspects = work.store(_suspect_windows(texts, min_bytes, work))
         stretches = texts.join(suspects, DOCUMENT_KEY).mapInArrow(partial(_cut_suspects, min_bytes), STRETCH)
         shards = _in_bounded_shards(stretches, min_bytes, shard_bytes, work)
         ordered = shards.repartition("shard").sortWithinPartitions("shard", *CORPUS_ORDER)
@@ -107,14 +107,18 @@ def anchor_runs(texts: pa.Array, window: int, anchor_bytes: int) -> Runs:
     return Runs(*(column[runs.start < windows[text]] for column in runs))
 
 
-def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the runs of windows whose anchor occurs more than once, each with its shard."""
+def _suspect_windows(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """Per document, the runs of windows whose anchor occurs more than once, each with its shard.
+
+    The repeated anchors are stored before the join, because only then can Spark split it at a very common one.
+    """
     schema = f"{WINDOWS}, anchor long, occurrences int"
     runs = texts.drop("doc_id").mapInArrow(partial(_list_runs, window), schema)
     place = F.xxhash64(*DOCUMENT_KEY, F.floor(F.col("start") / PLACE_BYTES))
     anchors = runs.groupBy("anchor").agg(F.sum("occurrences").alias("total"), F.min(place).alias("place"))
     shard = F.when(F.col("total") > COMMON_ANCHOR, F.col("anchor")).otherwise(F.col("place"))
-    suspects = runs.join(anchors.where(F.col("total") > 1).select("anchor", shard.alias("shard")), "anchor")
+    repeated = work.store(anchors.where(F.col("total") > 1).select("anchor", shard.alias("shard")))
+    suspects = runs.join(repeated, "anchor")
     own = F.sort_array(F.collect_set(F.struct("start", "stop", "shard")))
     return suspects.groupBy(*DOCUMENT_KEY).agg(own.alias("suspects"))
 
@@ -172,32 +176,42 @@ def _cut_suspects(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _cut_by_anchor(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks.in_blocks(batches, max(1, blocks.BLOCK_BYTES // window)):
-        runs = anchor_runs(batch["text"], window, anchor_bytes)
-        start = batch["start"].to_numpy()[runs.text] + runs.start
-        text = _substrings(batch["text"], runs.text, runs.start, runs.stop + window - 1)
-        yield pa.record_batch({"shard": runs.anchor, **_keys(batch, runs.text), "start": start, "text": text})
+    """Each block first drops the windows that repeat within it, so periodic text shrinks to one period."""
+    for batch in blocks.in_blocks(batches, SORT_BYTES):
+        ordered = batch.sort_by([(name, "ascending") for name in CORPUS_ORDER])
+        row, start, stop = _first_windows(ordered["text"], window)
+        firsts = _substrings(ordered["text"], row, start, stop + window - 1)
+        runs = anchor_runs(firsts, window, anchor_bytes)
+        start = (ordered["start"].to_numpy()[row] + start)[runs.text] + runs.start
+        text = _substrings(firsts, runs.text, runs.start, runs.stop + window - 1)
+        yield pa.record_batch({"shard": runs.anchor, **_keys(ordered, row[runs.text]), "start": start, "text": text})
 
 
 def _first_occurrences(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that are the first of their kind. Small shards are sorted together."""
+    """The runs of windows that are the first of their kind in the corpus. Small shards are sorted together."""
     for batch in blocks.in_whole_groups(batches, "shard", SORT_BYTES):
-        offsets, data = blocks.flat_bytes(batch["text"])
-        suffixes = suffix_array(data.astype(np.int64) + 1)
-        holds_window = np.ones(len(data), bool)
-        holds_window[offsets[1:, None] - np.arange(1, window)] = False
-        suffixes = suffixes.compress(holds_window[suffixes])
-        classes = np.flatnonzero(_differs_from_previous(data, suffixes, window))
-        is_first = np.zeros(len(data), bool)
-        is_first[np.minimum.reduceat(suffixes, classes)] = True
-
-        opens = blocks.opens_run(is_first)
-        opens[offsets[:-1]] = True
-        cuts = np.flatnonzero(opens)
-        starts, stops = cuts[is_first[cuts]], np.append(cuts[1:], len(data))[is_first[cuts]]
-        row = np.searchsorted(offsets, starts, "right") - 1
-        shift = batch["start"].to_numpy()[row] - offsets[row]
-        yield pa.record_batch({**_keys(batch, row), "start": starts + shift, "stop": stops + shift})
+        row, start, stop = _first_windows(batch["text"], window)
+        shift = batch["start"].to_numpy()[row]
+        yield pa.record_batch({**_keys(batch, row), "start": start + shift, "stop": stop + shift})
+
+
+def _first_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and stop of each run of windows that occur no earlier in these texts."""
+    offsets, data = blocks.flat_bytes(texts)
+    suffixes = suffix_array(data.astype(np.int64) + 1)
+    holds_window = np.ones(len(data), bool)
+    holds_window[offsets[1:, None] - np.arange(1, window)] = False
+    suffixes = suffixes.compress(holds_window[suffixes])
+    classes = np.flatnonzero(_differs_from_previous(data, suffixes, window))
+    is_first = np.zeros(len(data), bool)
+    is_first[np.minimum.reduceat(suffixes, classes)] = True
+
+    opens = blocks.opens_run(is_first)
+    opens[offsets[:-1]] = True
+    cuts = np.flatnonzero(opens)
+    starts, stops = cuts[is_first[cuts]], np.append(cuts[1:], len(data))[is_first[cuts]]
+    row = np.searchsorted(offsets, starts, "right") - 1
+    return row, starts - offsets[row], stops - offsets[row]
 
 
 def _differs_from_previous(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:

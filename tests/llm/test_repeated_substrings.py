@@ -63,6 +63,12 @@ def test_crowded_shards_are_split_without_changing_the_result(spark, many_tasks)
     assert_same_rows(remove_repeats(documents(spark, rows), shard_bytes=400), plain_removal(rows))
 
 
+def test_long_runs_of_one_byte_in_many_lengths_do_not_overfill_a_shard(spark):
+    rows = numbered_rows("=" * size for size in range(6500, 6000, -1))
+    kept = remove_repeats(documents(spark, rows)).where("length(kept) > 0").select("doc_id", "kept")
+    assert_same_rows(kept, [(0, b"=")])
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
