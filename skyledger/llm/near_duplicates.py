@@ -6,6 +6,8 @@ bucket is verified in tiles of bounded size, each of which returns a spanning fo
 A bucket too large for one tile is dealt into several. That already unites a large group of near copies, at linear
 cost, because each band deals differently. What is still apart afterwards is compared tile against tile, so no link
 of a bucket is lost; texts that provably match nothing there, as when they only share a passage, are spared that.
+
+Totals per key are stored before they are joined back, because only then can Spark split the join of a hot key.
 """
 
 from collections.abc import Iterator
@@ -98,7 +100,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
                 roots = lifted.select("node", F.coalesce("higher", "root").alias("root")).unionByName(higher)
 
         rooted = work.store(_with_roots(signed.drop("buckets"), roots))
-        least = rooted.where(F.col("n_shingles") > 0).groupBy("root").agg(F.min("doc_id").alias("least"))
+        least = work.store(rooted.where(F.col("n_shingles") > 0).groupBy("root").agg(F.min("doc_id").alias("least")))
         return materialise(rooted.join(least, "root", "left").withColumn("component_id", F.coalesce("least", "doc_id")))
 
 
@@ -125,8 +127,8 @@ def _remaining_tiles(crowded: DataFrame, texts: DataFrame, similarity: Similarit
     """
     sizes = crowded.groupBy("bucket", "root").count()
     leaders = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("crowd"))
-    crowds = work.store(crowded.join(leaders, "bucket").drop("bucket", "tiles").distinct())
-    crowds = work.store(_able_to_match(crowds, texts, similarity))
+    crowds = work.store(crowded.join(work.store(leaders), "bucket").drop("bucket", "tiles").distinct())
+    crowds = work.store(_able_to_match(crowds, texts, similarity, work))
 
     def blocks_for(is_counted: Column) -> Column:
         return F.ceil(F.sum(F.when(is_counted, F.col("units")).otherwise(0)) * 2 / similarity.tile_units)
@@ -136,12 +138,12 @@ def _remaining_tiles(crowded: DataFrame, texts: DataFrame, similarity: Similarit
     lot = F.xxhash64("node")
     block = F.when(is_outside, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
     partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
-    dealt = crowds.join(layouts.where(outer > 0), "crowd").withColumn("block", block)
+    dealt = crowds.join(work.store(layouts.where(outer > 0)), "crowd").withColumn("block", block)
     tile = F.xxhash64("crowd", F.least("block", "partner"), F.greatest("block", "partner"))
     return dealt.withColumn("partner", F.explode(partners)).select("node", tile.alias("tile"))
 
 
-def _able_to_match(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _able_to_match(crowds: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """The members that share enough shingles with the rest of their crowd to resemble even its smallest set.
 
     A collision of hashes only makes a shingle look shared, so the bound never drops a member wrongly.
@@ -151,7 +153,7 @@ def _able_to_match(crowds: DataFrame, texts: DataFrame, similarity: Similarity)
     member = F.xxhash64("crowd", "node")
     holders = shingles.groupBy(F.xxhash64("crowd", "shingle")).agg(F.count("*").alias("n"), F.min(member).alias("member"))
     unshared = holders.where(F.col("n") == 1).groupBy("member").agg(F.count("*").alias("unshared"))
-    smallest = crowds.groupBy("crowd").agg(F.min("n_shingles").alias("smallest"))
+    smallest = work.store(crowds.groupBy("crowd").agg(F.min("n_shingles").alias("smallest")))
     known = crowds.withColumn("member", member).join(unshared, "member", "left").join(smallest, "crowd")
     overlap = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - overlap, F.lit(0))

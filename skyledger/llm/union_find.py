@@ -35,9 +35,10 @@ def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in links.dtypes)
     forest = work.store(links.mapInArrow(_unite, schema).repartition("node").mapInArrow(_unite, schema))
     while not _is_settled(forest):
-        above = forest.groupBy("node").agg(F.min("root")).toDF("root", "higher")
+        above = work.store(forest.groupBy("node").agg(F.min("root")).toDF("root", "higher"))
         skipped = forest.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
         forest = work.advance(forest, skipped.repartition("node").mapInArrow(_unite, schema))
+        work.release(above)
     return forest
 
 
