@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import DOCUMENT_KEY, boxed, digest, document_key
+from skyledger.llm.corpus import DOCUMENT_KEY, boxed, digest, document_key, growing
 from skyledger.scratch import Workspace, materialise
 
 MIN_SITES = 10
@@ -82,7 +82,7 @@ def _marked(documents: DataFrame, min_sites: int, site: str) -> DataFrame:
                 F.collect_list("number").alias("removed"), F.sum("chars").alias("removed_chars")
             )
         )
-    return boxed(documents, *document_key()).join(removals, DOCUMENT_KEY, "left")
+    return boxed(documents, *document_key()).join(growing(removals), DOCUMENT_KEY, "left")
 
 
 def _lines(text: Column) -> Column:

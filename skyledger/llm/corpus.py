@@ -42,6 +42,11 @@ def boxed(documents: DataFrame, *columns: Column) -> DataFrame:
     return documents.select(F.struct("*").alias("row"), *columns)
 
 
+def growing(findings: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus. Spark would broadcast it while its compressed files are small."""
+    return findings.hint("merge")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id's decimal text leaves the remainder ``fold``. False for a null id."""
     return (F.crc32(doc_id().cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import superminhash
 from skyledger.llm.blocks import in_blocks, in_whole_groups, opens_run
-from skyledger.llm.corpus import LAST_RANK, boxed, digest, doc_id, text_bytes
+from skyledger.llm.corpus import LAST_RANK, boxed, digest, doc_id, growing, text_bytes
 from skyledger.llm.shingles import Shingles
 from skyledger.llm.union_find import find_roots, least_connected
 from skyledger.operators.keyed import first_per_key
@@ -87,7 +87,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         schema = "doc_id long, node binary, n_shingles long, buckets array<long>"
         signed = work.store(rows.mapInArrow(partial(_sign, similarity), schema))
         members = work.store(_bucket_members(signed, similarity))
-        texts = work.store(texts.join(members.select("node").distinct(), "node", "left_semi"))
+        texts = work.store(texts.join(growing(members.select("node").distinct()), "node", "left_semi"))
 
         tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.col("tiles"))).alias("tile")
         roots = find_roots(_verified_links(members.select("node", tile), texts, similarity), work)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import bin_completion
 from skyledger.llm.blocks import binary_array, in_blocks, owners, ranges
-from skyledger.llm.corpus import doc_id, text_bytes
+from skyledger.llm.corpus import doc_id, growing, text_bytes
 from skyledger.llm.tokenization import ENCODING_BYTES, TOKEN_ID, Encoder, Vocabulary, worker_encoder
 from skyledger.operators.keyed import stacked
 from skyledger.scratch import Workspace, materialise
@@ -34,7 +34,7 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, capacity: int =
     encoder = worker_encoder(documents.sparkSession, vocabulary)
     cut = documents.select(doc_id(), text_bytes()).mapInArrow(partial(_cut, encoder, capacity), schema)
     pieces = materialise(cut.withColumn("piece_id", F.monotonically_increasing_id()))
-    return pieces.join(place_pieces(pieces, capacity).drop("length"), "piece_id").drop("piece_id")
+    return pieces.join(growing(place_pieces(pieces, capacity).drop("length")), "piece_id").drop("piece_id")
 
 
 def place_pieces(

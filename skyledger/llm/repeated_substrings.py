@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import blocks
-from skyledger.llm.corpus import DOCUMENT_KEY, doc_id, document_key, text_bytes
+from skyledger.llm.corpus import DOCUMENT_KEY, doc_id, document_key, growing, text_bytes
 from skyledger.llm.difference_cover import suffix_array
 from skyledger.operators.keyed import first_per_key, stacked
 from skyledger.scratch import Workspace, materialise
@@ -70,7 +70,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes
     texts = documents.select(*document_key(), doc_id(), text_bytes())
     with Workspace() as work:
         suspects = work.store(_suspect_windows(texts, min_bytes, work))
-        stretches = texts.join(suspects, DOCUMENT_KEY).mapInArrow(partial(_cut_suspects, min_bytes), STRETCH)
+        suspected = texts.join(growing(suspects), DOCUMENT_KEY)
+        stretches = suspected.mapInArrow(partial(_cut_suspects, min_bytes), STRETCH)
         shards = _in_bounded_shards(stretches, min_bytes, shard_bytes, work)
         ordered = shards.repartition("shard").sortWithinPartitions("shard", *CORPUS_ORDER)
         firsts = ordered.mapInArrow(partial(_first_occurrences, min_bytes), WINDOWS)
@@ -80,7 +81,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes
         removals = materialise(
             judged.mapInArrow(partial(_repeated_spans, min_bytes), f"doc_rank long, text_hash long, {spans}")
         )
-    marked = texts.join(removals, DOCUMENT_KEY, "left")
+    marked = texts.join(growing(removals), DOCUMENT_KEY, "left")
     return marked.mapInArrow(_cut_out, f"doc_id long, n_bytes long, {spans}, kept binary")
 
 
