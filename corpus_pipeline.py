@@ -19,9 +19,8 @@ COPY_SHARE = 0.5
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the labelled documents of the corpus folder."""
-    labels = read_table(spark, sf_dir, "labels")
-    labelled = read_table(spark, sf_dir, "documents").join(labels.select("doc_id"), "doc_id", "left_semi")
-    return quality_classifier.fit_classifier(quality_classifier.describe(labelled), labels).accepted(docs)
+    described = quality_classifier.describe(read_table(spark, sf_dir, "documents"))
+    return quality_classifier.fit_classifier(described, read_table(spark, sf_dir, "labels")).accepted(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
