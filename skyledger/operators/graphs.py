@@ -1,23 +1,17 @@
 """Graph measures. Unless stated otherwise, links have a ``source`` and a ``target``.
 
-Every iteration ends in a scratch table on shared storage, so a lost executor costs one pass at most.
+Every pass ends in a scratch table on shared storage, so a lost executor costs one pass at most. The
+table of the pass before is then removed.
 """
 
-import heapq
-import math
-from collections import defaultdict
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.scratch import materialise
+from skyledger.scratch import Workspace, cached, materialise
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
-LINKS_PER_BLOCK = 1_000_000
+STEPS_PER_PASS = 6
 JUMPS_PER_PASS = 3
 
 
@@ -26,17 +20,18 @@ def roots(forest: DataFrame) -> DataFrame:
 
     This is pointer jumping: every pass takes each node four times as far up as the one before.
     """
-    known = materialise(forest.select("node", F.col("parent").alias("root"), F.lit(False).alias("is_final")))
-    while not known.where(~F.col("is_final")).isEmpty():
-        above = known.toDF("root", "higher", "ends_there")
-        for _ in range(JUMPS_PER_PASS):
-            known = known.join(above, "root", "left").select(
-                "node",
-                F.coalesce("higher", "root").alias("root"),
-                F.coalesce("ends_there", F.lit(True)).alias("is_final"),
-            )
-        known = materialise(known)
-    return known.drop("is_final")
+    with Workspace() as work:
+        known = work.store(forest.select("node", F.col("parent").alias("root"), F.lit(False).alias("is_final")))
+        while not known.where(~F.col("is_final")).isEmpty():
+            jumped, above = known, known.toDF("root", "higher", "ends_there")
+            for _ in range(JUMPS_PER_PASS):
+                jumped = jumped.join(above, "root", "left").select(
+                    "node",
+                    F.coalesce("higher", "root").alias("root"),
+                    F.coalesce("ends_there", F.lit(True)).alias("is_final"),
+                )
+            known = work.advance(known, jumped)
+        return materialise(known.drop("is_final"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,14 +41,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), so passes grow with the logarithm of a chain's length.
     """
     downhill = links.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    edges = materialise(downhill.where(F.col("high") != F.col("low")).distinct())
-    while not _is_star_forest(edges):
-        shortcuts = _least_neighbours(edges).withColumnRenamed("high", "low")
-        large = edges.join(shortcuts, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
-        least = _least_neighbours(large)
-        siblings = large.join(least, "high").where(F.col("low") != F.col("least")).select("low", "least")
-        edges = materialise(least.union(siblings).toDF("high", "low").distinct())
-    return edges.toDF("node", "component")
+    with Workspace() as work:
+        edges = work.store(downhill.where(F.col("high") != F.col("low")).distinct())
+        while not _is_star_forest(edges):
+            shortcuts = _least_neighbours(edges).withColumnRenamed("high", "low")
+            large = edges.join(shortcuts, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+            least = _least_neighbours(large)
+            siblings = large.join(least, "high").where(F.col("low") != F.col("least")).select("low", "least")
+            edges = work.advance(edges, least.union(siblings).toDF("high", "low").distinct())
+        return materialise(edges.toDF("node", "component"))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -67,101 +63,48 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def page_rank(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+def page_rank(links: DataFrame, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """The converged PageRank ``score`` of each ``node``, with links weighted by ``weight``.
 
-    Solving ``rank = 1 + damping * inflow`` and scaling the ranks to sum to 1 is the same as
-    spreading jumps, and the rank of nodes without outgoing links, evenly over all nodes.
+    Every node starts one unit of flow. In a step the flow moves along the links, damped, and a node's
+    rank is all the flow it has seen. Scaling the ranks to sum to 1 is the same as spreading jumps, and the
+    rank of nodes without outgoing links, evenly over all nodes. The links are partitioned once, so a step
+    shuffles only its partial sums. It ends when the flow still moving is within ``tolerance`` of the ranks.
     """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (DAMPING * F.col("weight") / F.col("outgoing")).alias("share")
-    ranks, total = _settle(
-        links.join(outgoing, "source", "left").select("source", "target", share),
-        start=_nodes(links).withColumn("value", F.lit(1.0)),
-        carried=F.col("value") * F.col("share"),
-        combine=F.sum,
-        solve_block=_ranks_in_block,
-        tolerance=RANK_TOLERANCE,
-        links_per_block=links_per_block,
-    )
-    return ranks.select("node", F.try_divide("value", F.lit(total)).alias("score"))
-
-
-def hop_counts(links: DataFrame, origins: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
-    """The fewest links, ``hops``, from any ``node`` of ``origins`` to each node; null if unreachable."""
-    distances, _ = _settle(
-        links.select("source", "target"),
-        start=_nodes(links).join(origins.select("node", F.lit(0.0).alias("value")), "node", "left"),
-        carried=F.col("value") + 1,
-        combine=F.min,
-        solve_block=_hops_in_block,
-        tolerance=0.0,
-        links_per_block=links_per_block,
-    )
-    return distances.select("node", F.col("value").cast("int").alias("hops"))
+    onward = links.join(outgoing, "source").select(F.col("source").alias("node"), "target", share)
+    # A link without a share leads from each node to itself, and carries its rank instead of its flow.
+    moves = onward.unionByName(_nodes(links).withColumn("target", F.col("node")), allowMissingColumns=True)
+    arriving = F.sum(F.coalesce(F.col("flow") * F.col("share"), F.lit(0.0))).alias("flow")
+    seen = F.sum(F.coalesce(F.col("flow") * F.col("share"), "rank")).alias("rank")
+    with Workspace() as work, cached(work.store(moves).repartition("node").sortWithinPartitions("node")) as moves:
+        state = work.store(_nodes(links).withColumns({"flow": F.lit(1.0), "rank": F.lit(1.0)}))
+        while True:
+            moving, total = state.agg(F.sum("flow"), F.sum("rank")).first()
+            if not moving or moving <= tolerance * total:
+                return materialise(state.select("node", F.try_divide("rank", F.lit(total)).alias("score")))
+            stepped = state
+            for _ in range(STEPS_PER_PASS):
+                stepped = moves.join(stepped, "node").groupBy(F.col("target").alias("node")).agg(arriving, seen)
+            state = work.advance(state, stepped)
+
+
+def hop_counts(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """The fewest links, ``hops``, from any ``node`` of ``origins`` to each node; null if unreachable.
+
+    A breadth-first search: each pass follows only the links of the nodes that the last one reached.
+    """
+    onward = links.select(F.col("source").alias("node"), "target")
+    with Workspace() as work:
+        reached, hops = work.store(origins.select("node").distinct().withColumn("hops", F.lit(0))), 0
+        while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
+            hops += 1
+            neighbours = onward.join(frontier, "node", "left_semi").select(F.col("target").alias("node")).distinct()
+            new = neighbours.join(reached, "node", "left_anti").withColumn("hops", F.lit(hops))
+            reached = work.advance(reached, reached.unionByName(new))
+        return materialise(_nodes(links).join(reached, "node", "left"))
 
 
 def _nodes(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-
-
-def _settle(
-    links: DataFrame,
-    start: DataFrame,
-    carried: Column,
-    combine: Callable[[str], Column],
-    solve_block: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    tolerance: float,
-    links_per_block: int,
-) -> tuple[DataFrame, float]:
-    """Iterate node values to their fixed point by block Jacobi passes. Returns them and their sum.
-
-    Nodes are hashed into as many blocks as the number of links calls for. In a pass each task
-    settles the links inside its block, and Spark then carries values over the links between blocks.
-    Values only ever move one way, so their count and sum tell when nothing changes any more.
-    """
-    blocks = max(1, math.ceil(links.count() / links_per_block))
-    if blocks > 1:
-        links, start = materialise(links), materialise(start)
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), blocks)
-
-    inside = links.where(block("source") == block("target")).withColumn("link_block", block("source"))
-    between = links.where(block("source") != block("target")).withColumnRenamed("source", "node")
-    offers, known_before, total_before = start, None, 0.0
-    while True:
-        together = offers.withColumn("block", block("node")).groupBy("block").cogroup(inside.groupBy("link_block"))
-        values = materialise(together.applyInPandas(solve_block, "node bigint, value double"))
-        known, total = values.agg(F.count("value"), F.coalesce(F.sum("value"), F.lit(0.0))).first()
-        if blocks == 1 or (known == known_before and abs(total - total_before) <= tolerance * total):
-            return values, total
-        arriving = between.join(values, "node").select(F.col("target").alias("node"), carried.alias("value"))
-        offers = start.unionByName(arriving).groupBy("node").agg(combine("value").alias("value"))
-        known_before, total_before = known, total
-
-
-def _ranks_in_block(offers: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    position = pd.Index(offers["node"]).get_indexer
-    source, target, share = position(links["source"]), position(links["target"]), links["share"].to_numpy()
-    rank = flowing = offers["value"].to_numpy()
-    while flowing.sum() > np.finfo(float).eps * rank.sum():
-        flowing = np.bincount(target, flowing[source] * share, len(rank))
-        rank = rank + flowing
-    return pd.DataFrame({"node": offers["node"], "value": rank})
-
-
-def _hops_in_block(offers: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    onward = defaultdict(list)
-    for source, target in zip(links["source"], links["target"]):
-        onward[source].append(target)
-    reached = offers.dropna()
-    frontier = sorted(zip(reached["value"], reached["node"]))
-    fewest = {}
-    while frontier:
-        hops, node = heapq.heappop(frontier)
-        if node not in fewest:
-            fewest[node] = hops
-            for target in onward[node]:
-                heapq.heappush(frontier, (hops + 1, target))
-    return pd.DataFrame({"node": offers["node"], "value": offers["node"].map(fewest).astype(float)})

@@ -2,13 +2,14 @@
 
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
-import pytest
 
 from skyledger.operators import graphs, places
 from skyledger.plans import network
+from skyledger.scratch import shared_folder
 from tests.support import assert_same_rows, event, frame, select, tuples
 
 
@@ -49,17 +50,17 @@ def test_page_rank_with_cycles_and_dead_ends(spark):
     assert_same_rows(graphs.page_rank(links_table(spark, weights)), plain_page_rank(weights).items())
 
 
-def test_page_rank_over_several_blocks(spark):
-    random = Random(2)
-    weights = Counter((random.randrange(8), random.randrange(40)) for _ in range(120))
-    found = graphs.page_rank(links_table(spark, weights), links_per_block=len(weights) // 3 + 1)
-    assert_same_rows(found, plain_page_rank(weights).items())
+def test_only_the_result_of_an_iteration_stays_in_the_shared_folder(spark):
+    links, shared = links_table(spark, Counter(pairwise(range(15)))), Path(shared_folder(spark))
+    before = set(shared.glob("skyledger-*"))
+    graphs.page_rank(links)
+    graphs.hop_counts(links, spark.range(12, 13).toDF("node"))
+    assert len(set(shared.glob("skyledger-*")) - before) == 2
 
 
-@pytest.mark.parametrize("links_per_block", [6, graphs.LINKS_PER_BLOCK])
-def test_hops_follow_the_direction_of_links_and_take_shortcuts(spark, links_per_block):
+def test_hops_follow_the_direction_of_links_and_take_shortcuts(spark):
     links = links_table(spark, Counter([*pairwise(range(10)), (1, 6), (9, 0), (20, 0), (21, 22)]))
-    found = graphs.hop_counts(links, spark.range(1).toDF("node"), links_per_block)
+    found = graphs.hop_counts(links, spark.range(1).toDF("node"))
     assert dict(tuples(found)) == dict(enumerate([0, 1, 2, 3, 4, 5, 2, 3, 4, 5])) | dict.fromkeys([20, 21, 22])
 
 

@@ -37,6 +37,16 @@ def test_a_local_session_gets_a_temporary_folder():
     assert Path(scratch.shared_folder(session_without_shared_folder("local[2]"))).is_dir()
 
 
+def test_a_workspace_removes_its_tables_as_they_are_replaced_and_at_its_end(spark):
+    with scratch.Workspace() as work:
+        first = work.store(spark.range(3))
+        files = files_of(first)
+        second = work.advance(first, first.where("id > 0"))
+        assert second.count() == 2 and not any(file.exists() for file in files)
+        files = files_of(second)
+    assert not any(file.exists() for file in files)
+
+
 def test_staged_rows_are_removed_after_use_and_kept_after_a_failure(spark):
     with scratch.staged(spark.range(3)) as rows:
         used = files_of(rows)
