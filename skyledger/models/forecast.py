@@ -12,16 +12,20 @@ SATURDAY = 5
 
 # How much of an hour's traffic is credited to the hour before, the hour itself and the hour after.
 SMOOTHING = {-1: 0.2, 0: 0.6, 1: 0.2}
-# A day with less than this share of the usual traffic was only partly recorded.
 FULL_DAY_SHARE = 0.25
 
 
-def forecast_hourly_traffic(observations: DataFrame, cutoff: int, hours: int = 96) -> DataFrame:
+def forecast_hourly_traffic(
+    observations: DataFrame, cutoff: int, hours: int = 96, full_day_share: float = FULL_DAY_SHARE
+) -> DataFrame:
     """Each country's forecast and actual points for the hours from ``cutoff``, a whole hour in epoch seconds.
 
     The forecast is the country's smoothed share of all earlier traffic at that hour of the day,
     times the traffic of a usual weekday or weekend day. Pooling days and countries in this way
     averages out the noise of single flights. Only points before the cutoff enter it.
+
+    A day with less than ``full_day_share`` of the usual traffic counts as partly recorded. It shapes the
+    hourly shares but not the level of a day; 0 takes every day as complete.
     """
     if cutoff % HOUR:
         raise ValueError("The cutoff must be a whole hour")
@@ -36,7 +40,7 @@ def forecast_hourly_traffic(observations: DataFrame, cutoff: int, hours: int = 9
     ]
     profile = history.select("origin_country", F.inline(F.array(*credits)))
     profile = profile.groupBy("origin_country", "hour_of_day").agg(F.sum("credit").alias("credit"))
-    weekday, weekend = _day_shares(history)
+    weekday, weekend = _day_shares(history, full_day_share)
     day_share = F.when(_is_weekend(period_number("hour", HOURS_PER_DAY)), weekend).otherwise(weekday)
 
     horizon = F.explode(F.sequence(F.lit(first_hour).cast("bigint"), F.lit(first_hour + hours - 1)))
@@ -54,7 +58,7 @@ def forecast_hourly_traffic(observations: DataFrame, cutoff: int, hours: int = 9
     )
 
 
-def _day_shares(history: DataFrame) -> tuple[float, float]:
+def _day_shares(history: DataFrame, full_day_share: float) -> tuple[float, float]:
     """The traffic of a usual weekday and a usual weekend day, as shares of the whole history's."""
     days = history.groupBy(period_number("hour", HOURS_PER_DAY).alias("day")).agg(F.sum("count").alias("traffic"))
     traffic = F.col("traffic").cast("double")
@@ -64,7 +68,7 @@ def _day_shares(history: DataFrame) -> tuple[float, float]:
         return 0.0, 0.0
     is_weekend = _is_weekend(F.col("day"))
     means = [F.coalesce(F.avg(F.when(kind, traffic)), F.avg(traffic)) for kind in (~is_weekend, is_weekend)]
-    weekday, weekend = days.where(traffic >= FULL_DAY_SHARE * usual).agg(*means).first()
+    weekday, weekend = days.where(traffic >= full_day_share * usual).agg(*means).first()
     return weekday / total, weekend / total
 
 

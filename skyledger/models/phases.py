@@ -21,18 +21,20 @@ CELLS_PER_DEVIATION = 8
 SEEDS = (1, 2, 3)
 
 
-def cluster_flight_phases(observations: DataFrame, phases: int = 5) -> DataFrame:
+def cluster_flight_phases(
+    observations: DataFrame, phases: int = 5, cells_per_deviation: int = CELLS_PER_DEVIATION
+) -> DataFrame:
     """Each airborne point with its ``phase``: k-means on standardised altitude, speed and climb rate.
 
     Phases are numbered from 0 by rising mean altitude. All points are first summed into fine grid
     cells, and k-means iterates over the weighted cells, whose number hardly grows with the traffic.
-    The best of a few starts is kept.
+    More ``cells_per_deviation`` bring that closer to k-means on the points. The best of a few starts is kept.
     """
     altitude, speed, climb = map(is_finite, MEASURES)
     usable = points(observations, *PHASE_FIELDS).where(~F.col("on_ground") & altitude & speed & climb)
     airborne = materialise(usable.drop("on_ground"))
     scaled = _standardised(airborne)
-    grid = airborne.groupBy(*(F.floor(value * CELLS_PER_DEVIATION) for value in scaled))
+    grid = airborne.groupBy(*(F.floor(value * cells_per_deviation) for value in scaled))
     centroid = [F.avg(value).alias(name) for name, value in zip(MEASURES, scaled)]
     cells = materialise(grid.agg(F.count("*").alias("weight"), *centroid).select("weight", *MEASURES))
 

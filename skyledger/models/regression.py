@@ -6,41 +6,46 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import clamp
+
 REWEIGHTINGS = 2
-# Rows this many scales off would weigh next to nothing, and are left out so that none can overflow.
-OUTLIER_SCALES = 100
-MIN_ROWS = 30
-# Combinations of features that vary less than this, relative to the strongest, get no weight.
-COLLINEARITY = 1e-9
+# A label counts as at most this many scales off, so that no sum can overflow. It then weighs next to nothing.
+OUTLIER_SCALES = 1000
+# The guess is trusted as much as this many rows that lie exactly on it.
+GUESS_ROWS = 5.0
+# A ridge of this size, relative to each term's own, keeps redundant features from making the fit unstable.
+RIDGE = 1e-8
 
 
 def fit_robust(training: DataFrame, label: Column, features: Sequence[Column], guess: Column, scale: float) -> Column:
     """Fit ``label`` to finite ``features`` and return the prediction as a column expression.
 
-    This is iteratively reweighted least squares with Cauchy weights, starting from ``guess``: a row
-    that is ``scale`` off counts half. With too few rows to learn from, the guess itself is returned.
+    This is iteratively reweighted least squares with Cauchy weights: a row that is ``scale`` off counts
+    half. What is fitted is the correction to ``guess``, under a penalty on its size. So the prediction is
+    the guess without any rows, and moves away from it smoothly as they grow in number.
     """
-    usable = training.where(F.abs(label - guess) < OUTLIER_SCALES * scale)
-    terms = [F.lit(1.0), *features]
-    prediction = guess
+    residual = clamp(label - guess, -OUTLIER_SCALES * scale, OUTLIER_SCALES * scale)
+    labelled, terms, correction = training.where(label.isNotNull()), [F.lit(1.0), *features], F.lit(0.0)
     for _ in range(REWEIGHTINGS):
-        rows, equations = _normal_equations(usable, terms, label, 1 / (1 + F.pow((label - prediction) / scale, 2)))
-        if rows < MIN_ROWS:
-            return guess
-        prediction = sum(term * float(slope) for term, slope in zip(terms, _solve(equations)))
-    return prediction
+        equations = _normal_equations(labelled, terms, residual, 1 / (1 + F.pow((residual - correction) / scale, 2)))
+        correction = sum(term * float(slope) for term, slope in zip(terms, _solve(equations)))
+    return guess + correction
 
 
-def _normal_equations(rows: DataFrame, terms: list[Column], label: Column, weight: Column) -> tuple[int, np.ndarray]:
-    """The number of rows, and the weighted sums of each term times every term and the label, from one scan."""
+def _normal_equations(rows: DataFrame, terms: list[Column], label: Column, weight: Column) -> np.ndarray:
+    """The weighted sums of each term times every term and the label, from one scan."""
     names = [f"value_{number}" for number in range(len(terms) + 1)]
-    products = [f"sum(weight * {a} * {b})" for a in names[:-1] for b in names]
-    count, *sums = rows.select(weight, *terms, label).toDF("weight", *names).selectExpr("count(*)", *products).first()
-    return count, np.array(sums, float).reshape(len(terms), -1)
+    products = [f"coalesce(sum(weight * {a} * {b}), 0)" for a in names[:-1] for b in names]
+    sums = rows.select(weight, *terms, label).toDF("weight", *names).selectExpr(*products).first()
+    return np.array(sums, float).reshape(len(terms), -1)
 
 
 def _solve(equations: np.ndarray) -> np.ndarray:
-    """The slopes. Terms are brought to equal size first, as they may differ by many orders of magnitude."""
-    products, targets = equations[:, :-1], equations[:, -1]
+    """The slopes. Terms are brought to equal size first, as they may differ by many orders of magnitude.
+
+    The first term is 1, so its square sums to the weight of all rows. Few rows get a stronger ridge.
+    """
+    products, targets, rows = equations[:, :-1], equations[:, -1], equations[0, 0]
     size = np.where(products.diagonal() > 0, np.sqrt(products.diagonal()), 1.0)
-    return np.linalg.lstsq(products / np.outer(size, size), targets / size, rcond=COLLINEARITY)[0] / size
+    ridge = (RIDGE + 1 / (rows + GUESS_ROWS) ** 2) * np.eye(len(size))
+    return np.linalg.solve(products / np.outer(size, size) + ridge, targets / size) / size * rows / (rows + GUESS_ROWS)

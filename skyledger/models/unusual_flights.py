@@ -12,7 +12,8 @@ from skyledger.scratch import materialise
 # The least spread assumed for each aspect, in km, m, m/s and s, so that look-alike peers do not
 # make a trifle seem unusual.
 LEAST_SPREAD = {"path": 5.0, "altitude": 300.0, "speed": 8.0, "duration": 120.0}
-MIN_ROUTE_FLIGHTS = 8
+# With this many other flights, a route counts as much as all flights of similar length.
+BALANCING_FLIGHTS = 5
 UNUSUAL_SCORE = 4.0
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -25,16 +26,17 @@ def score_flights(shapes: DataFrame) -> DataFrame:
 
     The usual value and spread at each waypoint are the median and interquartile range of the flight's
     peers, which a few strays cannot shift. A score is the root mean square deviation, in spreads.
-    Peers are the flights on the same route or, where those are too few, the flights of similar length.
+    The norm of a route is blended with that of all flights of similar length. Its ``route_weight`` is 0
+    for a lone flight and rises smoothly towards 1, so one more flight never changes a yardstick abruptly.
     """
     flights = materialise(_readings(shapes))
-    routes = flights.groupBy("source", "target").count().where(F.col("count") >= MIN_ROUTE_FLIGHTS)
-    busy = materialise(routes.select("source", "target", F.concat_ws(" to ", "source", "target").alias("route")))
-    flights = flights.join(busy, ["source", "target"], "left")
-
-    members = flights.withColumn("peers", F.explode(F.array("route", "length_band"))).where(F.isnotnull("peers"))
-    norms = members.groupBy("peers").agg(F.count("*").alias("peer_flights"), *map(_quartiles, LEAST_SPREAD))
-    compared = flights.withColumn("peers", F.coalesce("route", "length_band")).join(materialise(norms), "peers")
+    compared = flights
+    for peers, key in {"route": ["source", "target"], "band": ["length_band"]}.items():
+        quartiles = (_quartiles(aspect).alias(f"{peers}_{aspect}") for aspect in LEAST_SPREAD)
+        norms = flights.groupBy(*key).agg(F.count("*").alias(f"{peers}_flights"), *quartiles)
+        compared = compared.join(materialise(norms), key)
+    others = F.pow(F.col("route_flights") - 1, 2)
+    compared = compared.withColumn("route_weight", others / (others + BALANCING_FLIGHTS**2))
 
     scores = {f"{aspect}_score": _score(aspect) for aspect in LEAST_SPREAD}
     worst = F.greatest(
@@ -46,8 +48,8 @@ def score_flights(shapes: DataFrame) -> DataFrame:
         "arrival_time",
         *cell_numbers("source", "from_"),
         *cell_numbers("target", "to_"),
-        F.when(F.isnotnull("route"), "route").otherwise("similar_length").alias("compared_with"),
-        "peer_flights",
+        "route_flights",
+        "route_weight",
         *scores,
         worst["score"].alias("score"),
         worst["aspect"].alias("worst_aspect"),
@@ -64,7 +66,7 @@ def _readings(shapes: DataFrame) -> DataFrame:
         F.timestamp_seconds(arrival["event_time"]).alias("arrival_time"),
         "source",
         "target",
-        F.floor(4 * F.log2(1 + distance_km(departure, arrival))).cast("string").alias("length_band"),
+        F.floor(4 * F.log2(1 + distance_km(departure, arrival))).alias("length_band"),
         F.transform("waypoints", lambda waypoint: cross_track_km(departure, arrival, waypoint)).alias("path"),
         "waypoints.altitude",
         "waypoints.speed",
@@ -75,7 +77,7 @@ def _readings(shapes: DataFrame) -> DataFrame:
 def _quartiles(aspect: str) -> Column:
     readings = (F.col(aspect)[number] for number in range(1 if aspect == "duration" else STAGES - 1))
     quartiles = (F.percentile_approx(reading, [0.25, 0.5, 0.75], QUARTILE_ACCURACY) for reading in readings)
-    return F.array(*quartiles).alias(f"usual_{aspect}")
+    return F.array(*quartiles)
 
 
 def _score(aspect: str) -> Column:
@@ -85,5 +87,9 @@ def _score(aspect: str) -> Column:
         spread = F.greatest((quartiles[2] - quartiles[0]) / NORMAL_IQR, F.lit(LEAST_SPREAD[aspect]))
         return F.pow((reading - quartiles[1]) / spread, 2)
 
-    squares = F.array_compact(F.zip_with(aspect, f"usual_{aspect}", squared_deviation))
+    def blend(route: Column, band: Column) -> Column:
+        return F.zip_with(route, band, lambda own, general: general + F.col("route_weight") * (own - general))
+
+    usual = F.zip_with(f"route_{aspect}", f"band_{aspect}", blend)
+    squares = F.array_compact(F.zip_with(aspect, usual, squared_deviation))
     return F.sqrt(F.try_divide(F.aggregate(squares, F.lit(0.0), lambda total, part: total + part), F.size(squares)))

@@ -2,6 +2,7 @@
 
 import math
 import re
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -55,11 +56,20 @@ def test_planted_oddities_score_highest_and_are_named(spark):
     scores = {row["icao24"]: row for row in records(score_flights(flight_shapes(frame(spark, rows))))}
 
     assert {name: row["worst_aspect"] for name, row in scores.items() if row["unusual"]} == {n: n for n in planted}
-    assert (scores["usual0"]["compared_with"], scores["usual0"]["peer_flights"]) == ("route", 25)
-    assert (scores["rare"]["compared_with"], scores["rare"]["peer_flights"]) == ("similar_length", 26)
+    assert scores["usual0"]["route_flights"] == 25 and scores["usual0"]["route_weight"] > 0.95
+    assert (scores["rare"]["route_flights"], scores["rare"]["route_weight"]) == (1, 0)
     assert scores["silent"]["speed_score"] is None and scores["silent"]["score"] < 1
 
 
+def test_a_route_becomes_its_own_yardstick_gradually(spark):
+    rows = ordinary_flights(150)
+    for count in range(5, 11):
+        rows += ordinary_flights(count, f"low{count}-", west=10.0 * count, east=10.0 * count + 8, cruise=6_000.0)
+    scored = score_flights(flight_shapes(frame(spark, rows))).where("icao24 LIKE 'low%-0'").orderBy("route_flights")
+    scores = [row["altitude_score"] for row in records(scored)]
+    assert len(scores) == 6 and all(0.7 * before < after < before for before, after in pairwise(scores))
+
+
 def test_corridors_tell_paths_and_directions_apart(spark):
     rows = ordinary_flights(12) + ordinary_flights(7, "north", bulge=2.0)
     rows += ordinary_flights(5, "back", west=184.0, east=176.0)

@@ -46,9 +46,15 @@ def test_regression_finds_a_line_through_spikes_and_redundant_features(spark):
     assert rows.agg(F.max(F.abs(line - (3 + 1.01 * x)))).first()[0] < 0.2
 
 
-def test_regression_keeps_its_guess_without_enough_rows(spark):
-    guess = F.lit(7.0)
-    assert fit_robust(spark.range(5), F.col("id"), [F.col("id")], guess, scale=1.0) is guess
+def test_regression_leaves_its_guess_smoothly_as_rows_are_added(spark):
+    def estimate(rows):
+        label = F.when(F.col("id") == 20, 1e300).otherwise(17.0)
+        line = fit_robust(spark.range(rows), label, [F.col("id") % 3], guess=F.lit(7.0), scale=50.0)
+        return spark.range(1, 2).select(line).first()[0]
+
+    none, one, some, one_more, many = map(estimate, (0, 1, 29, 30, 3000))
+    assert 7 == none < one < some < one_more < many < 17
+    assert one_more - some < 0.1 and many > 16.9
 
 
 def test_estimated_altitude_beats_pressure_altitude(spark, large_dir):
