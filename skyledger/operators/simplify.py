@@ -4,6 +4,7 @@ This is Douglas-Peucker simplification with the time-synchronous error of Meratn
 "Spatiotemporal Compression Techniques for Moving Point Objects" (2004).
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -11,16 +12,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, place_between
+from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, place_between, wrap_degrees
 from skyledger.operators.cleaning import points
 from skyledger.operators.keyed import map_whole_groups, stacked
-from skyledger.operators.sequences import elapsed, own_slice, runs, slices_between, unbroken, with_span
-from skyledger.scratch import materialise
+from skyledger.operators.sequences import (
+    MAX_PAUSE_SECONDS,
+    elapsed,
+    in_slice,
+    overlapping_slices,
+    runs,
+    unbroken,
+    with_span,
+)
+from skyledger.scratch import Workspace, materialise
 
 POINT_COLUMNS = ["icao24", "event_time", "latitude", "longitude"]
 POINT_SCHEMA = "icao24 string, event_time bigint, latitude double, longitude double"
-# About 50 MB of coordinates: three weeks of an address that is heard every second.
-POINTS_PER_TASK = 2_000_000
+SEGMENT_KEY = ["segment", "icao24"]
+POINTS_PER_TASK = 20_000
 
 
 def simplify_tracks(
@@ -28,66 +37,93 @@ def simplify_tracks(
 ) -> DataFrame:
     """The ends of each unbroken track, and every point needed to keep its error within the tolerance.
 
-    A segment runs from one kept point to the next. Segments of up to ``points_per_task`` points are
-    finished inside a task. Longer ones, such as those of a shared address that never falls silent,
-    are first cut by Spark at the very same points, so the limit does not affect the result.
+    A segment runs from one kept point to the next. Spark cuts segments at their worst points, one level of
+    the recursion per pass, and carries only the points that are still unsettled. A segment is settled when it
+    has at most ``points_per_task`` points, and is then finished by the same recursion inside a task. It is
+    also settled when all its points jump so far that they must stay, as those of a shared address do.
     """
-    track = materialise(points(observations, "latitude", "longitude"))
-    segments = _cut_to_size(track, materialise(runs(track, unbroken)), tolerance_km, points_per_task)
-
-    unfinished = segments.where(F.col("points") > 2)
-    interiors = unfinished.select("icao24", *_interior())
-    inner = with_span(track, interiors).select(*POINT_COLUMNS, (F.col("span.start") - 1).alias("segment"))
-    whole = inner.where(F.isnotnull("segment")).unionByName(_ends(unfinished))
-    needed = map_whole_groups(whole, ["segment", "icao24"], "event_time", partial(_needed, tolerance_km), POINT_SCHEMA)
-
-    kept = _ends(segments).drop("segment").distinct().unionByName(needed)
+    with Workspace() as work:
+        track = work.store(points(observations, "latitude", "longitude"))
+        pieces = work.store(runs(track, unbroken))
+        unsettled, settled = work.store(_inner_points(track, pieces, tolerance_km)), []
+        while not (cuts := work.store(_cuts(unsettled, points_per_task))).isEmpty():
+            settled.append(work.store(unsettled.join(cuts, SEGMENT_KEY, "left_anti")))
+            needed_cuts = cuts.where(F.col("error") > tolerance_km)
+            settled.append(needed_cuts.select("icao24", "cut.*", F.lit(True).alias("must_stay")))
+            unsettled = work.advance(unsettled, _divided(unsettled, needed_cuts))
+        inner = _finished(stacked([unsettled, *settled]), tolerance_km)
+        kept = materialise(_ends(pieces).drop("segment").distinct().unionByName(inner))
     return kept.select("icao24", F.timestamp_seconds("event_time").alias("event_timestamp"), "latitude", "longitude")
 
 
-def _interior() -> tuple[Column, Column]:
-    return (F.col("first.event_time") + 1).alias("start"), (F.col("last.event_time") - 1).alias("end")
+def _point() -> Column:
+    return F.struct(*POINT_COLUMNS[1:])
 
 
 def _ends(segments: DataFrame) -> DataFrame:
     return segments.select("icao24", F.col("first.event_time").alias("segment"), F.inline(F.array("first", "last")))
 
 
-def _cut_to_size(track: DataFrame, segments: DataFrame, tolerance_km: float, limit: int) -> DataFrame:
-    """Cut segments until none has more than ``limit`` points left to look at. ``points`` is an upper bound."""
-    is_long = F.col("points") > limit
-    if segments.where(is_long).isEmpty():
-        return segments
-    track = materialise(track.join(segments.where(is_long), "icao24", "left_semi"))
-    settled = []
-    while not segments.where(is_long).isEmpty():
-        settled.append(segments.where(~is_long))
-        segments = materialise(_cut_once(track, segments.where(is_long), tolerance_km))
-    return materialise(stacked([*settled, segments]))
-
-
-def _cut_once(track: DataFrame, segments: DataFrame, tolerance_km: float) -> DataFrame:
-    """Cut each segment in two at its worst point, or reduce it to its ends if that is within tolerance."""
-    first, last, point = F.col("first"), F.col("last"), F.struct("event_time", "latitude", "longitude")
-    covering = segments.withColumn("slice", F.explode(slices_between(first["event_time"], last["event_time"])))
-    inside = (
-        track.withColumn("slice", own_slice())
-        .join(covering, ["icao24", "slice"])
-        .where(F.col("event_time").between(first["event_time"], last["event_time"]))
+def _in_segment(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    ends = first.alias("first"), last.alias("last"), first["event_time"].alias("segment")
+    return rows.select(*POINT_COLUMNS, "must_stay", *ends)
+
+
+def _inner_points(track: DataFrame, pieces: DataFrame, tolerance_km: float) -> DataFrame:
+    """The points that have a neighbour on both sides, with the ends of their piece."""
+    triple = {"before": F.lag(_point(), 2).over(in_slice()), "middle": F.lag(_point()).over(in_slice())}
+    linked = overlapping_slices(track, 2 * MAX_PAUSE_SECONDS).withColumns(triple).where(~F.col("is_lent"))
+    before, middle = F.col("before"), F.col("middle")
+    inner = linked.where(unbroken(before, middle) & unbroken(middle, _point()))
+    flagged = inner.select("icao24", "middle.*", _must_stay(before, middle, _point(), tolerance_km).alias("must_stay"))
+    spans = pieces.withColumns({"start": F.col("first.event_time"), "end": F.col("last.event_time")})
+    return _in_segment(with_span(flagged, spans), F.col("span.first"), F.col("span.last"))
+
+
+def _must_stay(before: Column, point: Column, after: Column, tolerance_km: float) -> Column:
+    """Whether no thinning could drop the point, however the segments around it are cut.
+
+    A dropped point and both its neighbours lie within the tolerance of one line, so it is within twice that of
+    the line between them. In longitude that holds only where the short way round is beyond doubt.
+    """
+    arc = min(1.001 * tolerance_km / EARTH_RADIUS_KM + 1e-12, math.pi / 2)
+    poleward = F.greatest(*(F.abs(place["latitude"]) for place in (before, point, after)))
+    # Near a pole the sine exceeds 1. The slack is then NaN, which Spark orders above every number.
+    slack = 2 * F.degrees(F.asin(math.sin(arc) / F.cos(F.radians(poleward))))
+    expected = place_between(before, after, elapsed(before, point) / elapsed(before, after))
+
+    def degrees_apart(a: Column, b: Column) -> Column:
+        return F.abs(wrap_degrees(a["longitude"] - b["longitude"]))
+
+    off_east = (degrees_apart(point, expected) > slack) & (180 - degrees_apart(before, after) > slack)
+    return (F.abs(point["latitude"] - expected["latitude"]) > 2 * math.degrees(arc)) | off_east
+
+
+def _cuts(unsettled: DataFrame, limit: int) -> DataFrame:
+    """The earliest worst point, ``cut``, and its ``error`` for each segment that is not settled."""
+    first, last, point = F.col("first"), F.col("last"), _point()
+    error = distance_km(place_between(first, last, elapsed(first, point) / elapsed(first, last)), point)
+    segments = unsettled.groupBy(*SEGMENT_KEY).agg(
+        F.max(F.struct(error.alias("error"), -F.col("event_time"), point.alias("cut"))).alias("worst"),
+        ((F.count("*") <= limit) | F.bool_and("must_stay")).alias("is_settled"),
     )
-    expected = place_between(first, last, elapsed(first, point) / elapsed(first, last))
-    error = F.when(F.col("event_time").between(*_interior()), distance_km(expected, point))
-    ranked = F.struct(error.alias("error"), -F.col("event_time"), point.alias("point"), first, last)
-    worst = inside.groupBy(first["event_time"], "icao24").agg(F.max(ranked).alias("worst"), F.count("*").alias("size"))
+    return segments.where(~F.col("is_settled")).select(*SEGMENT_KEY, "worst.error", "worst.cut")
+
+
+def _divided(unsettled: DataFrame, cuts: DataFrame) -> DataFrame:
+    cut, is_before = F.col("cut"), F.col("event_time") < F.col("cut.event_time")
+    others = unsettled.join(cuts, SEGMENT_KEY).where(F.col("event_time") != cut["event_time"])
+    first, last = F.when(is_before, F.col("first")).otherwise(cut), F.when(is_before, cut).otherwise(F.col("last"))
+    return _in_segment(others, first, last)
 
-    def segment(start: Column, end: Column, at_most: Column) -> Column:
-        bound = F.least(at_most, elapsed(start, end) + 1)
-        return F.struct(start.alias("first"), end.alias("last"), bound.alias("points"))
 
-    cut, rest = F.col("point"), F.col("size") - 1
-    halves = F.array(segment(first, cut, rest), segment(cut, last, rest))
-    parts = F.when(F.col("error") > tolerance_km, halves).otherwise(F.array(segment(first, last, F.lit(2))))
-    return worst.select("icao24", "size", "worst.*").select("icao24", F.inline(parts))
+def _finished(settled: DataFrame, tolerance_km: float) -> DataFrame:
+    """The points to keep. Only segments in which some point might go are brought together."""
+    doubtful = settled.where(~F.col("must_stay")).select(*SEGMENT_KEY, "first", "last").distinct()
+    inner = settled.drop("first", "last")
+    whole = stacked([inner.join(doubtful, SEGMENT_KEY, "left_semi"), _ends(doubtful)]).fillna(True, "must_stay")
+    needed = map_whole_groups(whole, SEGMENT_KEY, "event_time", partial(_needed, tolerance_km), POINT_SCHEMA)
+    return inner.join(doubtful, SEGMENT_KEY, "left_anti").select(*POINT_COLUMNS).unionByName(needed)
 
 
 def _needed(tolerance_km: float, segments: pd.DataFrame) -> pd.DataFrame:
@@ -95,9 +131,11 @@ def _needed(tolerance_km: float, segments: pd.DataFrame) -> pd.DataFrame:
     track = [segments[name].to_numpy(float) for name in POINT_COLUMNS[1:]]
     left = np.flatnonzero(np.diff(segments["group"], prepend=-1))
     right = np.append(left[1:], len(segments)) - 1
-    keep = np.zeros(len(segments), bool)
-    while (has_inner := right - left > 1).any():
-        left, right = left[has_inner], right[has_inner]
+    keep = segments["must_stay"].to_numpy(bool, copy=True)
+    doubts = np.cumsum(~keep)
+    keep[left] = keep[right] = False
+    while (is_doubtful := doubts[right - 1] > doubts[left]).any():
+        left, right = left[is_doubtful], right[is_doubtful]
         worst, error_km = _worst_points(*track, left, right)
         too_far = error_km > tolerance_km
         cuts = worst[too_far]

@@ -1,5 +1,9 @@
 from collections import defaultdict
 from itertools import pairwise
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators.simplify import simplify_tracks
 from skyledger.plans import tracks
@@ -50,3 +54,21 @@ def test_a_track_too_long_for_one_task_is_thinned_alike(spark):
     rows = [heading_east("curving", step, (step / 100) ** 3) for step in range(200)]
     rows += [heading_east("straight", step, step / 16) for step in range(200)] + [event(0, "lone")]
     assert_same_rows(simplify_tracks(frame(spark, rows), points_per_task=120), plainly_simplified(rows))
+
+
+@pytest.mark.parametrize("points_per_task", [150, 1000])
+def test_jitter_and_jumps_near_the_pole_and_longitude_180_are_thinned_alike(spark, points_per_task):
+    random, rows = Random(1), []
+    for icao24, latitude, wobble in [("equator", 0, 0.008), ("north", 75, 0.03), ("pole", 89.985, 40)]:
+        for step in range(180):
+            east = random.uniform(-wobble, wobble) + (random.uniform(0, 360) if random.random() < 0.02 else 0)
+            place = {"latitude": latitude + random.uniform(-0.006, 0.006), "longitude": east % 360 - 180}
+            rows.append(event(400 * step + random.randrange(300), icao24, **place))
+    assert_same_rows(simplify_tracks(frame(spark, rows), points_per_task=points_per_task), plainly_simplified(rows))
+
+
+def test_an_address_that_alternates_between_two_places_needs_no_recursion(spark):
+    """The recursion would take one point off the end at each level, and hours for this track."""
+    place = {"latitude": F.lit(50.0), "longitude": F.col("event_time") % 2 * 30.0}
+    track = spark.range(300_000).toDF("event_time").withColumns({"icao24": F.lit("000001"), **place})
+    assert simplify_tracks(track).count() == 300_000
