@@ -40,3 +40,25 @@ def nearby_pairs(
     key = ["cell", *same]
     pairs = filed.toDF(*key, "a", "a_crossed").join(filed.toDF(*key, "b", "b_crossed"), key)
     return pairs.where(F.col("a_crossed").bitwiseAND(F.col("b_crossed")) == 0).select(*same, "a", "b")
+
+
+def in_boxes(
+    boxes: DataFrame,
+    bounds: Sequence[tuple[Column, Column]],
+    points: DataFrame,
+    axes: Sequence[Column],
+    same: Sequence[str] = (),
+) -> DataFrame:
+    """Each row of ``boxes`` beside each row of ``points`` that agrees on ``same`` and lies within its ``bounds``.
+
+    A point is filed in one cell of side 1 and a box in all that it touches, so scale the axes to make boxes a
+    cell or two wide. The two tables may share no other column names.
+    """
+    steps = [f"step_{number}" for number in range(len(bounds))]
+    for step, (low, high) in zip(steps, bounds):
+        boxes = boxes.withColumn(step, F.explode(F.sequence(F.floor(low), F.floor(high))))
+    filed = points.withColumn("cell", F.xxhash64(*map(F.floor, axes)))
+    pairs = boxes.withColumn("cell", F.xxhash64(*steps)).drop(*steps).join(filed, ["cell", *same]).drop("cell")
+    for axis, (low, high) in zip(axes, bounds):
+        pairs = pairs.where(axis.between(low, high))
+    return pairs

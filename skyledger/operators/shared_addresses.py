@@ -12,8 +12,8 @@ from skyledger.functions.geo import AXES, earth_centred_heading, earth_centred_k
 from skyledger.functions.numbers import finite
 from skyledger.operators.cleaning import best_reports, normalised, ranked_fields, timed
 from skyledger.operators.graphs import roots
-from skyledger.operators.keyed import first_per_key, stacked
-from skyledger.operators.proximity import nearby_pairs
+from skyledger.operators.keyed import first_per_key
+from skyledger.operators.proximity import in_boxes
 from skyledger.operators.sequences import MAX_PAUSE_SECONDS, elapsed, so_far
 from skyledger.operators.tracks import MAX_SPEED, PATH_FIELDS
 from skyledger.scratch import materialise
@@ -38,11 +38,14 @@ COST_KM_PER_METRE = 0.005
 MAX_HEIGHT_MISS_METRES = 500.0
 
 
-def shared_addresses(reports: DataFrame) -> DataFrame:
+def shared_addresses(
+    reports: DataFrame, min_torn_moments: int = MIN_TORN_MOMENTS, min_torn_share: float = MIN_TORN_SHARE
+) -> DataFrame:
     """The addresses that keep being in two places at once.
 
     ``moments`` counts the five-minute periods in which an address was seen, and ``torn_moments``
-    those whose positions lie further apart than one aircraft can fly.
+    those whose positions lie further apart than one aircraft can fly. Both least values tell sharing from
+    glitches; at 0 every address is listed.
     """
     placed = timed(reports).withColumns(earth_centred_km(here()))
     moments = placed.groupBy("icao24", period_number(_fix_time(), MOMENT_SECONDS)).agg(
@@ -50,29 +53,28 @@ def shared_addresses(reports: DataFrame) -> DataFrame:
     )
     counted = moments.groupBy("icao24").agg(F.count("*").alias("moments"), F.count_if("is_torn").alias("torn_moments"))
     torn = F.col("torn_moments")
-    return counted.where((torn >= MIN_TORN_MOMENTS) & (torn >= MIN_TORN_SHARE * F.col("moments")))
+    return counted.where((torn >= min_torn_moments) & (torn >= min_torn_share * F.col("moments")))
 
 
-def split_shared_addresses(reports: DataFrame) -> DataFrame:
+def split_shared_addresses(
+    reports: DataFrame, min_torn_moments: int = MIN_TORN_MOMENTS, min_torn_share: float = MIN_TORN_SHARE
+) -> DataFrame:
     """Every distinct time and place reported under a shared address, with the ``track_id`` of its aircraft.
 
     Reports that plainly continue one another are strung into tracklets first. The loose ends are then
     matched by dead reckoning, to the next poll and after that across pauses. A longer pause ends a
-    track. Each track is named after the address, time and place of its first report.
+    track. Each track is named after the address, time and place of its first report. Which addresses
+    count as shared is set as in ``shared_addresses``.
     """
-    shared = timed(reports).join(materialise(shared_addresses(reports)), "icao24", "left_semi")
+    addresses = materialise(shared_addresses(reports, min_torn_moments, min_torn_share))
+    shared = timed(reports).join(addresses, "icao24", "left_semi")
     fixes = materialise(_with_tracklets(_fixes(shared)))
 
-    ends = stacked(
-        [
-            fixes.where(edge).select("icao24", "tracklet", "fix", F.lit(edge == "opens").alias("is_start"))
-            for edge in ("opens", "closes")
-        ]
-    )
-    short_links = materialise(_links(ends, NEXT_POLL_SECONDS))
-    tied = short_links.select(F.explode(F.create_map(F.lit(True), "node", F.lit(False), "parent")))
-    loose = ends.join(tied.toDF("is_start", "tracklet"), ["is_start", "tracklet"], "left_anti")
-    tracks = roots(short_links.union(_links(loose, MAX_PAUSE_SECONDS))).withColumnRenamed("node", "tracklet")
+    closing = fixes.where("closes").select("icao24", F.col("tracklet").alias("parent"), F.col("fix").alias("earlier"))
+    opening = fixes.where("opens").select("icao24", F.col("tracklet").alias("node"), F.col("fix").alias("later"))
+    short_links = materialise(_links(closing, opening, NEXT_POLL_SECONDS))
+    loose = closing.join(short_links, "parent", "left_anti"), opening.join(short_links, "node", "left_anti")
+    tracks = roots(short_links.union(_links(*loose, MAX_PAUSE_SECONDS))).withColumnRenamed("node", "tracklet")
 
     return fixes.join(tracks, "tracklet", "left").select(
         "icao24",
@@ -153,25 +155,24 @@ def _with_tracklets(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _links(ends: DataFrame, within: int) -> DataFrame:
+def _links(closing: DataFrame, opening: DataFrame, within: int) -> DataFrame:
     """Match tracklets (``node``) with those they continue (``parent``) at most ``within`` seconds later.
 
     Each closing fix picks the opening one that fits it best, and each of those keeps its best offer.
     A change of callsign is only believed where the positions agree closely.
     """
-    axes = [F.col("fix.event_time") / within, *(F.col("fix")[axis] / _reach_km(within) for axis in AXES)]
-    pairs = nearby_pairs(ends, F.struct("tracklet", "is_start", "fix"), axes, same=["icao24"], cell_side=2)
-    earlier, later = F.col("a.fix"), F.col("b.fix")
-    in_turn = ~F.col("a.is_start") & F.col("b.is_start") & elapsed(earlier, later).between(1, within)
+    earlier, later, reach = F.col("earlier"), F.col("later"), _reach_km(within)
+    ahead = ((earlier["event_time"] + 1) / within, (earlier["event_time"] + within) / within)
+    box = [ahead, *((earlier[axis] / reach - 1, earlier[axis] / reach + 1) for axis in AXES)]
+    place = [later["event_time"] / within, *(later[axis] / reach for axis in AXES)]
+    pairs = in_boxes(closing, box, opening, place, same=["icao24"])
     seconds = F.abs(later["fix_time"] - earlier["fix_time"])
     top_speed = F.greatest(earlier["top_speed"], later["top_speed"])
     in_reach = length(later[axis] - earlier[axis] for axis in AXES) <= _reach_km(seconds, top_speed)
-    measured = pairs.where(in_turn & in_reach).withColumn("miss", _miss_km(earlier, later))
+    measured = pairs.where(in_reach).withColumn("miss", _miss_km(earlier, later))
     is_renamed = (earlier["name"] != later["name"]).eqNullSafe(True)
     offers = measured.where(~is_renamed | (F.col("miss") <= POSITION_NOISE_KM)).select(
-        F.col("b.tracklet").alias("node"),
-        F.col("a.tracklet").alias("parent"),
-        (F.col("miss") + _surcharge_km(earlier, later)).alias("cost"),
+        "node", "parent", (F.col("miss") + _surcharge_km(earlier, later)).alias("cost")
     )
     picked = first_per_key(offers, ["parent"], [F.col("cost"), F.col("node")])
     return first_per_key(picked, ["node"], [F.col("cost"), F.col("parent")]).drop("cost")

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.proximity import nearby_pairs
+from skyledger.operators.proximity import in_boxes, nearby_pairs
 from skyledger.operators.safety import close_encounters
 from tests.support import assert_same_rows, event, frame, great_circle_km, tuples
 
@@ -28,6 +28,16 @@ def test_every_close_pair_is_a_candidate_exactly_once(spark, cell_side):
     assert len(found) < len(rows) ** 2 / 5
 
 
+def test_each_box_meets_exactly_the_points_inside_it(spark):
+    random = Random(5)
+    rows = [(key, random.choice("ab"), random.randrange(-20, 20) / 4, random.uniform(-5, 5)) for key in range(200)]
+    boxes = spark.createDataFrame(rows, "box bigint, kind string, left double, middle double")
+    bounds = [(F.col("left") + 0.25, F.col("left") + 1), (F.col("middle") - 1, F.col("middle") + 1)]
+    found = in_boxes(boxes, bounds, boxes.toDF("point", "kind", "x", "y"), [F.col("x"), F.col("y")], ["kind"])
+    inside = [(a[0], b[0]) for a, b in product(rows, rows) if a[1] == b[1] and 0 < b[2] - a[2] <= 1 >= abs(a[3] - b[3])]
+    assert_same_rows(found.select("box", "point"), inside)
+
+
 def test_encounters_are_found_at_the_poles_and_across_180(spark):
     random = Random(4)
     places = [(random.uniform(89.95, 90), random.uniform(-180, 180)) for _ in range(40)]
