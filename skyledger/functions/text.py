@@ -1,14 +1,17 @@
 """Text clean-up and strict JSON parsing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from skyledger.functions import ColumnOrName, as_column
 from skyledger.schemas import record
 
 # Spark's parser accepts these two extensions of JSON unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = "seal"
 
 
 def strip_white_space(text: ColumnOrName) -> Column:
@@ -34,13 +37,25 @@ def json_object(text: ColumnOrName, shape: StructType | MapType) -> Column:
 
     A mistyped field is null and leaves the others intact. On its own, ``from_json`` ignores
     whatever follows the first value and cannot tell a broken object from an empty one. So the text
-    is parsed inside an envelope, whose end is reached only if the text was one complete value.
+    is parsed as the first of two elements of an array. The second holds a hash of the text, which the
+    text cannot forge, and is found in its place only if the text was one complete value.
     """
-    envelope = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, record(values=ArrayType(shape), closed=BooleanType()), STRICT_JSON)
-    # Binding the result to a lambda's argument parses once, however often it is looked at.
-    return F.transform(F.array(parsed), _only_value)[0]
+    is_map = isinstance(shape, MapType)
+    envelope = MapType(StringType(), ArrayType(shape if is_map else record(*shape, **{SEAL: StringType()})))
+
+    def parse(content: Column) -> Column:
+        seal = F.xxhash64(content).cast("string")
+        sealed = F.concat(F.lit('{"values":['), content, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]}'))
+
+        def only_value(arrays: Column) -> Column:
+            value, closing = (F.get(F.get(arrays, 0), place) for place in range(2))
+            return F.when(closing[SEAL] == seal, value if is_map else value.dropFields(SEAL))
+
+        return let(F.map_values(F.from_json(sealed, envelope, STRICT_JSON)), only_value)
+
+    return let(as_column(text), parse)
 
 
-def _only_value(envelope: Column) -> Column:
-    return F.when(envelope["closed"] & (F.size(envelope["values"]) == 1), F.get(envelope["values"], 0))
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is looked at."""
+    return F.transform(F.array(value), use)[0]

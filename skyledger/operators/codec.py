@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType
 
-from skyledger.functions.text import has_content, json_object, strip_white_space, utf8_text
+from skyledger.functions.text import has_content, json_object, let, strip_white_space, utf8_text
 from skyledger.schemas import EVENT, pick, record
 
 # Where the provider's state vector holds each event field. Slot 12 lists receivers and is not kept.
@@ -30,6 +30,13 @@ FIRST_ERROR_STATUS = 400
 # Each vector stays JSON text at first, so that one of the wrong shape cannot void its neighbours.
 SNAPSHOT = record(time=StringType(), states=ArrayType(StringType()))
 
+# A JSON string that may begin like an array, and any JSON string with its part before an opening bracket.
+ARRAY_LIKE_STRING = r'" *[\[\\]'
+STRING_UP_TO_BRACKET = r'("(?:[^"\\\[]++|\\(?!u005[bB]).)*+)(?:[^"\\]++|\\.)*+"'
+
+# Spark's cast also reads the type suffixes and hexadecimal numbers of Java.
+JAVA_NUMBER = r"[0-9.][dDfFxX]"
+
 
 def poll_succeeded() -> Column:
     """Whether the provider answered without an error. A timeout has no status and gives null."""
@@ -44,6 +51,21 @@ def parsed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def parsed_snapshot(body: Column) -> Column:
+    """The ``SNAPSHOT`` in a poll's body, or null if that is not a JSON object.
+
+    As text, a string that holds an array looks like the array itself. So the rare body that might have one
+    is read again with its strings cut short, and every vector that is then no array becomes null.
+    """
+
+    def with_true_arrays(snapshot: Column) -> Column:
+        outlines = json_object(F.regexp_replace(body, STRING_UP_TO_BRACKET, '$1"'), SNAPSHOT)["states"]
+        arrays = F.zip_with(snapshot["states"], outlines, lambda text, outline: F.when(outline.startswith("["), text))
+        return F.when(body.rlike(ARRAY_LIKE_STRING), snapshot.withField("states", arrays)).otherwise(snapshot)
+
+    return let(json_object(body, SNAPSHOT), with_true_arrays)
+
+
 def snapshot_events(polls: DataFrame) -> DataFrame:
     """One event, with its ``polled_at``, per complete state vector of each successful poll.
 
@@ -51,14 +73,14 @@ def snapshot_events(polls: DataFrame) -> DataFrame:
     An empty callsign becomes null; any other loses its padding.
     """
     snapshots = polls.where(poll_succeeded()).select(
-        "polled_at", parsed_once(json_object("body", SNAPSHOT)).alias("snapshot")
+        "polled_at", parsed_once(parsed_snapshot(F.col("body"))).alias("snapshot")
     )
     vectors = snapshots.select(
         "polled_at",
         F.col("snapshot.time").try_cast("bigint").alias("event_time"),
         F.explode("snapshot.states").alias("vector"),
     ).select("polled_at", "event_time", parsed_once(F.from_json("vector", "array<string>")).alias("slots"))
-    fields = [F.get("slots", slot).try_cast(EVENT[name].dataType).alias(name) for name, slot in STATE_SLOTS.items()]
+    fields = [_read_as(F.get("slots", slot), EVENT[name].dataType).alias(name) for name, slot in STATE_SLOTS.items()]
     events = vectors.where(F.size("slots") >= SLOTS_NEEDED).select("event_time", *fields, "polled_at")
     return events.withColumn("callsign", F.when(F.col("callsign") != "", strip_white_space("callsign")))
 
@@ -97,5 +119,9 @@ def message_lines(messages: DataFrame) -> DataFrame:
     return messages.select("published_at", F.when(readable, one_line).otherwise(stand_in).alias("line"))
 
 
+def _read_as(text: Column, kind: DataType) -> Column:
+    return (F.when(~text.rlike(JAVA_NUMBER), text) if kind == DoubleType() else text).try_cast(kind)
+
+
 def _decode(rows: DataFrame, text: Column, *kept: str) -> DataFrame:
     return rows.select(parsed_once(json_object(text, EVENT)).alias("event"), *kept).select("event.*", *kept)

@@ -18,9 +18,8 @@ from skyledger.functions.epoch import (
     utc_hour,
 )
 from skyledger.functions.numbers import is_finite
-from skyledger.functions.text import json_object
 from skyledger.operators.cleaning import is_valid, normalised, rejection_reasons, timed
-from skyledger.operators.codec import SLOTS_NEEDED, SNAPSHOT, parsed_once, poll_succeeded
+from skyledger.operators.codec import SLOTS_NEEDED, parsed_once, parsed_snapshot, poll_succeeded
 from skyledger.schemas import EVENT, OBSERVATION_KEY
 
 POLL_INTERVAL_SECONDS = 60
@@ -36,7 +35,7 @@ def poll_health(polls: DataFrame) -> DataFrame:
     parsed = polls.select(
         utc_date_of_instant("polled_at").alias("poll_date"),
         poll_succeeded().eqNullSafe(True).alias("answered"),
-        parsed_once(F.when(poll_succeeded(), json_object("body", SNAPSHOT))).alias("snapshot"),
+        parsed_once(F.when(poll_succeeded(), parsed_snapshot(F.col("body")))).alias("snapshot"),
     )
     states = F.coalesce("snapshot.states", F.array())
     sized = parsed.withColumns(

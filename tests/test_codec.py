@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from skyledger.operators import codec
+from skyledger.operators.feed_audit import poll_health
 from skyledger.schemas import EVENT, MESSAGE, POLL_RESPONSE
 from tests.support import MIDNIGHT, assert_same_rows, at, event, frame, records
 
@@ -76,3 +77,23 @@ def test_every_payload_lands_as_one_json_line(spark):
     documents = [json.loads(line) for line in lines]
     assert [bytes.fromhex(document["unreadable_payload"]) for document in documents[1:4]] == payloads[1:4]
     assert (documents[0], documents[4]) == ({}, {"icao24": "a1", "unknown": 1})
+
+
+def test_text_that_closes_brackets_it_never_opened_is_no_event(spark):
+    endings = ['],"y":[1', '],"closed":true}', ',{"seal":"0"}]}', ',{}],"y":[1', '],"values":[{"icao24":"y"}', ",{}"]
+    payloads = [f'{{"icao24":"x"}}{ending}'.encode() for ending in endings]
+    assert records(codec.decode_messages(messages(spark, *payloads))) == [NO_EVENT] * len(payloads)
+
+
+def test_a_string_that_holds_a_vector_is_no_vector(spark):
+    text = json.dumps(VECTOR)
+    body = json.dumps({"states": [text, f" \t{text}", vector(icao24="[é")]})
+    bodies = [body, body.replace('"[', '"\\u005b')]
+    polls = frame(spark, [{"http_status": 200, "body": body} for body in bodies], POLL_RESPONSE)
+    assert_same_rows(codec.snapshot_events(polls).select("icao24"), [("[é",)] * 2)
+    assert_same_rows(poll_health(polls).select("state_vectors", "unusable_vectors"), [(6, 4)])
+
+
+def test_a_number_with_a_suffix_is_no_number(spark):
+    states = [vector(velocity=text) for text in ("12d", "12.F", "0x1p3", "12", "1.2e1")]
+    assert [row["velocity"] for row in events_of(spark, {"states": states})] == [None, None, None, 12.0, 12.0]
