@@ -42,17 +42,17 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a dataset whose JSON is about to be parsed."""
     table = dataset(spark, data_dir, name)
-    return _dealt_out(table.read(), table)
+    return dealt_out(table.read(), table.path)
 
 
 def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a dataset whose JSON is about to be parsed."""
     table = dataset(spark, data_dir, name)
-    return _dealt_out(table.stream(), table)
+    return dealt_out(table.stream(), table.path)
 
 
-def _dealt_out(rows: DataFrame, table: Table) -> DataFrame:
+def dealt_out(rows: DataFrame, location: str) -> DataFrame:
     """A lone file may be one row group, which a single task would parse. A folder of files is not shuffled."""
-    size = folders.file_size(table.spark, table.path) or 0
-    tasks = min(size // JSON_BYTES_PER_TASK, table.spark.sparkContext.defaultParallelism)
+    size = folders.file_size(rows.sparkSession, location) or 0
+    tasks = min(size // JSON_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 else rows

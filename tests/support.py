@@ -72,9 +72,9 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(result)), key=_order)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = DATASETS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in DATASETS:
+        for name in tables:
             connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
         return connection.sql(sql).to_arrow_table()
 
