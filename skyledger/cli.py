@@ -2,12 +2,14 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import live, maintenance, reporting
 from skyledger.jobs import warehouse as jobs
+from skyledger.jobs.named_tables import TableNames, refresh_named_tables
 from skyledger.operators import landing_audit
 from skyledger.plans.catalogue import named_queries
 from skyledger.session import build_session
@@ -15,6 +17,8 @@ from skyledger.sources import landing
 from skyledger.sources.snapshots import stream_snapshots
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
 from skyledger.streaming import relay
+from skyledger.streaming.live_tables import POSITION_BUCKETS
+from skyledger.streaming.runner import StageRun
 
 LANDING_AUDITS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "inventory": landing.list_files,
@@ -33,21 +37,20 @@ def publish(arguments: Namespace) -> None:
     """Publish one message per aircraft of each new saved snapshot."""
     spark = _session()
     polls = stream_snapshots(spark, arguments.snapshots)
-    relay.publish_polls(polls, _topic(spark, arguments), arguments.checkpoint, arguments.interval).awaitTermination()
+    _print_moved(publish=relay.publish_polls(polls, _topic(spark, arguments), arguments.checkpoint, arguments.interval))
 
 
 def land(arguments: Namespace) -> None:
     """Land the topic's new messages as files of JSON lines."""
     messages = _topic(_session(), arguments).subscribe(arguments.batch_size)
-    relay.land_messages(
-        messages, arguments.landing, arguments.checkpoint, arguments.lines_per_file, arguments.interval
-    ).awaitTermination()
+    places = arguments.landing, arguments.checkpoint
+    _print_moved(land=relay.land_messages(messages, *places, arguments.lines_per_file, arguments.interval))
 
 
 def follow(arguments: Namespace) -> None:
     """Keep one of the warehouse's live tables current from the topic."""
     warehouse = _warehouse(arguments)
-    table, topic = live.live_table(warehouse, arguments.table), _topic(warehouse.spark, arguments)
+    table, topic = live.live_table(warehouse, arguments.table, arguments.buckets), _topic(warehouse.spark, arguments)
     live.follow_topic(table, topic, arguments.batch_size, arguments.interval).awaitTermination()
     _deliver(table.read(), arguments)
 
@@ -59,9 +62,18 @@ def refresh(arguments: Namespace) -> None:
 
 def update(arguments: Namespace) -> None:
     """Like refresh, but revisit only the days with new observations, and run no checks."""
-    warehouse = _warehouse(arguments)
-    jobs.ingest(warehouse, arguments.landing, arguments.files_per_batch)
-    jobs.refine_incrementally(warehouse, arguments.files_per_batch)
+    _print_moved(**jobs.update(_warehouse(arguments), arguments.landing, arguments.files_per_batch))
+
+
+def refine(arguments: Namespace) -> None:
+    """Bring named catalog tables up to date from an existing raw table."""
+    names = TableNames(**{table.name: getattr(arguments, table.name) for table in fields(TableNames)})
+    _print_moved(**refresh_named_tables(_session(), names, arguments.checkpoint, arguments.files_per_batch))
+
+
+def backfill(arguments: Namespace) -> None:
+    """Rebuild the observations and the gold tables from the whole raw table, then switch to them."""
+    maintenance.backfill_observations(_existing_warehouse(arguments))
 
 
 def check(arguments: Namespace) -> None:
@@ -70,8 +82,9 @@ def check(arguments: Namespace) -> None:
 
 
 def compact(arguments: Namespace) -> None:
-    """Copy the landed lines into few large files per landing day."""
-    maintenance.compact_lines(landing.read_lines(_session(), arguments.landing), arguments.archive)
+    """Copy the lines of new landing files into few large files per landing day."""
+    lines = landing.stream_lines(_session(), arguments.landing)
+    _print_moved(compact=maintenance.compact_lines(lines, arguments.archive))
 
 
 def audit(arguments: Namespace) -> None:
@@ -114,7 +127,7 @@ def _session() -> SparkSession:
 
 def _topic(spark: SparkSession, arguments: Namespace) -> Topic:
     if arguments.servers:
-        return KafkaTopic(spark, arguments.servers, arguments.topic)
+        return KafkaTopic(spark, arguments.servers, arguments.topic, dict(arguments.kafka_option))
     return FolderTopic(spark, arguments.topic)
 
 
@@ -130,6 +143,13 @@ def _existing_warehouse(arguments: Namespace) -> jobs.Warehouse:
     return warehouse
 
 
+def _print_moved(**stages: StageRun) -> None:
+    """A stage that keeps running never gets this far."""
+    for stage, run in stages.items():
+        run.query.awaitTermination()
+        print(f"{stage}: read {run.rows_read} rows, wrote {run.rows_written}")
+
+
 def _print_verdict(verdict: jobs.Verdict) -> None:
     verdict.report.orderBy("check").show(truncate=False)
     print(f"{verdict.status}: {verdict.failed_checks} failed checks")
@@ -146,6 +166,14 @@ def _parser() -> ArgumentParser:
     topic = ArgumentParser(add_help=False)
     topic.add_argument("--topic", required=True, help="a Kafka topic, or without --servers a folder")
     topic.add_argument("--servers", help="Kafka bootstrap servers")
+    topic.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's Kafka connector, such as kafka.group.id",
+    )
     topic.add_argument("--interval", help="keep running, with a batch every so often, such as '30 seconds'")
 
     subscription = ArgumentParser(add_help=False, parents=[topic])
@@ -161,8 +189,8 @@ def _parser() -> ArgumentParser:
     tables.add_argument("--warehouse", required=True, help="the root folder of the tables")
     tables.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="their file format")
 
-    loading = ArgumentParser(add_help=False, parents=[landed, tables])
-    loading.add_argument("--files-per-batch", type=int, help="work a backlog off in batches of this many files")
+    backlog = ArgumentParser(add_help=False)
+    backlog.add_argument("--files-per-batch", type=int, help="work a backlog off in batches of this many files")
 
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new folder as Parquet")
@@ -179,9 +207,15 @@ def _parser() -> ArgumentParser:
     command(publish, topic, progress).add_argument("--snapshots", required=True, help="the folder of saved snapshots")
     land_options = command(land, subscription, progress, landed)
     land_options.add_argument("--lines-per-file", type=int, default=landing.LINES_PER_FILE, help="most lines in a file")
-    command(follow, subscription, tables, result).add_argument("table", choices=live.LIVE_TABLES)
-    command(refresh, loading)
-    command(update, loading)
+    follow_options = command(follow, subscription, tables, result)
+    follow_options.add_argument("table", choices=live.LIVE_TABLES)
+    follow_options.add_argument("--buckets", type=int, default=POSITION_BUCKETS, help="folders of latest_positions")
+    command(refresh, landed, tables, backlog)
+    command(update, landed, tables, backlog)
+    refine_options = command(refine, progress, backlog)
+    for table in fields(TableNames):
+        refine_options.add_argument(f"--{table.name}", default=table.default, help="a table name; default %(default)s")
+    command(backfill, tables)
     command(check, tables)
     command(compact, landed).add_argument("--archive", required=True, help="the archive folder")
     command(audit, landed, result).add_argument("name", choices=LANDING_AUDITS)

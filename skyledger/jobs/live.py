@@ -17,12 +17,11 @@ LIVE_TABLES = {
 }
 
 
-def live_table(warehouse: Warehouse, name: str) -> live_tables.LiveTable:
-    """One of ``LIVE_TABLES``. Alerts take their attributes from the warehouse's aircraft dimension."""
-    kind, root = LIVE_TABLES[name], f"{warehouse.root}/live/{name}"
-    if kind is live_tables.EmergencyAlerts:
-        return kind(warehouse.spark, root, warehouse.aircraft)
-    return kind(warehouse.spark, root)
+def live_table(warehouse: Warehouse, name: str, buckets: int = live_tables.POSITION_BUCKETS) -> live_tables.LiveTable:
+    """One of ``LIVE_TABLES``. Alerts use the warehouse's aircraft dimension, and the latest positions ``buckets``."""
+    extras = {live_tables.EmergencyAlerts: [warehouse.aircraft], live_tables.LatestPositions: [buckets]}
+    kind = LIVE_TABLES[name]
+    return kind(warehouse.spark, f"{warehouse.root}/live/{name}", *extras.get(kind, []))
 
 
 def follow_topic(

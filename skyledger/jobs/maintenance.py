@@ -2,25 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.epoch import utc_date_of_instant
+from skyledger.jobs.warehouse import Warehouse, build_gold
 from skyledger.operators import cleaning, marts
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.scratch import materialise
+from skyledger.sources.streams import file_sink
 from skyledger.sources.tables import Table
+from skyledger.streaming.runner import StageRun, run_stage
 
+BYTE_ORDER_MARK = "\ufeff"
 
-def backfill_observations(events: DataFrame, observations: Table) -> None:
-    """Replace the observation table with the freshest report of each key in the raw history.
 
-    A stream that was reading the old table has to start afresh, with a new checkpoint and output.
+def backfill_observations(warehouse: Warehouse, events: DataFrame | None = None) -> None:
+    """Rebuild the observations with the freshest report of each key, by default from the whole raw table.
+
+    They are written as a new generation, together with the gold tables if the warehouse has any, and with
+    fresh checkpoints for the streams that read them. Until all of that has succeeded, nothing changes.
     """
-    observations.overwrite(cleaning.observations(events))
+    has_gold = any(table.exists() for table in (warehouse.positions, warehouse.metrics, warehouse.aircraft))
+    with warehouse.next_generation() as rebuilt:
+        rebuilt.observations.append(cleaning.observations(warehouse.raw.read() if events is None else events))
+        if has_gold:
+            build_gold(rebuilt)
 
 
-def quarantine_rejects(landed_events: DataFrame, quarantine: Table) -> None:
-    """Keep the events that validation drops, with the reasons, replacing those of the same landing days."""
-    quarantine.replace_partitions(cleaning.rejected_events(landed_events))
+def quarantine_rejects(warehouse: Warehouse, landed_events: DataFrame) -> StageRun:
+    """Append the events of a stream that validation drops to the quarantine, each once and with the reasons."""
+    checkpoint = f"{warehouse.checkpoints}/quarantine"
+    return run_stage(landed_events, cleaning.rejected_events, warehouse.quarantine.sink, checkpoint)
 
 
 def upsert_aircraft(events: DataFrame, dimension: Table) -> DataFrame:
@@ -49,22 +61,30 @@ def replace_touched_metric_days(events: DataFrame, stored_observations: DataFram
     metrics.replace_partitions(recomputed.withColumn("is_touched", is_touched).where("is_touched"))
 
 
-def compact_lines(lines: DataFrame, archive: str) -> None:
-    """Copy each landed ``line`` unchanged into few large files, one folder per UTC day of ``landed_at``.
+def compact_lines(lines: DataFrame, archive: str) -> StageRun:
+    """Copy each ``line`` of a stream unchanged into few large files, one folder per UTC day of ``landed_at``.
 
-    Lines that are empty or all spaces are left out. Give it whole days: a day's folder is replaced, so
-    a rerun doubles nothing. A busy day is written by as many tasks as it needs.
+    Lines that are empty or all spaces are left out. The archive records what it has taken, so a rerun
+    doubles nothing, and later files of a day are added to it. A busy day is written by as many tasks as it needs.
     """
-    dated = lines.where(F.trim("line") != "").select(utc_date_of_instant("landed_at").alias("landed_date"), "line")
-    writer = dated.hint("rebalance", "landed_date").write.partitionBy("landed_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(archive, lineSep="\n")
+
+    def by_day(landed: DataFrame) -> DataFrame:
+        # Readers drop a byte-order mark at the start of a file, so an empty line goes before it.
+        line = F.concat(F.when(F.col("line").startswith(BYTE_ORDER_MARK), "\n").otherwise(""), "line").alias("line")
+        dated = landed.where(F.trim("line") != "").select(utc_date_of_instant("landed_at").alias("landed_date"), line)
+        return dated.hint("rebalance", "landed_date")
+
+    def sink(dated: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return file_sink(dated, archive, checkpoint).format("text").option("lineSep", "\n").partitionBy("landed_date")
+
+    return run_stage(lines, by_day, sink, f"{archive}/_checkpoint")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Every archived ``line`` with its ``landed_date`` and ``archive_file``."""
     lines = spark.read.text(archive, lineSep="\n")
     has_days = "landed_date" in lines.columns
-    return lines.select(
+    return lines.where(F.col("value") != "").select(
         (F.col("landed_date") if has_days else F.lit(None)).cast("date").alias("landed_date"),
         F.col("value").alias("line"),
         F.col("_metadata.file_name").alias("archive_file"),

@@ -7,10 +7,16 @@
 """
 
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
@@ -21,6 +27,7 @@ from skyledger.sources.tables import Partitioning, Table, by_date, by_day_of_ins
 from skyledger.sources.topics import Topic
 from skyledger.streaming import stages
 from skyledger.streaming.relay import relay_polls
+from skyledger.streaming.runner import StageRun
 
 log = logging.getLogger(__name__)
 
@@ -28,25 +35,40 @@ SIGHTING_BUCKETS = 8
 
 
 class Warehouse:
-    """The tables and stream checkpoints under one root folder. Keep or discard them together."""
+    """The tables and stream checkpoints under one root folder. Keep or discard them together.
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
-        def table(name: str, schema: StructType, partitioning: Partitioning | None = None) -> Table:
-            return Table(spark, f"{root}/{name}", schema, partitioning, file_format)
+    The observations, with the tables and streams that follow them, form a generation. A backfill builds a
+    new one beside the old and then switches to it.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.file_format = file_format
         self.checkpoints = f"{root}/checkpoints"
+        table = partial(self._table, root)
         self.raw = table("bronze/raw_events", schemas.EVENT)
         self.quarantine = table("bronze/quarantine", schemas.REJECTED_EVENT, by_day_of_instant("landed_at"))
-        self.observations = table("silver/observations", schemas.OBSERVATION, by_day_of_seconds("event_time"))
-        self.sightings = table("silver/newest_sightings", schemas.SIGHTING, by_hash("icao24", SIGHTING_BUCKETS))
-        self.positions = table("gold/positions", schemas.POSITION, by_day_of_instant("event_timestamp"))
-        self.metrics = table("gold/daily_metrics", schemas.DAILY_METRIC, by_date("event_date"))
-        self.aircraft = table("gold/aircraft", schemas.AIRCRAFT)
         self.aircraft_history = table("gold/aircraft_history", schemas.AIRCRAFT_VERSION)
         self.aircraft_sketches = table("gold/aircraft_sketches", schemas.AIRCRAFT_SKETCH)
         self.quality = table("quality/report", schemas.CHECK_RESULT)
+        self.run_log = table("quality/run_log", schemas.STAGE_RUN)
+        newest = max(folders.child_names(spark, f"{root}/generations/_published"), default=None)
+        self._open_generation(f"{root}/generations/{newest}" if newest else root)
+
+    @contextmanager
+    def next_generation(self) -> Iterator[Self]:
+        """A warehouse with an empty generation, to which this one switches if the block succeeds.
+
+        The folders of earlier generations stay, for their readers, until someone removes them.
+        """
+        published = f"{self.root}/generations/_published"
+        name = f"{len(folders.child_names(self.spark, published)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        successor = copy(self)
+        successor._open_generation(f"{self.root}/generations/{name}")
+        yield successor
+        folders.mark(self.spark, f"{published}/{name}")
+        self._open_generation(successor.generation)
 
     def create_views(self) -> None:
         """Let the session's SQL see the tables of the refresh, as they stand now."""
@@ -57,6 +79,7 @@ class Warehouse:
         """Publish the written tables of the refresh in the catalog, for dashboards and other SQL clients.
 
         They are views of the folders, so they show new days without any repair of partitions.
+        Register them again after a backfill.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for name, table in self._refreshed_tables().items():
@@ -65,6 +88,18 @@ class Warehouse:
                 columns = ", ".join(map(_quoted, table.schema.names))
                 self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT {columns} FROM {files}")
 
+    def _open_generation(self, folder: str) -> None:
+        table = partial(self._table, folder)
+        self.generation = folder
+        self.observations = table("silver/observations", schemas.OBSERVATION, by_day_of_seconds("event_time"))
+        self.sightings = table("silver/newest_sightings", schemas.SIGHTING, by_hash("icao24", SIGHTING_BUCKETS))
+        self.positions = table("gold/positions", schemas.POSITION, by_day_of_instant("event_timestamp"))
+        self.metrics = table("gold/daily_metrics", schemas.DAILY_METRIC, by_date("event_date"))
+        self.aircraft = table("gold/aircraft", schemas.AIRCRAFT)
+
+    def _table(self, folder: str, name: str, schema: StructType, partitioning: Partitioning | None = None) -> Table:
+        return Table(self.spark, f"{folder}/{name}", schema, partitioning, self.file_format)
+
     def _refreshed_tables(self) -> dict[str, Table]:
         return {
             "raw_events": self.raw,
@@ -86,76 +121,105 @@ class Verdict:
 
 
 def refresh(warehouse: Warehouse, landing: str, files_per_batch: int | None = None) -> Verdict:
-    """Bring every table up to date from the landing folder, then check their quality.
+    """Bring every table up to date from the landing folder, log what was moved, and check the quality.
 
     A stage that fails raises, which stops the stages that depend on it. Failed checks do not raise.
     """
-    ingest(warehouse, landing, files_per_batch)
-    refine(warehouse, files_per_batch)
-    return check_quality(warehouse)
+    moved = {"raw": ingest(warehouse, landing, files_per_batch)} | refine(warehouse, files_per_batch)
+    return run_together(warehouse.spark, [lambda: check_quality(warehouse), lambda: log_run(warehouse, moved)])[0]
+
 
+def update(warehouse: Warehouse, landing: str, files_per_batch: int | None = None) -> dict[str, StageRun]:
+    """Like ``refresh``, but incrementally and without checks. Logs and returns what each stage moved."""
+    moved = {"raw": ingest(warehouse, landing, files_per_batch)} | refine_incrementally(warehouse, files_per_batch)
+    log_run(warehouse, moved)
+    return moved
 
-def refresh_from_polls(warehouse: Warehouse, polls: DataFrame, topic: Topic, landing: str) -> Verdict:
-    """The whole chain: publish a stream of poll responses, land the messages and refresh the tables."""
-    relay_polls(polls, topic, landing, warehouse.checkpoints)
-    return refresh(warehouse, landing)
 
+def load_polls(
+    warehouse: Warehouse, polls: DataFrame, topic: Topic, landing: str, files_per_batch: int | None = None
+) -> dict[str, StageRun]:
+    """The whole chain: publish a stream of poll responses, land the messages and refine them.
 
-def ingest(warehouse: Warehouse, landing: str, files_per_batch: int | None = None) -> None:
+    Logs and returns what each stage moved.
+    """
+    moved = relay_polls(polls, topic, landing, warehouse.checkpoints)
+    moved |= {"raw": ingest(warehouse, landing, files_per_batch)} | refine(warehouse, files_per_batch)
+    log_run(warehouse, moved)
+    return moved
+
+
+def log_run(warehouse: Warehouse, moved: Mapping[str, StageRun]) -> None:
+    """Append the rows that each stage read and wrote to the run log, under the next run number."""
+    number = F.coalesce(F.max("run_number"), F.lit(0)) + 1
+    entries = [
+        F.struct(F.lit(stage), F.lit(run.rows_read).cast("bigint"), F.lit(run.rows_written).cast("bigint"))
+        for stage, run in moved.items()
+    ]
+    numbered = warehouse.run_log.read().agg(number).select("*", F.inline(F.array(*entries)))
+    warehouse.run_log.append(numbered.toDF(*schemas.STAGE_RUN.names))
+
+
+def ingest(warehouse: Warehouse, landing: str, files_per_batch: int | None = None) -> StageRun:
     """Append the landing files not seen before to the raw table."""
-    stages.ingest_landing(landing, warehouse.raw, f"{warehouse.checkpoints}/raw_events", files_per_batch)
+    return stages.ingest_landing(landing, warehouse.raw, f"{warehouse.checkpoints}/raw_events", files_per_batch)
 
 
-def refine(warehouse: Warehouse, files_per_batch: int | None = None) -> None:
+def refine(warehouse: Warehouse, files_per_batch: int | None = None) -> dict[str, StageRun]:
     """Carry new raw rows into the observations, and then into the three gold tables side by side."""
-    append_observations(warehouse, files_per_batch)
-    observations = warehouse.observations.read()
+    observed = append_observations(warehouse, files_per_batch)
+    return {"observations": observed, "positions": build_gold(warehouse, files_per_batch)}
+
+
+def build_gold(warehouse: Warehouse, files_per_batch: int | None = None) -> StageRun:
+    """Append the new positions and rebuild the metrics and aircraft. Returns the run of the positions."""
     gold_stages = [
         lambda: append_positions(warehouse, files_per_batch),
-        lambda: rebuild_metrics(warehouse, observations),
-        lambda: rebuild_aircraft(warehouse, observations),
+        lambda: rebuild_metrics(warehouse),
+        lambda: rebuild_aircraft(warehouse),
     ]
-    run_together(warehouse.spark, gold_stages)
+    return run_together(warehouse.spark, gold_stages)[0]
 
 
-def refine_incrementally(warehouse: Warehouse, files_per_batch: int | None = None) -> None:
+def refine_incrementally(warehouse: Warehouse, files_per_batch: int | None = None) -> dict[str, StageRun]:
     """Leave the same tables as ``refine``, without reading the days that gained no observation.
 
     The cost follows the new data rather than the history, which suits frequent runs.
     """
-    append_observations(warehouse, files_per_batch)
-    observations, checkpoints = warehouse.observations, warehouse.checkpoints
+    observed = append_observations(warehouse, files_per_batch)
+    observations, checkpoints = warehouse.observations, f"{warehouse.generation}/checkpoints"
+    fleet = warehouse.sightings, warehouse.aircraft
     gold_stages = [
         lambda: append_positions(warehouse, files_per_batch),
-        lambda: stages.update_metrics(observations, warehouse.metrics, f"{checkpoints}/metrics"),
-        lambda: stages.update_aircraft(observations, warehouse.sightings, warehouse.aircraft, f"{checkpoints}/fleet"),
+        lambda: stages.update_metrics(observations, warehouse.metrics, f"{checkpoints}/metrics", files_per_batch),
+        lambda: stages.update_aircraft(observations, *fleet, f"{checkpoints}/fleet", files_per_batch),
     ]
-    run_together(warehouse.spark, gold_stages)
+    return {"observations": observed, "positions": run_together(warehouse.spark, gold_stages)[0]}
 
 
 def append_observations(
     warehouse: Warehouse, files_per_batch: int | None = None, after_write: Callable[[], None] | None = None
-) -> None:
+) -> StageRun:
     """Append the unseen observations among the raw rows added since the last run."""
     checkpoint = f"{warehouse.checkpoints}/observations"
     events = warehouse.raw.stream(files_per_batch)
-    stages.append_observations(events, warehouse.observations, checkpoint, after_write=after_write)
+    return stages.append_observations(events, warehouse.observations, checkpoint, after_write=after_write)
 
 
-def append_positions(warehouse: Warehouse, files_per_batch: int | None = None) -> None:
+def append_positions(warehouse: Warehouse, files_per_batch: int | None = None) -> StageRun:
     """Append the positions of the observations added since the last run."""
-    checkpoint = f"{warehouse.checkpoints}/positions"
-    stages.append_positions(warehouse.observations.stream(files_per_batch), warehouse.positions, checkpoint)
+    checkpoint = f"{warehouse.generation}/checkpoints/positions"
+    return stages.append_positions(warehouse.observations.stream(files_per_batch), warehouse.positions, checkpoint)
 
 
-def rebuild_metrics(warehouse: Warehouse, observations: DataFrame) -> None:
+def rebuild_metrics(warehouse: Warehouse) -> None:
     """Replace the metrics table from all observations, which also corrects past days for late data."""
-    warehouse.metrics.replace(marts.daily_metrics(observations))
+    warehouse.metrics.replace(marts.daily_metrics(warehouse.observations.read()))
 
 
-def rebuild_aircraft(warehouse: Warehouse, observations: DataFrame) -> None:
+def rebuild_aircraft(warehouse: Warehouse) -> None:
     """Replace the aircraft dimension from all observations."""
-    warehouse.aircraft.replace(marts.aircraft(observations))
+    warehouse.aircraft.replace(marts.aircraft(warehouse.observations.read()))
 
 
 def check_quality(warehouse: Warehouse) -> Verdict:

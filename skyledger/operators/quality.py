@@ -1,6 +1,7 @@
 """Checks of the refined tables as they are stored. Results are rows of ``check`` and ``failed_records``."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,22 @@ from skyledger.schemas import OBSERVATION_KEY
 POSITION_KEY = ("event_timestamp", "icao24")
 
 
-def quality_report(observations: DataFrame, positions: DataFrame, aircraft: DataFrame, metrics: DataFrame) -> DataFrame:
-    """The 16 completeness, validity and uniqueness checks, as one query.
+@dataclass(frozen=True)
+class TableChecks:
+    """The checks of one table by their labels: ``faults`` of single rows, and keys that must be ``unique``."""
 
-    A table's row checks share one scan, and its uniqueness check shuffles only the key. Null is
-    neither out of range nor negative. Uniqueness checks count keys, not surplus rows.
-    """
+    faults: dict[str, Column]
+    unique: dict[str, Sequence[str]]
+
+    def report(self, rows: DataFrame) -> DataFrame:
+        """The row checks share one scan, and a uniqueness check shuffles only the key."""
+        counts = {label: F.count_if(fault) for label, fault in self.faults.items()}
+        repeats = [_results(repeated_keys(rows, key), {label: F.count("*")}) for label, key in self.unique.items()]
+        return stacked([_results(rows, counts), *repeats])
+
+
+def table_checks() -> list[TableChecks]:
+    """Those of the observations, positions, aircraft and metrics. Null is neither out of range nor negative."""
     # The labels below are the report's public names; alerts and dashboards match on them.
     no_address = {"NULL ICAO24": F.isnull("icao24")}
     fact_faults = no_address | {
@@ -32,16 +43,22 @@ def quality_report(observations: DataFrame, positions: DataFrame, aircraft: Data
         "Negative aircraft count": F.col("active_aircraft") < 0,
         "Negative average velocity": F.col("avg_velocity") < 0,
     }
-    sections = [
-        _row_checks("Silver", observations, fact_faults),
-        _key_check("Silver - Duplicate observations", observations, OBSERVATION_KEY),
-        _row_checks("Gold Positions", positions, fact_faults),
-        _key_check("Gold Positions - Duplicate positions", positions, POSITION_KEY),
-        _row_checks("Dim Aircraft", aircraft, no_address),
-        _key_check("Dim Aircraft - Duplicate ICAO24", aircraft, ["icao24"]),
-        _row_checks("Gold Metrics", metrics, metric_faults),
+    sections = {
+        "Silver": (fact_faults, {"Duplicate observations": OBSERVATION_KEY}),
+        "Gold Positions": (fact_faults, {"Duplicate positions": POSITION_KEY}),
+        "Dim Aircraft": (no_address, {"Duplicate ICAO24": ["icao24"]}),
+        "Gold Metrics": (metric_faults, {}),
+    }
+    return [
+        TableChecks(*({f"{table} - {name}": check for name, check in kind.items()} for kind in kinds))
+        for table, kinds in sections.items()
     ]
-    return stacked(sections)
+
+
+def quality_report(observations: DataFrame, positions: DataFrame, aircraft: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The 16 completeness, validity and uniqueness checks, as one query. The last kind counts keys, not rows."""
+    tables = observations, positions, aircraft, metrics
+    return stacked([checks.report(rows) for checks, rows in zip(table_checks(), tables)])
 
 
 def quality_verdict(report: DataFrame) -> DataFrame:
@@ -104,14 +121,6 @@ def _varies(name: str) -> Column:
     return ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
 
-def _row_checks(table: str, rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    return _results(rows, {f"{table} - {name}": F.count_if(fault) for name, fault in faults.items()})
-
-
-def _key_check(label: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return _results(repeated_keys(rows, key), {label: F.count("*")})
-
-
 def _results(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
     totals = rows.agg(*(F.coalesce(count, F.lit(0)).alias(label) for label, count in counts.items()))
     return totals.unpivot([], list(counts), "check", "failed_records")

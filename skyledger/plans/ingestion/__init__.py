@@ -9,8 +9,8 @@ from skyledger.operators.codec import decode_lines, decode_messages
 from skyledger.operators.landing_audit import landed_lines
 from skyledger.plans import inputs
 from skyledger.scratch import scratch_folder
-from skyledger.sources import folders, landing
-from skyledger.sources.datasets import read_dataset, stream_documents
+from skyledger.sources import landing
+from skyledger.sources.datasets import read_dataset, stream_dataset, stream_documents
 from skyledger.sources.topics import FolderTopic, configured_topic
 from skyledger.streaming import relay
 
@@ -51,18 +51,12 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landing folder's files with their size and arrival time."""
-    folder = inputs.landing_folder(spark, data_dir)
-    listing = landing.list_files(spark, folder).withColumn("file_name", landing.original_name(F.col("file_name")))
-    if folders.is_mounted(spark, folder):
-        return listing
-    # This store stamps files with the time they were restored, so arrival times come from the export.
-    landed = F.timestamp_seconds(F.unix_seconds("landed_at")).alias("modified_at")
-    arrivals = read_dataset(spark, data_dir, "landing_files").select("file_name", landed)
-    return listing.drop("modified_at").join(arrivals, "file_name")
+    listing = landing.list_files(spark, inputs.landing_folder(spark, data_dir))
+    return listing.withColumn("file_name", landing.original_name(F.col("file_name")))
 
 
 def compact_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the small landing files into few large ones per day; return what each day's archive holds."""
     files, archive = read_dataset(spark, data_dir, "landing_files"), scratch_folder(spark)
-    maintenance.compact_lines(landed_lines(files), archive)
+    maintenance.compact_lines(landed_lines(stream_dataset(spark, data_dir, "landing_files")), archive)
     return maintenance.compaction_report(files, maintenance.read_archive(spark, archive))

@@ -7,7 +7,7 @@ from skyledger.plans import inputs
 from skyledger.scratch import scratch_folder
 from skyledger.sources.datasets import dataset, stream_dataset, stream_documents
 from skyledger.streaming import live_tables
-from skyledger.streaming.bounded_dedup import LATENESS, append_recent_observations
+from skyledger.streaming.bounded_dedup import LATENESS, append_recent_observations, stage_delivery
 from skyledger.streaming.replay import arrival_batches
 
 
@@ -19,7 +19,7 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str, lateness: str = LAT
     warehouse = inputs.new_warehouse(spark)
     checkpoint = f"{warehouse.checkpoints}/observations"
     for delivery in arrival_batches(inputs.raw_events(spark, data_dir), batches):
-        warehouse.raw.append(delivery)
+        stage_delivery(delivery, warehouse.raw)
         append_recent_observations(warehouse.raw.stream(), warehouse.observations, checkpoint, lateness)
     return warehouse.observations.read()
 

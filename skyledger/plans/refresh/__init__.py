@@ -1,18 +1,26 @@
 """Building, refreshing and repairing the refined tables."""
 
+import uuid
+from dataclasses import astuple
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import run_together
 from skyledger.functions.epoch import utc_date, utc_date_of_instant
 from skyledger.jobs import maintenance, recovery
 from skyledger.jobs import warehouse as jobs
-from skyledger.operators import dashboard, history, marts
-from skyledger.operators.keyed import side_by_side
+from skyledger.jobs.named_tables import TableNames, refresh_named_tables
+from skyledger.jobs.repair import repair_table
+from skyledger.operators import dashboard, history, marts, quality
+from skyledger.operators.keyed import side_by_side, stacked
 from skyledger.plans import inputs
-from skyledger.scratch import cut_lineage
-from skyledger.sources.datasets import read_dataset, stream_dataset, stream_documents
+from skyledger.schemas import EVENT, POLL_RESPONSE
+from skyledger.scratch import cut_lineage, materialise, scratch_folder
+from skyledger.sources.datasets import DATASETS, read_dataset, read_documents, stream_dataset, stream_documents
+from skyledger.sources.tables import Table
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import stages
 
@@ -29,30 +37,27 @@ def stream_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the observation table from the raw history in one batch, keeping each key's freshest report."""
-    table = inputs.new_warehouse(spark).observations
-    maintenance.backfill_observations(inputs.raw_events(spark, data_dir), table)
-    return table.read()
+    return _backfilled(spark, data_dir).observations.read()
 
 
 def append_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations and stream them into the positions table; return that table."""
-    warehouse = inputs.new_warehouse(spark)
-    maintenance.backfill_observations(inputs.raw_events(spark, data_dir), warehouse.observations)
+    warehouse = _backfilled(spark, data_dir)
     jobs.append_positions(warehouse)
     return warehouse.positions.read()
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the metrics table: observations, aircraft, mean altitudes and speed per day and country."""
-    warehouse = inputs.new_warehouse(spark)
-    jobs.rebuild_metrics(warehouse, inputs.observations(spark, data_dir, marts.METRIC_FIELDS))
+    warehouse = _backfilled(spark, data_dir)
+    jobs.rebuild_metrics(warehouse)
     return warehouse.metrics.read()
 
 
 def aircraft_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the aircraft dimension: one row per address with its newest callsign and country."""
-    warehouse = inputs.new_warehouse(spark)
-    jobs.rebuild_aircraft(warehouse, inputs.observations(spark, data_dir, marts.ATTRIBUTES))
+    warehouse = _backfilled(spark, data_dir)
+    jobs.rebuild_aircraft(warehouse)
     return warehouse.aircraft.read()
 
 
@@ -66,7 +71,8 @@ def snapshots_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.new_warehouse(spark)
     topic = FolderTopic(spark, f"{warehouse.root}/topic")
     polls = stream_documents(spark, data_dir, "poll_responses")
-    jobs.refresh_from_polls(warehouse, polls, topic, f"{warehouse.root}/landing")
+    jobs.load_polls(warehouse, polls, topic, f"{warehouse.root}/landing")
+    jobs.check_quality(warehouse)
     dated = warehouse.observations.read().withColumn("event_date", utc_date("event_time"))
     return dashboard.kpis(dated, per=["event_date"])
 
@@ -139,9 +145,67 @@ def aircraft_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the raw events that validation drops, with the reasons."""
-    table = inputs.new_warehouse(spark).quarantine
-    maintenance.quarantine_rejects(inputs.raw_events(spark, data_dir), table)
-    return table.read()
+    warehouse = inputs.new_warehouse(spark)
+    maintenance.quarantine_rejects(warehouse, stream_dataset(spark, data_dir, "raw_events"))
+    return warehouse.quarantine.read()
+
+
+def stage_run_log(spark: SparkSession, data_dir: str, first_at: datetime = FIRST_REFRESH_AT) -> DataFrame:
+    """Run the whole chain at ``first_at``, at the end and once more; return the log of what each stage moved."""
+    warehouse = inputs.new_warehouse(spark)
+    inbox, topic = Table(spark, f"{warehouse.root}/polls", POLL_RESPONSE), FolderTopic(spark, f"{warehouse.root}/topic")
+    polls, is_early = read_documents(spark, data_dir, "poll_responses"), F.col("polled_at") < F.lit(first_at)
+    for arrived in (polls.where(is_early), polls.where(~is_early), None):
+        if arrived is not None:
+            inbox.append(arrived)
+        jobs.load_polls(warehouse, inbox.stream(), topic, f"{warehouse.root}/landing")
+    return warehouse.run_log.read()
+
+
+def refresh_catalog_tables(spark: SparkSession, data_dir: str, first_at: datetime = FIRST_REFRESH_AT) -> DataFrame:
+    """Refresh named catalog tables at ``first_at`` and at the end; return each table's size after both."""
+    root, prefix, plain_names = scratch_folder(spark), f"skyledger_{uuid.uuid4().hex[:12]}_", astuple(TableNames())
+    names = TableNames(*(prefix + name for name in plain_names))
+    for database in {name.partition(".")[0] for name in astuple(names)}:
+        spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": f"{root}/{database}"})
+
+    def sizes() -> DataFrame:
+        def size(name: str) -> DataFrame:
+            spark.catalog.refreshTable(prefix + name)
+            rows = spark.read.table(prefix + name)
+            aircraft = F.count_distinct("icao24") if "icao24" in rows.columns else F.lit(None).cast("bigint")
+            return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), aircraft.alias("aircraft"))
+
+        return materialise(stacked([size(name) for name in plain_names]))
+
+    after = []
+    for delivery in _deliveries(spark, data_dir, first_at):
+        delivery.select(*EVENT.names).write.saveAsTable(names.raw, "parquet", "append")
+        refresh_named_tables(spark, names, f"{root}/checkpoints")
+        after.append(sizes())
+    first = after[0].select("table_name", F.col("rows").alias("rows_first"))
+    return first.join(after[1].withColumnRenamed("rows", "rows_second"), "table_name")
+
+
+def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move what fails the quality checks out of copies of the four stored tables; return the counts of each."""
+    root = scratch_folder(spark)
+
+    def repaired(name: str, checks: quality.TableChecks) -> DataFrame:
+        table = Table(spark, f"{root}/{name}", DATASETS[name])
+        table.replace(read_dataset(spark, data_dir, name))
+        counts = [F.lit(count).cast("bigint").alias(label) for label, count in repair_table(table, checks).items()]
+        return spark.range(1).select(F.lit(name).alias("table_name"), *counts)
+
+    names = ["stored_observations", "stored_positions", "stored_aircraft", "stored_metrics"]
+    return stacked(run_together(spark, [partial(repaired, *table) for table in zip(names, quality.table_checks())]))
+
+
+def _backfilled(spark: SparkSession, data_dir: str) -> jobs.Warehouse:
+    """A new warehouse whose observation table holds what the raw events define."""
+    warehouse = inputs.new_warehouse(spark)
+    maintenance.backfill_observations(warehouse, inputs.raw_events(spark, data_dir))
+    return warehouse
 
 
 def _deliveries(spark: SparkSession, data_dir: str, first_at: datetime) -> tuple[DataFrame, DataFrame]:

@@ -174,8 +174,9 @@ answered_polls AS (
         SELECT *, CASE WHEN http_status < 400 AND try(json_type(body)) = 'OBJECT' THEN body END AS doc FROM poll_responses
     )
 ),
-polled_events AS (
+dated_polled_events AS (
     SELECT
+        make_timestamp(epoch_us(polled_at)) AS polled_at,
         CASE WHEN regexp_full_match(poll_time, '-?\d+') THEN TRY_CAST(poll_time AS BIGINT) END AS event_time,
         state ->> 0 AS icao24,
         regexp_replace(nullif(state ->> 1, ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS callsign,
@@ -191,6 +192,9 @@ polled_events AS (
         TRY_CAST(state ->> 11 AS DOUBLE) AS vertical_rate,
         TRY_CAST(state ->> 13 AS DOUBLE) AS geo_altitude,
         state ->> 14 AS squawk
-    FROM (SELECT doc ->> 'time' AS poll_time, unnest(vectors) AS state FROM answered_polls)
+    FROM (SELECT polled_at, doc ->> 'time' AS poll_time, unnest(vectors) AS state FROM answered_polls)
     WHERE json_array_length(state) >= 15
+),
+polled_events AS (
+    SELECT * EXCLUDE (polled_at) FROM dated_polled_events
 )

@@ -85,6 +85,7 @@ DAILY_METRIC = record(
     avg_velocity=DoubleType(),
 )
 CHECK_RESULT = record(check=StringType(), failed_records=LongType())
+STAGE_RUN = record(run_number=IntegerType(), stage=StringType(), rows_read=LongType(), rows_written=LongType())
 REJECTED_EVENT = record(*LANDED_EVENT, reasons=StringType())
 AIRCRAFT_VERSION = record(
     icao24=StringType(),

@@ -51,6 +51,12 @@ def ensure(spark: SparkSession, location: str) -> str:
     return location
 
 
+def mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file, whose existence records that something has happened."""
+    system, path = resolve(spark, location)
+    system.create(path).close()
+
+
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, path = resolve(spark, location)

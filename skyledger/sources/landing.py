@@ -7,6 +7,7 @@ is filled either by ``line_sink`` or by other tools, because the sink's log hide
 import os
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,20 +22,19 @@ from skyledger.sources import folders
 from skyledger.sources.streams import file_sink, new_files
 
 LINES_PER_FILE = 1_000_000
+NAMES_PER_BATCH = 10_000
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 ENTRY_SCHEMA = "path string, file_name string, is_file boolean, size_bytes bigint, modified_second bigint"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed ``line``, with the time its file ``landed_at``."""
-    files = spark.read.options(**LINE_OPTIONS).format("text").load(folder)
-    return files.select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("landed_at"))
+    return _lines(spark.read.options(**LINE_OPTIONS).format("text").load(folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that the reading query's checkpoint has not seen."""
-    files = new_files(spark, files_per_batch).options(**LINE_OPTIONS).format("text").load(folder)
-    return files.select(F.col("value").alias("line"))
+    """Like ``read_lines``, for the files that the reading query's checkpoint has not seen."""
+    return _lines(new_files(spark, files_per_batch).options(**LINE_OPTIONS).format("text").load(folder))
 
 
 def line_sink(lines: DataFrame, checkpoint: str, folder: str, lines_per_file: int = LINES_PER_FILE) -> DataStreamWriter:
@@ -61,14 +61,16 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``file_name``, ``size_bytes`` and ``modified_at`` (whole seconds) per file.
 
     Spark's file sources hide empty files, which an inventory has to show. So executors list the
-    tree themselves, all folders of one depth in parallel. No file is opened.
+    tree themselves, one depth at a time. A folder's names leave its task in batches, and are dealt out
+    over all tasks for the costly part, looking up each file. No file is opened.
     """
-    list_folders = partial(_list_folders, folders.qualified(spark, folder))
+    root = folders.qualified(spark, folder)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     levels = []
     while not levels or not pending.isEmpty():
-        spread = pending.repartition(spark.sparkContext.defaultParallelism, "path") if levels else pending
-        levels.append(cut_lineage(spread.mapInArrow(list_folders, ENTRY_SCHEMA)))
+        names = pending.mapInArrow(partial(_list_names, root), "path string")
+        spread = names.repartition(spark.sparkContext.defaultParallelism, "path")
+        levels.append(cut_lineage(spread.mapInArrow(partial(_look_up, root), ENTRY_SCHEMA)))
         pending = levels[-1].where(~F.col("is_file")).select("path")
     files = reduce(DataFrame.unionByName, levels).where("is_file")
     return files.select("file_name", "size_bytes", F.timestamp_seconds("modified_second").alias("modified_at"))
@@ -77,7 +79,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def restore_files(files: DataFrame, folder: str) -> None:
     """Lay exported files (``file_name``, ``landed_at``, ``file_text``) out in a new landing folder.
 
-    Executors write them, one subfolder per landing day. A retried task writes the same bytes
+    Executors write them, all side by side. A retried task writes the same bytes
     under the same names. A name that is not plain is percent-encoded, so that it can neither hide
     its file nor lead out of the folder; ``original_name`` undoes that. Only a mounted file system
     lets the files have their landing time back.
@@ -85,7 +87,6 @@ def restore_files(files: DataFrame, folder: str) -> None:
     spark = files.sparkSession
     root = folders.qualified(spark, folders.ensure(spark, folder))
     placed = files.select(
-        utc_date_of_instant("landed_at").cast("string").alias("day"),
         "file_name",
         F.unix_micros("landed_at").alias("micros"),
         F.col("file_text").cast("binary").alias("content"),
@@ -98,6 +99,10 @@ def original_name(restored_name: Column) -> Column:
     return F.url_decode(restored_name)
 
 
+def _lines(files: DataFrame) -> DataFrame:
+    return files.select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("landed_at"))
+
+
 def _plain_name(name: str) -> str:
     encoded = quote(name, safe="")
     return f"%{ord(name[0]):02X}{encoded[1:]}" if name.startswith(("_", ".")) else encoded
@@ -106,10 +111,8 @@ def _plain_name(name: str) -> str:
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = folders.open_in_task(root)
     for batch in batches:
-        for day in batch["day"].unique().to_pylist():
-            store.create_dir(f"{base}/{day}")
-        for day, name, micros, content in zip(*batch.columns):
-            path = f"{base}/{day.as_py()}/{_plain_name(name.as_py())}"
+        for name, micros, content in zip(*batch.columns):
+            path = f"{base}/{_plain_name(name.as_py())}"
             with store.open_output_stream(path, compression=None) as file:
                 file.write(content.as_buffer())
             if isinstance(store, fs.LocalFileSystem):
@@ -117,20 +120,32 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_names(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = folders.open_in_task(root)
     for batch in batches:
         for path in batch["path"].to_pylist():
-            entries = [
-                {
-                    "path": f"{path}/{entry.base_name}",
-                    "file_name": entry.base_name,
-                    "is_file": entry.is_file,
-                    "size_bytes": entry.size or 0,
-                    "modified_second": (entry.mtime_ns or 0) // 1_000_000_000,
-                }
-                for entry in store.get_file_info(fs.FileSelector(base + path))
-                if not entry.base_name.startswith(("_", "."))
-            ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+            paths = (f"{path}/{name}" for name in _names_in(store, base + path) if not name.startswith(("_", ".")))
+            while some := list(islice(paths, NAMES_PER_BATCH)):
+                yield pa.record_batch({"path": some})
+
+
+def _names_in(store: fs.FileSystem, folder: str) -> Iterator[str]:
+    """A mounted folder is read as a stream. For other stores Arrow only offers the whole listing."""
+    if isinstance(store, fs.LocalFileSystem):
+        return (entry.name for entry in os.scandir(folder))
+    return (entry.base_name for entry in store.get_file_info(fs.FileSelector(folder)))
+
+
+def _look_up(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = folders.open_in_task(root)
+    for batch in batches:
+        entries = store.get_file_info([base + path for path in batch["path"].to_pylist()])
+        yield pa.record_batch(
+            {
+                "path": batch["path"],
+                "file_name": [entry.base_name for entry in entries],
+                "is_file": [entry.is_file for entry in entries],
+                "size_bytes": [entry.size or 0 for entry in entries],
+                "modified_second": [(entry.mtime_ns or 0) // 1_000_000_000 for entry in entries],
+            }
+        )

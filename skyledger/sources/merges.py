@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.keyed import first_unseen, narrowed_to
 from skyledger.scratch import cached
-from skyledger.sources.tables import Table
+from skyledger.sources.catalog import CatalogTable
+from skyledger.sources.redo import Redo
+from skyledger.sources.tables import Table, is_among
+from skyledger.sources.time_spans import TimeSpans
 
 
 def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -18,27 +21,37 @@ def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     table.append(first_unseen(rows, contested_keys(table, rows, key), key))
 
 
-def contested_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def contested_keys(table: Table | CatalogTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored keys that include every one that ``rows`` repeat.
 
-    Only the key columns of the touched partitions are read. A small batch filters them as they are
-    scanned, so that a minute of new events does not shuffle a day of stored ones.
+    Only the key columns of the touched partitions are read and, if ``event_time`` is among them, only
+    within the times that ``rows`` span. So a minute of new events reads about a minute of stored ones.
     """
-    sizes = table.partition_sizes(rows) if table.partitions() else {}
-    stored = table.read_partitions(sizes).select(*key)
-    return narrowed_to(stored, rows, key, sum(sizes.values())) if sizes else stored
+    if not table.exists():
+        return table.read().select(*key)
+    if "event_time" in key:
+        times = TimeSpans.of(rows)
+        return narrowed_to(table.read_around(times).select(*key), rows, key, times.row_count)
+    sizes = table.partition_sizes(rows)
+    return narrowed_to(table.read_partitions(sizes).select(*key), rows, key, sum(sizes.values()))
 
 
 def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Replace the partitions that ``rows`` touch with ``combine(their stored rows, rows)``.
+    """Put ``combine(stored rows, rows)`` in place of the partitions that ``rows`` touch.
 
-    An empty table takes ``rows`` as they are.
+    A partition that gains no new row by this is not written. The others are written down beside the table
+    first, so that the next merge can finish a swap that a crash cut short. A new table takes ``rows`` as they are.
     """
-    if not table.partitions():
+    if not table.exists():
         table.replace_partitions(rows)
         return
+    swap = Redo(table.spark, f"{table.path}.redo", table.replace_partitions)
+    swap.finish()
     with cached(rows):
-        table.replace_partitions(combine(table.read_partitions(table.partitions_of(rows)), rows))
+        stored = table.read_partitions(table.partitions_of(rows))
+        with cached(combine(stored, rows).select(*table.schema.names)) as merged:
+            if changed := table.partitions_of(merged.subtract(stored)):
+                swap.run(merged.where(is_among(table.partitioning.derive(), changed)))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

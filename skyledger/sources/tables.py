@@ -5,8 +5,9 @@ from collections.abc import Callable, Collection
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructType
@@ -17,6 +18,7 @@ from skyledger.scratch import staged
 from skyledger.session import WRITE_SETTINGS, default_settings
 from skyledger.sources import folders
 from skyledger.sources.streams import file_sink, is_sink, new_files
+from skyledger.sources.time_spans import TimeSpans
 
 Partition = date | int | None
 
@@ -29,12 +31,20 @@ ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is split into folders. The column need not be part of the table's schema."""
+    """How a table is split into folders. The column need not be part of the table's schema.
+
+    Each file is sorted by ``order``, so that a scan for a range of it can skip most of the file.
+    """
 
     column: str
     kind: DataType
     derive: Callable[[], Column]
     parse: Callable[[str], Partition]
+    order: tuple[str, ...] = ()
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers each partition into files of even size and splits one that is hot."""
+        return rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.order)
 
 
 def by_date(column: str) -> Partitioning:
@@ -42,9 +52,14 @@ def by_date(column: str) -> Partitioning:
     return Partitioning(column, DateType(), lambda: F.col(column), date.fromisoformat)
 
 
+def by_number(column: str) -> Partitioning:
+    """One folder per value of an integer column."""
+    return Partitioning(column, IntegerType(), lambda: F.col(column), int)
+
+
 def by_day_of_seconds(column: str) -> Partitioning:
     """One folder per UTC day of a column of epoch seconds."""
-    return Partitioning("utc_day", DateType(), lambda: utc_date(column), date.fromisoformat)
+    return Partitioning("utc_day", DateType(), lambda: utc_date(column), date.fromisoformat, (column,))
 
 
 def by_day_of_instant(column: str) -> Partitioning:
@@ -57,6 +72,22 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", IntegerType(), lambda: F.pmod(F.xxhash64(column), buckets).cast("int"), int)
 
 
+def is_among(partition: Column, wanted: Collection[Partition]) -> Column:
+    """Whether a partition value is one of those wanted, null included."""
+    return F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION)).isin(list(map(_folder_value, wanted)))
+
+
+def counting(write: Callable[[DataFrame], None], rows: DataFrame) -> int:
+    """Write the rows and count them as they pass, in the last stage, where a retried task counts once."""
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
+def _folder_value(partition: Partition) -> str:
+    return NULL_PARTITION if partition is None else str(partition)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``. It has one writer at a time, and reads as empty until it is written."""
@@ -71,6 +102,10 @@ class Table:
         """Whether there is anything at the table's path."""
         return folders.exists(self.spark, self.path)
 
+    def read_around(self, times: TimeSpans) -> DataFrame:
+        """The rows within some spans of ``event_time``, from a table with a folder for each of its days."""
+        return self.read_partitions(times.days).where(times.condition())
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._load([self.path] if self.exists() else []).select(*self.schema.names)
@@ -78,12 +113,11 @@ class Table:
     def read_partitions(self, wanted: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         column = self.partitioning.column
-        values = [NULL_PARTITION if found is None else str(found) for found in self.partitions() & set(wanted)]
         if is_sink(self.spark, self.path):
             # Only the sink's log, at the top of the table, can tell finished files from leftovers.
-            value = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
-            return self._load([self.path]).where(value.isin(values)).select(*self.schema.names)
-        return self._load([f"{self.path}/{column}={value}" for value in values]).select(*self.schema.names)
+            return self._load([self.path]).where(is_among(F.col(column), wanted)).select(*self.schema.names)
+        paths = [f"{self.path}/{column}={_folder_value(found)}" for found in self.partitions() & set(wanted)]
+        return self._load(paths).select(*self.schema.names)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows appended since the reading query's checkpoint."""
@@ -110,13 +144,14 @@ class Table:
         """How many of ``rows`` belong to each partition: one number per day or bucket."""
         return dict(rows.groupBy(self.partitioning.derive()).count().collect())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files. What a killed append had not yet published never shows."""
-        self._save(rows, "append", **{ATTEMPT_OPTION: str(1 + secrets.randbelow(2**30))})
+    def append(self, rows: DataFrame) -> int:
+        """Add rows as new files and return their number. What a killed append had not yet published never shows."""
+        attempt = {ATTEMPT_OPTION: str(1 + secrets.randbelow(2**30))}
+        return counting(partial(self._save, mode="append", **attempt), self._arranged(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Drop all rows, then compute and write new ones. ``rows`` must not be read from this table."""
-        self._save(rows, "overwrite", partitionOverwriteMode="static")
+        self._save(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
     def replace(self, rows: DataFrame) -> None:
         """Like ``overwrite``, but the old rows stay until the new ones have been computed in full.
@@ -132,7 +167,7 @@ class Table:
         The new files are put in place only after every task has finished, so ``rows`` may be read
         from this table, and a lost executor damages nothing.
         """
-        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._save(self._arranged(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def sink(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends a stream exactly once. From then on it is the table's only writer."""
@@ -147,15 +182,16 @@ class Table:
         reader = self.spark.read.format(self.format).schema(schema)
         return (reader.option("basePath", self.path) if self.partitioning else reader).load(paths)
 
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        stored = self._stored_rows(rows)
+        return self.partitioning.arranged(stored) if self.partitioning else stored
+
+    def _save(self, stored: DataFrame, mode: str, **options: str) -> None:
         if is_sink(self.spark, self.path):
             raise ValueError(f"A stream writes {self.path}; readers would not see rows that are written past its log")
-        stored, columns = self._stored_rows(rows), self._partition_columns()
-        if columns:
-            # Rebalancing gathers each partition into files of even size and splits one that is hot.
-            stored = stored.hint("rebalance", *columns)
-        with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            stored.write.options(**self._encoding(), **options).save(self.path, self.format, mode, columns)
+        writer = stored.write.options(**self._encoding(), **options)
+        with default_settings(stored.sparkSession, WRITE_SETTINGS):
+            writer.save(self.path, self.format, mode, self._partition_columns())
 
     def _encoding(self) -> dict[str, str]:
         """Parquet dictionaries for text only. Times and measures hardly repeat, and trying doubles the cost."""

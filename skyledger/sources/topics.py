@@ -13,6 +13,7 @@ from skyledger.sources.tables import Table
 
 SERVERS_SETTING = "spark.skyledger.kafka.servers"
 TOPIC_SETTING = "spark.skyledger.kafka.topic"
+OPTION_PREFIX = "spark.skyledger.kafka.option."
 
 # The second option has a busy topic partition read by as many tasks as it needs.
 READ_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
@@ -78,8 +79,13 @@ class FolderTopic:
 
 
 def configured_topic(spark: SparkSession, fallback_folder: str) -> Topic:
-    """The Kafka topic that the session's settings name, or a folder if they name no broker."""
+    """The Kafka topic that the session's settings name, or a folder if they name no broker.
+
+    A setting such as ``spark.skyledger.kafka.option.kafka.group.id`` becomes an option of the connector.
+    """
     servers = spark.conf.get(SERVERS_SETTING, None)
     if not servers:
         return FolderTopic(spark, fallback_folder)
-    return KafkaTopic(spark, servers, spark.conf.get(TOPIC_SETTING))
+    settings = spark.conf.getAll.items()
+    options = {name.removeprefix(OPTION_PREFIX): value for name, value in settings if name.startswith(OPTION_PREFIX)}
+    return KafkaTopic(spark, servers, spark.conf.get(TOPIC_SETTING), options)

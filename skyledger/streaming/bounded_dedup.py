@@ -1,14 +1,11 @@
 """Deduplication in Spark's state store, for feeds where low latency matters more than very late rows."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.cleaning import normalised, timed, valid_reports
+from skyledger.operators.keyed import first_per_key
 from skyledger.schemas import EVENT, OBSERVATION_KEY
 from skyledger.session import default_settings
 from skyledger.sources.tables import Table
@@ -24,12 +21,21 @@ STATE_SETTINGS = {
 }
 
 
+def stage_delivery(events: DataFrame, feed: Table) -> None:
+    """Append a delivery to the table that the stream reads, with one usable report for each of its keys.
+
+    Streaming deduplication has no step before its shuffle, so a flood of copies of one event would
+    otherwise all go to one task. Here each task drops its copies first.
+    """
+    feed.append(first_per_key(timed(valid_reports(events)), OBSERVATION_KEY, [F.desc("last_contact")]))
+
+
 def deduplicate_within(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """A stream of observations that remembers keys for ``lateness`` behind the newest event time.
 
     No key comes out twice. A key that first arrives later than that may be dropped.
     """
-    reports = timed(valid_reports(events)).select(*EVENT.names).mapInArrow(_thin_copies, EVENT)
+    reports = timed(valid_reports(events)).select(*EVENT.names)
     # Spark's watermark starts at the epoch, which would make earlier events late from the outset.
     clocked = reports.withColumn("clock", F.timestamp_seconds(F.greatest("event_time", F.lit(1))))
     first_seen = clocked.withWatermark("clock", lateness).dropDuplicates(["clock", *OBSERVATION_KEY])
@@ -42,15 +48,3 @@ def append_recent_observations(
     """Append the output of ``deduplicate_within`` to a table. The remembered keys survive a restart."""
     with default_settings(events.sparkSession, STATE_SETTINGS):
         return run_stream(deduplicate_within(events, lateness), observations.sink, checkpoint, interval)
-
-
-def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one row per key of each Arrow batch.
-
-    Streaming deduplication has no step before its shuffle, so a flood of copies of one event would
-    otherwise all go to one task.
-    """
-    for batch in batches:
-        keys = pa.table({name: batch[name] for name in OBSERVATION_KEY} | {"row": np.arange(batch.num_rows)})
-        firsts = keys.group_by(list(OBSERVATION_KEY), use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())

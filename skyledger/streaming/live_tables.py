@@ -6,7 +6,6 @@ store, and a batch only revisits the days it touches.
 """
 
 from abc import ABC, abstractmethod
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +22,12 @@ from skyledger.schemas import DAILY_METRIC, EVENT, NAMED_POSITION, OBSERVATION_K
 from skyledger.scratch import cached
 from skyledger.sources.merges import insert_new, merge, upsert
 from skyledger.sources.tables import Table, by_date, by_day_of_instant, by_day_of_seconds, by_hash
+from skyledger.sources.time_spans import TimeSpans
 from skyledger.streaming.runner import run_batches
 from skyledger.streaming.stages import keep_newest
 
+POSITION_BUCKETS = 8
+
 
 class LiveTable(ABC):
     """A table under ``root`` that follows a stream and resumes where it stopped."""
@@ -36,7 +38,12 @@ class LiveTable(ABC):
 
     def follow(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Catch up with the stream and stop, or keep following it every ``interval``."""
-        return run_batches(self.prepare(events), self.apply, self.checkpoint, interval)
+
+        def apply_once_read(batch: DataFrame, batch_number: int) -> None:
+            with cached(batch):
+                self.apply(batch, batch_number)
+
+        return run_batches(self.prepare(events), apply_once_read, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
@@ -52,9 +59,12 @@ class LiveTable(ABC):
 
 
 class LatestPositions(LiveTable):
-    """Each aircraft's newest position. Reports are stored raw, so a later rival is judged fairly."""
+    """Each aircraft's newest position. Reports are stored raw, so a later rival is judged fairly.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    A batch rewrites only those ``buckets`` in which it beats a stored report. A table keeps its first number of them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = POSITION_BUCKETS):
         super().__init__(root, Table(spark, f"{root}/latest", EVENT, by_hash("icao24", buckets)))
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -116,8 +126,9 @@ class TrafficWindows(LiveTable):
         with cached(batch.select(slot.alias("slot")).distinct()) as touched:
             starts = touched.select(slots_around(reach, 0).alias("start"))
             covered = touched.select(slots_around(reach, reach).alias("slot"))
-            days = self.keys.partitions_of(covered.select((F.col("slot") * self.SLIDE).alias("event_time")))
-            keys = self.keys.read_partitions(days).withColumn("slot", slot).join(covered, "slot", "left_semi")
+            edges = F.explode(F.array(F.col("slot") * self.SLIDE, (F.col("slot") + 1) * self.SLIDE - 1))
+            nearby = self.keys.read_around(TimeSpans.of(covered.select(edges.alias("event_time"))))
+            keys = nearby.withColumn("slot", slot).join(covered, "slot", "left_semi")
             visits = keys.groupBy("slot", "icao24").count().withColumn("start", slots_around(reach, 0))
             windows = visits.join(starts, "start", "left_semi").groupBy(
                 F.timestamp_seconds(F.col("start") * self.SLIDE).alias("window_start"),
@@ -130,17 +141,11 @@ class TrafficWindows(LiveTable):
 class TrackingSessions(LiveTable):
     """The unbroken periods in which each aircraft was tracked.
 
-    A session is stored as one row for each day it covers, labelled with its start. An address that
-    never falls silent therefore adds a row a day instead of being rewritten from its beginning.
+    A session is stored as one row for each day it covers, and reading joins those that meet at midnight.
+    So a late row changes its own day only, even if it unites two sessions that last for weeks.
     """
 
-    SCHEMA = record(
-        icao24=StringType(),
-        session_start=LongType(),
-        first_time=LongType(),
-        last_time=LongType(),
-        observations=LongType(),
-    )
+    SCHEMA = record(icao24=StringType(), first_time=LongType(), last_time=LongType(), observations=LongType())
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root, Table(spark, f"{root}/sessions", self.SCHEMA, by_day_of_seconds("first_time")))
@@ -150,52 +155,33 @@ class TrackingSessions(LiveTable):
         return _usable(events).select(*OBSERVATION_KEY)
 
     def apply(self, batch: DataFrame, batch_number: int) -> None:
+        """Find anew the sessions of the batch's aircraft on the days that it shows them."""
         insert_new(self.keys, batch, OBSERVATION_KEY)
-        touched = self.keys.partitions_of(batch)
-        following, preceding = self._adjoining_days(touched)
-        parts = stacked(
-            [
-                self._sessions_by_day(self.keys.read_partitions(touched)),
-                self.table.read_partitions(following),
-                self.table.read_partitions(preceding).withColumnRenamed("session_start", "settled_start"),
-            ]
+        same_day = ["icao24", "day"]
+        touched = batch.select("icao24", utc_date("event_time").alias("day")).distinct()
+        keys = self.keys.read_partitions(self.keys.partitions_of(batch)).withColumn("day", utc_date("event_time"))
+        session = F.session_window(instant("event_time"), f"{MAX_PAUSE_SECONDS} seconds")
+        sessions = keys.join(touched, same_day, "left_semi").groupBy(*same_day, session)
+        found = sessions.agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("observations"),
         )
-        in_order = Window.partitionBy("icao24").orderBy("first_time")
-        continues = F.col("first_time") - F.lag("last_time").over(in_order) <= MAX_PAUSE_SECONDS
-        label = F.coalesce("settled_start", F.when(~continues.eqNullSafe(True), F.col("first_time")))
-        labelled = parts.withColumn("label", label).withColumn("session_start", F.max("label").over(in_order))
-        self.table.replace_partitions(labelled.where(F.isnull("settled_start")))
+
+        def supersede(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stacked([stored.withColumn("day", utc_date("first_time")).join(new, same_day, "left_anti"), new])
+
+        merge(self.table, found.drop("session_window"), supersede)
 
     def read(self) -> DataFrame:
-        sessions = self.table.read().groupBy("icao24", F.timestamp_seconds("session_start").alias("session_start"))
-        return sessions.agg(
+        in_order = Window.partitionBy("icao24").orderBy("first_time")
+        continues = F.col("first_time") - F.lag("last_time").over(in_order) <= MAX_PAUSE_SECONDS
+        parts = self.table.read().withColumn("opens_at", F.when(~continues.eqNullSafe(True), F.col("first_time")))
+        labelled = parts.withColumn("session_start", F.timestamp_seconds(F.max("opens_at").over(in_order)))
+        return labelled.groupBy("icao24", "session_start").agg(
             F.timestamp_seconds(F.max("last_time")).alias("session_end"), F.sum("observations").alias("observations")
         )
 
-    def _adjoining_days(self, touched: set[date]) -> tuple[set[date], set[date]]:
-        """The stored days that follow touched ones without a break, and those just before them.
-
-        A late row can move the start of a session that runs on into the former, so they are
-        relabelled. The latter only pass their labels on.
-        """
-        stored = {day.toordinal(): day for day in self.table.partitions() - touched}
-        revised = {day.toordinal() for day in touched}
-        for number in sorted(stored):
-            if number - 1 in revised:
-                revised.add(number)
-        following = {day for number, day in stored.items() if number in revised}
-        return following, {day for number, day in stored.items() if number + 1 in revised} - following
-
-    @staticmethod
-    def _sessions_by_day(keys: DataFrame) -> DataFrame:
-        session = F.session_window(instant("event_time"), f"{MAX_PAUSE_SECONDS} seconds")
-        sessions = keys.withColumn("day", utc_date("event_time")).groupBy("icao24", "day", session)
-        return sessions.agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("observations"),
-        ).drop("day", "session_window")
-
 
 class EmergencyAlerts(LiveTable):
     """One alert per aircraft, emergency code and UTC hour, appended in the batch that first shows it."""

@@ -4,18 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.codec import encode_messages, message_lines, snapshot_events
 from skyledger.sources.landing import LINES_PER_FILE, line_sink
 from skyledger.sources.topics import Topic
-from skyledger.streaming.runner import run_stream
+from skyledger.streaming.runner import StageRun, run_stage
 
 
-def publish_polls(polls: DataFrame, topic: Topic, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def publish_polls(polls: DataFrame, topic: Topic, checkpoint: str, interval: str | None = None) -> StageRun:
     """Publish one JSON message per aircraft of each poll. Failed and unreadable polls are skipped."""
-    messages = encode_messages(snapshot_events(polls), published_at=F.col("polled_at"))
-    return run_stream(messages, topic.sink, checkpoint, interval)
+
+    def to_messages(answers: DataFrame) -> DataFrame:
+        return encode_messages(snapshot_events(answers), published_at=F.col("polled_at"))
+
+    return run_stage(polls, to_messages, topic.sink, checkpoint, interval)
 
 
 def land_messages(
@@ -24,16 +26,20 @@ def land_messages(
     checkpoint: str,
     lines_per_file: int = LINES_PER_FILE,
     interval: str | None = None,
-) -> StreamingQuery:
+) -> StageRun:
     """Land every delivery as one JSON line in new files of at most ``lines_per_file`` lines.
 
     ``interval`` is the longest wait between batches. The size of a batch is set on the subscription.
     """
     sink = partial(line_sink, folder=landing, lines_per_file=lines_per_file)
-    return run_stream(message_lines(messages), sink, checkpoint, interval)
+    return run_stage(messages, message_lines, sink, checkpoint, interval)
 
 
-def relay_polls(polls: DataFrame, topic: Topic, landing: str, checkpoints: str, batch_size: int | None = None) -> None:
+def relay_polls(
+    polls: DataFrame, topic: Topic, landing: str, checkpoints: str, batch_size: int | None = None
+) -> dict[str, StageRun]:
     """Publish the new polls, then land what the topic holds beyond the recorded progress."""
-    publish_polls(polls, topic, f"{checkpoints}/publish")
-    land_messages(topic.subscribe(batch_size), landing, f"{checkpoints}/land")
+    return {
+        "publish": publish_polls(polls, topic, f"{checkpoints}/publish"),
+        "land": land_messages(topic.subscribe(batch_size), landing, f"{checkpoints}/land"),
+    }

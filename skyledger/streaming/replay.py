@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def arrival_batches(landed_events: DataFrame, count: int) -> list[DataFrame]:
-    """Split events into at most ``count`` equal, consecutive spans of ``landed_at``, earliest first."""
-    first, last = landed_events.agg(F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at"))).first()
-    if first is None:
+    """Split events into at most ``count`` consecutive spans of ``landed_at`` with about equally many rows each."""
+    micros, shares = F.unix_micros("landed_at"), [step / count for step in range(count)]
+    starts, last = landed_events.agg(F.percentile_approx(micros, shares), F.max(micros)).first()
+    if last is None:
         return []
-    bounds = sorted({first + (last + 1 - first) * step // count for step in range(count + 1)})
-    instants = [F.timestamp_micros(F.lit(bound)) for bound in bounds]
+    instants = [F.timestamp_micros(F.lit(bound)) for bound in sorted({*starts, last + 1})]
     landed_at = F.col("landed_at")
     return [landed_events.where((landed_at >= start) & (landed_at < end)) for start, end in pairwise(instants)]

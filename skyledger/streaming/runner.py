@@ -1,8 +1,10 @@
 """Starting streams, either to catch up and stop or to keep running."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.session import WRITE_SETTINGS, default_settings
@@ -14,6 +16,9 @@ Sink = Callable[[DataFrame, str], DataStreamWriter]
 # Spark looks up the files of a batch with a task for each, which costs more than reading small ones.
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Spark forgets all but the last 100 batches of a query, and a backlog may have more.
+WHOLE_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
+
 # On a mounted file system the default manager starts several processes for each rename. A plain one is as atomic.
 MOUNTED_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -22,6 +27,28 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 }
 
 
+class StageRun(NamedTuple):
+    """A stage's query, and the rows it moved before it returned. A batch repeated after a crash counts again."""
+
+    query: StreamingQuery
+    rows_read: int
+    rows_written: int
+
+
+def run_stage(
+    source: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    sink: Sink,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StageRun:
+    """Like ``run_stream``, and count the rows before and after ``transform`` as they pass."""
+    rows = F.count("*").alias("rows")
+    query = run_stream(transform(source.observe("read", rows)).observe("written", rows), sink, checkpoint, interval)
+    batches = [progress.observedMetrics for progress in query.recentProgress]
+    return StageRun(query, *(sum(batch[end].rows for batch in batches if end in batch) for end in ("read", "written")))
+
+
 def run_stream(stream: DataFrame, sink: Sink, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream from its checkpoint. Spark records a batch as done only after it is written.
 
@@ -31,7 +58,7 @@ def run_stream(stream: DataFrame, sink: Sink, checkpoint: str, interval: str | N
     """
     spark = stream.sparkSession
     writer = sink(stream, checkpoint)
-    with default_settings(spark, _stream_settings(spark, checkpoint)):
+    with default_settings(spark, _stream_settings(spark, checkpoint) | ({} if interval else WHOLE_PROGRESS)):
         if interval:
             return writer.trigger(processingTime=interval).start()
         query = writer.trigger(availableNow=True).start()

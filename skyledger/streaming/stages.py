@@ -1,36 +1,44 @@
 """The incremental stages of the warehouse. Each reads only what was added since its last run."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import cleaning, marts
 from skyledger.operators.codec import decode_lines
-from skyledger.schemas import EVENT, OBSERVATION_KEY
+from skyledger.schemas import EVENT, OBSERVATION_KEY, POSITION
+from skyledger.scratch import cached
 from skyledger.session import default_settings
+from skyledger.sources.catalog import CatalogTable
 from skyledger.sources.landing import stream_lines
 from skyledger.sources.merges import contested_keys, merge
 from skyledger.sources.tables import Table
-from skyledger.streaming.runner import run_batches, run_stream
+from skyledger.streaming.runner import StageRun, run_batches, run_stage
 
 # Spark packs at most 32 files into a task by default, so tiny landing files would give tiny raw files.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def ingest_landing(
-    landing: str, raw: Table, checkpoint: str, files_per_batch: int | None = None, interval: str | None = None
-) -> StreamingQuery:
+    landing: str,
+    raw: Table | CatalogTable,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> StageRun:
     """Append the lines of landing files not seen before to the raw table, as they are."""
-    events = decode_lines(stream_lines(raw.spark, landing, files_per_batch))
+    lines = stream_lines(raw.spark, landing, files_per_batch)
     with default_settings(raw.spark, SMALL_FILE_SETTINGS):
-        return run_stream(events, raw.sink, checkpoint, interval)
+        return run_stage(lines, decode_lines, raw.sink, checkpoint, interval)
 
 
-def merge_events(events: DataFrame, observations: Table) -> None:
-    """Insert the observations among ``events`` whose key the table does not hold yet."""
-    stored = contested_keys(observations, events, OBSERVATION_KEY)
-    observations.append(cleaning.unseen_observations(events, stored))
+def merge_events(events: DataFrame, observations: Table | CatalogTable) -> int:
+    """Insert the observations among ``events`` whose key the table does not hold yet, and return their number."""
+    with cached(events) if observations.exists() else nullcontext():
+        stored = contested_keys(observations, events, OBSERVATION_KEY)
+        return observations.append(cleaning.unseen_observations(events, stored))
 
 
 def keep_newest(reports: DataFrame, newest: Table) -> None:
@@ -41,45 +49,50 @@ def keep_newest(reports: DataFrame, newest: Table) -> None:
 
 def append_observations(
     events: DataFrame,
-    observations: Table,
+    observations: Table | CatalogTable,
     checkpoint: str,
     interval: str | None = None,
     after_write: Callable[[], None] | None = None,
-) -> StreamingQuery:
+) -> StageRun:
     """Append each key of an event stream once over all runs, however late it arrives.
 
     A state store would have to remember every key for ever. Here each batch is instead checked
-    against the key columns of the days it touches, so the cost follows the batch and not the
+    against the stored keys of the times it spans, so the cost follows the batch and not the
     history. ``after_write`` is called between writing a batch and recording it as done.
     """
+    written = 0
 
     def apply(batch: DataFrame, _: int) -> None:
-        merge_events(batch, observations)
+        nonlocal written
+        written += merge_events(batch, observations)
         if after_write:
             after_write()
 
-    return run_batches(events.select(*EVENT.names), apply, checkpoint, interval)
+    query = run_batches(events.select(*EVENT.names), apply, checkpoint, interval)
+    return StageRun(query, sum(progress.numInputRows for progress in query.recentProgress), written)
 
 
 def append_positions(
-    observations: DataFrame, positions: Table, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+    observations: DataFrame, positions: Table | CatalogTable, checkpoint: str, interval: str | None = None
+) -> StageRun:
     """Extend the positions table from a stream of observations. Nothing is shuffled."""
-    return run_stream(marts.positions(observations), positions.sink, checkpoint, interval)
+    return run_stage(observations.select(*POSITION.names), marts.positions, positions.sink, checkpoint, interval)
 
 
-def update_metrics(observations: Table, metrics: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def update_metrics(
+    observations: Table, metrics: Table, checkpoint: str, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Recompute the metrics of the days that have gained observations, and leave the others unwritten."""
 
     def apply(batch: DataFrame, _: int) -> None:
         same_days = observations.read_partitions(observations.partitions_of(batch))
         metrics.replace_partitions(marts.daily_metrics(same_days))
 
-    return run_batches(observations.stream().select("event_time"), apply, checkpoint, interval)
+    return run_batches(observations.stream(files_per_batch).select("event_time"), apply, checkpoint)
 
 
 def update_aircraft(
-    observations: Table, newest: Table, aircraft: Table, checkpoint: str, interval: str | None = None
+    observations: Table, newest: Table, aircraft: Table, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep the dimension current by way of ``newest``, a table of each aircraft's newest observation."""
 
@@ -87,4 +100,4 @@ def update_aircraft(
         keep_newest(batch, newest)
         aircraft.replace(marts.aircraft(newest.read()))
 
-    return run_batches(observations.stream().select(*newest.schema.names), apply, checkpoint, interval)
+    return run_batches(observations.stream(files_per_batch).select(*newest.schema.names), apply, checkpoint)

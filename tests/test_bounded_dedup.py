@@ -1,8 +1,10 @@
 from skyledger.functions.epoch import DAY, HOUR
 from skyledger.operators.cleaning import normalised
 from skyledger.plans import inputs, live
+from skyledger.schemas import LANDED_EVENT
 from skyledger.streaming.bounded_dedup import append_recent_observations
-from tests.support import MIDNIGHT, assert_same_rows, event, frame, select, tuples
+from skyledger.streaming.replay import arrival_batches
+from tests.support import MIDNIGHT, assert_same_rows, at, event, frame, select, tuples
 
 KEYS_IN_TIME = """
     SELECT DISTINCT event_time, icao24 FROM timed_reports
@@ -33,3 +35,9 @@ def test_keys_survive_restarts_until_they_are_older_than_the_limit(spark):
     assert deliver(0, 30, DAY, DAY + 1) == 2
     kept = [(MIDNIGHT + offset,) for offset in (0, 60, -HOUR - 60, DAY, DAY + 1)]
     assert_same_rows(warehouse.observations.read().select("event_time"), kept)
+
+
+def test_a_stray_arrival_time_does_not_put_all_rows_in_one_batch(spark):
+    events = [event(landed_at=at(time)) for time in (0, *range(MIDNIGHT, MIDNIGHT + 89))]
+    sizes = [batch.count() for batch in arrival_batches(frame(spark, events, LANDED_EVENT), 3)]
+    assert sum(sizes) == 90 and max(sizes) < 33

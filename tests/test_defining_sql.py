@@ -41,4 +41,5 @@ def test_query_equals_its_sql(results, folders, name, data):
 @pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_queries_take_empty_datasets(results, name, data):
-    assert results[name, data].result().num_rows == (16 if name == "refresh_all_tables" else 0)
+    fixed_sizes = {"refresh_all_tables": 16, "refresh_catalog_tables": 5}
+    assert results[name, data].result().num_rows == fixed_sizes.get(name, 0)

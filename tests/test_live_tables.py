@@ -1,6 +1,10 @@
 """Live tables end up the same however their input is split, ordered, repeated or interrupted."""
 
+import math
+import shutil
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.functions.epoch import DAY
@@ -39,18 +43,54 @@ def test_scattered_batches_and_a_repeated_one_give_the_whole_result(spark, awkwa
     assert_same_rows(table.read(), run_sql(awkward_dir, defining_sql(STATED_BY[name])))
 
 
-def test_a_late_row_joins_two_sessions_and_renames_the_days_after_it(spark):
+def rewritten(table, before):
+    return {name.split("/")[0] for name, _ in before.items() ^ data_files(table.table.path).items()}
+
+
+def test_a_late_row_joins_two_long_sessions_and_rewrites_only_its_own_day(spark):
     table = live_table(inputs.new_warehouse(spark), "tracking_sessions")
     times, missing, distant = range(0, 4 * DAY, 900), DAY + 900, 9 * DAY
-    apply(spark, table, [event(time) for time in [*times, distant] if time != missing])
-    assert table.read().count() == 3
+    others = [(f"b{number}", day * DAY, day * DAY, 1) for number in range(20) for day in range(5)]
+    events = [event(time) for time in [*times, distant] if time != missing]
+    apply(spark, table, events + [event(time, icao24) for icao24, time, _, _ in others])
+    assert table.read().count() == 3 + len(others)
     before = data_files(table.table.path)
 
-    apply(spark, table, [event(missing)])
-    sessions = [(0, times[-1], len(times)), (distant, distant, 1)]
-    assert_same_rows(table.read(), [("a1", at(MIDNIGHT + start), at(MIDNIGHT + end), n) for start, end, n in sessions])
-    unwritten = {name.split("/")[0] for name, _ in before.items() & data_files(table.table.path).items()}
-    assert unwritten == {"utc_day=2024-01-01", "utc_day=2024-01-10"}
+    apply(spark, table, [event(missing), event(0), event(3 * DAY, "b1")])
+    sessions = [("a1", 0, times[-1], len(times)), ("a1", distant, distant, 1), *others]
+    assert_same_rows(table.read(), [(name, at(MIDNIGHT + a), at(MIDNIGHT + b), n) for name, a, b, n in sessions])
+    assert rewritten(table, before) == {"utc_day=2024-01-02"}
+
+
+def test_only_buckets_with_a_newer_position_are_rewritten(spark):
+    table = live_table(inputs.new_warehouse(spark), "latest_positions", buckets=5)
+    fleet = [event(time, f"a{number}", velocity=math.nan) for number in range(50) for time in (0, 60)]
+    apply(spark, table, fleet)
+    before = data_files(table.table.path)
+    apply(spark, table, fleet[:75])
+    assert len(before) == 5 and not rewritten(table, before)
+    apply(spark, table, [*fleet, event(120)])
+    assert len(rewritten(table, before)) == 1
+
+
+@pytest.mark.parametrize("name", ["latest_positions", "feed_quality", "tracking_sessions"])
+def test_a_crash_in_the_middle_of_a_swap_loses_nothing(spark, folder_of, monkeypatch, name):
+    def remove_old_partitions_and_die(table, rows):
+        for partition in table.partitions_of(rows):
+            shutil.rmtree(f"{table.path}/{table.partitioning.column}={partition}")
+        raise OSError("made-up crash")
+
+    events = [event(number, f"a{number % 30}", landed_at=at(MIDNIGHT)) for number in range(40)]
+    warehouse = inputs.new_warehouse(spark)
+    feed, table = Table(spark, f"{warehouse.root}/feed", LANDED_EVENT), live_table(warehouse, name)
+    feed.append(frame(spark, events[:30], LANDED_EVENT))
+    table.follow(feed.stream())
+    feed.append(frame(spark, events[30:], LANDED_EVENT))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Table, "replace_partitions", remove_old_partitions_and_die)
+        table.follow(feed.stream())
+    table.follow(feed.stream())
+    assert_same_rows(table.read(), run_sql(folder_of(raw_events=events), defining_sql(STATED_BY[name])))
 
 
 def test_a_better_report_replaces_an_earlier_one_and_only_its_day_is_rewritten(spark):

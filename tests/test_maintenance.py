@@ -8,16 +8,17 @@ import pytest
 
 from skyledger.functions.epoch import DAY
 from skyledger.jobs import maintenance
-from skyledger.jobs.warehouse import ingest
+from skyledger.jobs import warehouse as jobs
 from skyledger.operators import cleaning
 from skyledger.operators.landing_audit import landed_lines
 from skyledger.plans import ingestion, inputs
 from skyledger.plans.catalogue import defining_sql
-from skyledger.schemas import AIRCRAFT, DAILY_METRIC
+from skyledger.schemas import AIRCRAFT, DAILY_METRIC, LANDED_EVENT
 from skyledger.sources import landing
-from skyledger.sources.datasets import read_dataset
+from skyledger.sources.datasets import read_dataset, stream_dataset
+from skyledger.sources.tables import Table
 from skyledger.streaming.stages import merge_events
-from tests.support import assert_same_rows, data_files, event, frame, records, run_sql, tuples
+from tests.support import MIDNIGHT, assert_same_rows, at, data_files, event, frame, land, records, run_sql, tuples
 
 
 @pytest.fixture
@@ -35,20 +36,50 @@ def lines_by_day(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job, table_name",
-    [
-        (maintenance.backfill_observations, "observations"),
-        (merge_events, "observations"),
-        (maintenance.quarantine_rejects, "quarantine"),
-    ],
+    "job",
+    [maintenance.backfill_observations, lambda warehouse, events: merge_events(events, warehouse.observations)],
+    ids=["backfill", "merge"],
 )
-def test_a_rerun_leaves_the_same_rows(spark, awkward_dir, warehouse, job, table_name):
-    events, table = inputs.raw_events(spark, awkward_dir), getattr(warehouse, table_name)
-    job(events, table)
-    once = table.read().toArrow()
-    job(events.repartition(3), table)
+def test_a_rerun_leaves_the_same_rows(spark, awkward_dir, warehouse, job):
+    events = inputs.raw_events(spark, awkward_dir)
+    job(warehouse, events)
+    once = warehouse.observations.read().toArrow()
+    job(warehouse, events.repartition(3))
     assert once.num_rows > 0
-    assert_same_rows(table.read(), once)
+    assert_same_rows(warehouse.observations.read(), once)
+
+
+@pytest.mark.parametrize("refine", [jobs.refine, jobs.refine_incrementally])
+def test_a_backfill_between_refreshes_leaves_one_position_per_observation(spark, warehouse, refine):
+    for speed in (1.0, 2.0):
+        warehouse.raw.append(frame(spark, [event(0, last_contact=int(speed), velocity=speed)]))
+        refine(warehouse)
+    maintenance.backfill_observations(warehouse)
+    assert tuples(warehouse.positions.read().select("velocity")) == [(2.0,)]
+
+    reopened = jobs.Warehouse(spark, warehouse.root)
+    reopened.raw.append(frame(spark, [event(0), event(60, velocity=4.0)]))
+    refine(reopened)
+    assert tuples(reopened.positions.read().select("velocity")) == [(2.0,), (4.0,)]
+    assert tuples(reopened.metrics.read().select("total_observations", "avg_velocity")) == [(2, 3.0)]
+
+
+def test_a_backfill_that_fails_late_changes_nothing(spark, warehouse, monkeypatch):
+    warehouse.raw.append(frame(spark, [event(0)]))
+    jobs.refine(warehouse)
+    monkeypatch.setattr(jobs, "rebuild_aircraft", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        maintenance.backfill_observations(warehouse, frame(spark, [event(1), event(2)]))
+    for opened in (warehouse, jobs.Warehouse(spark, warehouse.root)):
+        assert opened.observations.read().count() == opened.positions.read().count() == 1
+
+
+def test_each_delivery_of_a_day_adds_its_rejects_once(spark, warehouse):
+    feed = Table(spark, f"{warehouse.root}/feed", LANDED_EVENT)
+    for offsets in ([0, 0], [0, 1], []):
+        feed.append(frame(spark, [event(time, None, landed_at=at(MIDNIGHT)) for time in offsets], LANDED_EVENT))
+        maintenance.quarantine_rejects(warehouse, feed.stream())
+    assert tuples(warehouse.quarantine.read().select("event_time")) == [(MIDNIGHT,)] * 3 + [(MIDNIGHT + 1,)]
 
 
 def test_a_repeated_upsert_finds_nothing_to_change(spark, warehouse):
@@ -89,13 +120,27 @@ def test_compacting_a_folder_twice_keeps_each_line_once_and_leaves_the_folder_al
     folder, archive = inputs.landing_folder(spark, awkward_dir), str(tmp_path / "archive")
     before = data_files(folder)
     for _ in range(2):
-        maintenance.compact_lines(landing.read_lines(spark, folder), archive)
+        maintenance.compact_lines(landing.stream_lines(spark, folder), archive)
     expected = [(day, line) for day, files in lines_by_day(spark, awkward_dir).items() for line in sum(files, [])]
     assert_same_rows(maintenance.read_archive(spark, archive).drop("archive_file"), expected)
     assert data_files(folder) == before != {}
 
 
+def test_a_later_file_adds_to_its_day_after_the_earlier_ones_are_gone(spark, tmp_path):
+    folder, archive = tmp_path / "landing", str(tmp_path / "archive")
+    for name in ("morning.json", "afternoon.json"):
+        maintenance.compact_lines(landing.stream_lines(spark, land(folder, name, [event()])), archive)
+        (folder / name).unlink()
+    assert maintenance.read_archive(spark, archive).count() == 2
+
+
+def test_the_archive_keeps_a_leading_byte_order_mark(spark, folder_of):
+    file = {"file_name": "a.json", "landed_at": at(MIDNIGHT), "file_text": '\ufeff{"a":1}\n{"a":1}'}
+    report = ingestion.compact_landing_files(spark, folder_of(landing_files=[file]))
+    assert tuples(report) == [(date(2024, 1, 1), 1, 2, 2, 17, 1)]
+
+
 def test_the_archive_reloads_as_the_landing_files_did(spark, sample_dir, warehouse, tmp_path):
-    maintenance.compact_lines(landed_lines(read_dataset(spark, sample_dir, "landing_files")), str(tmp_path))
-    ingest(warehouse, str(tmp_path))
+    maintenance.compact_lines(landed_lines(stream_dataset(spark, sample_dir, "landing_files")), str(tmp_path))
+    jobs.ingest(warehouse, str(tmp_path))
     assert_same_rows(warehouse.raw.read(), run_sql(sample_dir, defining_sql(ingestion.ingest_landing_files)))

@@ -5,11 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.functions.epoch import DAY
 from skyledger.operators import codec, sequences
 from skyledger.plans import inputs
 from skyledger.plans.catalogue import named_queries
+from skyledger.schemas import OBSERVATION_KEY
 from skyledger.session import default_settings
 from skyledger.sources.datasets import read_dataset
+from skyledger.sources.merges import contested_keys
+from skyledger.streaming.bounded_dedup import deduplicate_within
+from skyledger.streaming.stages import merge_events
+from tests.support import MIDNIGHT, event, frame
 
 # The queries that are a single plan, with no table written along the way.
 SINGLE_PLANS = """
@@ -51,6 +57,19 @@ def test_copies_are_dropped_before_the_only_shuffle_of_deduplication(spark, samp
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_a_second_batch_reads_only_the_stored_keys_of_its_own_times(spark, plan_of):
+    table = inputs.new_warehouse(spark).observations
+    merge_events(frame(spark, [event(0), event(600), event(DAY)]), table)
+    contested = contested_keys(table, frame(spark, [event(590), event(650)]), OBSERVATION_KEY)
+    pushed = " ".join(re.findall("PushedFilters: (.*)", plan_of(contested, "formatted")))
+    assert f"GreaterThanOrEqual(event_time,{MIDNIGHT + 590})" in pushed
+    assert f"LessThanOrEqual(event_time,{MIDNIGHT + 650})" in pushed and len(contested.inputFiles()) == 1
+
+
+def test_bounded_deduplication_stays_in_the_jvm(spark, plan_of):
+    assert not re.search("Python|Pandas|Arrow", plan_of(deduplicate_within(inputs.new_warehouse(spark).raw.stream())))
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, sample_dir, plan_of):
     events = codec.decode_messages(read_dataset(spark, sample_dir, "topic_messages"))
     assert plan_of(events.where("latitude > 0 AND icao24 IS NOT NULL")).count("from_json") == 1

@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators.codec import decode_lines, snapshot_events
 from skyledger.schemas import EVENT
@@ -55,7 +56,7 @@ def test_a_running_lander_follows_the_topic_with_files_of_the_size_asked_for(spa
 
     publish(0, "abcde")
     folder = tmp_path / "landing"
-    lander = relay.land_messages(topic.subscribe(), str(folder), str(tmp_path / "landed"), 2, "100 milliseconds")
+    lander = relay.land_messages(topic.subscribe(), str(folder), str(tmp_path / "landed"), 2, "0.1 seconds").query
     try:
         lander.processAllAvailable()
         publish(1, "f")
@@ -81,6 +82,8 @@ def test_the_sessions_settings_choose_between_a_broker_and_a_folder(spark):
     assert topics.configured_topic(spark, "folder") == topics.FolderTopic(spark, "folder")
     with default_settings(spark, {topics.SERVERS_SETTING: "example.org:9092", topics.TOPIC_SETTING: "events"}):
         assert topics.configured_topic(spark, "folder") == topics.KafkaTopic(spark, "example.org:9092", "events")
+        with default_settings(spark, {f"{topics.OPTION_PREFIX}kafka.group.id": "landers"}):
+            assert topics.configured_topic(spark, "folder").options == {"kafka.group.id": "landers"}
 
 
 def test_a_file_far_older_than_those_already_ingested_is_still_taken(spark, tmp_path):
@@ -99,3 +102,11 @@ def test_the_inventory_shows_empty_and_nested_files_but_no_bookkeeping(spark, tm
         os.utime(tmp_path / name, (1000.75, 1000.75))
     expected = [("empty.json", 0, at(1000)), ("deep.json", 3, at(1000))]
     assert_same_rows(landing.list_files(spark, str(tmp_path)), expected)
+
+
+def test_the_files_of_one_flat_folder_are_looked_up_by_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "NAMES_PER_BATCH", 64)
+    for number in range(1000):
+        (tmp_path / f"{number}.json").touch()
+    loads = dict(landing.list_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(loads.values()) == 1000 and len(loads) == spark.sparkContext.defaultParallelism
