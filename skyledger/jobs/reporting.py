@@ -1,11 +1,13 @@
 """The dashboard, checks and analyses over a warehouse's stored tables, for all days or a range of them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.functions.epoch import utc_date, utc_date_of_instant
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.models import corridors, phases, shapes, unusual_flights
 from skyledger.operators import (
@@ -24,17 +26,23 @@ from skyledger.operators import (
 )
 from skyledger.sources.tables import Table
 
+Analysis = Callable[[DataFrame], DataFrame]
+
+# A margin of this many days reaches every day there is.
+ALL_DAYS = date.max.toordinal()
+
 
 @dataclass(frozen=True)
 class Period:
     """A warehouse's rows from one UTC day to another, inclusive. Files of other days are not read.
 
-    Rows whose day is unknown belong only to the period without any bounds.
+    Rows whose day is unknown belong to the period without any bounds, and to one ``with_unknown_day``.
     """
 
     warehouse: Warehouse
     first_day: date | None = None
     last_day: date | None = None
+    with_unknown_day: bool = False
 
     @property
     def observations(self) -> DataFrame:
@@ -54,14 +62,35 @@ class Period:
         return self.warehouse.aircraft.read()
 
     @property
-    def refined_tables(self) -> tuple[DataFrame, ...]:
-        return self.observations, self.positions, self.aircraft, self.metrics
+    def checked_tables(self) -> tuple[DataFrame, ...]:
+        """The four refined tables. A row without a day is a fault on any day, so those are always included."""
+        period = replace(self, with_unknown_day=True)
+        return period.observations, period.positions, period.aircraft, period.metrics
+
+    def analyse(self, analysis: Analysis, day: Column, days_before: int, days_after: int) -> DataFrame:
+        """The rows of an analysis of all observations whose ``day`` is in the period.
+
+        Only the given margins around the period are read, so they must cover all that such a row depends on.
+        """
+
+        def shifted(bound: date | None, days: int) -> date | None:
+            return bound and date.fromordinal(min(max(bound.toordinal() + days, 1), ALL_DAYS))
+
+        wider = Period(self.warehouse, shifted(self.first_day, -days_before), shifted(self.last_day, days_after))
+        rows = analysis(wider.observations)
+        rows = rows.where(day >= self.first_day) if self.first_day else rows
+        return rows.where(day <= self.last_day) if self.last_day else rows
+
+    def departing(self, analysis: Analysis = flights.trips) -> DataFrame:
+        """The whole trips, or the shapes of those, that depart in the period."""
+        return self.analyse(analysis, utc_date("departure.event_time"), 0, ALL_DAYS)
 
     def _rows(self, table: Table) -> DataFrame:
         if not (self.first_day or self.last_day):
             return table.read()
         first, last = self.first_day or date.min, self.last_day or date.max
-        return table.read_partitions({day for day in table.partitions() if day and first <= day <= last})
+        wanted = {day for day in table.partitions() if (first <= day <= last if day else self.with_unknown_day)}
+        return table.read_partitions(wanted)
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
@@ -76,8 +105,26 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
 
 Report = Callable[[Period], DataFrame]
 
+
+@dataclass(frozen=True)
+class Timeline:
+    """A report whose rows are dated by a ``column`` and depend on so many days before and after that."""
+
+    analysis: Analysis
+    column: str
+    days_before: int = 0
+    days_after: int = 0
+
+    def __call__(self, period: Period) -> DataFrame:
+        return period.analyse(self.analysis, self.day(), self.days_before, self.days_after)
+
+    def day(self) -> Column:
+        return F.col(self.column) if self.column == "event_date" else utc_date_of_instant(self.column)
+
+
 DASHBOARD: dict[str, Report] = {
     "table_counts": lambda period: table_counts(period.warehouse),
+    "run_log": lambda period: period.warehouse.run_log.read(),
     "kpis": lambda period: dashboard.kpis(period.observations),
     "observations_over_time": lambda period: dashboard.observations_over_time(period.observations),
     "top_countries_by_aircraft": lambda period: dashboard.top_countries_by_aircraft(period.observations),
@@ -91,36 +138,40 @@ DASHBOARD: dict[str, Report] = {
 
 # A key decides its day, so checking only the latest days finds all that is wrong with them.
 CHECKS: dict[str, Report] = {
-    "quality": lambda period: quality.quality_report(*period.refined_tables),
-    "layer_consistency": lambda period: quality.layer_consistency(*period.refined_tables),
+    "quality": lambda period: quality.quality_report(*period.checked_tables),
+    "layer_consistency": lambda period: quality.layer_consistency(*period.checked_tables),
+}
+
+# A period gives exactly the rows that the whole history has for its days.
+TIMELINES = {
+    "rolling_active_aircraft": Timeline(traffic.rolling_active_aircraft, "event_date", ALL_DAYS),
+    "country_daily_ranking": Timeline(traffic.country_daily_ranking, "event_date", 1),
+    "attribute_history": Timeline(history.attribute_history, "valid_from", ALL_DAYS, ALL_DAYS),
+    "flight_legs": Timeline(flights.flight_legs, "start_time", 1, ALL_DAYS),
+    "takeoffs_and_landings": Timeline(flights.takeoffs_and_landings, "event_timestamp", 1),
+    "daily_usage": Timeline(flights.daily_usage, "event_date", 1),
+    "position_jumps": Timeline(tracks.position_jumps, "event_timestamp", ALL_DAYS),
+    "coverage_gaps": Timeline(tracks.coverage_gaps, "lost_at", 0, ALL_DAYS),
+    "resampled_tracks": Timeline(tracks.resample_tracks, "grid_time", 1, 1),
+    "simplified_tracks": Timeline(simplify.simplify_tracks, "event_timestamp", ALL_DAYS, ALL_DAYS),
+    "airspace_replay": Timeline(tracks.airspace_replay, "replay_time", 1),
+    "close_encounters": Timeline(safety.close_encounters, "event_timestamp"),
+    "emergency_episodes": Timeline(safety.emergency_episodes, "start_time", 1, ALL_DAYS),
+    "holding_patterns": Timeline(safety.holding_patterns, "start_time", 1, ALL_DAYS),
 }
 
-ANALYSES: dict[str, Report] = {
+SUMMARIES: dict[str, Report] = {
     "traffic_rollup": lambda period: traffic.traffic_rollup(period.observations),
-    "rolling_active_aircraft": lambda period: traffic.rolling_active_aircraft(period.observations),
-    "country_daily_ranking": lambda period: traffic.country_daily_ranking(period.observations),
     "traffic_density_grid": lambda period: traffic.traffic_density_grid(period.observations),
     "motion_quantiles": lambda period: sketches.motion_quantiles(period.observations),
-    "attribute_history": lambda period: history.attribute_history(period.observations),
     "position_freshness": lambda period: feed_audit.position_freshness(period.observations),
-    "flight_legs": lambda period: flights.flight_legs(period.observations),
-    "takeoffs_and_landings": lambda period: flights.takeoffs_and_landings(period.observations),
-    "daily_usage": lambda period: flights.daily_usage(period.observations),
-    "position_jumps": lambda period: tracks.position_jumps(period.observations),
-    "coverage_gaps": lambda period: tracks.coverage_gaps(period.observations),
-    "resampled_tracks": lambda period: tracks.resample_tracks(period.observations),
-    "simplified_tracks": lambda period: simplify.simplify_tracks(period.observations),
-    "airspace_replay": lambda period: tracks.airspace_replay(period.observations),
-    "close_encounters": lambda period: safety.close_encounters(period.observations),
-    "emergency_episodes": lambda period: safety.emergency_episodes(period.observations),
-    "holding_patterns": lambda period: safety.holding_patterns(period.observations),
     "flight_phases": lambda period: phases.cluster_flight_phases(period.observations),
     "ground_sites": lambda period: places.ground_sites(period.observations),
-    "route_flows": lambda period: places.route_flows(flights.trips(period.observations)),
-    "hub_rank": lambda period: places.hub_rank(flights.trips(period.observations)),
-    "hops_from_busiest_hub": lambda period: places.hops_from_busiest_hub(flights.trips(period.observations)),
-    "unusual_flights": lambda period: unusual_flights.score_flights(shapes.flight_shapes(period.observations)),
-    "route_corridors": lambda period: corridors.route_corridors(shapes.flight_shapes(period.observations)),
+    "route_flows": lambda period: places.route_flows(period.departing()),
+    "hub_rank": lambda period: places.hub_rank(period.departing()),
+    "hops_from_busiest_hub": lambda period: places.hops_from_busiest_hub(period.departing()),
+    "unusual_flights": lambda period: unusual_flights.score_flights(period.departing(shapes.flight_shapes)),
+    "route_corridors": lambda period: corridors.route_corridors(period.departing(shapes.flight_shapes)),
 }
 
-REPORTS = DASHBOARD | CHECKS | ANALYSES
+REPORTS = DASHBOARD | CHECKS | TIMELINES | SUMMARIES

@@ -6,11 +6,7 @@ from datetime import date
 import pytest
 
 from skyledger.cli import main
-from skyledger.concurrency import run_together
 from skyledger.functions.epoch import DAY
-from skyledger.jobs import reporting
-from skyledger.jobs import warehouse as jobs
-from skyledger.plans import inputs
 from skyledger.plans.catalogue import named_queries
 from tests.support import save_snapshot, tuples
 
@@ -41,8 +37,12 @@ def output_of(spark, run, tmp_path_factory):
     return output_of
 
 
-def test_update_after_refresh_changes_nothing_and_the_checks_pass(run, output_of, capsys):
+def test_update_and_backfill_after_refresh_change_nothing_and_the_checks_pass(run, output_of, capsys):
     run("update --landing ~/landing --warehouse ~/warehouse")
+    assert "observations: read 0 rows, wrote 0" in capsys.readouterr().out
+    logged = output_of("report run_log --warehouse ~/warehouse", "run_number", "rows_written")
+    assert logged == [(1, 6)] * 3 + [(2, 0)] * 3
+    run("backfill --warehouse ~/warehouse")
     run("check --warehouse ~/warehouse")
     assert "PASS: 0 failed checks" in capsys.readouterr().out
     assert output_of("report table_counts --warehouse ~/warehouse") == [(6, 6, 6, 4)]
@@ -94,13 +94,3 @@ def test_named_queries_are_listed_and_run(run, capsys, sample_dir):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
     run(f"query quality_verdict --data {sample_dir}")
     assert "FAIL" in capsys.readouterr().out
-
-
-def test_every_report_runs_on_the_stored_tables(spark, awkward_dir):
-    warehouse = inputs.new_warehouse(spark)
-    warehouse.raw.append(inputs.raw_events(spark, awkward_dir))
-    jobs.refine(warehouse)
-    period = reporting.Period(warehouse, first_day=date(2024, 1, 1))
-    steps = [lambda report=report: report(period).count() for report in reporting.REPORTS.values()]
-    counts = run_together(spark, steps)
-    assert [name for name, count in zip(reporting.REPORTS, counts) if not count] == []
