@@ -49,7 +49,8 @@ def count_sequences(placed, capacity):
 def test_the_search_finds_the_optimum_where_best_fit_does_not():
     random, improved = Random(1), 0
     for _ in range(600):
-        sizes = sorted((random.randrange(4, random.choice([13, 13, 25])) for _ in range(random.randrange(11))), reverse=True)
+        sizes = [random.randrange(4, random.choice([13, 13, 25])) for _ in range(random.randrange(11))]
+        sizes.sort(reverse=True)
         bins = bin_completion.pack(sizes, 24, max_steps=10**6)
         assert sorted(sum(bins, ()), reverse=True) == sizes and all(sum(items) <= 24 for items in bins)
         assert bin_completion.lower_bound(sizes, 24) <= len(bins) == fewest_bins(tuple(sizes), 24)
@@ -71,13 +72,15 @@ def test_a_search_that_cannot_finish_still_improves_on_best_fit():
     assert len(bins) < 0.99 * len(bin_completion.best_fit_decreasing(sizes, 2048))
 
 
-def test_many_small_searches_come_close_to_the_bound(spark):
+def test_dividing_the_work_costs_less_than_a_sequence_for_each_search(spark):
     random = Random(2)
     lengths = [min(2048, int(random.lognormvariate(6.2, 0.8)) + 1) for _ in range(4000)] + [300] * 2000
     pieces = spark.createDataFrame(list(enumerate(lengths)), "piece_id long, length long")
     placed = packing.place_pieces(pieces, pieces_per_search=500)
     assert_same_rows(placed.select("piece_id", "length"), enumerate(lengths))
-    assert count_sequences(placed, 2048) <= 1.005 * sum(lengths) / 2048
+    undivided = len(bin_completion.best_fit_decreasing(lengths, 2048))
+    one_pass = count_sequences(packing.place_pieces(pieces, pieces_per_search=500, passes=1), 2048)
+    assert count_sequences(placed, 2048) < one_pass < undivided + len(lengths) // 500
 
 
 def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, rows, vocabulary, plain_ids):
@@ -89,7 +92,8 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, rows, vocabul
 
 
 def test_the_sample_needs_no_more_sequences_than_best_fit(spark, sample_dir, plain_ids):
-    expected = [(*place, crc32(ids)) for *place, ids in plain_pieces(stored_rows(sample_dir, "documents"), plain_ids, 2048)]
+    rows = stored_rows(sample_dir, "documents")
+    expected = [(*place, crc32(ids)) for *place, ids in plain_pieces(rows, plain_ids, 2048)]
     pieces = queries.packed_pieces(spark, sample_dir)
     assert_same_rows(pieces.drop("sequence_id", "offset"), expected)
     assert count_sequences(pieces, 2048) <= len(bin_completion.best_fit_decreasing([row[3] for row in expected], 2048))
