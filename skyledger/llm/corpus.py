@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import text_slices
+from skyledger.sources.datasets import dealt_out
 
 DOCUMENT_KEY = ["doc_rank", "text_hash"]
 LAST_RANK = 2**63 - 1
@@ -14,7 +15,8 @@ LAST_RANK = 2**63 - 1
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``benchmark`` of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    location = f"{data_dir}/{name}.parquet"
+    return dealt_out(spark.read.parquet(location), location)
 
 
 def doc_id() -> Column:
@@ -28,7 +30,7 @@ def text_bytes() -> Column:
 
 
 def document_key() -> list[Column]:
-    """The columns of ``DOCUMENT_KEY``. They are never null, and order documents by id and then by a hash of the text."""
+    """The columns of ``DOCUMENT_KEY``. They are never null, and order documents by id, then by a hash of the text."""
     return [F.coalesce(doc_id(), F.lit(LAST_RANK)).alias("doc_rank"), F.xxhash64(text_bytes()).alias("text_hash")]
 
 
@@ -43,7 +45,7 @@ def boxed(documents: DataFrame, *columns: Column) -> DataFrame:
 
 
 def growing(findings: DataFrame) -> DataFrame:
-    """Mark a side of a join that grows with the corpus. Spark would broadcast it while its compressed files are small."""
+    """Mark a side of a join that grows with the corpus, which Spark would broadcast while its files are small."""
     return findings.hint("merge")
 
 

@@ -150,8 +150,8 @@ def _able_to_match(crowds: DataFrame, texts: DataFrame, similarity: Similarity,
     """
     located = crowds.select("crowd", "node").join(texts, "node")
     shingles = located.mapInArrow(partial(_list_shingles, similarity), "crowd binary, node binary, shingle long")
-    member = F.xxhash64("crowd", "node")
-    holders = shingles.groupBy(F.xxhash64("crowd", "shingle")).agg(F.count("*").alias("n"), F.min(member).alias("member"))
+    member, shingle = F.xxhash64("crowd", "node"), F.xxhash64("crowd", "shingle")
+    holders = shingles.groupBy(shingle).agg(F.count("*").alias("n"), F.min(member).alias("member"))
     unshared = holders.where(F.col("n") == 1).groupBy("member").agg(F.count("*").alias("unshared"))
     smallest = work.store(crowds.groupBy("crowd").agg(F.min("n_shingles").alias("smallest")))
     known = crowds.withColumn("member", member).join(unshared, "member", "left").join(smallest, "crowd")

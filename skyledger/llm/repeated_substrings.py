@@ -159,8 +159,8 @@ def _list_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         parts = []
         for block in blocks.in_blocks([batch], HASH_BYTES):
             runs = anchor_runs(block["text"], window, max(1, window * 8 // 25))
-            columns = {"start": runs.start, "stop": runs.stop, "anchor": runs.anchor}
-            parts.append(pa.record_batch(_keys(block, runs.text) | columns | {"occurrences": runs.recurs + np.int32(1)}))
+            windows = _keys(block, runs.text) | {"start": runs.start, "stop": runs.stop}
+            parts.append(pa.record_batch(windows | {"anchor": runs.anchor, "occurrences": runs.recurs + np.int32(1)}))
         yield pa.concat_batches(parts)
 
 

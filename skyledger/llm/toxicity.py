@@ -197,6 +197,7 @@ def _list_neighbours(words: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in in_blocks(batches):
         tokens = Tokens(batch["text"])
         places = np.flatnonzero(pc.is_in(tokens.vocabulary, words).to_numpy(zero_copy_only=False)[tokens.ids])
+        word = tokens.vocabulary.take(tokens.ids[places])
         for side in (-1, 1):
-            word, neighbour = (tokens.vocabulary.take(tokens.ids.take(places + step, mode="wrap")) for step in (0, side))
+            neighbour = tokens.vocabulary.take(tokens.ids.take(places + side, mode="wrap"))
             yield pa.record_batch({"word": word, "side": np.full(len(places), side, np.int32), "neighbour": neighbour})

@@ -14,8 +14,8 @@ DOCUMENT = pa.schema(
 
 # Names that the operators use for working columns and results.
 CLASHING_NAMES = """
-    row doc_rank text_hash node root score label features counts votes removed removed_chars site line start ids piece_id
-    shard kept segment component_id clauses verdict n_words a.b
+    row doc_rank text_hash node root score label features counts votes removed removed_chars site line start ids
+    piece_id shard kept segment component_id clauses verdict n_words a.b
 """.split()
 
 

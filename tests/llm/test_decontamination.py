@@ -60,7 +60,8 @@ def test_odd_rows_and_items_are_matched_as_by_scanning(spark, rows, items):
 def test_many_segments_and_query_blocks_find_every_span(spark, slop, monkeypatch):
     monkeypatch.setattr(positional_index, "CANDIDATES_AT_ONCE", 100)
     random = Random(slop)
-    texts, items = ([" ".join(random.choices("aabcde", k=random.randrange(most))) for _ in range(30)] for most in (40, 8))
+    texts = [" ".join(random.choices("aabcde", k=random.randrange(40))) for _ in range(30)]
+    items = [" ".join(random.choices("aabcde", k=random.randrange(8))) for _ in range(30)]
     index = materialise(positional_index.build_index(documents(spark, numbered_rows(texts)), segment_bytes=200))
     wanted = benchmark(spark, list(enumerate(items))).toDF("query_id", "text")
     spans = positional_index.search(index, wanted, window=4, slop=slop, block_bytes=1000)

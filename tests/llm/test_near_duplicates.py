@@ -17,7 +17,7 @@ from tests.support import assert_same_rows
 def plain_groups(rows, width=5, percent=80):
     """Compares all pairs of full sets."""
     texts = [utf8(row).lower().split() for row in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    sets = [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in texts]
     group = list(range(len(rows)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         small, large = sorted((len(one), len(other)))

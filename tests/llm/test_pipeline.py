@@ -23,7 +23,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     for page in pages:
         page["text"] += f"\n{notice}"
     host["text"] += f" {item}"
-    junk, near_copy = ({"doc_id": -1, "text": "BUY!! ### " * 80}, {"doc_id": 10**6, "text": edited(original["text"], 1, 1)})
+    junk = {"doc_id": -1, "text": "BUY!! ### " * 80}
+    near_copy = {"doc_id": 10**6, "text": edited(original["text"], 1, 1)}
 
     docs, texts = documents(spark, [*corpus, junk, near_copy]), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -34,7 +35,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     assert junk["doc_id"] not in classified and len(good - classified.keys()) < 0.02 * len(good)
     assert stripped.keys() == classified.keys() and not any(notice in text for text in stripped.values())
     assert near_copy["doc_id"] in stripped.keys() - distinct.keys()
-    assert sorted(set(distinct.values())) == sorted(distinct.values()) and stripped[original["doc_id"]] in distinct.values()
+    assert len(set(distinct.values())) == len(distinct) and stripped[original["doc_id"]] in distinct.values()
     assert host["doc_id"] in distinct.keys() - clean.keys() and len(clean) > 0.9 * len(distinct)
     assert docs.where("n_chars != length(text)").isEmpty()
 

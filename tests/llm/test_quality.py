@@ -19,6 +19,7 @@ from tests.llm.support import documents, numbered_rows, prose, stored_rows, utf8
 from tests.support import assert_same_rows, records, tuples
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_echo_words"]
+ODD_LABELS = [(8, 1), (8, 1), (6, 0), (7, None), (None, 1), (3, 0), (3, 1), (4, 7)]
 
 
 def plain_counts(text: bytes) -> tuple:
@@ -91,7 +92,7 @@ def test_the_posterior_is_that_of_two_gaussians():
     assert model.probability(probes) == pytest.approx(expected, abs=0.002)
 
 
-@pytest.mark.parametrize("labels", [[], [(8, 1)], [(8, 1), (8, 1), (6, 0), (7, None), (None, 1), (3, 0), (3, 1), (4, 7)]])
+@pytest.mark.parametrize("labels", [[], [(8, 1)], ODD_LABELS])
 def test_the_classifier_scores_every_row_whatever_the_labels(spark, rows, labels):
     table = documents(spark, rows)
     described = quality_classifier.describe(table)

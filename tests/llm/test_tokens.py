@@ -77,7 +77,8 @@ def test_the_code_is_near_the_least_size_and_selects_across_samples():
 def test_odd_rows_are_read_back_in_order(spark, many_tasks, rows, vocabulary, plain_ids, tmp_path):
     token_files.write_token_files(documents(spark, rows), str(tmp_path), vocabulary, shard_tokens=300)
     stored = token_files.read_token_files(spark, str(tmp_path))
-    assert_same_rows(stored.select("doc_id", "ids"), [(row["doc_id"], as_bytes(plain_ids(row["text"]))) for row in rows])
+    expected = [(row["doc_id"], as_bytes(plain_ids(row["text"]))) for row in rows]
+    assert_same_rows(stored.select("doc_id", "ids"), expected)
     in_order = records(stored.drop("ids").orderBy("start"))
     assert [row["start"] for row in in_order] == [0, *accumulate(row["n_tokens"] for row in in_order)][:-1]
     ids = [row["doc_id"] for row in in_order]

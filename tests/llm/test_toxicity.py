@@ -52,7 +52,7 @@ def test_a_matched_clause_is_located(spark):
 
 
 def test_bytes_that_are_not_utf8_hide_nothing(spark):
-    broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xff\xe2 idiot \xc2").cast("string").alias("text"))
+    broken = spark.range(1).toDF("doc_id").withColumn("text", F.lit(b"\xff\xe2 idiot \xc2").cast("string"))
     assert [row["evidence"] for row in records(ToxicityModel().score(broken))] == [1.0]
 
 
