@@ -3,12 +3,12 @@ from tokenizers import Tokenizer
 
 from skyledger.llm.tokenization import load_vocabulary
 from skyledger.session import default_settings
-from tests.llm.support import odd_rows
+from tests.llm.support import numbered_rows, odd_rows
 
 
-@pytest.fixture(params=["odd", "empty"])
+@pytest.fixture(params=["odd", "blank", "empty"])
 def rows(request) -> list[dict]:
-    return odd_rows() if request.param == "odd" else []
+    return {"odd": odd_rows, "blank": lambda: numbered_rows([None, "", None]), "empty": list}[request.param]()
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 from collections.abc import Iterable
+from functools import cache
 from random import Random
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ CLASHING_NAMES = """
 """.split()
 
 
+@cache
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Sentences of invented words, a few to a line."""
     random = Random(seed)

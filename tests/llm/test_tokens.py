@@ -1,4 +1,4 @@
-"""Tokenising, the Elias-Fano code and the token files."""
+"""Tokenising, the Elias-Fano code and the token files. The broken bytes are made up for the tests."""
 
 import os
 from itertools import accumulate
