@@ -1,5 +1,6 @@
 """Replacing rows that exist nowhere else, so that a crash halfway through cannot lose them."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,16 +19,23 @@ class Redo:
     apply: Callable[[DataFrame], None]
 
     def run(self, rows: DataFrame) -> None:
-        """Write the rows down in place of the last change, then apply them."""
+        """Write the rows down in a new subfolder, apply them, and remove that subfolder again."""
+        change = f"{self.folder}/{uuid.uuid4().hex}"
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.mode("overwrite").parquet(self.folder)
-        folders.mark(self.spark, f"{self.folder}/_PENDING")
-        self.finish()
+            rows.write.parquet(change)
+        folders.mark(self.spark, f"{change}/_PENDING")
+        self._complete(change)
+        system, path = folders.resolve(self.spark, change)
+        system.delete(path, True)
 
     def finish(self) -> None:
         """Complete a change that was interrupted, if any. Call it before reading what the change replaces."""
-        system, pending = folders.resolve(self.spark, f"{self.folder}/_PENDING")
+        for name in folders.child_names(self.spark, self.folder):
+            self._complete(f"{self.folder}/{name}")
+
+    def _complete(self, change: str) -> None:
+        system, pending = folders.resolve(self.spark, f"{change}/_PENDING")
         if system.exists(pending):
-            self.apply(self.spark.read.parquet(self.folder))
-            if not system.rename(pending, folders.resolve(self.spark, f"{self.folder}/_APPLIED")[1]):
-                raise OSError(f"Could not record in {self.folder} that its change was applied")
+            self.apply(self.spark.read.parquet(change))
+            if not system.rename(pending, folders.resolve(self.spark, f"{change}/_APPLIED")[1]):
+                raise OSError(f"Could not record in {change} that it was applied")

@@ -6,6 +6,7 @@ store, and a batch only revisits the days it touches.
 """
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ POSITION_BUCKETS = 8
 class LiveTable(ABC):
     """A table under ``root`` that follows a stream and resumes where it stopped."""
 
+    REREADS_BATCH = False
+
     def __init__(self, root: str, table: Table):
         self.checkpoint = f"{root}/checkpoint"
         self.table = table
@@ -40,7 +43,7 @@ class LiveTable(ABC):
         """Catch up with the stream and stop, or keep following it every ``interval``."""
 
         def apply_once_read(batch: DataFrame, batch_number: int) -> None:
-            with cached(batch):
+            with cached(batch) if self.REREADS_BATCH else nullcontext():
                 self.apply(batch, batch_number)
 
         return run_batches(self.prepare(events), apply_once_read, self.checkpoint, interval)
@@ -107,6 +110,7 @@ class TrafficWindows(LiveTable):
     )
     LENGTH = 15 * MINUTE
     SLIDE = 5 * MINUTE
+    REREADS_BATCH = True
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root, Table(spark, f"{root}/windows", self.SCHEMA, by_day_of_instant("window_start")))
@@ -146,6 +150,7 @@ class TrackingSessions(LiveTable):
     """
 
     SCHEMA = record(icao24=StringType(), first_time=LongType(), last_time=LongType(), observations=LongType())
+    REREADS_BATCH = True
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root, Table(spark, f"{root}/sessions", self.SCHEMA, by_day_of_seconds("first_time")))
