@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import positional_index
-from skyledger.llm.corpus import DOCUMENT_KEY, boxed, document_key
+from skyledger.llm.corpus import DOCUMENT_KEY, boxed, document_key, growing
 from skyledger.scratch import Workspace, materialise
 
 WINDOW_WORDS = 10
@@ -48,7 +48,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The whole rows that are not contaminated, repeated ones each time."""
     leaks = contamination(documents, benchmark, window, slop).where("contaminated").select(*DOCUMENT_KEY).distinct()
-    return boxed(documents, *document_key()).join(leaks, DOCUMENT_KEY, "left_anti").select("row.*")
+    return boxed(documents, *document_key()).join(growing(leaks), DOCUMENT_KEY, "left_anti").select("row.*")
 
 
 def _words_covered(sorted_spans: Column) -> Column:
