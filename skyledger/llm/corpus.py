@@ -12,9 +12,18 @@ from skyledger.sources.datasets import dealt_out
 DOCUMENT_KEY = ["doc_rank", "text_hash"]
 LAST_RANK = 2**63 - 1
 
+# Spark's default is 64 MB, of which each task holds several copies outside the heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels`` or ``benchmark`` of a corpus folder."""
+    """The table ``documents``, ``labels`` or ``benchmark`` of a corpus folder.
+
+    Unless the session has chosen a size of its own, it hands texts to Python in ``BATCH_BYTES`` from now on.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     location = f"{data_dir}/{name}.parquet"
     return dealt_out(spark.read.parquet(location), location)
 

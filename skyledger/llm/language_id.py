@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import flat_bytes, in_blocks, numbered
-from skyledger.llm.corpus import doc_id, per_text, text_bytes
+from skyledger.llm.corpus import BATCH_BYTES, doc_id, per_text, text_bytes
 from skyledger.scratch import Workspace
 
 UNDETERMINED = "und"
@@ -135,7 +135,7 @@ def fit_identifier(documents: DataFrame, order: int = 3, max_grams: int = 1_000_
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_blocks(batches, 16 << 20):
+    for batch in in_blocks(batches, BATCH_BYTES):
         for language in batch["lang"].unique():
             blocks = in_blocks([batch.filter(pc.equal(batch["lang"], language))])
             tallies = pa.concat_arrays([pc.value_counts(_grams(*flat_bytes(rows["text"]), order)) for rows in blocks])
