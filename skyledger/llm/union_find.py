@@ -33,11 +33,15 @@ def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
     """
     links = links.toDF("node", "root")
     schema = ", ".join(f"{name} {kind}" for name, kind in links.dtypes)
-    forest = work.store(links.mapInArrow(_unite, schema).repartition("node").mapInArrow(_unite, schema))
+
+    def united_by_node(trees: DataFrame) -> DataFrame:
+        return trees.distinct().repartition("node").mapInArrow(_unite, schema)
+
+    forest = work.store(united_by_node(links.mapInArrow(_unite, schema)))
     while not _is_settled(forest):
         above = work.store(forest.groupBy("node").agg(F.min("root")).toDF("root", "higher"))
         skipped = forest.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
-        forest = work.advance(forest, skipped.repartition("node").mapInArrow(_unite, schema))
+        forest = work.advance(forest, united_by_node(skipped))
         work.release(above)
     return forest
 
