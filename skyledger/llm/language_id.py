@@ -125,8 +125,9 @@ def fit_identifier(documents: DataFrame, order: int = 3, max_grams: int = 1_000_
     partial_counts = labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, seen long")
     with Workspace() as work:
         counts = work.store(partial_counts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
-        sized = counts.join(counts.groupBy("lang").agg(F.sum("seen").alias("size")), "lang")
-        leaves = sized.orderBy(-F.col("seen") / F.col("size"), "lang", "gram").limit(max_grams).toArrow()
+        sizes = work.store(counts.groupBy("lang").agg(F.sum("seen").alias("size")))
+        rated = counts.join(sizes, "lang").withColumn("rarity", F.col("size") / F.col("seen"))
+        leaves = _commonest(rated, max_grams).select(*counts.columns).toArrow()
     trees = {}
     for language in sorted(leaves["lang"].unique().to_pylist()):
         own = leaves.filter(pc.equal(leaves["lang"], language))
@@ -134,6 +135,17 @@ def fit_identifier(documents: DataFrame, order: int = 3, max_grams: int = 1_000_
     return LanguageIdentifier(order, trees)
 
 
+def _commonest(rated: DataFrame, count: int) -> DataFrame:
+    """A histogram finds the cut-off first. Without it, every task would send its own ``count`` commonest grams."""
+    step = F.floor(8 * F.log2("rarity"))
+    last_step = grams = 0
+    for last_step, more in sorted(rated.groupBy(step).count().collect()):
+        grams += more
+        if grams >= count:
+            break
+    return rated.where(step <= last_step).orderBy("rarity", "lang", "gram").limit(count)
+
+
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_blocks(batches, BATCH_BYTES):
         for language in batch["lang"].unique():
