@@ -108,8 +108,12 @@ def _merge_spans(spans: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def duplicate_keys(landed_events: DataFrame) -> DataFrame:
-    """Keys delivered more than once, valid or not. One variant means plain replays; more mean rivals."""
-    variants = landed_events.groupBy(*EVENT.names).agg(
+    """Keys delivered more than once, valid or not. One variant means plain replays; more mean rivals.
+
+    Only a 64-bit hash of the other fields is shuffled; it has to tell apart just the reports of one key.
+    """
+    content = F.xxhash64(*EVENT.names, *map(F.isnull, EVENT.names))
+    variants = landed_events.groupBy("icao24", "event_time", content).agg(
         F.count("*").alias("copies"), F.min("landed_at").alias("earliest"), F.max("landed_at").alias("latest")
     )
     keys = variants.groupBy("icao24", "event_time").agg(
