@@ -25,7 +25,7 @@ from skyledger.operators.keyed import stacked
 from skyledger.scratch import materialise
 
 WORD_BYTE = blocks.byte_set(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 QUERY_BLOCK_BYTES = 4 << 20
 CANDIDATES_AT_ONCE = 1 << 20
 

@@ -18,7 +18,7 @@ from skyledger.llm.blocks import binary_array, byte_set, flat_bytes, numbered, o
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 2 << 20
 CACHE_BYTES = 32 << 20
 
 VISIBLE = byte_set(rb"[!-~]")
