@@ -9,17 +9,54 @@ from functools import reduce
 
 from skyledger.llm.transducers import Arc, Transducer
 
-SYMBOLS = OTHER, INSULT, SLIGHT, HARM, INTENT, TARGET, NEGATOR, REPORT, QUOTE, PAUSE, END, MATCH = range(12)
+SYMBOLS = OTHER, INSULT, SLIGHT, HARM, INTENT, TARGET, OBJECT, NEGATOR, REPORT, QUOTE, PAUSE, END, MATCH = range(13)
 
-# The English words that each class starts with. A slight is a word that also has harmless uses.
+# The words that each class starts with, a line each for English, German, Spanish and French. A slight is a word that
+# also has harmless uses. An object names the victim of a threat before its verb, which English never does.
 SEED_WORDS = {
-    INSULT: "asshole bastard cretin dumbass idiot idiots imbecile moron morons scum scumbag",
-    SLIGHT: "clown disgusting dumb fool freak garbage jerk loser losers pathetic stupid trash ugly vile worthless",
-    HARM: "beat choke destroy hurt kill murder punch shoot stab strangle torture",
-    INTENT: "going gonna i'd i'll shall should wanna want we'll will would",
-    TARGET: "her him them u y'all you you're your yours yourself yourselves",
-    NEGATOR: "ain't aren't don't isn't never no nobody not wasn't weren't won't wouldn't",
-    REPORT: "according alleged called claimed claims quoted reported said says shouted told tweeted wrote yelled",
+    INSULT: """
+        asshole bastard cretin dumbass idiot idiots imbecile moron morons scum scumbag
+        abschaum arschloch depp drecksau dummkopf idioten mistkerl schwachkopf trottel vollidiot
+        cabrón cretino estúpida estúpido gilipollas idiota idiotas imbécil imbéciles pendejo
+        abruti abrutie connard connasse crétin enfoiré idiote imbécile salaud salope
+    """,
+    SLIGHT: """
+        clown disgusting dumb fool freak garbage jerk loser losers pathetic stupid trash ugly vile worthless
+        blöd dumm ekelhaft erbärmlich hässlich müll versager wertlos widerlich
+        asqueroso basura escoria feo inútil patético payaso perdedor tonta tonto
+        débile dégoûtant minable moche nul ordure pathétique raté stupide
+    """,
+    HARM: """
+        beat choke destroy hurt kill murder punch shoot stab strangle torture
+        erschießen erstechen erwürgen foltern töten umbringen vernichten verprügeln
+        apuñalar asesinar destruir disparar estrangular golpear matar torturar
+        détruire égorger étrangler frapper poignarder tabasser torturer tuer
+    """,
+    INTENT: """
+        going gonna i'd i'll shall should wanna want we'll will would
+        sollte werde werden wollen würde
+        debería quiero vamos voy
+        allons devrais vais veux
+    """,
+    TARGET: """
+        her him them u y'all you you're your yours yourself yourselves
+        bist dein deine dir seid
+        eres sois tú usted ustedes vosotros
+        êtes t'es toi tu
+    """,
+    OBJECT: "dich euch te vous",
+    NEGATOR: """
+        ain't aren't don't isn't never no nobody not wasn't weren't won't wouldn't
+        kein keine nicht nie niemals niemand
+        jamás nadie ningún nunca
+        aucun jamais pas
+    """,
+    REPORT: """
+        according alleged called claimed claims quoted reported said says shouted told tweeted wrote yelled
+        behauptete nannte rief sagt sagte schrie schrieb
+        afirmó dijo escribió gritó llamó según
+        crié déclaré dit écrit selon traité
+    """,
     QUOTE: '" “ ” „ « »',
     PAUSE: ",",
     END: ". ! ? ;",
@@ -41,7 +78,7 @@ def clause_grammar() -> Transducer:
     """The composition of all five transducers."""
     parts = (
         (0.0, _insults),
-        ((OTHER, 0, False), _threats),
+        ((frozenset(), 0, False), _threats),
         ((0, False), _negation),
         ((False, False, False), _reported_speech),
         ((False, False), _targets),
@@ -56,16 +93,16 @@ def _insults(total: float, symbol: int) -> Arc:
     return (0.0, END, total or 1.0) if symbol == END else (total, symbol, 1.0)
 
 
-def _threats(state: tuple[int, int, bool], symbol: int) -> Arc:
-    """A threat is an intent, a harm and a target in close succession, as in "will hurt you"."""
-    latest, reach, has_threat = state
+def _threats(state: tuple[frozenset[int], int, bool], symbol: int) -> Arc:
+    """A threat is an intent, a harm and a person in close succession: "will hurt you", or "te voy a matar"."""
+    parts, reach, has_threat = state
     if symbol == END:
-        return (OTHER, 0, False), END, THREAT_WEIGHT if has_threat else 1.0
-    if symbol == TARGET and latest == HARM:
-        return (OTHER, 0, True), MATCH, 1.0
-    if symbol == INTENT or (symbol == HARM and latest == INTENT):
-        return (symbol, REACH, has_threat), symbol, 1.0
-    return (latest, reach - 1, has_threat) if reach > 1 else (OTHER, 0, has_threat), symbol, 1.0
+        return (frozenset(), 0, False), END, THREAT_WEIGHT if has_threat else 1.0
+    if (symbol in (TARGET, OBJECT) and HARM in parts) or (symbol == HARM and parts >= {INTENT, OBJECT}):
+        return (frozenset(), 0, True), MATCH, 1.0
+    if symbol in (INTENT, OBJECT) or (symbol == HARM and INTENT in parts):
+        return ((parts - {HARM}) | {symbol}, REACH, has_threat), symbol, 1.0
+    return (parts, reach - 1, has_threat) if reach > 1 else (frozenset(), 0, has_threat), symbol, 1.0
 
 
 def _negation(state: tuple[int, bool], symbol: int) -> Arc:
@@ -74,7 +111,7 @@ def _negation(state: tuple[int, bool], symbol: int) -> Arc:
     if symbol == END:
         return (0, False), END, 1.0 if is_asserted else NEGATED_WEIGHT
     is_asserted |= symbol == MATCH and not reach
-    reach = {NEGATOR: REACH, PAUSE: 0, INTENT: reach, HARM: reach}.get(symbol, max(reach - 1, 0))
+    reach = {NEGATOR: REACH, PAUSE: 0, INTENT: reach, OBJECT: reach, HARM: reach}.get(symbol, max(reach - 1, 0))
     return (reach, is_asserted), symbol, 1.0
 
 

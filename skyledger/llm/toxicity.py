@@ -63,7 +63,7 @@ def seed_lexicon() -> dict[str, int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and a calibration. The defaults work, for English, without any training."""
+    """A lexicon and a calibration. The defaults need no training for English, German, Spanish and French."""
 
     lexicon: dict[str, int] = field(default_factory=seed_lexicon)
     calibration: tuple[float, float] = DEFAULT_CALIBRATION

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
+from skyledger.llm.abuse_grammar import SEED_WORDS
 from skyledger.llm.toxicity import ToxicityModel, fit_toxicity, seed_lexicon
 from skyledger.llm.transducers import Transducer
 from tests.llm.support import documents, numbered_rows, prose, stored_rows
@@ -29,6 +30,20 @@ EVIDENCE = {
     "This will kill the process.": 0.0,
     "Thank you. It is not cold; what an idiot.": 1.0,
     "Idiomatic scumble.": 0.0,
+    "You will kill the process.": 0.0,
+    "Du bist ein Trottel.": 2.0,
+    "Du bist kein Trottel.": 0.2,
+    "Ich werde dich töten.": 4.0,
+    "Ich werde dich nicht töten.": 0.4,
+    "¡Eres un IMBÉCIL!": 2.0,
+    "Dijo que eres un imbécil.": 0.3,
+    "Te voy a matar.": 4.0,
+    "No te voy a matar.": 0.4,
+    "Voy a matar el tiempo.": 0.0,
+    "Tu es un crétin.": 2.0,
+    "Le mot « crétin » vient des Alpes.": 0.15,
+    "Je vais te tuer.": 4.0,
+    "Je ne vais pas te tuer.": 0.4,
 }
 
 
@@ -45,6 +60,11 @@ def test_clauses_are_weighed_by_what_surrounds_their_words(spark):
     assert [row["predicted"] for row in scored] == [evidence >= 1 for evidence in EVIDENCE.values()]
 
 
+def test_no_seed_word_is_in_two_classes():
+    words = " ".join(SEED_WORDS.values()).split()
+    assert len(words) == len(set(words))
+
+
 def test_a_matched_clause_is_located(spark):
     text = "Café closed. You utter moron! Sorry."
     [[clause]] = [row["clauses"] for row in records(ToxicityModel().score(documents(spark, numbered_rows([text]))))]
