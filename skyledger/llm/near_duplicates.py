@@ -90,7 +90,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         texts = work.store(texts.join(growing(members.select("node").distinct()), "node", "left_semi"))
 
         tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.col("tiles"))).alias("tile")
-        roots = find_roots(_verified_links(members.select("node", tile), texts, similarity), work)
+        roots = find_roots(work.store(_verified_links(members.select("node", tile), texts, similarity)), work)
         if not (crowded := members.where(F.col("tiles") > 1)).isEmpty():
             tiles = _remaining_tiles(_with_roots(crowded, roots), texts, similarity, work)
             links = work.store(_between_roots(_verified_links(tiles, texts, similarity), roots))

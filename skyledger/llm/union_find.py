@@ -30,6 +30,9 @@ def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
     ``links`` has two columns of one type. In a pass, tasks reduce their links to trees, every node skips to the
     root of its root, and the links of a node are brought together. So the passes grow with the logarithm of a
     chain's length. A node leaves a task with one link, and the many links to a popular root are never gathered.
+
+    Store links that come from a Python step first. Two such steps in one task need two workers, and an executor
+    keeps all its workers, with their memory, for the rest of the application.
     """
     links = links.toDF("node", "root")
     schema = ", ".join(f"{name} {kind}" for name, kind in links.dtypes)
