@@ -3,6 +3,10 @@
 Each language has a tree of byte contexts. A byte is coded in the longest context that has seen it, after an
 escape from every longer one (method C, with exclusion). The statistics stay frozen while a text is coded, so its
 code length is a plain sum over its bytes, and the language with the shortest code wins.
+
+All contexts of a byte, but for the empty one, end in the byte before it. So a tree falls into 256 branches that
+share only their root, and each byte is coded within one branch. A model too large for a task is applied some
+branches at a time, and the code lengths add up exactly: nothing is ever pruned.
 """
 
 from collections.abc import Iterator
@@ -12,15 +16,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.blocks import flat_bytes, in_blocks, numbered
+from skyledger.llm.blocks import flat_bytes, in_blocks, numbered, slices
 from skyledger.llm.corpus import BATCH_BYTES, doc_id, per_text, text_bytes
-from skyledger.scratch import Workspace
+from skyledger.scratch import Workspace, materialise
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+BRANCHES = 256
 
 # Fills the context of a text's first bytes. UTF-8 never uses it.
 BEFORE_TEXT = 0xFF
@@ -40,13 +45,14 @@ class Level:
 
 
 class ContextTree:
-    """The frozen statistics of one language, as sorted arrays for each depth of the tree."""
+    """The frozen statistics of whole branches of one language, as sorted arrays for each depth of the tree."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
-        """From the counts of the longest grams; those of shorter ones are their sums."""
+    def __init__(self, root: np.ndarray, leaves: np.ndarray, leaf_counts: np.ndarray, order: int) -> None:
+        """``root`` counts each byte in the language. The counts of other nodes are the sums of their leaves'."""
         self.levels: list[Level] = []
         shorter_grams, shorter_chances = np.arange(256), np.full(256, 1 / 256)
-        for depth in range(order + 1):
+        below_root = [(leaves, leaf_counts)] * order if len(leaves) else []
+        for depth, (grams, counts) in enumerate([(np.flatnonzero(root), root[root > 0]), *below_root]):
             own, index = np.unique(_last_bytes(grams, depth + 1), return_inverse=True)
             seen = np.bincount(index, counts)
             contexts, context_of, variety = np.unique(own >> 8, return_inverse=True, return_counts=True)
@@ -72,21 +78,42 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """A tree for each language, in alphabetical order."""
+class ModelPart:
+    """What a task holds: a range of the ``branches`` of all languages in turn, as trees by language number."""
 
     order: int
-    trees: dict[str, ContextTree]
+    languages: int
+    branches: slice
+    trees: dict[int, ContextTree]
+
+    def bits(self, language: int, grams: np.ndarray) -> np.ndarray:
+        """The code length of the last byte of each gram; zero if it belongs to another part."""
+        branch, bits = BRANCHES * language + _last_bytes(grams >> 8, 1), np.zeros(len(grams))
+        is_own = (self.branches.start <= branch) & (branch < self.branches.stop)
+        bits[is_own] = self.trees[language].bits(grams[is_own])
+        return bits
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each text (row) in each language (column). Each distinct gram is looked up once."""
+    def code_lengths(self, texts: pa.Array) -> pa.Array:
+        """This part's share of the bits of each text in each language. Each distinct gram is looked up once."""
         offsets, data = flat_bytes(texts)
         gram_ids, grams = numbered(_grams(offsets, data, self.order))
         filled = np.diff(offsets) > 0
-        lengths = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            lengths[filled, column] = np.add.reduceat(tree.bits(grams.to_numpy())[gram_ids], offsets[:-1][filled])
-        return lengths
+        lengths = np.zeros((len(texts), self.languages))
+        for language in self.trees:
+            each_byte = self.bits(language, grams.to_numpy())[gram_ids]
+            lengths[filled, language] = np.add.reduceat(each_byte, offsets[:-1][filled])
+        return pa.FixedSizeListArray.from_arrays(lengths.ravel(), self.languages).cast(pa.list_(pa.float64()))
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """The ``roots`` of the ``languages``, in alphabetical order, and a stored table of all their ``leaves``."""
+
+    order: int
+    languages: list[str]
+    roots: np.ndarray
+    leaves: DataFrame
+    branch_ranges: list[slice]
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``lang_pred``, its posterior ``score`` under equal priors, and ``bits_per_byte``.
@@ -94,56 +121,78 @@ class LanguageIdentifier:
         A tie goes to the first language by name. A text that is null or has no letter is ``und`` with score 0
         and no code length, as is every text if no language was learned.
         """
-        unknown = F.struct(
-            F.lit(UNDETERMINED).alias("lang_pred"),
-            F.lit(0.0).alias("score"),
-            F.lit(None).cast("double").alias("bits_per_byte"),
+        coded, shortest = self.code_lengths(documents).withColumn("shortest", F.array_min("bits")), F.col("shortest")
+        best = F.element_at(_names(self.languages), F.array_position("bits", shortest).cast("int"))
+        odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, shortest - bits))
+        is_known = F.col("has_letter") & shortest.isNotNull()
+        return coded.select(
+            "doc_id",
+            F.when(is_known, best).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(is_known, 1 / odds).otherwise(0.0).alias("score"),
+            F.when(is_known, shortest / F.col("n_bytes")).alias("bits_per_byte"),
         )
-        best = per_text(self._best, "lang_pred string, score double, bits_per_byte double") if self.trees else unknown
-        verdict = F.when(F.col("text").rlike(r"\p{L}"), best).otherwise(unknown)
-        return documents.select(doc_id(), verdict.alias("verdict")).select("doc_id", "verdict.*")
-
-    def _best(self, texts: pa.Array) -> pa.Array:
-        lengths = self.code_lengths(texts)
-        shortest = lengths.min(axis=1)
-        language = pa.array(list(self.trees)).take(lengths.argmin(axis=1))
-        posterior = 1 / np.exp2(shortest[:, None] - lengths).sum(axis=1)
-        rate = shortest / np.maximum(pc.binary_length(texts).to_numpy(), 1)
-        return pa.StructArray.from_arrays([language, posterior, rate], ["lang_pred", "score", "bits_per_byte"])
 
+    def code_lengths(self, documents: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``n_bytes``, ``has_letter`` and its ``bits`` in each language. A null text is empty.
 
-def fit_identifier(documents: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageIdentifier:
+        Each part of the model takes one pass over the texts, which carry their totals along. Nothing is shuffled.
+        """
+        coded = documents.select(doc_id(), text_bytes(), F.array_repeat(F.lit(0.0), len(self.languages)).alias("bits"))
+        has_letter = F.col("text").cast("string").rlike(r"\p{L}").alias("has_letter")
+        with Workspace() as work:
+            stored = None
+            for number, part in enumerate(self.parts()):
+                if number:
+                    coded = stored = work.store(coded) if stored is None else work.advance(stored, coded)
+                share = per_text(part.code_lengths, "array<double>")
+                coded = coded.withColumn("bits", F.zip_with("bits", share, lambda so_far, more: so_far + more))
+            return materialise(coded.select("doc_id", F.length("text").alias("n_bytes"), has_letter, "bits"))
+
+    def parts(self) -> Iterator[ModelPart]:
+        """Load the model, one range of branches at a time."""
+        leaves = _located(self.leaves, self.languages)
+        for branches in self.branch_ranges:
+            rows = leaves.where(F.col("branch").between(branches.start, branches.stop - 1)).drop("branch").toArrow()
+            language_of, grams, seen = (rows[name].to_numpy() for name in ("language", "gram", "seen"))
+            trees = {}
+            for language in range(branches.start // BRANCHES, (branches.stop - 1) // BRANCHES + 1):
+                own = language_of == language
+                trees[language] = ContextTree(self.roots[language], grams[own], seen[own], self.order)
+            yield ModelPart(self.order, len(self.languages), branches, trees)
+
+
+def fit_identifier(documents: DataFrame, order: int = 3, part_leaves: int = 1_000_000) -> LanguageIdentifier:
     """Count contexts of up to ``order`` bytes over the whole text of every row that has a ``lang``.
 
-    The model goes to every task, so it holds at most ``max_grams`` leaves: those with the greatest share of their
-    language. What is left out is coded through escapes. Repeated rows count each time, and a language with only
-    null or empty texts is not learned.
+    Repeated rows count each time, and a language with only null or empty texts is not learned. A task holds
+    ``part_leaves`` leaves at a time and at most one branch more, which has no more than ``256 ** order``.
+    That size decides the number of passes over the texts, and no code length.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}")
     labelled = documents.select(F.col("lang").cast("string"), text_bytes()).where(F.col("lang").isNotNull())
     partial_counts = labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, seen long")
-    with Workspace() as work:
-        counts = work.store(partial_counts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
-        sizes = work.store(counts.groupBy("lang").agg(F.sum("seen").alias("size")))
-        rated = counts.join(sizes, "lang").withColumn("rarity", F.col("size") / F.col("seen"))
-        leaves = _commonest(rated, max_grams).select(*counts.columns).toArrow()
-    trees = {}
-    for language in sorted(leaves["lang"].unique().to_pylist()):
-        own = leaves.filter(pc.equal(leaves["lang"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["seen"].to_numpy(), order)
-    return LanguageIdentifier(order, trees)
-
-
-def _commonest(rated: DataFrame, count: int) -> DataFrame:
-    """A histogram finds the cut-off first. Without it, every task would send its own ``count`` commonest grams."""
-    step = F.floor(8 * F.log2("rarity"))
-    last_step = grams = 0
-    for last_step, more in sorted(rated.groupBy(step).count().collect()):
-        grams += more
-        if grams >= count:
-            break
-    return rated.where(step <= last_step).orderBy("rarity", "lang", "gram").limit(count)
+    leaves = materialise(partial_counts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
+
+    byte_counts = leaves.groupBy("lang", F.col("gram") % 256).sum("seen").collect()
+    languages = sorted({language for language, _, _ in byte_counts})
+    roots, branch_sizes = np.zeros((len(languages), 256), np.int64), np.zeros(len(languages) * BRANCHES, np.int64)
+    for language, byte, seen in byte_counts:
+        roots[languages.index(language), byte] = seen
+    for branch, size in _located(leaves, languages).groupBy("branch").count().collect():
+        branch_sizes[branch] = size
+    return LanguageIdentifier(order, languages, roots, leaves, list(slices(branch_sizes, part_leaves)))
+
+
+def _names(languages: list[str]) -> Column:
+    return F.lit(languages).cast("array<string>")
+
+
+def _located(leaves: DataFrame, languages: list[str]) -> DataFrame:
+    """The leaves with the number of their ``language``, and of their ``branch`` among those of all languages."""
+    language = F.array_position(_names(languages), F.col("lang")) - 1
+    branch = BRANCHES * language + F.shiftright("gram", 8) % BRANCHES
+    return leaves.select(language.alias("language"), branch.alias("branch"), "gram", "seen")
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

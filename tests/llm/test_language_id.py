@@ -8,7 +8,7 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.language_id import fit_identifier
-from tests.llm.support import documents, prose, stored_rows
+from tests.llm.support import documents, numbered_rows, prose, stored_rows
 from tests.support import records, tuples
 
 # Made-up languages.
@@ -40,20 +40,27 @@ def plain_code_length(training, text, order):
     return -sum(math.log2(chance(*pair)) for pair in with_contexts(text, order))
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_those_of_coding_byte_by_byte(spark, order):
+@pytest.mark.parametrize("order, part_leaves", [(0, 10**6), (3, 10**6), (6, 10**6), (0, 5), (3, 200), (6, 500)])
+def test_code_lengths_are_those_of_coding_byte_by_byte(spark, order, part_leaves):
     texts = ["", "abra", "a", "", "cadabré 日本", prose(2, 30), ""]
-    found = fit_identifier(documents(spark, TRAINING_ROWS), order).code_lengths(pa.array(texts))
+    identifier = fit_identifier(documents(spark, TRAINING_ROWS), order, part_leaves)
+    found = records(identifier.code_lengths(documents(spark, numbered_rows(texts))).orderBy("doc_id"))
     expected = [[plain_code_length(training, text, order) for training in TRAINING.values()] for text in texts]
-    assert found == pytest.approx(np.array(expected))
-
-
-def test_a_pruned_tree_is_still_a_code(spark):
-    trees = fit_identifier(documents(spark, TRAINING_ROWS), max_grams=60).trees
-    assert sum(len(tree.levels[-1].grams) for tree in trees.values()) == 60
-    for tree in trees.values():
-        for context in (b"abr", b"zzz", b" ba"):
-            assert np.exp2(-tree.bits(int.from_bytes(context) << 8 | np.arange(256))).sum() == pytest.approx(1)
+    assert (len(identifier.branch_ranges) > 1) == (part_leaves < 10**6)
+    assert np.array([row["bits"] for row in found]) == pytest.approx(np.array(expected))
+
+
+def test_the_parts_of_a_model_hold_every_leaf_and_form_one_code(spark):
+    parts = list(fit_identifier(documents(spark, TRAINING_ROWS), part_leaves=60).parts())
+    held = [sum(len(level.grams) for tree in part.trees.values() for level in tree.levels[3:]) for part in parts]
+    leaves = {(row["lang"], *pair) for row in TRAINING_ROWS for pair in with_contexts(row["text"], 3)}
+    largest_branch = max(Counter((lang, context[-1]) for lang, context, _ in leaves).values())
+    assert sum(held) == len(leaves) and max(held) < 60 + largest_branch
+    for language in range(len(TRAINING)):
+        for context in (b"abr", b"zzz", b" ba", b"\xff\xff\xff", b"\0\0\0"):
+            grams = int.from_bytes(context) << 8 | np.arange(256)
+            bits = sum(part.bits(language, grams) for part in parts if language in part.trees)
+            assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
 @pytest.mark.parametrize("training", [[], [*TRAINING_ROWS, {"lang": "cc", "text": None}, {"text": "no language"}]])
