@@ -76,6 +76,12 @@ def backfill(arguments: Namespace) -> None:
     maintenance.backfill_observations(_existing_warehouse(arguments))
 
 
+def expire(arguments: Namespace) -> None:
+    """Archive the observations before a day, and take those days out of the observations and positions."""
+    for day in maintenance.expire_days(_existing_warehouse(arguments), arguments.first_kept_day):
+        print(f"expired {day}")
+
+
 def check(arguments: Namespace) -> None:
     """Run the quality checks. A FAIL is printed and does not fail the command."""
     _print_verdict(jobs.check_quality(_existing_warehouse(arguments)))
@@ -216,6 +222,8 @@ def _parser() -> ArgumentParser:
     for table in fields(TableNames):
         refine_options.add_argument(f"--{table.name}", default=table.default, help="a table name; default %(default)s")
     command(backfill, tables)
+    expire_options = command(expire, tables)
+    expire_options.add_argument("--first-kept-day", required=True, type=date.fromisoformat, help="a UTC day")
     command(check, tables)
     command(compact, landed).add_argument("--archive", required=True, help="the archive folder")
     command(audit, landed, result).add_argument("name", choices=LANDING_AUDITS)

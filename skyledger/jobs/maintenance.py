@@ -1,4 +1,6 @@
-"""Upkeep beside the regular refresh: backfills, partial updates, quarantine and archiving."""
+"""Upkeep beside the regular refresh: backfills, partial updates, quarantine, expiry and archiving."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.epoch import utc_date_of_instant
 from skyledger.jobs.warehouse import Warehouse, build_gold
 from skyledger.operators import cleaning, marts
-from skyledger.schemas import OBSERVATION_KEY
+from skyledger.schemas import OBSERVATION_KEY, SIGHTING
 from skyledger.scratch import materialise
 from skyledger.sources.streams import file_sink
 from skyledger.sources.tables import Table
 from skyledger.streaming.runner import StageRun, run_stage
+from skyledger.streaming.stages import keep_newest
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -21,14 +24,34 @@ def backfill_observations(warehouse: Warehouse, events: DataFrame | None = None)
 
     They are written as a new generation, together with the gold tables if the warehouse has any, and with
     fresh checkpoints for the streams that read them. Until all of that has succeeded, nothing changes.
+    Expired days stay as they were archived.
     """
     has_gold = any(table.exists() for table in (warehouse.positions, warehouse.metrics, warehouse.aircraft))
     with warehouse.next_generation() as rebuilt:
         rebuilt.observations.append(cleaning.observations(warehouse.raw.read() if events is None else events))
+        if rebuilt.first_kept_day:
+            _keep_summaries(rebuilt, _days_before(rebuilt.archive, rebuilt.first_kept_day))
         if has_gold:
             build_gold(rebuilt)
 
 
+def expire_days(warehouse: Warehouse, first_kept_day: date) -> list[date]:
+    """Archive the observations of earlier days, take them and their positions out of the tables, and return the days.
+
+    Their metrics and aircraft stay, the null day never expires, and events that arrive later for an expired day
+    reach only the raw table. Kept days and checkpoints are untouched. The new bound is recorded last and never
+    moves back, so an expiry that broke off is completed by repeating it. Run it between refreshes.
+
+    No file is deleted. Nothing reads the folders of the returned days again, so they may be removed at any time.
+    """
+    days = _days_before(warehouse.observations, first_kept_day)
+    if days:
+        warehouse.archive.replace_partitions(warehouse.observations.read_partitions(days))
+        _keep_summaries(warehouse, days)
+    warehouse.keep_from(first_kept_day)
+    return days
+
+
 def quarantine_rejects(warehouse: Warehouse, landed_events: DataFrame) -> StageRun:
     """Append the events of a stream that validation drops to the quarantine, each once and with the reasons."""
     checkpoint = f"{warehouse.checkpoints}/quarantine"
@@ -104,3 +127,14 @@ def compaction_report(files: DataFrame, archived: DataFrame) -> DataFrame:
     variety = days.agg(F.count_distinct(F.unhex(F.sha2("line", 256))).alias("distinct_lines"))
     report = sources.agg(F.count("*").alias("source_files")).join(sizes, "landed_date").join(variety, "landed_date")
     return report.select("landed_date", "source_files", "line_count", "distinct_lines", "line_bytes", "archive_files")
+
+
+def _days_before(table: Table, bound: date) -> list[date]:
+    return sorted(day for day in table.partitions() if day and day < bound)
+
+
+def _keep_summaries(warehouse: Warehouse, archived_days: list[date]) -> None:
+    """Write the final metrics and newest sightings of days that no refresh will read again."""
+    archived = warehouse.archive.read_partitions(archived_days)
+    warehouse.metrics.replace_partitions(marts.daily_metrics(archived))
+    keep_newest(archived.select(*SIGHTING.names), warehouse.sightings)

@@ -63,8 +63,9 @@ class Period:
 
     @property
     def checked_tables(self) -> tuple[DataFrame, ...]:
-        """The four refined tables. A row without a day is a fault on any day, so those are always included."""
-        period = replace(self, with_unknown_day=True)
+        """The four refined tables, less expired days. A row without a day is a fault on any day, so it is included."""
+        first_day = max(filter(None, (self.first_day, self.warehouse.first_kept_day)), default=None)
+        period = replace(self, first_day=first_day, with_unknown_day=True)
         return period.observations, period.positions, period.aircraft, period.metrics
 
     def analyse(self, analysis: Analysis, day: Column, days_before: int, days_after: int) -> DataFrame:

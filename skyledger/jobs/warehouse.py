@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 from typing import Self
 
@@ -38,7 +39,8 @@ class Warehouse:
     """The tables and stream checkpoints under one root folder. Keep or discard them together.
 
     The observations, with the tables and streams that follow them, form a generation. A backfill builds a
-    new one beside the old and then switches to it.
+    new one beside the old and then switches to it. Observations and positions before the ``first_kept_day``,
+    if there is one, have expired; those observations are in the ``archive``.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -53,6 +55,9 @@ class Warehouse:
         self.aircraft_sketches = table("gold/aircraft_sketches", schemas.AIRCRAFT_SKETCH)
         self.quality = table("quality/report", schemas.CHECK_RESULT)
         self.run_log = table("quality/run_log", schemas.STAGE_RUN)
+        self.archive = table("archive/observations", schemas.OBSERVATION, by_day_of_seconds("event_time"))
+        bounds = folders.child_names(spark, f"{root}/archive/_first_kept_day")
+        self.first_kept_day = max(map(date.fromisoformat, bounds), default=None)
         newest = max(folders.child_names(spark, f"{root}/generations/_published"), default=None)
         self._open_generation(f"{root}/generations/{newest}" if newest else root)
 
@@ -70,6 +75,13 @@ class Warehouse:
         folders.mark(self.spark, f"{published}/{name}")
         self._open_generation(successor.generation)
 
+    def keep_from(self, day: date) -> None:
+        """Take earlier days out of the observations and positions, both in one step and for good."""
+        if not self.first_kept_day or day > self.first_kept_day:
+            folders.mark(self.spark, f"{self.root}/archive/_first_kept_day/{day}")
+            self.first_kept_day = day
+            self._open_generation(self.generation)
+
     def create_views(self) -> None:
         """Let the session's SQL see the tables of the refresh, as they stand now."""
         for name, table in self._refreshed_tables().items():
@@ -79,21 +91,27 @@ class Warehouse:
         """Publish the written tables of the refresh in the catalog, for dashboards and other SQL clients.
 
         They are views of the folders, so they show new days without any repair of partitions.
-        Register them again after a backfill.
+        Register them again after a backfill or an expiry.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for name, table in self._refreshed_tables().items():
             if table.exists():
-                files = f"{table.format}.{_quoted(folders.qualified(self.spark, table.path))}"
+                # The positions' log still names expired files, which Spark would open to infer the view's schema.
+                # The observations hold the same rows and have no log.
+                source = self.observations if table is self.positions and self.first_kept_day else table
+                files = f"{source.format}.{_quoted(folders.qualified(self.spark, source.path))}"
                 columns = ", ".join(map(_quoted, table.schema.names))
-                self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT {columns} FROM {files}")
+                rows = f"SELECT {columns} FROM {files} WHERE {source.membership()}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {rows}")
 
     def _open_generation(self, folder: str) -> None:
         table = partial(self._table, folder)
         self.generation = folder
-        self.observations = table("silver/observations", schemas.OBSERVATION, by_day_of_seconds("event_time"))
+        observations = table("silver/observations", schemas.OBSERVATION, by_day_of_seconds("event_time"))
+        positions = table("gold/positions", schemas.POSITION, by_day_of_instant("event_timestamp"))
+        self.observations = replace(observations, first_day=self.first_kept_day)
+        self.positions = replace(positions, first_day=self.first_kept_day)
         self.sightings = table("silver/newest_sightings", schemas.SIGHTING, by_hash("icao24", SIGHTING_BUCKETS))
-        self.positions = table("gold/positions", schemas.POSITION, by_day_of_instant("event_timestamp"))
         self.metrics = table("gold/daily_metrics", schemas.DAILY_METRIC, by_date("event_date"))
         self.aircraft = table("gold/aircraft", schemas.AIRCRAFT)
 
@@ -213,13 +231,17 @@ def append_positions(warehouse: Warehouse, files_per_batch: int | None = None) -
 
 
 def rebuild_metrics(warehouse: Warehouse) -> None:
-    """Replace the metrics table from all observations, which also corrects past days for late data."""
-    warehouse.metrics.replace(marts.daily_metrics(warehouse.observations.read()))
+    """Replace the metrics from all observations, which also corrects past days for late data. Expired days stay."""
+    write = warehouse.metrics.replace_partitions if warehouse.first_kept_day else warehouse.metrics.replace
+    write(marts.daily_metrics(warehouse.observations.read()))
 
 
 def rebuild_aircraft(warehouse: Warehouse) -> None:
-    """Replace the aircraft dimension from all observations."""
-    warehouse.aircraft.replace(marts.aircraft(warehouse.observations.read()))
+    """Replace the aircraft dimension from all observations. Their newest sightings stand in for expired days."""
+    reports = warehouse.observations.read().select(*schemas.SIGHTING.names)
+    if warehouse.first_kept_day:
+        reports = reports.unionByName(warehouse.sightings.read())
+    warehouse.aircraft.replace(marts.aircraft(reports))
 
 
 def check_quality(warehouse: Warehouse) -> Verdict:

@@ -2,7 +2,7 @@
 
 import uuid
 from dataclasses import astuple
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import stages
 
 FIRST_REFRESH_AT = datetime(2024, 10, 29, tzinfo=UTC)
+FIRST_KEPT_DAY = date(2024, 10, 27)
 
 
 def stream_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +202,32 @@ def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(run_together(spark, [partial(repaired, *table) for table in zip(names, quality.table_checks())]))
 
 
+def archive_expired_days(
+    spark: SparkSession, data_dir: str, first_at: datetime = FIRST_REFRESH_AT, first_kept_day: date = FIRST_KEPT_DAY
+) -> DataFrame:
+    """Refresh at ``first_at``, expire the old days and refresh again; return where each day's observations are."""
+    early, late = _deliveries(spark, data_dir, first_at)
+    warehouse = inputs.new_warehouse(spark)
+    warehouse.raw.append(early)
+    jobs.refine(warehouse)
+    maintenance.expire_days(warehouse, first_kept_day)
+
+    reopened = jobs.Warehouse(spark, warehouse.root)
+    reopened.raw.append(late)
+    jobs.refine(reopened)
+
+    def dated(table: Table) -> DataFrame:
+        return table.read().withColumn("event_date", table.partitioning.derive())
+
+    return side_by_side(
+        ["event_date"],
+        total_observations=(reopened.metrics.read(), F.sum("total_observations")),
+        live_observations=(dated(reopened.observations), F.count("*")),
+        live_positions=(dated(reopened.positions), F.count("*")),
+        archived_observations=(dated(reopened.archive), F.count("*")),
+    )
+
+
 def _backfilled(spark: SparkSession, data_dir: str) -> jobs.Warehouse:
     """A new warehouse whose observation table holds what the raw events define."""
     warehouse = inputs.new_warehouse(spark)

@@ -90,13 +90,18 @@ def _folder_value(partition: Partition) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. It has one writer at a time, and reads as empty until it is written."""
+    """A table at ``path``. It has one writer at a time, and reads as empty until it is written.
+
+    One with a folder for each day may have a ``first_day``. Earlier days are then no part of it: their folders are
+    not read, whether or not they still exist, and rows for them are not written. The null day always belongs to it.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Partitioning | None = None
     format: str = "parquet"
+    first_day: date | None = None
 
     def exists(self) -> bool:
         """Whether there is anything at the table's path."""
@@ -127,14 +132,21 @@ class Table:
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        return reader.load(path).select(*self.schema.names)
+        return self._unexpired(reader.load(path)).select(*self.schema.names)
 
     def partitions(self) -> set[Partition]:
         """The partitions that exist."""
         prefix = f"{self.partitioning.column}="
         names = folders.child_names(self.spark, self.path)
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return {None if value == NULL_PARTITION else self.partitioning.parse(value) for value in values}
+        found = {None if value == NULL_PARTITION else self.partitioning.parse(value) for value in values}
+        return {day for day in found if day is None or day >= self.first_day} if self.first_day else found
+
+    def membership(self) -> str:
+        """The SQL condition under which a row in the table's folders belongs to it."""
+        if not self.first_day:
+            return "true"
+        return f"{self.partitioning.column} IS NULL OR {self.partitioning.column} >= DATE '{self.first_day}'"
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
@@ -180,7 +192,10 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         reader = self.spark.read.format(self.format).schema(schema)
-        return (reader.option("basePath", self.path) if self.partitioning else reader).load(paths)
+        return self._unexpired((reader.option("basePath", self.path) if self.partitioning else reader).load(paths))
+
+    def _unexpired(self, stored: DataFrame) -> DataFrame:
+        return stored.where(self.membership()) if self.first_day else stored
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         stored = self._stored_rows(rows)
@@ -203,7 +218,9 @@ class Table:
 
     def _stored_rows(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
-        return rows.withColumn(self.partitioning.column, self.partitioning.derive()) if self.partitioning else rows
+        if not self.partitioning:
+            return rows
+        return self._unexpired(rows.withColumn(self.partitioning.column, self.partitioning.derive()))
 
     def _stored_schema(self) -> StructType:
         if not self.partitioning or self.partitioning.column in self.schema.names:
