@@ -13,9 +13,6 @@ from skyledger.llm.corpus import read_table
 from skyledger.llm.tokenization import load_vocabulary
 from skyledger.scratch import Workspace, materialise
 
-# A text that consists of widespread lines to more than this share is a copied article, not a page with boilerplate.
-COPY_SHARE = 0.5
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the labelled documents of the corpus folder."""
@@ -24,11 +21,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources share, and bring ``n_chars`` up to date. No document is dropped or emptied.
+    """Remove lines that many sources share, and bring ``n_chars`` up to date. No document is dropped.
 
     Widely copied articles stay whole, so that the next stage keeps one copy instead of this one erasing them all.
+    Any other page loses all its boilerplate, even if nothing else is left.
     """
-    cleaned = boilerplate.remove_boilerplate(docs, max_share=COPY_SHARE)
+    cleaned = boilerplate.remove_boilerplate(docs, spare_copies=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

@@ -36,17 +36,16 @@ def boilerplate_report(documents: DataFrame, min_sites: int = MIN_SITES, site: s
 
 
 def remove_boilerplate(
-    documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source", max_share: float = 1.0
+    documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source", spare_copies: bool = False
 ) -> DataFrame:
     """All rows and columns, with the texts cleaned as in ``boilerplate_report``.
 
-    A text that would lose more than ``max_share`` of its characters is not a page with boilerplate but an article
-    that many sites have copied. It is left whole, so that document deduplication can keep one copy of it.
+    With ``spare_copies``, copying an article does not make boilerplate of it, so that document deduplication can
+    keep one copy. A text that ``min_sites`` sites hold in full is left whole, and equal texts count once: a line
+    must also occur in ``min_sites`` different texts.
     """
-    is_copy = F.col("removed_chars") > max_share * F.length("row.text")
-    text = F.when(is_copy, F.col("row.text")).otherwise(_cleaned())
-    rows = _marked(documents, min_sites, site).select(F.col("row").withField("text", text).alias("row"))
-    return rows.select("row.*")
+    marked = _marked(documents, min_sites, site, spare_copies)
+    return marked.select(F.col("row").withField("text", _cleaned()).alias("row")).select("row.*")
 
 
 def spread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -66,25 +65,34 @@ def spread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
         return materialise(spread.select("line_hash"))
 
 
-def _marked(documents: DataFrame, min_sites: int, site: str) -> DataFrame:
+def _marked(documents: DataFrame, min_sites: int, site: str, spare_copies: bool = False) -> DataFrame:
     """Each ``row`` with the numbers of the lines to be ``removed``, if any. Only this last join moves texts."""
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
     texts = documents.select(*document_key(), site_hash, "text")
     lines = texts.select(*DOCUMENT_KEY, "site", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
     trimmed = F.btrim("line", F.lit(WHITE_SPACE))
-    hashed = lines.where(trimmed != "").withColumns({"line_hash": digest(trimmed), "chars": F.length("line")})
+    hashed = lines.where(trimmed != "").withColumn("line_hash", digest(trimmed))
     with Workspace() as work:
         sightings = work.store(hashed.drop("line"))
         found = sightings.join(spread_lines(sightings, min_sites), "line_hash", "left_semi")
-        distinct = found.select(*DOCUMENT_KEY, "number", "chars").distinct()
-        removals = materialise(
-            distinct.groupBy(*DOCUMENT_KEY).agg(
-                F.collect_list("number").alias("removed"), F.sum("chars").alias("removed_chars")
-            )
-        )
+        if spare_copies:
+            found = _without_copies(work.store(found), min_sites, work)
+        distinct = found.select(*DOCUMENT_KEY, "number").distinct()
+        removals = materialise(distinct.groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("removed")))
     return boxed(documents, *document_key()).join(growing(removals), DOCUMENT_KEY, "left")
 
 
+def _without_copies(found: DataFrame, min_sites: int, work: Workspace) -> DataFrame:
+    """The sightings of spread lines that copying does not explain. All lines of a widely copied text are ``found``."""
+
+    def with_many(key: str, value: str) -> DataFrame:
+        counted = found.groupBy(key).agg(F.count_distinct(value).alias("values"))
+        return work.store(counted.where(F.col("values") >= min_sites).select(key))
+
+    shared_lines, copied_texts = with_many("line_hash", "text_hash"), with_many("text_hash", "site")
+    return found.join(shared_lines, "line_hash", "left_semi").join(copied_texts, "text_hash", "left_anti")
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 

@@ -46,7 +46,7 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark, sketch_bits):
 def test_a_widely_copied_article_can_be_left_whole(spark):
     article, pages = prose(1, 100), [prose(seed, 100) for seed in range(10, 22)]
     table = documents(spark, numbered_rows([article] * 12 + [f"{page}\nAll rights reserved" for page in pages]))
-    cleaned = boilerplate.remove_boilerplate(table, max_share=0.5)
+    cleaned = boilerplate.remove_boilerplate(table, spare_copies=True)
     assert_same_rows(cleaned, documents(spark, numbered_rows([article] * 12 + pages)))
 
 

@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from skyledger.llm.corpus import read_table
 from skyledger.scratch import materialise
-from tests.llm.support import documents, edited, stored_rows
+from tests.llm.support import documents, edited, numbered_rows, prose, stored_rows
 from tests.support import assert_same_rows, records
 
 
@@ -40,6 +40,28 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     assert docs.where("n_chars != length(text)").isEmpty()
 
 
+def stripped_texts(spark, texts):
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, numbered_rows(texts)), "")
+    return [row["text"] for row in records(stripped.orderBy("doc_id"))]
+
+
+def test_short_pages_lose_a_long_shared_footer(spark):
+    footer, bodies = prose(1, 200), [prose(seed, 5) for seed in range(10, 22)]
+    assert stripped_texts(spark, [f"{body}\n{footer}" for body in bodies] + [footer]) == [*bodies, ""]
+
+
+@pytest.mark.parametrize("variants", [2, 12])
+def test_a_widely_copied_article_outlasts_its_variants(spark, variants):
+    article = prose(1, 200)
+    texts = [article] * 12 + [edited(article, seed, 1) for seed in range(variants)]
+    assert stripped_texts(spark, texts)[:12] == [article] * 12
+
+
+def test_an_article_copied_in_a_few_versions_is_not_boilerplate(spark):
+    texts = [edited(prose(1, 200), seed, 1) for seed in range(3)] * 4
+    assert stripped_texts(spark, texts) == texts
+
+
 def test_the_run_packs_exactly_what_the_stages_keep(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     docs = read_table(spark, data_dir, "documents")
