@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import DOCUMENT_KEY, boxed, digest, document_key, growing
 from skyledger.scratch import Workspace, materialise
 
-MIN_SITES = 10
+# Most licence lines reach six sites even in a thousand documents. Lines on fewer come mostly from copied articles.
+MIN_SITES = 6
 SKETCH_BITS = 12
 WHITE_SPACE = " \t\v\f\r"
 

@@ -25,7 +25,7 @@ WITH numbered AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM (SELECT row_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number FROM numbered)
 ), spread AS (
-    SELECT content FROM lines WHERE content <> '' GROUP BY content HAVING count(DISTINCT source) >= 10
+    SELECT content FROM lines WHERE content <> '' GROUP BY content HAVING count(DISTINCT source) >= 6
 ), remaining AS (
     SELECT row_id, count(*) AS n_kept, string_agg(line, chr(10) ORDER BY number) AS cleaned
     FROM lines ANTI JOIN spread USING (content)
@@ -114,7 +114,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines that ten or more sources share, and how many it lost."""
+    """Each text without the lines that six or more sources share, and how many it lost."""
     return boilerplate.boilerplate_report(read_table(spark, data_dir, "documents"))
 
 

@@ -34,6 +34,12 @@ def test_sites_count_rather_than_occurrences(spark):
     assert_same_rows(boilerplate.boilerplate_report(documents(spark, rows), min_sites=2), expected)
 
 
+def test_a_notice_on_six_sites_goes_and_a_quotation_on_five_stays(spark):
+    pages, quoting = [f"Page {number}" for number in range(6)], [f"Post {number}\nA quotation." for number in range(5)]
+    table = documents(spark, numbered_rows([f"{page}\nAll rights reserved." for page in pages] + quoting))
+    assert_same_rows(boilerplate.boilerplate_report(table).select("doc_id", "text"), list(enumerate(pages + quoting)))
+
+
 @pytest.mark.parametrize("sketch_bits", [4, 8])
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark, sketch_bits):
     lines = spark.range(1, 700).select(F.col("id").alias("line_hash"))
