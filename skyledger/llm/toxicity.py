@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import abuse_grammar
 from skyledger.llm.abuse_grammar import END, HARM, INSULT, OTHER, SLIGHT
 from skyledger.llm.blocks import TextBlock, binary_array, byte_set, in_blocks, numbered
-from skyledger.llm.corpus import binary_labels, doc_id, per_text, text_bytes
+from skyledger.llm.corpus import binary_labels, doc_id, growing, per_text, text_bytes
 from skyledger.llm.transducers import Transducer
 
 WORD_BYTE = byte_set(rb"[0-9a-z'\x80-\xFF]")
@@ -88,13 +88,11 @@ class ToxicityModel:
         return per_text(match, "array<struct<start: long, stop: long, weight: double>>")
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_words: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. That bound lets them be broadcast, so no
-    text is shuffled. The lexicon grows by at most ``max_words``. Null and contradictory labels are ignored, and
+    text is shuffled. Every confirmed word joins the lexicon. Null and contradictory labels are ignored, and
     without labels the result is the default model.
     """
     sample = binary_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).toArrow()
@@ -102,7 +100,7 @@ def fit_toxicity(
     examples = documents.select(doc_id(), text_bytes()).join(chosen, "doc_id").select("text", "label")
     base_rate = (sample["label"].to_numpy().sum() + 1) / (len(sample) + 2)
     seeds = seed_lexicon()
-    learned = _learn_insults(examples, float(base_rate), max_words)
+    learned = _learn_insults(examples, float(base_rate))
     model = ToxicityModel(seeds | {word: kind for word, kind in learned.items() if seeds.get(word, SLIGHT) == SLIGHT})
 
     level = F.round(F.log2(1 + _evidence()), 2).alias("level")
@@ -114,7 +112,7 @@ def _evidence() -> Column:
     return F.aggregate("clauses", F.lit(0.0), lambda total, clause: total + clause["weight"])
 
 
-def _learn_insults(examples: DataFrame, base_rate: float, max_words: int) -> dict[str, int]:
+def _learn_insults(examples: DataFrame, base_rate: float) -> dict[str, int]:
     """Words are proposed by the texts that hold them, and confirmed by their distinct neighbours in toxic texts.
 
     Copies of a toxic text make all its rare words look guilty, but give none of them a new neighbour.
@@ -122,13 +120,12 @@ def _learn_insults(examples: DataFrame, base_rate: float, max_words: int) -> dic
     partial_counts = examples.mapInArrow(_count_words, "word string, texts long, toxic long")
     counts = partial_counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     counts = counts.withColumn("precision", F.col("toxic") / F.col("texts"))
-    proposed = counts.where(_is_significant(F.col("toxic"), base_rate)).orderBy(F.desc("toxic"), "word")
-    proposed = proposed.select("word", "precision").limit(max_words).toArrow()
+    proposed = counts.where(_is_significant(F.col("toxic"), base_rate)).select("word", "precision")
 
-    list_neighbours = partial(_list_neighbours, proposed["word"].combine_chunks())
-    uses = examples.where(F.col("label") == 1).mapInArrow(list_neighbours, "word string, side int, neighbour string")
-    variety = uses.distinct().groupBy("word", "side").count().groupBy("word").agg(F.min("count").alias("contexts"))
-    known = variety.join(F.broadcast(examples.sparkSession.createDataFrame(proposed)), "word")
+    pairs = examples.where(F.col("label") == 1).mapInArrow(_list_pairs, "first string, second string").distinct()
+    uses = pairs.select(F.posexplode(F.array("first", "second")).alias("side", "word"))
+    variety = uses.groupBy("word", "side").count().groupBy("word").agg(F.min("count").alias("contexts"))
+    known = variety.join(growing(proposed), "word")
     confirmed = known.where(_is_significant(F.col("contexts"), base_rate)).select("word", "precision").collect()
     return {word: INSULT if precision >= INSULT_PRECISION else SLIGHT for word, precision in sorted(confirmed)}
 
@@ -193,11 +190,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": tokens.vocabulary, "texts": np.bincount(word), "toxic": toxic})
 
 
-def _list_neighbours(words: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of adjacent tokens of each block. Its last line feed also stands before its first text."""
     for batch in in_blocks(batches):
         tokens = Tokens(batch["text"])
-        places = np.flatnonzero(pc.is_in(tokens.vocabulary, words).to_numpy(zero_copy_only=False)[tokens.ids])
-        word = tokens.vocabulary.take(tokens.ids[places])
-        for side in (-1, 1):
-            neighbour = tokens.vocabulary.take(tokens.ids.take(places + side, mode="wrap"))
-            yield pa.record_batch({"word": word, "side": np.full(len(places), side, np.int32), "neighbour": neighbour})
+        ids, size = tokens.ids.astype(np.int64), len(tokens.vocabulary)
+        first, second = np.divmod(pc.unique(ids * size + np.roll(ids, -1)).to_numpy(), size)
+        yield pa.record_batch({"first": tokens.vocabulary.take(first), "second": tokens.vocabulary.take(second)})

@@ -83,6 +83,14 @@ def test_insults_are_learned_but_not_the_rare_words_of_a_much_copied_text(spark)
     assert fit_toxicity(documents(spark, rows), labels).lexicon.keys() - seed_lexicon().keys() == {"zörk"}
 
 
+def test_the_words_of_a_long_copied_text_do_not_crowd_out_a_rarer_insult(spark):
+    copied = " ".join(f"rare{number}" for number in range(51_000))
+    toxic = [f"{prose(seed, 20)} Zörk {prose(-seed - 500, 20)}" for seed in range(20)] + [copied] * 30
+    rows = numbered_rows(toxic + [prose(seed, 40) for seed in range(100, 400)])
+    labels = spark.createDataFrame([(number, int(number < 50)) for number in range(350)], "doc_id long, toxic int")
+    assert fit_toxicity(documents(spark, rows), labels).lexicon.keys() - seed_lexicon().keys() == {"zörk"}
+
+
 @pytest.mark.parametrize("labels", [[], [(8, 1), (8, 1), (0, 1), (6, 0), (7, None), (None, 1), (3, 0), (3, 1)]])
 def test_every_row_is_scored_whatever_the_labels(spark, rows, labels):
     table = documents(spark, rows)
