@@ -51,7 +51,7 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landing folder's files with their size and arrival time."""
-    listing = landing.list_files(spark, inputs.landing_folder(spark, data_dir))
+    listing = landing.list_files(spark, inputs.landing_folder(spark, data_dir, in_subfolders=True))
     return listing.withColumn("file_name", landing.original_name(F.col("file_name")))
 
 

@@ -26,10 +26,10 @@ def observations(spark: SparkSession, data_dir: str, fields: Collection[str] = c
     return cleaning.observations(raw_events(spark, data_dir), fields)
 
 
-def landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new landing folder that holds the exported landing files."""
+def landing_folder(spark: SparkSession, data_dir: str, in_subfolders: bool = False) -> str:
+    """A new landing folder that holds the exported landing files, directly or in hashed subfolders."""
     folder = scratch_folder(spark)
-    restore_files(read_dataset(spark, data_dir, "landing_files"), folder)
+    restore_files(read_dataset(spark, data_dir, "landing_files"), folder, in_subfolders)
     return folder
 
 

@@ -23,6 +23,8 @@ from skyledger.sources.streams import file_sink, new_files
 
 LINES_PER_FILE = 1_000_000
 NAMES_PER_BATCH = 10_000
+FILES_PER_SUBFOLDER = 10_000
+SUBFOLDERS_PER_CORE = 4
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 ENTRY_SCHEMA = "path string, file_name string, is_file boolean, size_bytes bigint, modified_second bigint"
 
@@ -76,17 +78,21 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("file_name", "size_bytes", F.timestamp_seconds("modified_second").alias("modified_at"))
 
 
-def restore_files(files: DataFrame, folder: str) -> None:
+def restore_files(files: DataFrame, folder: str, in_subfolders: bool = False) -> None:
     """Lay exported files (``file_name``, ``landed_at``, ``file_text``) out in a new landing folder.
 
     Executors write them, all side by side. A retried task writes the same bytes
     under the same names. A name that is not plain is percent-encoded, so that it can neither hide
     its file nor lead out of the folder; ``original_name`` undoes that. Only a mounted file system
     lets the files have their landing time back.
+
+    With ``in_subfolders``, a hash of the name deals the files into subfolders whose number grows with
+    theirs, so that ``list_files`` lists them in many tasks and none holds all the names.
     """
     spark = files.sparkSession
     root = folders.qualified(spark, folders.ensure(spark, folder))
     placed = files.select(
+        (_hashed_subfolder(files) if in_subfolders else F.lit("")).alias("subfolder"),
         "file_name",
         F.unix_micros("landed_at").alias("micros"),
         F.col("file_text").cast("binary").alias("content"),
@@ -108,11 +114,19 @@ def _plain_name(name: str) -> str:
     return f"%{ord(name[0]):02X}{encoded[1:]}" if name.startswith(("_", ".")) else encoded
 
 
+def _hashed_subfolder(files: DataFrame) -> Column:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    subfolders = max(SUBFOLDERS_PER_CORE * cores, files.count() // FILES_PER_SUBFOLDER + 1)
+    return F.format_string("/%d", F.pmod(F.xxhash64("file_name"), F.lit(subfolders)))
+
+
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = folders.open_in_task(root)
     for batch in batches:
-        for name, micros, content in zip(*batch.columns):
-            path = f"{base}/{_plain_name(name.as_py())}"
+        for subfolder in set(batch["subfolder"].to_pylist()) - {""}:
+            store.create_dir(base + subfolder)
+        for subfolder, name, micros, content in zip(*batch.columns):
+            path = f"{base}{subfolder.as_py()}/{_plain_name(name.as_py())}"
             with store.open_output_stream(path, compression=None) as file:
                 file.write(content.as_buffer())
             if isinstance(store, fs.LocalFileSystem):

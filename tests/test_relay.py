@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.codec import decode_lines, snapshot_events
+from skyledger.plans import ingestion, inputs
 from skyledger.schemas import EVENT
 from skyledger.session import default_settings
 from skyledger.sources import landing, topics
@@ -110,3 +111,12 @@ def test_the_files_of_one_flat_folder_are_looked_up_by_all_tasks(spark, tmp_path
         (tmp_path / f"{number}.json").touch()
     loads = dict(landing.list_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect())
     assert sum(loads.values()) == 1000 and len(loads) == spark.sparkContext.defaultParallelism
+
+
+def test_the_inventory_deals_its_files_into_many_small_folders(spark, tmp_path, monkeypatch, folder_of):
+    names = [f"{number}.json" for number in range(600)]
+    data_dir = folder_of(landing_files=[{"file_name": name, "landed_at": at(1000), "file_text": ""} for name in names])
+    monkeypatch.setattr(inputs, "scratch_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(landing, "FILES_PER_SUBFOLDER", 4, raising=False)
+    assert_same_rows(ingestion.landing_inventory(spark, data_dir), [(name, 0, at(1000)) for name in names])
+    assert 0 < max(len(files) for _, _, files in os.walk(tmp_path)) <= 16
